@@ -41,7 +41,8 @@ def is_fix() -> Column:
 def voyage_tracks(positions: DataFrame, voyages: DataFrame) -> DataFrame:
     """The fixes of each voyage and the distance sailed between them.
 
-    A fix belongs to the vessel's voyage that ends next: at its arrival, else at its estimate.
+    A fix belongs to the vessel's voyage that ends next: at its arrival, else at its estimate. Fixes
+    after a vessel's last voyage are left out.
     """
     fixes = materialize(
         positions.where(is_fix())
@@ -61,7 +62,7 @@ def voyage_tracks(positions: DataFrame, voyages: DataFrame) -> DataFrame:
 
     voyage = ["voyage_id", "vessel_mmsi", "delay_hours"]
     fix = F.struct("position_ts", "latitude", "longitude")
-    points = assigned.select(
+    points = assigned.where(all_present("voyage_id")).select(
         *voyage,
         hour_number(F.col("position_ts")).alias("hour"),
         fix.alias("first_fix"),

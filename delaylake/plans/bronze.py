@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -70,34 +70,35 @@ def load_landing(
 
 
 def load_and_report(spark: SparkSession, landing: str, lake_root: str) -> DataFrame:
-    """Create the lake if it is absent, load all sources, and report the row counts of each."""
+    """Create the lake if it is absent, load all sources, and report the counts of each."""
     lake = Lake(spark, lake_root)
     lake.create()
 
-    def raw_counts() -> list[int]:
-        tables = [lake.bronze.raw[source.table] for source in SOURCES.values()]
-        return map_concurrently(spark, lambda table: table.read().count(), tables)
+    def per_source(count: Callable[[Source], int]) -> list[int]:
+        return map_concurrently(spark, count, SOURCES.values())
 
-    before = raw_counts()
+    def raw_rows(source: Source) -> int:
+        return lake.bronze.raw[source.table].read().count()
+
+    before = per_source(raw_rows)
     run = load_landing(lake, landing)
+    files = per_source(lambda source: count_files(Folder(spark, landing), source))
     sizes = report_frame(
         spark,
-        zip(SOURCES, before, raw_counts(), strict=True),
-        {"source": "string", "rows_before": "bigint", "rows_after": "bigint"},
+        zip(SOURCES, before, files, per_source(raw_rows), strict=True),
+        {"source": "string", "rows_before": "bigint", "files_matched": "bigint", "rows_after": "bigint"},
     )
-    figures = {
-        "files_matched": F.count("*"),
-        "rows_loaded": F.sum("rows_loaded"),
-        "rows_rejected": F.sum("rows_rejected"),
-    }
     this_run = (
         lake.bronze.load_history.read()
         .where(F.col("load_run") == run)
         .groupBy("source")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .agg(F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
+    )
+    return (
+        sizes.join(this_run, "source", "left")
+        .fillna(0)
+        .select("source", "rows_before", "files_matched", "rows_loaded", "rows_rejected", "rows_after")
     )
-    report = sizes.join(this_run, "source", "left").fillna(0)
-    return report.select("source", "rows_before", *figures, "rows_after")
 
 
 def import_raw_tables(

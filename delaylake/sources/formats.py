@@ -2,7 +2,7 @@
 
 Each reader takes rows of ``file_path`` and ``text`` and returns one row per record. Its ``outcome``
 is 'loaded' or the reason for rejecting it, and then ``bad_text`` and ``record_text`` say what was
-wrong. A file without records keeps one row with a null outcome, so that it is still counted.
+wrong. A file without records keeps one row with a null outcome, so that it enters the load history.
 
 Spark's own JSON and CSV readers are not used for parsing: they accept repeated keys, trailing text
 and broken quoting, all of which must be rejected here.

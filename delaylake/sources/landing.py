@@ -25,6 +25,11 @@ class Source:
     table: str
     records: Callable[[DataFrame], DataFrame]
 
+    @property
+    def file_selection(self) -> dict[str, str]:
+        """The reader options that pick this source's files, at any depth of its sub-folder."""
+        return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{self.suffix}"}
+
 
 SOURCES = {
     source.name: source
@@ -61,8 +66,7 @@ def new_files(landing: Folder, source: Source, limits: ReadLimits) -> DataFrame:
 
     def reader() -> DataStreamReader:
         return landing.spark.readStream.options(
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*.{source.suffix}",
+            **source.file_selection,
             maxBytesPerTrigger=limits.batch_bytes,
             # By default the file source skips files that are a week older than the newest one.
             maxFileAge="36500d",
@@ -84,6 +88,14 @@ def new_files(landing: Folder, source: Source, limits: ReadLimits) -> DataFrame:
     )
 
 
+def count_files(landing: Folder, source: Source) -> int:
+    """The number of the source's files, including empty ones, which no scan ever opens."""
+    folder = landing / source.name
+    if not folder.exists():
+        return 0
+    return len(landing.spark.read.options(**source.file_selection).text(folder.path).inputFiles())
+
+
 def _relative_path(landing: Folder) -> Column:
     depth = urlsplit(landing.uri).path.rstrip("/").count("/")
     encoded = F.regexp_replace("_metadata.file_path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
