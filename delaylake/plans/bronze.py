@@ -17,7 +17,7 @@ from delaylake.functions.times import utc_now, wall_clock
 from delaylake.operators.frames import report_frame
 from delaylake.sources.datasets import Archive
 from delaylake.sources.formats import LOADED
-from delaylake.sources.landing import SOURCES, ReadLimits, Source, new_files
+from delaylake.sources.landing import SOURCES, ReadLimits, Source, count_files, new_files
 from delaylake.storage.folders import Folder
 from delaylake.storage.lake import RAW_SCHEMAS, Lake
 from delaylake.storage.tables import Table

@@ -22,9 +22,14 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute, percent-encoded address, with its scheme."""
+        """The qualified path, percent-encoded."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
     def exists(self) -> bool:

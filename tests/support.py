@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylake import schemas
 from delaylake.queries.sql import statement
 from delaylake.schemas import LOADED_AT, Schema
+from delaylake.storage.folders import Folder
+from delaylake.storage.tables import KeyedTable, Table
 
 at = datetime.fromisoformat
 
@@ -110,6 +113,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_write(table: Table | KeyedTable) -> Iterator[None]:
+    """Make every write to ``table`` die just before it is published, as a crashed job would."""
+    folder = (table.revisions if isinstance(table, KeyedTable) else table).folder
+    publish = Folder.rename
+
+    def rename(pending: Folder, target: Folder) -> None:
+        if target.path.startswith(f"{folder.path}/"):
+            raise OSError("crash made up for the test")
+        publish(pending, target)
+
+    with mock.patch.object(Folder, "rename", rename):
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended up with."""
     rows.collect()
