@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,3 +23,8 @@ def map_concurrently(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of a handful of different jobs; see :func:`map_concurrently`."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import let
 from delaylake.functions.times import parse_iso_time
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -14,21 +13,16 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 def parse_strict_json(text: Column) -> Column:
     """The VARIANT for a text that is exactly one JSON value without repeated keys, else null.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    ``[text, seal]``: the seal, a hash of the text, comes second only if the text is one value.
+    Spark's parser stops after the first value and ignores what follows. Nothing can follow an
+    object whose only closing brace ends the text, as in most records. Any other text is first tried
+    as ``[text, seal]``: the seal, a hash of the text, comes second only if the text is one value.
     """
+    before_brace = F.octet_length(F.substring_index(text, "}", 1))
+    is_flat_object = text.startswith("{") & (before_brace == F.octet_length(text) - 1)
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    checked = let(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-    # Nothing can follow an object whose only closing brace ends the text, as in most records.
-    is_flat_object = text.rlike(r"\A\{[^}]*+\}\z")
-    return F.when(is_flat_object, F.try_parse_json(text)).otherwise(checked)
+    is_one_value = is_flat_object | (F.try_variant_get(sealed, "$[1]", "string") == seal)
+    return F.when(is_one_value, F.try_parse_json(text))
 
 
 def field_text(payload: Column, key: str) -> Column:

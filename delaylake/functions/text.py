@@ -1,12 +1,16 @@
-"""Words, sentences and hashed word vectors, computed in the JVM over whole texts."""
+"""Words, sentences and hashed word vectors of whole texts."""
 
 from __future__ import annotations
 
+from hashlib import md5
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import let
-from delaylake.functions.vectors import DIMENSIONS, length
+from delaylake.functions.vectors import DIMENSIONS, to_arrays, unit_length
 
 WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+"
@@ -38,53 +42,21 @@ def says(text: Column, phrase: str) -> Column:
 def hashed_word_vector(text: Column) -> Column:
     """A unit vector of signed word counts (feature hashing).
 
-    The MD5 of a word picks its slot and its sign, so a vector depends on its own text alone and is
-    the same in a batch and in a stream. Text without words gives zeros, and null gives null.
+    The first 32 bits of a word's MD5 pick its slot and the next bit its sign, so a vector depends on
+    its own text alone and is the same in a batch and in a stream. Text without words gives zeros,
+    and null gives null.
     """
-    votes = F.sort_array(F.transform(F.transform(words(text), F.md5), _vote))
-    return let(let(votes, _slot_totals), _unit_dense_vector)
-
-
-def _vote(digest: Column) -> Column:
-    """Twice the word's slot, plus 1 if the word counts negatively."""
-    slot = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % DIMENSIONS
-    return slot.cast("int") * 2 + (F.substring(digest, 9, 1) >= "8").cast("int")
-
-
-def _slot_totals(votes: Column) -> Column:
-    """The net count of each slot among the sorted votes, in slot order."""
-
-    def slot_at(index: Column) -> Column:
-        return F.shiftright(F.get(votes, index), 1)
-
-    def run_total(starts: Column, run: Column) -> Column:
-        start, end = starts[run], F.coalesce(F.get(starts, run + 1), F.size(votes))
-        run_votes = F.slice(votes, start + 1, end - start)
-        total = F.aggregate(run_votes, F.lit(0), lambda net, vote: net + 1 - 2 * (vote % 2))
-        return F.struct(slot_at(start).alias("slot"), total.alias("total"))
-
-    run_starts = F.filter(
-        F.transform(votes, lambda _, index: index),
-        lambda index: ~slot_at(index).eqNullSafe(slot_at(index - 1)),
-    )
-    return let(run_starts, lambda starts: F.transform(starts, lambda _, run: run_total(starts, run)))
-
-
-def _unit_dense_vector(totals: Column) -> Column:
-    """Scale the totals to length 1 and fill the stretches between their slots with zeros."""
+    return F.arrow_udf(_hashed_vectors, "array<float>")(words(text))
 
-    def zeros_before(slot: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(totals, index - 1)["slot"], F.lit(-1))
-        return F.array_repeat(F.lit(0.0).cast("float"), slot - previous - 1)
 
-    def fill(scale: Column) -> Column:
-        stretches = F.transform(
-            totals,
-            lambda entry, index: F.concat(
-                zeros_before(entry["slot"], index), F.array((entry["total"] / scale).cast("float"))
-            ),
-        )
-        return F.concat(F.flatten(stretches), zeros_before(F.lit(DIMENSIONS), F.size(totals)))
+def _hashed_vectors(texts: pa.Array) -> pa.Array:
+    """The vectors of a batch of word lists. Each distinct word of the batch is hashed once."""
+    occurrences = pc.list_flatten(texts).dictionary_encode()
+    digests = (md5(word.encode(), usedforsecurity=False) for word in occurrences.dictionary.to_pylist())
+    quarters = np.frombuffer(b"".join(digest.digest() for digest in digests), ">u4").reshape(-1, 4)
+    slots, signs = quarters[:, 0] % DIMENSIONS, np.where(quarters[:, 1] < 2**31, 1.0, -1.0)
 
-    # Totals are whole numbers, so only an all-zero vector is shorter than 1.
-    return let(F.greatest(length(totals["total"]), F.lit(1.0)), fill)
+    text_no, word_no = pc.list_parent_indices(texts).to_numpy(), occurrences.indices.to_numpy()
+    counts = np.zeros((len(texts), DIMENSIONS))
+    np.add.at(counts, (text_no, slots[word_no]), signs[word_no])
+    return to_arrays(unit_length(counts).astype(np.float32), nulls=texts.is_null())

@@ -1,11 +1,17 @@
-"""Expressions on embedding vectors. Sums are taken in doubles, since floats drift."""
+"""Embedding vectors: arrays of floats for consumers, packed bytes between the steps of a job.
+
+Spark interprets array lambdas value by value, and Parquet encodes arrays value by value. So the
+arithmetic here is done on Arrow batches, always in doubles, and a vector that is shuffled or stored
+for a later step travels as one binary value.
+"""
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,42 +21,80 @@ DIMENSIONS = 768
 SIMILARITY_DECIMALS = 6
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product; null if the vectors differ in size."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def comparable(similarity: Column) -> Column:
+    """A similarity at the precision used for ranking and for thresholds."""
+    return F.round(similarity, SIMILARITY_DECIMALS)
 
 
-def length(vector: Column) -> Column:
-    """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+def cosine_with(vector: Column, query: Sequence[float] | None) -> Column:
+    """Cosine similarity of an array with a constant one; null if either is null or all zero."""
+    if not any(query or ()):
+        return F.lit(None).cast("double")
+    direction = np.divide(query, np.linalg.norm(query))
 
+    def cosines(arrays: pa.Array) -> pa.Array:
+        matrix = _array_rows(arrays, len(direction)).astype(np.float64)
+        return pa.array(unit_length(matrix) @ direction, mask=~_usable_rows(matrix))
 
-def squared_distance(left: Column, right: Column) -> Column:
-    """The squared Euclidean distance."""
-    return length(F.zip_with(left, right, lambda x, y: x.cast("double") - y)) ** 2
+    return F.arrow_udf(cosines, "double")(vector)
 
 
-def cosine_with(vector: Column, query: Sequence[float] | None) -> Column:
-    """Cosine similarity with a constant vector; null if either is null or all zero."""
-    # As JSON the constant reaches the JVM in one call instead of one per value.
-    constant = F.from_json(F.lit(json.dumps(query)), "array<double>")
-    return F.try_divide(dot(vector, constant), length(vector) * math.hypot(*(query or ())))
+def pack(vector: Column) -> Column:
+    """An array as bytes if it is usable: of the right size, finite and not all zero. Else null."""
 
+    def packed(arrays: pa.Array) -> pa.Array:
+        return to_packed(_array_rows(arrays, DIMENSIONS))
 
-def comparable(similarity: Column) -> Column:
-    """A similarity at the precision used for ranking and for thresholds."""
-    return F.round(similarity, SIMILARITY_DECIMALS)
+    # Otherwise a filter on the result would be pushed below it and compute it a second time.
+    return F.arrow_udf(packed, "binary").asNondeterministic()(vector)
 
 
-def is_usable(vector: Column) -> Column:
-    """Whether the vector has the right size, only finite values, and is not all zero."""
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    # array_contains gives null, not false, when the array holds a null.
-    has_no_holes = ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
-    return (F.size(vector) == DIMENSIONS) & has_no_holes & (largest > 0) & (largest < float("inf"))
+def unit_array(packed: Column) -> Column:
+    """A packed vector as an array of doubles with Euclidean length 1."""
+
+    def unit_arrays(vectors: pa.Array) -> pa.Array:
+        return to_arrays(unit_rows(vectors))
+
+    return F.arrow_udf(unit_arrays, "array<double>")(packed)
 
 
 def fingerprint(*columns: Column) -> Column:
     """A 128-bit hash, for grouping equal vectors without shuffling them as keys."""
     return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)))
+
+
+def unit_length(matrix: np.ndarray) -> np.ndarray:
+    """The matrix with each row scaled to length 1; a row of zeros stays as it is."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def unit_rows(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Packed vectors, none of them null, as a matrix of doubles with rows of length 1."""
+    values = np.frombuffer(b"".join(packed.to_pylist()), "<f4")
+    return unit_length(values.reshape(-1, DIMENSIONS).astype(np.float64))
+
+
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as packed vectors; null where a row is not usable."""
+    rows = [row.tobytes() for row in matrix.astype("<f4", copy=False)]
+    return pa.array(rows, pa.binary(), mask=~_usable_rows(matrix))
+
+
+def to_arrays(matrix: np.ndarray, nulls: pa.BooleanArray | None = None) -> pa.Array:
+    """The rows of a matrix as an Arrow column of arrays."""
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=nulls)
+
+
+def _array_rows(arrays: pa.Array, width: int) -> np.ndarray:
+    """Arrays as a matrix, with NaN for a null value and zeros for an array of another size."""
+    fits = pc.list_value_length(arrays).fill_null(0).to_numpy() == width
+    values = pc.list_flatten(arrays.filter(fits)).to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(arrays), width), np.float32)
+    matrix[fits] = values.reshape(-1, width)
+    return matrix
+
+
+def _usable_rows(matrix: np.ndarray) -> np.ndarray:
+    return np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.vectors import squared_distance
-from delaylake.storage.scratch import materialize
+from delaylake.functions.vectors import DIMENSIONS, to_arrays, unit_array, unit_rows
+from delaylake.storage.scratch import cached, materialize
 
 TOPICS = 12
 
@@ -26,45 +27,42 @@ class Topics:
 
 
 def find_topics(vectors: DataFrame, topics: int = TOPICS, seed: int = 42) -> Topics:
-    """Split stored rows of ``doc_id`` and ``vector``, scaled to length 1, by k-means.
+    """Split stored rows of ``doc_id`` and a packed ``vector``, scaled to length 1, by k-means.
 
     k-means stops with centres that belong to its previous assignment, so the centres returned here
     are recomputed as the exact means of the final clusters.
     """
-    points = _unit_points(vectors)
-    if vectors.isEmpty():
-        assigned = points.withColumn("cluster_id", F.lit(0))
-    else:
-        kmeans = KMeans(k=topics, seed=seed, featuresCol="point", predictionCol="cluster_id", tol=1e-2)
-        assigned = kmeans.fit(points).transform(points)
+    kmeans = KMeans(k=topics, seed=seed, featuresCol="point", predictionCol="cluster_id", tol=1e-2)
     mean = vector_to_array(Summarizer.mean(F.col("point")))
-    centres = materialize(assigned.groupBy("cluster_id").agg(mean.alias("centre")))
-
-    own_centre = F.map_from_entries("centres")[F.col("cluster_id")]
-    distance = squared_distance(F.col("values"), own_centre).alias("squared_distance")
-    return Topics(_beside(assigned, centres).select("doc_id", "cluster_id", distance), centres)
+    with cached(vectors.withColumn("point", array_to_vector(unit_array(F.col("vector"))))) as points:
+        if vectors.isEmpty():
+            assigned = points.withColumn("cluster_id", F.lit(0))
+        else:
+            assigned = kmeans.fit(points).transform(points)
+        centres = materialize(assigned.groupBy("cluster_id").agg(mean.alias("centre")))
+        distance = _squared_distances(centres)[F.col("cluster_id")].alias("squared_distance")
+        return Topics(materialize(assigned.select("doc_id", "cluster_id", distance)), centres)
 
 
 def assign_topics(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     """Give later notices the nearest of the saved centres."""
-
-    def candidate(topic: Column) -> Column:
-        distance = squared_distance(F.col("values"), topic["centre"])
-        return F.struct(distance.alias("squared_distance"), topic["cluster_id"].alias("cluster_id"))
-
-    return (
-        _beside(_unit_points(vectors), centres)
-        .withColumn("nearest", F.array_min(F.transform("centres", candidate)))
-        .select("doc_id", "nearest.cluster_id", "nearest.squared_distance")
+    least = F.array_min("distances")
+    return vectors.withColumn("distances", _squared_distances(centres)).select(
+        "doc_id",
+        (F.array_position("distances", least) - 1).cast("int").alias("cluster_id"),
+        least.alias("squared_distance"),
     )
 
 
-def _unit_points(vectors: DataFrame) -> DataFrame:
-    raw = vectors.select("doc_id", array_to_vector("vector").alias("raw"))
-    return Normalizer(inputCol="raw", outputCol="point").transform(raw).drop("raw")
+def _squared_distances(centres: DataFrame) -> Column:
+    """From ``vector`` to each centre, indexed by ``cluster_id``. There is one centre per topic."""
+    by_id = dict(centres.select("cluster_id", "centre").collect())
+    matrix = np.array(list(by_id.values())).reshape(-1, DIMENSIONS)
+    ids, width = list(by_id), max(by_id, default=0) + 1
 
+    def squared_distances(vectors: pa.Array) -> pa.Array:
+        distances = np.full((len(vectors), width), np.inf)
+        distances[:, ids] = 1 - 2 * unit_rows(vectors) @ matrix.T + (matrix**2).sum(axis=1)
+        return to_arrays(np.maximum(distances, 0))
 
-def _beside(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add the point as an array, and the list of centres, which has one entry per topic."""
-    all_centres = centres.agg(F.collect_list(F.struct("cluster_id", "centre"))).scalar()
-    return points.withColumns({"values": vector_to_array("point"), "centres": all_centres})
+    return F.arrow_udf(squared_distances, "array<double>")("vector")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.functions.columns import pinned
 from delaylake.functions.risk import voyage_risk, weather_risk
 from delaylake.operators.enrichment import latest_notices
 from delaylake.operators.frames import all_present, union_all
-from delaylake.operators.joins import PAIRS_PER_TASK, lookup_join, salted_join, salts_per_key
+from delaylake.operators.joins import lookup_join, rows_per_key, salted_join
 from delaylake.schemas import ANALYSIS
 
 RISK_TOLERANCE = 1e-9
@@ -26,6 +27,8 @@ def vessel_activity(positions: DataFrame) -> DataFrame:
             F.sum("speed_knots").alias("speed_sum"),
             F.count("speed_knots").alias("speed_count"),
         )
+        # Pinned, or Catalyst would drop the first step when only the names are asked for.
+        .withColumn("vessel_name", pinned(F.col("vessel_name")))
     )
     return per_name.groupBy("vessel_mmsi").agg(
         F.max("vessel_name").alias("vessel_name"),
@@ -76,11 +79,7 @@ def with_vessel_name(schedules: DataFrame, vessels: DataFrame) -> DataFrame:
 
 
 def delay_analysis(
-    schedules: DataFrame,
-    vessels: DataFrame,
-    weather: DataFrame,
-    enriched: DataFrame,
-    pairs_per_task: int = PAIRS_PER_TASK,
+    schedules: DataFrame, vessels: DataFrame, weather: DataFrame, enriched: DataFrame
 ) -> DataFrame:
     """One row per schedule row and notice of its destination, or one if the port has no notice.
 
@@ -91,9 +90,10 @@ def delay_analysis(
     reasons = enriched.select(
         F.col("port_code").alias("destination_port"), "delay_category", "extracted_delay_reason"
     )
-    hubs = salts_per_key(schedules, reasons, ["destination_port"], pairs_per_task)
+    sizes = rows_per_key(schedules, reasons, ["destination_port"])
     scored = with_risk(with_vessel_name(schedules, vessels), weather, enriched)
-    return salted_join(scored, reasons, ["destination_port"], hubs, "left").select(*ANALYSIS)
+    voyage_side = scored.select("destination_port", *(name for name in scored.columns if name in ANALYSIS))
+    return salted_join(voyage_side, reasons, ["destination_port"], sizes, "left").select(*ANALYSIS)
 
 
 def delay_analysis_with_latest_notice(

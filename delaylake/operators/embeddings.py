@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.functions.text import hashed_word_vector
-from delaylake.functions.vectors import is_usable
+from delaylake.functions.vectors import pack
 from delaylake.operators.frames import all_present, greatest_per_key
+from delaylake.operators.joins import lookup_join, touched_by
+from delaylake.storage.scratch import materialize
 
 # Turns a text column into a vector column. A pandas UDF around a caller's own model fits as it is.
 # Notices and the searches on them must use the same one.
@@ -36,7 +38,8 @@ def notice_revisions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     ``merge_action`` is 'inserted' for a new notice, 'updated' for a corrected text and otherwise
     'kept'. Only kept rows have an ``embedding_vector``: the stored one, which is still right.
     """
-    old = stored.select("doc_id", F.struct(*PRECEDENCE).alias("old"), "embedding_vector")
+    affected = touched_by(stored, arrived, "doc_id")
+    old = affected.select("doc_id", F.struct(*PRECEDENCE).alias("old"), "embedding_vector")
     is_new = F.col("old").isNull()
     same_text = F.col("doc_text").eqNullSafe(F.col("old.doc_text"))
     action = F.when(is_new, "inserted").when(same_text, "kept").otherwise("updated")
@@ -53,10 +56,21 @@ def notice_revisions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def packed_vectors(rows: DataFrame, vector: Column, *columns: str | Column) -> DataFrame:
+    """``columns`` beside the packed ``vector``, without the rows whose vector is not usable."""
+    return rows.select(*columns, pack(vector).alias("vector")).where(all_present("vector"))
+
+
 def usable_vectors(exported: DataFrame, key: str) -> DataFrame:
-    """One ``vector`` per key from an outside model's export, without the broken ones."""
-    return (
-        exported.where(is_usable(F.col("model_vector")))
-        .select(key, F.col("model_vector").alias("vector"))
-        .dropDuplicates([key])
-    )
+    """One packed ``vector`` per key from an outside model's export, without the broken ones."""
+    return packed_vectors(exported, F.col("model_vector"), key).dropDuplicates([key])
+
+
+def with_known_notice(exported: DataFrame, notices: DataFrame) -> DataFrame:
+    """The rows of an export whose ``doc_id`` is that of a notice.
+
+    The unknown ids are found from the id columns alone. As long as they are few, Spark broadcasts
+    them, and the wide vectors need no shuffle.
+    """
+    unknown = exported.select("doc_id").distinct().subtract(notices.select("doc_id").distinct())
+    return lookup_join(exported, materialize(unknown), "doc_id", "left_anti")

@@ -45,10 +45,9 @@ def cue_term_enricher(terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS
 
     by_term = dict(zip(entries["term"].to_pylist(), entries["categories"].to_pylist(), strict=True))
     inline_lexicon = F.from_json(F.lit(json.dumps(by_term)), "map<string, array<string>>")
-    reading = _read(F.col("doc_text"), inline_lexicon)
-    return lambda notices: notices.withColumn("reading", reading).select(
-        *notices.columns, "reading.*"
-    )
+    # Spark searches a map entry by entry, whereas isin becomes a hash lookup.
+    reading = _read(F.col("doc_text"), lambda word: F.when(word.isin(*by_term), inline_lexicon[word]))
+    return lambda notices: notices.withColumn("reading", reading).select(*notices.columns, "reading.*")
 
 
 def latest_notices(enriched: DataFrame, *columns: str) -> DataFrame:
@@ -79,20 +78,20 @@ def _enrich_by_join(notices: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(keyed, used_terms, "text_key")
-        .withColumn("reading", _read(F.col("doc_text"), F.col("lexicon")))
+        .withColumn("reading", _read(F.col("doc_text"), lambda word: F.col("lexicon")[word]))
         .select(*notices.columns, "reading.*")
     )
 
 
-def _read(text: Column, lexicon: Column) -> Column:
-    """The three enrichment fields of a text, given a map from each term to its categories."""
+def _read(text: Column, categories_of: Callable[[Column], Column]) -> Column:
+    """The three enrichment fields of a text, given the categories, or null, that a word is a cue for."""
 
     def with_cues(sentence: Column, position: Column) -> Column:
-        categories = F.transform(words(sentence), lambda word: lexicon[word])
         return F.struct(
             position.alias("position"),
             sentence.alias("text"),
-            F.flatten(F.array_compact(categories)).alias("cues"),
+            F.flatten(F.array_compact(F.transform(words(sentence), categories_of))).alias("cues"),
+            F.regexp_count(sentence, F.lit(_IMPACT)).alias("impacts"),
         )
 
     def fields(parts: Column, category: Column) -> Column:
@@ -124,7 +123,7 @@ def _best_sentence(parts: Column, score: Callable[[Column], Column]) -> Column:
 
 def _summary(parts: Column) -> Column:
     def weight(part: Column) -> Column:
-        return 2 * F.size(part["cues"]) + F.regexp_count(part["text"], F.lit(_IMPACT))
+        return 2 * F.size(part["cues"]) + part["impacts"]
 
     def with_runner_up(best: Column) -> Column:
         others = F.filter(parts, lambda part: part["text"] != best["text"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -36,6 +37,12 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
+def task_count(spark: SparkSession, work: float, least: int, most: int) -> int:
+    """As many tasks as there are cores, provided that each gets from ``least`` to ``most`` work."""
+    filling = min(spark.sparkContext.defaultParallelism, math.floor(work / least))
+    return max(1, filling, math.ceil(work / most))
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows if there are at most ``max_rows``; otherwise None, and the caller uses a join."""
     head = rows.limit(max_rows + 1).toArrow()

@@ -4,23 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.times import (
-    EPOCH,
-    MICROS_PER_HOUR,
-    micros_between,
-    period_number,
-    wall_clock,
-)
+from delaylake.functions.times import EPOCH, MICROS_PER_HOUR, micros_between, period_number, wall_clock
 from delaylake.functions.vectors import fingerprint
 from delaylake.operators.frames import all_present
 from delaylake.operators.graph import connected_components
 from delaylake.operators.joins import lookup_join
-from delaylake.operators.similarity import TILE_ROWS, Picker, match_within_cells, reaches
+from delaylake.operators.similarity import TILE_ROWS, Pairs, Picker, match_within_cells, reaches
 from delaylake.storage.scratch import materialize
 
+_NODES_PER_CELL = 128
+
 
 def incident_groups(
     notices: DataFrame,
@@ -42,25 +39,14 @@ def incident_groups(
         .join(vectors, "doc_id", "left")
         .withColumn("node", F.when(linkable, fingerprint(F.col("port_code"), period, F.col("vector"))))
     )
-
     issued = micros_between(wall_clock(EPOCH), F.col("issued_at"))
-    nodes = (
+    nodes = materialize(
         tagged.where(all_present("node"))
-        .groupBy("port_code", period.alias("period"), "node")
-        .agg(F.min(issued), F.max(issued), F.any_value("vector"))
-    )
-
-    def side(name: str) -> DataFrame:
-        return nodes.toDF("port_code", "period", name, f"{name}_from", f"{name}_until", "vector")
-
-    this_and_next = F.explode(F.array(F.col("period"), F.col("period") + 1))
-    links = match_within_cells(
-        side("source").withColumn("period", this_and_next),
-        side("target"),
-        ["port_code", "period"],
-        _connecting_pairs(min_similarity, max_hours_apart * MICROS_PER_HOUR),
-        tile_rows,
+        .groupBy("node", "port_code", period.alias("period"))
+        .agg(F.min(issued).alias("first"), F.max(issued).alias("last"), F.any_value("vector").alias("vector"))
     )
+    pick = _connecting_pairs(min_similarity, max_hours_apart * MICROS_PER_HOUR)
+    links = _match_neighbouring_periods(nodes, pick, tile_rows)
 
     members = lookup_join(tagged.drop("vector"), connected_components(links), "node").withColumn(
         "component", F.coalesce("component", "node")
@@ -77,18 +63,50 @@ def incident_groups(
     )
 
 
+def _match_neighbouring_periods(nodes: DataFrame, pick: Picker, tile_rows: int) -> DataFrame:
+    """Score each node against those of its port in the same and in the next period.
+
+    A port mostly has just a few notices in a period, too few to be worth a matrix product of their
+    own. So ports and periods are hashed into cells that many of them share.
+    """
+    cells = nodes.count() // _NODES_PER_CELL + 1
+
+    def side(name: str, *periods_ahead: int) -> DataFrame:
+        hashes = (F.xxhash64("port_code", F.col("period") + ahead) for ahead in periods_ahead)
+        own_cells = F.array_distinct(F.array(*(F.pmod(value, F.lit(cells)) for value in hashes)))
+        return nodes.select(
+            F.explode(own_cells).alias("cell"),
+            F.col("node").alias(name),
+            *(F.col(column).alias(f"{name}_{column}") for column in ("port_code", "first", "last")),
+            "vector",
+        )
+
+    return match_within_cells(side("source", 0, 1), side("target", 0), ["cell"], pick, tile_rows)
+
+
 def _connecting_pairs(min_similarity: float, max_micros_apart: int) -> Picker:
     """Pick one pair per node that together connect the same nodes as all links of the tile do."""
 
-    def pick(scores: np.ndarray, sources: pa.Table, targets: pa.Table):
-        later_start = np.maximum.outer(sources["source_from"], targets["target_from"])
-        earlier_end = np.minimum.outer(sources["source_until"], targets["target_until"])
-        close_in_time = later_start - earlier_end <= max_micros_apart
-        return np.nonzero(_stars(reaches(scores, min_similarity) & close_in_time))
+    def pick(scores: np.ndarray, sources: pa.Table, targets: pa.Table) -> Pairs:
+        later_start = np.maximum.outer(sources["source_first"], targets["target_first"])
+        earlier_end = np.minimum.outer(sources["source_last"], targets["target_last"])
+        linked = (
+            reaches(scores, min_similarity)
+            & (later_start - earlier_end <= max_micros_apart)
+            & _equal(sources["source_port_code"], targets["target_port_code"])
+            & ~_equal(sources["source"], targets["target"])
+        )
+        return np.nonzero(_stars(linked))
 
     return pick
 
 
+def _equal(rows: pa.ChunkedArray, columns: pa.ChunkedArray) -> np.ndarray:
+    """For each pair of a row's and a column's text, whether they are the same."""
+    row_codes, column_codes = (pc.index_in(texts, columns).fill_null(-1) for texts in (rows, columns))
+    return np.equal.outer(row_codes, column_codes)
+
+
 def _stars(linked: np.ndarray) -> np.ndarray:
     """A matrix with the same connected rows and columns, joined through one of each per group."""
     stars = np.zeros_like(linked)

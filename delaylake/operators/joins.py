@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one vessel, port or word holds much of the data.
 
-Neither forces a broadcast: Spark picks one only for a side that it finds to be small.
+None of them forces a broadcast: Spark picks one only for a side that it finds to be small.
 """
 
 from __future__ import annotations
@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import pinned
+from delaylake.operators.frames import task_count, union_all
 
-PAIRS_PER_TASK = 5_000_000
+# The least and the most rows that one task of a multiplying join should produce.
+PAIRS_PER_TASK = (50_000, 5_000_000)
+
+# Shares reach their tasks by hashing, which comes out even only if each task gets several.
+_SHARES_PER_TASK = 4
 
 
 def lookup_join(
@@ -28,34 +33,57 @@ def lookup_join(
     return rows.join(lookup.withColumn(keys[0], pinned(F.col(keys[0]))), keys, how)
 
 
-def salts_per_key(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK
-) -> DataFrame:
-    """The keys whose join yields too many pairs for one task, and how many tasks each needs."""
-    left_sizes = left.groupBy(*keys).agg(F.count("*").alias("left_rows"))
-    right_sizes = right.groupBy(*keys).agg(F.count("*").alias("right_rows"))
-    tasks = F.ceil(F.col("left_rows") / pairs_per_task * F.col("right_rows"))
-    return (
-        left_sizes.join(right_sizes, list(keys))
-        .select(*keys, F.least(tasks, "left_rows").alias("salts"))
-        .where(F.col("salts") > 1)
+def touched_by(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The ``stored`` rows whose key occurs in ``batch``.
+
+    An outer join from a batch to a large table shuffles the whole table. Narrowing the table first
+    lets Spark broadcast the keys of a small batch, and shuffle only the rows that matter.
+    """
+    return lookup_join(stored, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left_rows`` and ``right_rows`` for each key that occurs on either side, null included."""
+    sides = union_all([left.select(*keys, F.lit(True).alias("is_left")), right.select(*keys)])
+    return sides.groupBy(*keys).agg(
+        F.count("is_left").alias("left_rows"), (F.count("*") - F.count("is_left")).alias("right_rows")
     )
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], salts: DataFrame, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    how: str = "inner",
+    pairs_per_task: tuple[int, int] = PAIRS_PER_TASK,
 ) -> DataFrame:
-    """A many-to-many join that spreads each key listed in ``salts`` over that many tasks.
+    """An inner or left many-to-many join whose tasks each produce about the same number of rows.
 
-    Adaptive execution looks at input sizes and cannot see that a key multiplies. Here the left rows
-    of a hot key are dealt out by a hash of their content, which is the same when a task is retried,
-    and its right rows are copied to every share. Other keys are not copied.
+    Adaptive execution looks at input sizes and cannot see that a key multiplies, so the tasks are
+    sized here, from the ``sizes`` that :func:`rows_per_key` gives. The left rows of a hot key are
+    dealt out into shares, and its right rows are copied to each. Other keys are not copied.
     """
-    shares = F.coalesce("salts", F.lit(1))
-    dealt = lookup_join(left, salts, keys).select(
-        *left.columns, F.pmod(F.xxhash64(*left.columns), shares).alias("salt")
+    pairs = F.col("left_rows").cast("double") * F.greatest("right_rows", F.lit(1))
+    all_pairs = sizes.agg(F.zeroifnull(F.sum(pairs))).first()[0]
+    tasks = task_count(left.sparkSession, all_pairs, *pairs_per_task)
+    if tasks == 1:
+        return left.join(right, list(keys), how)
+
+    # Inside a struct null equals null, so a mass of rows without a key is dealt out as well.
+    key = F.struct(*keys).alias("_key")
+    needed = F.least(F.ceil(pairs / all_pairs * tasks * _SHARES_PER_TASK), "left_rows")
+    hot_keys = sizes.select(key, needed.alias("_shares")).where(F.col("_shares") > 1)
+    shares = F.coalesce("_shares", F.lit(1))
+
+    # Dealing by position also parts equal rows. The sort gives a retried task the same positions.
+    dealt = (
+        lookup_join(left.select("*", key), hot_keys, "_key")
+        .sortWithinPartitions(F.xxhash64(*left.columns), *left.columns)
+        .select(*left.columns, F.pmod(F.xxhash64(F.monotonically_increasing_id()), shares).alias("_salt"))
     )
-    copied = lookup_join(right, salts, keys).select(
-        *right.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("salt")
+    copied = lookup_join(right.select("*", key), hot_keys, "_key").select(
+        *right.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")
     )
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    salted_keys = [*keys, "_salt"]
+    return dealt.repartition(tasks, *salted_keys).join(copied, salted_keys, how).drop("_salt")

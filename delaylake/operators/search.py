@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import pinned
 from delaylake.functions.text import hashed_word_vector, words
-from delaylake.functions.vectors import comparable, cosine_with, is_usable
-from delaylake.operators.embeddings import Embedder
-from delaylake.operators.joins import lookup_join, salted_join, salts_per_key
+from delaylake.functions.vectors import comparable, cosine_with
+from delaylake.operators.embeddings import Embedder, packed_vectors
+from delaylake.operators.joins import lookup_join
 from delaylake.operators.similarity import best, exact_matcher, rank_hits
 from delaylake.storage.scratch import materialize
 
@@ -38,7 +37,8 @@ def semantic_search(
     ]
     nearest = (
         embeddings.select("doc_id", "port_code", "issued_at", similarity.alias("similarity"))
-        .transform(lookup_join, enriched.select("doc_id").distinct(), "doc_id", "left_semi")
+        # A semi-join would be moved below the scoring, and shuffle the vectors.
+        .transform(lookup_join, enriched.select("doc_id").distinct(), "doc_id", "inner")
         .orderBy(*order)
         .limit(k)
     )
@@ -51,19 +51,16 @@ def semantic_search(
 
 
 def embed_searches(searches: DataFrame, embed: Embedder = hashed_word_vector) -> DataFrame:
-    """The ``vector`` of each saved search whose text gives a usable one."""
-    return with_usable_vector(searches.select("search_id", "query_text"), "query_text", embed)
-
-
-def with_usable_vector(rows: DataFrame, text: str, embed: Embedder) -> DataFrame:
-    """Replace the ``text`` column by its ``vector``, leaving out rows that can match nothing."""
-    embedded = rows.withColumn("vector", pinned(embed(F.col(text)))).drop(text)
-    return embedded.where(is_usable(F.col("vector")))
+    """The packed ``vector`` of each saved search whose text gives a usable one."""
+    return packed_vectors(searches, embed(F.col("query_text")), "search_id")
 
 
 def nearest_documents(searches: DataFrame, corpus: DataFrame, k: int = HITS) -> DataFrame:
-    """The exact ``k`` nearest documents for each search, in one pass over the corpus."""
-    hits = exact_matcher(searches, best(k, "doc_id"))(corpus)
+    """The exact ``k`` nearest documents for each search, in one pass over the corpus.
+
+    The corpus may hold copies of a document. They are merged among the hits, which are far smaller.
+    """
+    hits = exact_matcher(searches, best(k, "doc_id"))(corpus).dropDuplicates(["search_id", "doc_id"])
     return rank_hits(hits, "search_id", "doc_id", k).select(*_HIT_COLUMNS)
 
 
@@ -71,7 +68,7 @@ def search_by_text(
     searches: DataFrame, notices: DataFrame, k: int = HITS, embed: Embedder = hashed_word_vector
 ) -> DataFrame:
     """Up to ``k`` of the current ``notices`` for each search text; only positive matches count."""
-    corpus = with_usable_vector(notices.select("doc_id", "doc_text"), "doc_text", embed)
+    corpus = packed_vectors(notices, embed(F.col("doc_text")), "doc_id")
     hits = nearest_documents(embed_searches(searches, embed), corpus, k)
     return hits.where(comparable(F.col("similarity")) > 0)
 
@@ -79,37 +76,28 @@ def search_by_text(
 def search_by_rare_words(searches: DataFrame, notices: DataFrame, k: int = HITS) -> DataFrame:
     """Up to ``k`` of the current ``notices`` for each search, by the cosine of TF-IDF weights.
 
-    Searches meet notices through an inverted index, so only pairs that share a word are scored.
+    Searches meet notices word by word, so only pairs that share a word are scored.
     """
-    postings = materialize(_word_counts(notices, "doc_id", "doc_text"))
-    corpus_size = notices.count()
-    rarities = (
-        postings.groupBy("word")
-        .agg(F.log((corpus_size + 1) / (F.count("*") + 1)).alias("rarity"))
+    rarity = F.log((notices.count() + 1) / (F.count("*") + 1))
+    rarities = materialize(
+        notices.select(F.explode(F.array_distinct(words(F.col("doc_text")))).alias("word"))
+        .groupBy("word")
+        .agg(rarity.alias("rarity"))
         .where(F.col("rarity") > 0)
     )
 
-    def weighted(counts: DataFrame, owner: str, side: str) -> tuple[DataFrame, DataFrame]:
-        weights = lookup_join(counts, rarities, "word", "inner").select(
-            owner, "word", (F.col("count") * F.col("rarity")).alias(f"{side}_weight")
-        )
-        norm = F.sqrt(F.sum(F.col(f"{side}_weight") ** 2)).alias(f"{side}_norm")
-        return weights, weights.groupBy(owner).agg(norm)
-
-    query_words = _word_counts(searches, "search_id", "query_text")
-    doc_weights, doc_norms = weighted(postings, "doc_id", "doc")
-    query_weights, query_norms = weighted(query_words, "search_id", "query")
-    common_words = salts_per_key(postings, query_words, ["word"])
+    def unit_weights(rows: DataFrame, owner: str, text: str, name: str) -> DataFrame:
+        occurrences = rows.select(owner, F.explode(words(F.col(text))).alias("word"))
+        counts = lookup_join(occurrences.groupBy(owner, "word").count(), rarities, "word", "inner")
+        weight = F.col("count") * F.col("rarity")
+        # The window spans the distinct words of one text.
+        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(owner)))
+        return counts.select(owner, "word", (weight / length).alias(name))
+
+    wanted = materialize(unit_weights(searches, "search_id", "query_text", "query_weight"))
     hits = (
-        salted_join(doc_weights, query_weights, ["word"], common_words)
-        .groupBy("search_id", "doc_id")
-        .agg(F.sum(F.col("doc_weight") * F.col("query_weight")).alias("dot"))
-        .transform(lookup_join, doc_norms, "doc_id")
-        .transform(lookup_join, query_norms, "search_id")
-        .withColumn("similarity", F.col("dot") / (F.col("doc_norm") * F.col("query_norm")))
+        lookup_join(unit_weights(notices, "doc_id", "doc_text", "doc_weight"), wanted, "word", "inner")
+        .groupBy("doc_id", "search_id")
+        .agg(F.sum(F.col("doc_weight") * F.col("query_weight")).alias("similarity"))
     )
     return rank_hits(hits, "search_id", "doc_id", k).select(*_HIT_COLUMNS)
-
-
-def _word_counts(rows: DataFrame, owner: str, text: str) -> DataFrame:
-    return rows.select(owner, F.explode(words(F.col(text))).alias("word")).groupBy(owner, "word").count()

@@ -1,6 +1,6 @@
 """Cosine comparison of many vectors with many, as matrix products inside tasks.
 
-Both sides are DataFrames with a usable ``vector`` column and differently named other columns. No
+Both sides are DataFrames with a packed ``vector`` column and differently named other columns. No
 task sees more than about ``TILE_ROWS`` rows of either side at once, and only the pairs that a
 picker selects leave it.
 """
@@ -12,30 +12,36 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from delaylake.functions.vectors import SIMILARITY_DECIMALS, comparable
+from delaylake.functions.vectors import SIMILARITY_DECIMALS, comparable, unit_rows
 from delaylake.operators.frames import collect_if_small
-from delaylake.operators.joins import lookup_join
+from delaylake.operators.joins import lookup_join, rows_per_key
 
 # Two tiles of 768-value vectors and their scores take under 60 MB.
 TILE_ROWS = 2_048
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 # Given the scores (probes by members) and both tables, the row and column numbers of pairs to keep.
-Picker = Callable[[np.ndarray, pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
+Picker = Callable[[np.ndarray, pa.Table, pa.Table], Pairs]
 
 
 def best(k: int, member_id: str) -> Picker:
-    """Keep each probe's ``k`` most similar members, ties going to the smaller ``member_id``."""
+    """Keep each probe's ``k`` most similar members, ties going to the smaller ``member_id``.
+
+    Members with the same id are copies and count once.
+    """
 
-    def pick(scores: np.ndarray, _: pa.Table, members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        id_rank = pc.rank(members[member_id]).to_numpy().astype(np.int64)
-        steps = np.rint(scores * 10**SIMILARITY_DECIMALS).astype(np.int64)
-        kept = min(k, members.num_rows)
-        columns = np.argpartition(id_rank - steps * members.num_rows, kept - 1, axis=1)[:, :kept]
-        return np.repeat(np.arange(len(scores)), kept), columns.ravel()
+    def pick(scores: np.ndarray, _: pa.Table, members: pa.Table) -> Pairs:
+        id_ranks = pc.rank(members[member_id], tiebreaker="dense")
+        in_id_order = np.unique(id_ranks, return_index=True)[1]
+        count, kept = len(in_id_order), min(k, len(in_id_order))
+        steps = np.rint(scores[:, in_id_order] * 10**SIMILARITY_DECIMALS).astype(np.int64)
+        leading = np.argpartition(np.arange(count) - steps * count, kept - 1, axis=1)[:, :kept]
+        return np.repeat(np.arange(len(scores)), kept), in_id_order[leading.ravel()]
 
     return pick
 
@@ -66,25 +72,27 @@ def exact_matcher(
     """
     held = collect_if_small(probes, tile_rows)
     if held is None:
-        one_cell = {"cell": F.lit(0)}
-        return lambda members: match_within_cells(
-            probes.withColumns(one_cell), members.withColumns(one_cell), ["cell"], pick, tile_rows
-        )
+        return lambda members: match_within_cells(probes, members, [], pick, tile_rows)
     shared = probes.sparkSession.sparkContext.broadcast(held)
 
     def match(members: DataFrame) -> DataFrame:
         schema = _pair_schema(probes.drop("vector"), members.drop("vector"))
-        names = schema.names
+        return _map_tiles(members, lambda tile: _compare(shared.value, tile, pick, schema), schema)
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, tile_rows):
-                    tile = pa.table(batch.slice(start, tile_rows))
-                    yield from _compare(shared.value, tile, pick, names).to_batches()
+    return match
 
-        return members.mapInArrow(scan, schema)
 
-    return match
+def route_probes(probes: DataFrame, members: DataFrame, pick: Picker) -> DataFrame:
+    """Score many probes against a few members. The probes keep their vector, for a next step.
+
+    Members that fit in one tile are broadcast, which spares the probes a shuffle.
+    """
+    held = collect_if_small(members, TILE_ROWS)
+    if held is None:
+        return match_within_cells(probes, members, [], pick, keep_probe_vector=True)
+    shared = probes.sparkSession.sparkContext.broadcast(held)
+    schema = _pair_schema(probes, members.drop("vector"))
+    return _map_tiles(probes, lambda tile: _compare(tile, shared.value, pick, schema), schema)
 
 
 def match_within_cells(
@@ -95,44 +103,48 @@ def match_within_cells(
     tile_rows: int = TILE_ROWS,
     keep_probe_vector: bool = False,
 ) -> DataFrame:
-    """Score each probe against the members that share its ``cell`` columns.
+    """Score each probe against the members that share its ``cell`` columns, if there are any.
 
     A crowded cell is split into as many tiles as its size calls for, and the picker runs on each.
     Both inputs are read twice, first to count them, so they should be stored or cheap.
     """
+    key = F.struct(*cell) if cell else F.lit(0)
+    sizes = rows_per_key(probes.withColumn("_cell", key), members.withColumn("_cell", key), ["_cell"])
+    tile_counts = sizes.where(F.least("left_rows", "right_rows") > 0).select(
+        "_cell",
+        F.ceil(F.col("left_rows") / tile_rows).alias("probe_tiles"),
+        F.ceil(F.col("right_rows") / tile_rows).alias("member_tiles"),
+    )
 
-    def tiles(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(*cell).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_tiles"))
-
-    sizes = tiles(probes, "probe").join(tiles(members, "member"), list(cell))
-
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         identity = F.xxhash64(*rows.drop("vector").columns)
         return (
-            lookup_join(rows, sizes, cell, "inner")
+            lookup_join(rows.withColumn("_cell", key), tile_counts, "_cell", "inner")
             .select(
-                *(F.col(name).alias(name) for name in rows.columns),
+                # Both sides may stem from one table, and a cogroup needs their columns told apart.
+                *(F.col(name).alias(name) for name in ("_cell", *rows.columns)),
                 F.pmod(identity, F.col(f"{own}_tiles")).alias(f"{own}_tile"),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
             )
-            .groupBy(*cell, "probe_tile", "member_tile")
+            .groupBy("_cell", "probe_tile", "member_tile")
         )
 
     probe_side = probes.drop(*cell) if keep_probe_vector else probes.drop(*cell, "vector")
     schema = _pair_schema(probe_side, members.drop(*cell, "vector"))
-    names = schema.names
     return (
         tiled(probes, "probe", "member")
         .cogroup(tiled(members, "member", "probe"))
-        .applyInArrow(lambda left, right: _compare(left, right, pick, names), schema)
+        .applyInArrow(lambda left, right: _compare(left, right, pick, schema), schema)
     )
 
 
-def unit_rows(table: pa.Table) -> np.ndarray:
-    """The table's vectors as the rows of a matrix of doubles, each of length 1."""
-    values = pc.list_flatten(table["vector"]).to_numpy()
-    matrix = values.astype(np.float64).reshape(table.num_rows, -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _map_tiles(rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TILE_ROWS):
+                yield from compare(pa.table(batch.slice(start, TILE_ROWS))).to_batches()
+
+    return rows.mapInArrow(scan, schema)
 
 
 def _pair_schema(probes: DataFrame, members: DataFrame) -> StructType:
@@ -140,16 +152,11 @@ def _pair_schema(probes: DataFrame, members: DataFrame) -> StructType:
     return StructType(fields).toNullable()
 
 
-def _compare(probes: pa.Table, members: pa.Table, pick: Picker, names: Sequence[str]) -> pa.Table:
-    if probes.num_rows and members.num_rows:
-        scores = unit_rows(probes) @ unit_rows(members).T
-        rows, columns = pick(scores, probes, members)
-        similarity = scores[rows, columns]
-    else:
-        rows = columns = np.empty(0, dtype=np.int64)
-        similarity = np.empty(0)
+def _compare(probes: pa.Table, members: pa.Table, pick: Picker, schema: StructType) -> pa.Table:
+    scores = unit_rows(probes["vector"]) @ unit_rows(members["vector"]).T
+    rows, columns = pick(scores, probes, members) if scores.size else np.nonzero(scores)
     picked = [
         probes[name].take(rows) if name in probes.column_names else members[name].take(columns)
-        for name in names[:-1]
+        for name in schema.names[:-1]
     ]
-    return pa.table([*picked, pa.array(similarity)], names=list(names))
+    return pa.table([*picked, pa.array(scores[rows, columns])], names=schema.names)

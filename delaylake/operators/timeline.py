@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from delaylake.functions.times import hour_number, hours_between, plus_hours
 from delaylake.operators.frames import all_present, union_all
-from delaylake.operators.joins import lookup_join
+
+HOUR = "clock_hour"
 
 
 class Mergeable(NamedTuple):
@@ -56,27 +57,23 @@ def with_running(
     """
     figures = [(name, figure, F.asc) for name, figure in (before or {}).items()]
     figures += [(name, figure, F.desc) for name, figure in (after or {}).items()]
-    hour_keys = [*keys, "_hour"]
-
-    def passed(partition: Sequence[str], order: Column) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(order)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+    hour_keys = [*keys, HOUR]
 
-    hourly = rows.withColumn("_hour", hour_number(F.col(time)))
+    hourly = rows.withColumn(HOUR, hour_number(F.col(time)))
     summaries = hourly.groupBy(*hour_keys).agg(
         *(figure.aggregate(figure.value).alias(name) for name, figure, _ in figures)
     )
     other_hours = summaries.select(
         *hour_keys,
         *(
-            figure.aggregate(F.col(name)).over(passed(keys, direction("_hour"))).alias(f"_{name}")
+            figure.aggregate(F.col(name)).over(_passed(keys, direction(HOUR))).alias(f"_{name}")
             for name, figure, direction in figures
         ),
     )
     merged = (
         figure.merge(
             F.col(f"_{name}"),
-            figure.aggregate(figure.value).over(passed(hour_keys, direction(time))),
+            figure.aggregate(figure.value).over(_passed(hour_keys, direction(time))),
         ).alias(name)
         for name, figure, direction in figures
     )
@@ -96,28 +93,29 @@ def as_of_join(
     """Give each row the columns of its key's latest fact at or before the row's ``time``.
 
     With ``forward`` it is the earliest fact at or after that time. ``facts`` must hold one row per
-    key and ``fact_time``. Rows without such a fact ``within_hours`` get nulls.
+    key and ``fact_time``. Rows without such a fact ``within_hours`` get nulls. The result also has
+    the column ``HOUR``, and a further window or aggregate within key and hour needs no shuffle.
     """
+    nearest, direction = (F.min, F.desc_nulls_first) if forward else (F.max, F.asc_nulls_first)
     payload = [name for name in facts.columns if name not in (*keys, fact_time)]
-    stamped = facts.select(
+    stamped = facts.where(all_present(*keys, fact_time)).select(
         *keys, F.col(fact_time).alias(time), F.struct(fact_time, *payload).alias("_fact")
     )
-    instants = (
-        union_all([rows.select(*keys, time), stamped])
-        .where(all_present(*keys, time))
-        .groupBy(*keys, time)
-        .agg(F.max("_fact").alias("_fact"))
+    events = union_all([rows, stamped]).withColumn(HOUR, hour_number(F.col(time)))
+
+    # Each hour is also sent the nearest fact of all the hours that lead up to it.
+    carried = (
+        events.groupBy(*keys, HOUR)
+        .agg(nearest("_fact").alias("_fact"))
+        .withColumn("_fact", nearest("_fact").over(_passed(keys, direction(HOUR))))
+        .where(all_present("_fact"))
     )
-    if forward:
-        running = with_running(instants, keys, time, after={"_near": least(F.col("_fact"))})
-    else:
-        running = with_running(instants, keys, time, before={"_near": greatest(F.col("_fact"))})
-
-    matches = running.select(*keys, time, F.coalesce("_fact", "_near").alias("_fact"))
+    match = nearest("_fact").over(Window.partitionBy(*keys, HOUR).orderBy(direction(time)))
+    matched = union_all([events, carried]).withColumn("_match", match).where(F.col("_fact").isNull())
     if within_hours is not None:
-        distance = F.abs(hours_between(F.col("_fact")[fact_time], F.col(time)))
-        matches = matches.where(distance <= within_hours)
-    return lookup_join(rows, matches, [*keys, time]).select(*rows.columns, "_fact.*")
+        distance = F.abs(hours_between(F.col("_match")[fact_time], F.col(time)))
+        matched = matched.withColumn("_match", F.when(distance <= within_hours, F.col("_match")))
+    return matched.select(*rows.columns, "_match.*", HOUR)
 
 
 def find_runs(
@@ -152,10 +150,10 @@ def find_runs(
             *(figure.aggregate(F.col(name)).alias(name) for name, figure in figures.items()),
         )
 
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy("first")
+    in_hour = Window.partitionBy(*keys, HOUR).orderBy("first")
     single_rows = rows.select(
         *keys,
-        hour_number(F.col(time)).alias("_hour"),
+        hour_number(F.col(time)).alias(HOUR),
         F.struct(*order).alias("first"),
         F.struct(*order).alias("last"),
         F.coalesce(member, F.lit(False)).alias("_member"),
@@ -164,7 +162,7 @@ def find_runs(
         "_at_edge",
         F.lag("_member").over(in_hour).isNull() | F.lead("_member").over(in_hour).isNull(),
     )
-    pieces = fuse(single_rows, "_hour", ~continues(in_hour), in_hour)
+    pieces = fuse(single_rows, HOUR, ~continues(in_hour), in_hour)
 
     # Only the first and the last piece of an hour can go on in another hour, or stop a run from
     # doing so. Every other piece is complete and gets a partition of its own.
@@ -172,6 +170,11 @@ def find_runs(
         "_inner_piece", F.when(~F.col("_at_edge"), F.col("first"))
     )
     across_hours = Window.partitionBy(*keys, "_inner_piece").orderBy("first")
-    same_hour = F.col("_hour").eqNullSafe(F.lag("_hour").over(across_hours))
+    same_hour = F.col(HOUR).eqNullSafe(F.lag(HOUR).over(across_hours))
     runs = fuse(pieces, "_inner_piece", same_hour | ~continues(across_hours), across_hours)
     return runs.where("_member").select(*keys, "first", "last", *figures)
+
+
+def _passed(partition: Sequence[str], order: Column) -> WindowSpec:
+    """The rows of a partition that come strictly before the current one in ``order``."""
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

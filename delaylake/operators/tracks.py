@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from delaylake.functions.geo import distance_nm, is_on_earth
 from delaylake.functions.text import says
-from delaylake.functions.times import (
-    hour_number,
-    hours_between,
-    month_label,
-    period_number,
-    plus_hours,
-)
+from delaylake.functions.times import hours_between, month_label, period_number, plus_hours
 from delaylake.operators import timeline
 from delaylake.operators.frames import all_present
 from delaylake.operators.joins import lookup_join
@@ -44,11 +38,7 @@ def voyage_tracks(positions: DataFrame, voyages: DataFrame) -> DataFrame:
     A fix belongs to the vessel's voyage that ends next: at its arrival, else at its estimate. Fixes
     after a vessel's last voyage are left out.
     """
-    fixes = materialize(
-        positions.where(is_fix())
-        .select("vessel_mmsi", "position_ts", "latitude", "longitude")
-        .distinct()
-    )
+    fixes = positions.where(is_fix()).select("vessel_mmsi", "position_ts", "latitude", "longitude").distinct()
     ends = (
         voyages.groupBy(
             "vessel_mmsi", F.coalesce("actual_arrival", "estimated_arrival").alias("ends_at")
@@ -56,15 +46,13 @@ def voyage_tracks(positions: DataFrame, voyages: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("voyage_id", "delay_hours")).alias("voyage"))
         .select("vessel_mmsi", "ends_at", "voyage.*")
     )
-    assigned = timeline.as_of_join(
-        fixes, ends, ["vessel_mmsi"], "position_ts", "ends_at", forward=True
-    )
+    assigned = timeline.as_of_join(fixes, ends, ["vessel_mmsi"], "position_ts", "ends_at", forward=True)
 
     voyage = ["voyage_id", "vessel_mmsi", "delay_hours"]
     fix = F.struct("position_ts", "latitude", "longitude")
     points = assigned.where(all_present("voyage_id")).select(
         *voyage,
-        hour_number(F.col("position_ts")).alias("hour"),
+        timeline.HOUR,
         fix.alias("first_fix"),
         fix.alias("last_fix"),
         F.lit(1).alias("fixes"),
@@ -72,7 +60,7 @@ def voyage_tracks(positions: DataFrame, voyages: DataFrame) -> DataFrame:
     )
     # Fixes are chained within each hour and then the hours within each voyage, so that a voyage
     # with very many reports is never sorted in one task.
-    return _chain(_chain(points, [*voyage, "hour"]), voyage).select(
+    return _chain(_chain(points, [*voyage, timeline.HOUR]), voyage).select(
         *voyage,
         "fixes",
         F.col("first_fix.position_ts").alias("first_fix_at"),
@@ -147,12 +135,10 @@ def speed_by_sea_state(
     """Mean speed under way by the wave height last observed for the vessel; band -1 is unknown."""
     speed = F.col("speed_knots")
     reports = materialize(
-        positions.where(
-            all_present("vessel_mmsi", "position_ts")
-            & says(F.col("nav_status"), "underway")
-            & (speed >= 0)
-            & (speed < UNKNOWN_SPEED_KNOTS)
-        ).select("vessel_mmsi", "position_ts", "speed_knots")
+        positions.where(all_present("vessel_mmsi", "position_ts") & says(F.col("nav_status"), "underway"))
+        .where((speed >= 0) & (speed < UNKNOWN_SPEED_KNOTS))
+        .groupBy("vessel_mmsi", "position_ts")
+        .agg(F.count("*").alias("reports"), F.sum(speed).alias("speed_sum"))
     )
     waves = (
         weather.where(all_present("observed_at") & (F.col("wave_height_m") >= 0))
@@ -165,9 +151,9 @@ def speed_by_sea_state(
     )
     band = F.coalesce(F.floor("wave_height_m").cast("int"), F.lit(-1))
     return matched.groupBy(band.alias("wave_band_m")).agg(
-        F.count("*").alias("reports"),
+        F.sum("reports").alias("reports"),
         F.count_distinct("vessel_mmsi").alias("vessels"),
-        F.avg(speed).alias("avg_speed_knots"),
+        (F.sum("speed_sum") / F.sum("reports")).alias("avg_speed_knots"),
     )
 
 

@@ -2,7 +2,7 @@
 
 Each vector is filed in one leaf cell. A search walks down the tree along the few nearest centres and
 is scored only against the vectors in the leaves that it reaches. A larger corpus gets more levels
-and not larger leaves, so the work per search grows with the logarithm of its size.
+and not larger leaves, so the work per search grows only with the logarithm of its size.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.functions.vectors import fingerprint
-from delaylake.operators.frames import collect_if_small, union_all
+from delaylake.functions.vectors import fingerprint, to_packed, unit_rows
+from delaylake.operators.frames import all_present, collect_if_small, union_all
 from delaylake.operators.joins import lookup_join
-from delaylake.operators.similarity import best, match_within_cells, rank_hits, unit_rows
+from delaylake.operators.similarity import best, match_within_cells, rank_hits, route_probes
 from delaylake.storage.scratch import materialize
 
 MAX_BRANCHES = 512
 MAX_LEAF_ROWS = 1_024
-CELLS_PROBED = 6
 
+# A search follows this many cells, plus one for each doubling of the number of cells.
+_BASE_CELLS_PROBED = 3
 # A cell is split by the centres of a sample, which never exceeds about 16,000 vectors.
 _SAMPLE_PER_BRANCH = 32
 _KMEANS_ITERATIONS = 8
@@ -32,10 +33,10 @@ _MAX_LEAVES_IN_FILTER = 2_000
 
 
 def build_index(vectors: DataFrame, max_branches: int = MAX_BRANCHES) -> DataFrame:
-    """The index over stored rows of ``doc_id`` and ``vector``.
+    """The index over stored rows of a unique ``doc_id`` and a packed ``vector``.
 
     An entry with a ``level`` is the centre of cell ``child`` within ``cell``. One without is a
-    document in its leaf ``cell``. Entries are sorted so that a search can skip most of the files.
+    document in its leaf ``cell``.
     """
     size = max(vectors.count(), 1)
     leaf_rows = min(MAX_LEAF_ROWS, math.sqrt(size))
@@ -48,27 +49,37 @@ def build_index(vectors: DataFrame, max_branches: int = MAX_BRANCHES) -> DataFra
             filed = materialize(filed)
         centres = materialize(_split_cells(filed, leaf_rows, levels - level, max_branches))
         entries.append(centres.withColumn("level", F.lit(level)))
-        filed = _nearest_children(filed, centres, 1).drop("similarity")
-    index = materialize(union_all([*entries, filed]))
-    return index.orderBy("level", "cell", "doc_id")
+        filed = _descend(filed, centres, level, 1).drop("similarity")
+    return union_all([*entries, filed])
+
+
+def clustered_by_cell(index: DataFrame) -> DataFrame:
+    """The index in the order in which to store it, so that a search can skip most row groups."""
+    return index.hint("rebalance", "cell").sortWithinPartitions("level", "cell")
 
 
 def search_index(
-    index: DataFrame, probes: DataFrame, probe_id: str, k: int, cells_probed: int = CELLS_PROBED
+    index: DataFrame, probes: DataFrame, probe_id: str, k: int, cells_probed: int | None = None
 ) -> DataFrame:
-    """For each probe, the ``k`` most similar documents in the leaves nearest to it."""
-    deepest = index.where(F.col("level").isNotNull()).agg(F.max("level")).first()[0] or 0
-    walking = probes.select(probe_id, "vector", F.lit(0).cast("bigint").alias("cell"))
+    """For each probe, the ``k`` most similar documents in the leaves of a stored index nearest to it.
+
+    More ``cells_probed`` give better recall for more work. The default grows with the index.
+    """
+    tree = index.where(all_present("level"))
+    deepest, cells = tree.agg(F.zeroifnull(F.max("level")), F.count("*")).first()
+    cells_probed = cells_probed or _BASE_CELLS_PROBED + cells.bit_length()
+
+    walking = probes.select(probe_id, "vector")
     for level in range(deepest + 1):
-        centres = index.where(F.col("level") == level).select("cell", "child", "vector")
-        reached = _nearest_children(walking, centres, cells_probed)
+        centres = tree.where(F.col("level") == level).select("cell", "child", "vector")
+        reached = _descend(walking, centres, level, cells_probed)
         if level:
             reached = rank_hits(reached, probe_id, "cell", cells_probed)
         walking = materialize(reached.select(probe_id, "vector", "cell"))
 
-    documents = index.where(F.col("level").isNull()).select("cell", "doc_id", "vector")
+    documents = index.where(~all_present("level")).select("cell", "doc_id", "vector")
     leaves = collect_if_small(walking.select("cell").distinct(), _MAX_LEAVES_IN_FILTER)
-    if leaves is not None:
+    if leaves is not None and leaves.num_rows < cells / 2:
         documents = documents.where(F.col("cell").isin(leaves["cell"].to_pylist()))
     hits = match_within_cells(walking, documents, ["cell"], best(k, "doc_id"))
     return rank_hits(hits, probe_id, "doc_id", k).select(probe_id, "doc_id", "hit_rank", "similarity")
@@ -80,11 +91,11 @@ def related_documents(vectors: DataFrame, k: int = 5) -> DataFrame:
     Documents with equal vectors search once between them, and only the ``k + 1`` smallest of their
     ids are indexed: ties go to the smaller id, so no further copy could be anyone's hit.
     """
-    tagged = vectors.withColumn("copies", fingerprint(F.col("vector")))
+    tagged = materialize(vectors.withColumn("copies", fingerprint(F.col("vector"))))
     copy_no = F.row_number().over(Window.partitionBy("copies").orderBy("doc_id"))
     leading = materialize(tagged.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
 
-    index = build_index(leading.select("doc_id", "vector"))
+    index = materialize(build_index(leading.select("doc_id", "vector")))
     hits = search_index(index, leading.where(F.col("copy_no") == 1), "copies", k + 1).select(
         "copies", F.col("doc_id").alias("related_doc_id"), "similarity"
     )
@@ -96,15 +107,17 @@ def related_documents(vectors: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _nearest_children(rows: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+def _descend(rows: DataFrame, centres: DataFrame, level: int, count: int) -> DataFrame:
     """Move each row from its cell into that cell's ``count`` nearest children."""
-    moved = match_within_cells(rows, centres, ["cell"], best(count, "child"), keep_probe_vector=True)
+    nearest = best(count, "child")
+    if level == 0:
+        moved = route_probes(rows.drop("cell"), centres.drop("cell"), nearest)
+    else:
+        moved = match_within_cells(rows, centres, ["cell"], nearest, keep_probe_vector=True)
     return moved.withColumnRenamed("child", "cell")
 
 
-def _split_cells(
-    filed: DataFrame, leaf_rows: float, levels_left: int, max_branches: int
-) -> DataFrame:
+def _split_cells(filed: DataFrame, leaf_rows: float, levels_left: int, max_branches: int) -> DataFrame:
     """The centres of each cell's children; a fuller cell gets more of them."""
     wanted = F.ceil(F.pow(F.count("*") / leaf_rows, 1 / levels_left))
     plans = filed.groupBy("cell").agg(
@@ -112,23 +125,24 @@ def _split_cells(
     )
     draw = F.pmod(F.xxhash64("doc_id", "cell", F.lit(levels_left)), F.col("size"))
     sample = (
-        lookup_join(filed, plans, "cell", "inner")
+        lookup_join(filed, materialize(plans), "cell", "inner")
         .withColumn("draw", draw)
         .where(F.col("draw") < F.col("branches") * _SAMPLE_PER_BRANCH)
     )
 
     def split(cell_sample: pa.Table) -> pa.Table:
-        points = unit_rows(cell_sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")]))
-        centres = _spherical_kmeans(points, cell_sample["branches"][0].as_py())
-        cells = np.full(len(centres), cell_sample["cell"][0].as_py())
+        shuffled = cell_sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+        centres = _spherical_kmeans(unit_rows(shuffled["vector"]), shuffled["branches"][0].as_py())
+        cells = np.full(len(centres), shuffled["cell"][0].as_py())
         children = cells * max_branches + np.arange(len(centres))
-        return pa.table({"cell": cells, "child": children, "vector": list(centres.astype("f"))})
+        return pa.table({"cell": cells, "child": children, "vector": to_packed(centres)})
 
-    return sample.groupBy("cell").applyInArrow(split, "cell bigint, child bigint, vector array<float>")
+    return sample.groupBy("cell").applyInArrow(split, "cell bigint, child bigint, vector binary")
 
 
 def _spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
     """At most ``count`` unit centres for unit ``points``, starting from the first of them."""
+    points = points.astype(np.float32)
     centres = points[:count]
     for _ in range(_KMEANS_ITERATIONS):
         nearest = (points @ centres.T).argmax(axis=1)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylake.functions.times import hours_crossed
 from delaylake.operators import timeline
 from delaylake.operators.frames import all_present, greatest_per_key
+from delaylake.operators.joins import touched_by
 
 ROUTE = ("origin_port", "destination_port")
 
@@ -31,7 +32,8 @@ def voyage_revisions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     ``replaced`` holds the stored row that each one supersedes; it is null for a new voyage.
     """
-    old = stored.select("voyage_id", F.struct(*stored.columns).alias("replaced"))
+    affected = touched_by(stored, arrived, "voyage_id")
+    old = affected.select("voyage_id", F.struct(*stored.columns).alias("replaced"))
     old_rank = F.struct(*(F.col("replaced")[name].alias(name) for name in PRECEDENCE))
     return (
         current_voyages(arrived.select(*stored.columns))
@@ -55,34 +57,28 @@ def route_history(schedules: DataFrame) -> DataFrame:
 
 
 def eta_history(schedules: DataFrame) -> DataFrame:
-    """Each voyage's estimated and actual arrival as numbered versions with validity periods."""
-    arrivals = F.struct("actual_arrival", "estimated_arrival")
+    """Each voyage's estimated and actual arrival as numbered versions with validity periods.
+
+    A voyage is first reduced to one row per load. Its window is thus bounded by the number of
+    loads, however many of the table's rows it holds.
+    """
     loads = (
         schedules.where(all_present("voyage_id"))
         .groupBy("voyage_id", "loaded_at")
-        .agg(F.max(arrivals).alias("arrivals"))
-    )
-    latest_load = timeline.greatest(F.struct("loaded_at", "arrivals"))
-    changes = timeline.with_running(
-        loads, ["voyage_id"], "loaded_at", before={"previous": latest_load}
-    ).where(~F.col("arrivals").eqNullSafe(F.col("previous.arrivals")))
-    versions = timeline.with_running(
-        changes,
-        ["voyage_id"],
-        "loaded_at",
-        before={"earlier_versions": timeline.total(F.lit(1))},
-        after={"valid_to": timeline.least(F.col("loaded_at"))},
+        .agg(F.max(F.struct("actual_arrival", "estimated_arrival")).alias("arrivals"))
     )
-    shift = hours_crossed(
-        F.col("previous.arrivals.estimated_arrival"), F.col("arrivals.estimated_arrival")
+    in_load_order = Window.partitionBy("voyage_id").orderBy("loaded_at")
+    changes = loads.withColumn("previous", F.lag("arrivals").over(in_load_order)).where(
+        ~F.col("arrivals").eqNullSafe(F.col("previous"))
     )
-    return versions.select(
+    shift = hours_crossed(F.col("previous.estimated_arrival"), F.col("arrivals.estimated_arrival"))
+    return changes.select(
         "voyage_id",
-        (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
+        F.row_number().over(in_load_order).alias("version_no"),
         "arrivals.estimated_arrival",
         "arrivals.actual_arrival",
         F.col("loaded_at").alias("valid_from"),
-        "valid_to",
+        F.lead("loaded_at").over(in_load_order).alias("valid_to"),
         shift.alias("eta_shift_hours"),
     )
 

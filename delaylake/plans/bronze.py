@@ -10,16 +10,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.concurrency import map_concurrently
+from delaylake.concurrency import map_concurrently, run_concurrently
 from delaylake.functions.columns import pinned
 from delaylake.functions.json_values import parse_strict_json
 from delaylake.functions.times import utc_now, wall_clock
 from delaylake.operators.frames import report_frame
 from delaylake.sources.datasets import Archive
 from delaylake.sources.formats import LOADED
-from delaylake.sources.landing import SOURCES, ReadLimits, Source, count_files, new_files
+from delaylake.sources.landing import SOURCES, ReadLimits, Source, count_files, new_files, open_landing
 from delaylake.storage.folders import Folder
 from delaylake.storage.lake import RAW_SCHEMAS, Lake
+from delaylake.storage.scratch import cached
 from delaylake.storage.tables import Table
 from delaylake.streaming.batches import ONCE, MicroBatch, start_stream
 
@@ -44,9 +45,7 @@ def load_landing(
     :class:`LoadStopped` is raised. A stopped or crashed run keeps its number when it is repeated.
     """
     run = len(lake.state.finished_loads.names()) + 1
-    folder = Folder(lake.spark, landing)
-    if not folder.exists():
-        raise FileNotFoundError(f"there is no landing folder at {landing}")
+    folder = open_landing(lake.spark, landing)
     stop = stop or threading.Event()
 
     def load(source: Source) -> None:
@@ -128,23 +127,24 @@ def import_lookups(archive: Archive, lake: Lake, names: Iterable[str]) -> None:
 
 def _store(lake: Lake, source: Source, run: int, batch: MicroBatch, stop: threading.Event) -> None:
     lineage = {"source": F.lit(source.name), "load_run": F.lit(run), "loaded_at": wall_clock(utc_now())}
-    records = batch.rows.persist()
     accepted, rejected = F.col("outcome") == LOADED, F.col("outcome") != LOADED
-    files = records.groupBy("file_path").agg(
-        F.count_if(accepted).alias("rows_loaded"), F.count_if(rejected).alias("rows_rejected")
-    )
-    writes = (
-        (lake.bronze.raw[source.table], records.where(accepted)),
-        (lake.bronze.rejects, records.where(rejected).withColumnRenamed("outcome", "reason")),
-        (lake.bronze.load_history, files),
-    )
-    try:
-        for table, rows in writes:
-            table.append(_with_absent_columns(rows.withColumns(lineage), table), batch.label)
-            if stop.is_set():
-                raise LoadStopped(f"stopped after writing {table.folder.path}")
-    finally:
-        records.unpersist()
+
+    def append(table: Table, rows: DataFrame) -> None:
+        table.append(_with_absent_columns(rows.withColumns(lineage), table), batch.label)
+
+    with cached(batch.rows) as records:
+        append(lake.bronze.raw[source.table], records.where(accepted))
+        if stop.is_set():
+            raise LoadStopped(f"stopped while loading {source.name}")
+        rejects = records.where(rejected).withColumnRenamed("outcome", "reason")
+        files = records.groupBy("file_path").agg(
+            F.count_if(accepted).alias("rows_loaded"), F.count_if(rejected).alias("rows_rejected")
+        )
+        run_concurrently(
+            lake.spark,
+            lambda: append(lake.bronze.rejects, rejects.hint("rebalance")),
+            lambda: append(lake.bronze.load_history, files),
+        )
 
 
 def _with_absent_columns(rows: DataFrame, table: Table) -> DataFrame:

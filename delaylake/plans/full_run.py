@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
+from delaylake.concurrency import run_concurrently
 from delaylake.functions.text import hashed_word_vector
 from delaylake.operators.embeddings import Embedder
 from delaylake.operators.enrichment import Enricher
@@ -25,21 +27,26 @@ def run_all(
 ) -> None:
     """Load new files, then rebuild the typed tables, the analysis, the features and the model.
 
-    Files are loaded once and every later stage replaces its table atomically. So after a stop at
-    any point the run is simply started again, and gives the same tables.
+    The layers are built in order, and the tables of one layer side by side. Files are loaded once
+    and every later stage replaces its table atomically. So after a stop at any point the run is
+    simply started again, and gives the same tables.
     """
     data = LakeDataset(lake)
     lake.create()
     bronze.load_landing(lake, landing)
 
-    for step in silver.TYPING_STEPS:
-        silver.rebuild_typed_table(step, data, lake)
+    run_concurrently(
+        lake.spark,
+        *(partial(silver.rebuild_typed_table, step, data, lake) for step in silver.TYPING_STEPS),
+        partial(silver.rebuild_enriched_notices, data, lake, enrich),
+        partial(silver.rebuild_embeddings, data, lake, embed),
+    )
     if faults := silver.check_typed_tables(data).faults:
         raise QualityError("; ".join(faults))
-    silver.rebuild_enriched_notices(data, lake, enrich)
-    silver.rebuild_embeddings(data, lake, embed)
 
-    gold.publish_analysis(data, lake)
-    gold.publish_features(data, lake, as_of)
-    models.train_delay_model(lake)
-    models.publish_scores(lake)
+    def predict() -> None:
+        gold.publish_features(data, lake, as_of)
+        models.train_delay_model(lake)
+        models.publish_scores(lake)
+
+    run_concurrently(lake.spark, partial(gold.publish_analysis, data, lake), predict)

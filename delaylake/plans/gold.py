@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from delaylake.operators.analysis import delay_analysis, vessel_activity, voyage_weather
-from delaylake.operators.embeddings import usable_vectors
+from delaylake.operators.embeddings import packed_vectors, with_known_notice
 from delaylake.operators.features import delay_features
 from delaylake.operators.tracks import sea_area_days
-from delaylake.operators.vector_index import build_index
+from delaylake.operators.vector_index import build_index, clustered_by_cell
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import materialize
@@ -42,12 +43,12 @@ def publish_sea_area_days(data: Dataset, lake: Lake) -> None:
 
 
 def searchable_vectors(data: Dataset) -> DataFrame:
-    """The outside model's usable vectors of the documents that are known as notices."""
-    known = data.notices().select("doc_id").distinct()
-    vectors = usable_vectors(data.table("notice_vectors"), "doc_id")
-    return vectors.join(known, "doc_id", "left_semi")
+    """The outside model's usable vectors, copies included, of the documents known as notices."""
+    known = with_known_notice(data.table("notice_vectors"), data.notices())
+    return packed_vectors(known, F.col("model_vector"), "doc_id")
 
 
 def publish_vector_index(data: Dataset, lake: Lake) -> None:
     """Replace the nearest-neighbour index over the searchable vectors."""
-    lake.silver.vector_index.replace(build_index(materialize(searchable_vectors(data))))
+    vectors = materialize(searchable_vectors(data).dropDuplicates(["doc_id"]))
+    lake.silver.vector_index.replace(clustered_by_cell(build_index(vectors)))

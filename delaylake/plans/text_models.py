@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.vectors import is_usable
-from delaylake.operators.embeddings import current_notices
+from delaylake.operators.embeddings import current_notices, packed_vectors
 from delaylake.operators.frames import all_present, union_all
 from delaylake.operators.joins import lookup_join
 from delaylake.operators.search import HITS, nearest_documents
@@ -69,13 +68,10 @@ def embed_with_model(data: Dataset, lake: Lake, model: EmbeddingModel) -> None:
 
 def search_model_vectors(lake: Lake, model_version: str, k: int = HITS) -> DataFrame:
     """The nearest notices for each saved search, among the stored vectors of one model version."""
-    vector = F.col("embedding_vector")
-    stored = lake.silver.model_vectors.read().where(
-        (F.col("model_version") == model_version) & is_usable(vector)
-    )
+    stored = lake.silver.model_vectors.read().where(F.col("model_version") == model_version)
 
     def items(kind: str, key: str, sql_type: str) -> DataFrame:
         of_kind = stored.where(F.col("item_kind") == kind)
-        return of_kind.select(F.col("item_id").cast(sql_type).alias(key), vector.alias("vector"))
+        return packed_vectors(of_kind, F.col("embedding_vector"), F.col("item_id").cast(sql_type).alias(key))
 
     return nearest_documents(items("search", "search_id", "bigint"), items("notice", "doc_id", "string"), k)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake import schemas
+from delaylake.concurrency import run_concurrently
 from delaylake.functions.json_values import field_text
 from delaylake.functions.times import wall_clock
 from delaylake.operators.frames import union_all
@@ -59,8 +60,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per source from loading the landing folder on top of the archived raw tables."""
     lake = Lake.scratch(spark)
-    bronze.import_raw_tables(Archive(spark, data_dir), lake)
-    landing = _landing_folder(_staged_files(spark, data_dir))
+    landing = _unpack(Archive(spark, data_dir), lake)
     return bronze.load_and_report(spark, landing.path, lake.root.path)
 
 
@@ -99,9 +99,8 @@ def files_to_gold_run(
 ) -> DataFrame:
     """The analysis table after a full run over the archived raw tables and the landing folder."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
-    bronze.import_raw_tables(archive, lake)
     bronze.import_lookups(archive, lake, ["delay_terms"])
-    run_all(lake, _landing_folder(_staged_files(spark, data_dir)).path, as_of)
+    run_all(lake, _unpack(archive, lake).path, as_of)
     return lake.gold.analysis.read()
 
 
@@ -116,6 +115,16 @@ def _landing_folder(files: DataFrame) -> Folder:
     return landing
 
 
+def _unpack(archive: Archive, lake: Lake) -> Folder:
+    """Copy the archive's raw tables into the lake, and return its landing folder."""
+    _, landing = run_concurrently(
+        lake.spark,
+        lambda: bronze.import_raw_tables(archive, lake),
+        lambda: _landing_folder(archive.table("stage_files")),
+    )
+    return landing
+
+
 def _load_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lake, source = Lake.scratch(spark), SOURCES[name]
     bronze.load_landing(lake, _landing_folder(_staged_files(spark, data_dir)).path, [source])

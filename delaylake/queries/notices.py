@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from delaylake.concurrency import run_concurrently
 from delaylake.operators import incidents, search, vector_index
-from delaylake.operators.embeddings import current_notices, usable_vectors
+from delaylake.operators.embeddings import current_notices, packed_vectors, usable_vectors
 from delaylake.operators.offline_models import TemplateLanguageModel, TrigramEmbeddingModel
 from delaylake.operators.text_models import EmbeddingModel, LanguageModel
 from delaylake.plans import gold, models, silver, text_models
 from delaylake.sources.datasets import Dataset, LakeDataset, open_dataset
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
 
 
 def enrich_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +38,11 @@ def semantic_search(
         lake = data.lake
     else:
         lake = Lake.scratch(spark)
-        silver.rebuild_embeddings(data, lake)
-        silver.rebuild_enriched_notices(data, lake)
+        run_concurrently(
+            spark,
+            lambda: silver.rebuild_embeddings(data, lake),
+            lambda: silver.rebuild_enriched_notices(data, lake),
+        )
     return search.semantic_search(lake.silver.embeddings.read(), lake.silver.notices.read(), query_text)
 
 
@@ -70,7 +74,7 @@ def vector_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_notices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five most similar other notices for every notice, as precedents."""
-    return vector_index.related_documents(materialize(_notice_vectors(open_dataset(spark, data_dir))))
+    return vector_index.related_documents(_notice_vectors(open_dataset(spark, data_dir)))
 
 
 def port_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +121,4 @@ def _notice_vectors(data: Dataset) -> DataFrame:
 
 
 def _search_vectors(data: Dataset) -> DataFrame:
-    return usable_vectors(data.table("saved_searches"), "search_id")
+    return packed_vectors(data.table("saved_searches"), F.col("model_vector"), "search_id")

@@ -75,6 +75,17 @@ REJECT = {
 } | LINEAGE
 LOADED_FILE = {"source": "string", "rows_loaded": "bigint", "rows_rejected": "bigint"} | LINEAGE
 
+# An archive: the raw and lookup tables as exported from another store, and its landing folder.
+ARCHIVE = {
+    "ais_positions": {"raw_payload": "string"} | LOADED_AT,
+    "weather_reports": {"raw_payload": "string"} | LOADED_AT,
+    "vessel_schedules": SCHEDULE | LOADED_AT,
+    "port_notices": NOTICE | LOADED_AT,
+    "media_files": MEDIA_FILE,
+    "stage_files": {"file_path": "string", "landed_at": "timestamp_ntz", "file_text": "string"},
+    **LOOKUPS,
+}
+
 # Silver.
 DELAY = {"delay_hours": "bigint"}
 TYPED_SCHEDULE = SCHEDULE | LOADED_AT | DELAY
@@ -104,7 +115,7 @@ INDEX_ENTRY = {
     "cell": "bigint",
     "child": "bigint",
     "doc_id": "string",
-    "vector": "array<float>",
+    "vector": "binary",
 }
 
 # Gold.

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line. Library functions take the caller's session."""
+"""Spark sessions. Library functions take the caller's session and never change its settings."""
 
 from __future__ import annotations
 
@@ -20,3 +20,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("delaylake").config(map=merged).getOrCreate()
+
+
+def derive_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session on the same cluster that differs from ``spark`` only in ``settings``."""
+    derived = spark.newSession()
+    inherited = derived.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            derived.conf.set(key, value)
+    return derived

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -12,15 +11,17 @@ from pyspark.sql import functions as F
 
 from delaylake.functions.times import wall_clock
 from delaylake.operators.enrichment import Enricher, cue_term_enricher
+from delaylake.operators.frames import task_count
 from delaylake.operators.payloads import flatten_positions, flatten_weather
 from delaylake.operators.voyages import current_voyages, with_delay_hours
+from delaylake.schemas import ARCHIVE, ddl
 from delaylake.storage.folders import Folder
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import materialize
 
 # A Parquet file this small may be a single row group, which only one task can read.
 _SINGLE_TASK_BYTES = 128 * 2**20
-_BYTES_WORTH_A_TASK = 32 * 2**10
+_BYTES_WORTH_A_TASK = 64 * 2**10
 
 
 class Dataset(ABC):
@@ -99,13 +100,13 @@ class Archive(Dataset):
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
         location = self._location(name)
-        rows = self.spark.read.parquet(location.path)
-        if "loaded_at" in rows.columns:
+        rows = self.spark.read.schema(ddl(ARCHIVE[name])).parquet(location.path)
+        if "loaded_at" in ARCHIVE[name]:
             rows = loaded_between(rows, self.loaded_from, self.loaded_before)
         if spread and (size := location.size_bytes()) <= _SINGLE_TASK_BYTES:
-            cores = self.spark.sparkContext.defaultParallelism
-            tasks = min(cores, math.ceil(size / _BYTES_WORTH_A_TASK))
-            rows = rows.repartition(tasks, *rows.columns)
+            tasks = task_count(self.spark, size, _BYTES_WORTH_A_TASK, _SINGLE_TASK_BYTES)
+            if tasks > 1:
+                rows = rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"])
         return rows
 
     def positions(self) -> DataFrame:

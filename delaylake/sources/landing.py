@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from delaylake import schemas
+from delaylake.session import derive_session
 from delaylake.sources.formats import csv_records, json_records, typed_json_records
 from delaylake.storage.folders import Folder
 
@@ -57,6 +58,21 @@ class ReadLimits:
     batch_bytes: int = 512 * 2**30
 
 
+def open_landing(spark: SparkSession, path: str) -> Folder:
+    """The landing folder, seen through a session that is set up for very many small files.
+
+    By default Spark spends one task per file on listing, and gives a task only 32 files to read.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 256 * 2**10,
+    }
+    landing = Folder(derive_session(spark, settings), path)
+    if not landing.exists():
+        raise FileNotFoundError(f"there is no landing folder at {path}")
+    return landing
+
+
 def new_files(landing: Folder, source: Source, limits: ReadLimits) -> DataFrame:
     """A stream of the source's files, each once, as ``file_path``, ``text`` and ``has_header``.
 

@@ -1,11 +1,13 @@
-"""Folders on any file system that the Spark session can reach. Nothing here deletes."""
+"""Folders on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -53,11 +55,20 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not publish {target.path}; is another job writing there?")
 
-    @property
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[Folder]:
+        """A uniquely named sub-folder for the length of a block. Only this is ever deleted."""
+        own = self / f"{prefix}-{uuid.uuid4().hex}"
+        try:
+            yield own
+        finally:
+            own._file_system.delete(own._hadoop_path, True)
+
+    @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -91,9 +102,9 @@ class VersionedFolder:
         self._publish(write, self._version_folder(self.version + 1))
 
     def _publish(self, write: Callable[[Folder], None], target: Folder) -> None:
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        write(pending)
-        pending.rename(target)
+        with self.folder.temporary("_pending") as pending:
+            write(pending)
+            pending.rename(target)
 
     def _version_folder(self, version: int) -> Folder:
         return self.folder / f"v{version:08d}"

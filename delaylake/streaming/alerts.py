@@ -5,23 +5,23 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from delaylake.concurrency import run_concurrently
 from delaylake.functions.text import hashed_word_vector
 from delaylake.functions.times import period_number, plus_hours, wall_clock
-from delaylake.functions.vectors import is_usable
 from delaylake.ml.delay_classifier import score
-from delaylake.operators.embeddings import Embedder
+from delaylake.operators.embeddings import Embedder, packed_vectors
 from delaylake.operators.features import Conditions
 from delaylake.operators.frames import all_present, union_all
-from delaylake.operators.joins import salted_join, salts_per_key
+from delaylake.operators.joins import rows_per_key, salted_join, touched_by
 from delaylake.operators.search import embed_searches
 from delaylake.operators.similarity import at_least, exact_matcher
 from delaylake.schemas import DELAY_NOTICE, DUE_VOYAGE, NOTICE_HEADER, VOYAGE_ALERT
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
+from delaylake.storage.scratch import materialized
 from delaylake.streaming.batches import DEFAULT_PERIOD, MicroBatch, start_stream
 
 WARNING_HOURS = 72
@@ -48,27 +48,23 @@ def alert_voyages(
     )
 
     def apply(batch: MicroBatch) -> None:
-        new = materialize(batch.rows.distinct())
-        new_notices = new.where(all_present("doc_id")).select(*DELAY_NOTICE)
-        new_voyages = new.where(all_present("voyage_id")).select(*DUE_VOYAGE)
-        time = F.coalesce("issued_at", "estimated_arrival")
-        earliest, latest = new.agg(F.min(time), F.max(time)).first()
-        span = (
-            plus_hours(wall_clock(earliest), -warning_hours),
-            plus_hours(wall_clock(latest), warning_hours),
-        )
-        old_notices = batch.stored(seen_notices).where(F.col("issued_at").between(*span))
-        old_voyages = batch.stored(seen_voyages).where(F.col("estimated_arrival").between(*span))
-        matches = union_all(
-            [
-                _matches(new_notices, union_all([old_voyages, new_voyages]), warning_hours),
-                _matches(old_notices, new_voyages, warning_hours),
-            ]
-        )
-        raised = matches.distinct().join(batch.stored(alerts), list(VOYAGE_ALERT), "left_anti")
-        batch.write(alerts, raised)
-        batch.write(seen_notices, new_notices)
-        batch.write(seen_voyages, new_voyages)
+        with materialized(batch.rows.distinct()) as new:
+            new_notices = new.where(all_present("doc_id")).select(*DELAY_NOTICE)
+            new_voyages = new.where(all_present("voyage_id")).select(*DUE_VOYAGE)
+            span = _span_around(new, warning_hours)
+            old_notices = batch.stored(seen_notices).where(F.col("issued_at").between(*span))
+            old_voyages = batch.stored(seen_voyages).where(F.col("estimated_arrival").between(*span))
+            # New voyages meet all notices and old voyages the new ones, so no pair is tried twice.
+            notices = _by_pairing(union_all([old_notices, new_notices]), new_notices)
+            voyages = _by_pairing(new_voyages, old_voyages)
+            with materialized(_matches(notices, voyages, warning_hours).distinct()) as matches:
+                raised_before = touched_by(batch.stored(alerts), matches, *VOYAGE_ALERT)
+                batch.write(alerts, matches.join(raised_before, list(VOYAGE_ALERT), "left_anti"))
+            run_concurrently(
+                lake.spark,
+                lambda: batch.write(seen_notices, new_notices),
+                lambda: batch.write(seen_voyages, new_voyages),
+            )
 
     due = schedules.withColumnRenamed("destination_port", "port_code")
     arrivals = union_all(
@@ -79,6 +75,17 @@ def alert_voyages(
     return start_stream(arrivals, apply, checkpoint, period)
 
 
+def _span_around(arrivals: DataFrame, hours: int) -> tuple[Column, Column]:
+    """The earliest and the latest time that could match one of the arriving notices or voyages."""
+    time = F.coalesce("issued_at", "estimated_arrival")
+    earliest, latest = arrivals.agg(F.min(time), F.max(time)).first()
+    return plus_hours(wall_clock(earliest), -hours), plus_hours(wall_clock(latest), hours)
+
+
+def _by_pairing(*parts: DataFrame) -> DataFrame:
+    return union_all(rows.withColumn("pairing", F.lit(number)) for number, rows in enumerate(parts))
+
+
 def _matches(notices: DataFrame, voyages: DataFrame, hours: int) -> DataFrame:
     """A range join, made an equi-join on the port and a period as long as the range.
 
@@ -95,9 +102,9 @@ def _matches(notices: DataFrame, voyages: DataFrame, hours: int) -> DataFrame:
     this_and_next = F.explode(F.array(F.col("period"), F.col("period") + 1))
     issued = per_period(notices, "issued_at", "issued").withColumn("period", this_and_next)
     due = per_period(voyages, "estimated_arrival", "due")
-    keys = ["port_code", "period"]
+    keys = ["port_code", "period", "pairing"]
     return (
-        salted_join(due, issued, keys, salts_per_key(due, issued, keys))
+        salted_join(due, issued, keys, rows_per_key(due, issued, keys))
         .where(F.col("last_due") >= F.col("first_issued"))
         .where(F.col("first_due") <= plus_hours(F.col("last_issued"), hours))
         .select(*VOYAGE_ALERT)
@@ -114,9 +121,8 @@ def alert_saved_searches(
 ) -> StreamingQuery:
     """Record each arriving notice's close matches among the saved ``searches``."""
     match = exact_matcher(embed_searches(searches, embed), at_least(min_similarity))
-    vector = F.col("embedding_vector")
     return start_stream(
-        embeddings.where(is_usable(vector)).select(*NOTICE_HEADER, vector.alias("vector")),
+        packed_vectors(embeddings, F.col("embedding_vector"), *NOTICE_HEADER),
         lambda batch: batch.write(lake.gold.search_alerts, match(batch.rows)),
         lake.state.checkpoint("search_alerts", lake.silver.embeddings),
         period,

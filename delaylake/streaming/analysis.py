@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from delaylake.concurrency import map_concurrently
 from delaylake.operators.analysis import delay_analysis
 from delaylake.operators.enrichment import Enricher
 from delaylake.operators.frames import all_present, union_all
-from delaylake.operators.joins import lookup_join
+from delaylake.operators.joins import lookup_join, touched_by
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
+from delaylake.storage.scratch import materialized
 from delaylake.streaming import silver
 from delaylake.streaming.batches import ONCE, MicroBatch, repeat, start_stream
 
@@ -63,25 +64,24 @@ def update_analysis(lake: Lake) -> None:
 
 
 def _apply(lake: Lake, batch: MicroBatch) -> None:
-    changes = materialize(
-        batch.rows.groupBy("feed", "vessel_mmsi", "vessel_name", "voyage_id", "port_code").agg(
-            F.sum("wind_speed_knots").alias("wind_sum"),
-            F.count("wind_speed_knots").alias("wind_count"),
-            F.max("wave_height_m").alias("max_wave_height"),
-        )
-    )
-    merges = (_merge_vessel_names, _merge_weather_totals)
-    map_concurrently(lake.spark, lambda merge: merge(lake, batch, changes), merges)
-
-    schedules = lake.silver.schedules.read()
-    if not batch.is_first:
-        renamed = lake.state.vessel_names.read_label(batch.label)
-        schedules = materialize(_affected_schedules(schedules, changes, renamed))
-    weather = lake.state.weather_totals.read().withColumn(
-        "avg_wind_speed", F.try_divide("wind_sum", "wind_count")
+    summary = batch.rows.groupBy("feed", "vessel_mmsi", "vessel_name", "voyage_id", "port_code").agg(
+        F.sum("wind_speed_knots").alias("wind_sum"),
+        F.count("wind_speed_knots").alias("wind_count"),
+        F.max("wave_height_m").alias("max_wave_height"),
     )
-    vessels, notices = lake.state.vessel_names.read(), lake.silver.notices.read()
-    batch.write(lake.gold.analysis, delay_analysis(schedules, vessels, weather, notices))
+    with ExitStack() as scratch:
+        changes = scratch.enter_context(materialized(summary))
+        merges = (_merge_vessel_names, _merge_weather_totals)
+        map_concurrently(lake.spark, lambda merge: merge(lake, batch, changes), merges)
+
+        schedules, totals = lake.silver.schedules.read(), lake.state.weather_totals.read()
+        if not batch.is_first:
+            renamed = lake.state.vessel_names.read_label(batch.label)
+            schedules = scratch.enter_context(materialized(_affected_schedules(schedules, changes, renamed)))
+            totals = touched_by(totals, schedules, "voyage_id")
+        weather = totals.withColumn("avg_wind_speed", F.try_divide("wind_sum", "wind_count"))
+        vessels, notices = lake.state.vessel_names.read(), lake.silver.notices.read()
+        batch.write(lake.gold.analysis, delay_analysis(schedules, vessels, weather, notices))
 
 
 def _merge_vessel_names(lake: Lake, batch: MicroBatch, changes: DataFrame) -> None:

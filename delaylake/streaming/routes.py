@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from delaylake.operators.frames import all_present
 from delaylake.operators.voyages import ROUTE, voyage_revisions
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
+from delaylake.storage.scratch import materialized
 from delaylake.streaming.batches import DEFAULT_PERIOD, MicroBatch, start_stream
 
 _COUNTS = ("voyages", "arrived_voyages", "late_voyages")
@@ -28,16 +28,16 @@ def track_route_delays(
     counted, routes = lake.state.counted_voyages, lake.gold.route_delays
 
     def apply(batch: MicroBatch) -> None:
-        revisions = materialize(voyage_revisions(batch.stored(counted), batch.rows))
-        changes = _route_changes(revisions)
-        totals = (
-            changes.unionByName(batch.stored(routes).join(changes, list(ROUTE), "left_semi"))
-            .groupBy(*ROUTE)
-            .agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "total_delay_hours")))
-        )
-        # Routes go first: until the voyages are written, a repeat finds the same revisions.
-        batch.write(routes, totals)
-        batch.write(counted, revisions)
+        with materialized(voyage_revisions(batch.stored(counted), batch.rows)) as revisions:
+            changes = _route_changes(revisions)
+            totals = (
+                changes.unionByName(batch.stored(routes).join(changes, list(ROUTE), "left_semi"))
+                .groupBy(*ROUTE)
+                .agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "total_delay_hours")))
+            )
+            # Routes go first: until the voyages are written, a repeat finds the same revisions.
+            batch.write(routes, totals)
+            batch.write(counted, revisions)
 
     checkpoint = lake.state.checkpoint("route_delays", lake.silver.schedules)
     return start_stream(schedules, apply, checkpoint, period)

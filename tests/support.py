@@ -17,23 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaylake import schemas
 from delaylake.queries.sql import statement
-from delaylake.schemas import LOADED_AT, Schema
+from delaylake.schemas import Schema
 from delaylake.storage.folders import Folder
 from delaylake.storage.tables import KeyedTable, Table
 
 at = datetime.fromisoformat
 
-RAW_PAYLOAD = {"raw_payload": "string"} | LOADED_AT
-ARCHIVE_SCHEMAS = {
-    "ais_positions": RAW_PAYLOAD,
-    "weather_reports": RAW_PAYLOAD,
-    "vessel_schedules": schemas.SCHEDULE | LOADED_AT,
-    "port_notices": schemas.NOTICE | LOADED_AT,
-    "media_files": schemas.MEDIA_FILE,
-    "stage_files": {"file_path": "string", "landed_at": "timestamp_ntz", "file_text": "string"},
-    **schemas.LOOKUPS,
-}
-
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -59,7 +48,7 @@ def frame(spark: SparkSession, schema: Schema, rows: Sequence) -> DataFrame:
 def write_archive(folder: Path, **tables: Sequence) -> str:
     """An archive with the given rows; its other tables are empty."""
     folder.mkdir(exist_ok=True)
-    for name, schema in ARCHIVE_SCHEMAS.items():
+    for name, schema in schemas.ARCHIVE.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -81,7 +70,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def sql_result(name: str, archive: str | Path) -> pa.Table:
     """The result of one of the library's SQL statements over an archive."""
     with duckdb.connect() as connection:
-        for table in ARCHIVE_SCHEMAS:
+        for table in schemas.ARCHIVE:
             connection.execute(f"CREATE VIEW {table} AS FROM '{archive}/{table}.parquet'")
         return connection.sql(statement(name)).to_arrow_table()
 

@@ -10,8 +10,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from delaylake import schemas
 from delaylake.operators import timeline
-from delaylake.operators.joins import lookup_join, salted_join, salts_per_key
+from delaylake.operators.analysis import vessel_activity
+from delaylake.operators.joins import lookup_join, rows_per_key, salted_join
 from delaylake.operators.median import exact_median
 from tests.support import assert_same_rows, at, executed_plan, frame, rows_of, settings
 
@@ -128,13 +130,24 @@ def test_a_lookup_in_an_aggregate_has_its_hot_partition_split(spark):
         assert "skew=true" in executed_plan(lookup_join(rows, counts, "key"))
 
 
-def test_a_salted_join_equals_the_plain_join_and_spreads_its_output(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+@pytest.mark.parametrize("hot_rows", ["different", "equal"])
+def test_a_salted_join_equals_the_plain_join_and_spreads_its_output(spark, hot_rows, broadcast_bytes):
     left = third_on_one_key(spark, 900).unionByName(spark.sql("SELECT NULL AS key, 1 AS payload"))
+    if hot_rows == "equal":
+        left = left.withColumn("payload", F.col("key"))
     right = third_on_one_key(spark, 90).withColumnRenamed("payload", "partner")
-    salts = salts_per_key(left, right, ["key"], pairs_per_task=300)
-    assert rows_of(salts) == [(0, 30)]
-    with settings(spark, LARGE_TABLES):
-        joined = salted_join(left, right, ["key"], salts, "left")
+    sizes = rows_per_key(left, right, ["key"])
+    assert rows_of(sizes)[:3] == [(None, 1, 0), (0, 300, 30), (1, 1, 1)]
+    with settings(spark, LARGE_TABLES | {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        joined = salted_join(left, right, ["key"], sizes, "left", pairs_per_task=(300, 300))
         assert_same_rows(joined, left.join(right, "key", "left"))
         per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+        assert "Sort [xxhash64" in executed_plan(joined)
     assert max(per_task) < sum(per_task) / 5
+
+
+def test_vessel_names_are_found_without_sorting_the_reports(spark):
+    positions = frame(spark, schemas.POSITION, [{"vessel_mmsi": "1", "vessel_name": name} for name in "ABA"])
+    plan = executed_plan(vessel_activity(positions).select("vessel_mmsi", "vessel_name"))
+    assert plan.rindex("HashAggregate") > plan.rindex("Sort")

@@ -15,7 +15,7 @@ from delaylake.sources.datasets import Archive
 from delaylake.sources.landing import ReadLimits
 from delaylake.sources.restore import restore_files
 from delaylake.storage.folders import Folder
-from tests.support import ARCHIVE_SCHEMAS, at, failing_write, frame, rows_of, write_archive, write_files
+from tests.support import at, failing_write, frame, rows_of, write_archive, write_files
 
 WHOLE_FILES = ReadLimits()
 LINE_BY_LINE = ReadLimits(whole_file_bytes=0)
@@ -134,6 +134,6 @@ def test_importing_keeps_payloads_that_are_not_json_and_happens_once(spark, lake
 
 
 def test_restoring_refuses_paths_that_leave_the_folder(spark, tmp_path):
-    files = frame(spark, ARCHIVE_SCHEMAS["stage_files"], [("ais/../../x.json", at("2025-06-01"), "{}")])
+    files = frame(spark, schemas.ARCHIVE["stage_files"], [("ais/../../x.json", at("2025-06-01"), "{}")])
     with pytest.raises(PythonException, match="outside the landing folder"):
         restore_files(files, Folder(spark, str(tmp_path / "landing")))

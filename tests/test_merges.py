@@ -10,14 +10,14 @@ from delaylake import schemas
 from delaylake.operators.enrichment import cue_term_enricher
 from delaylake.plans import merges
 from tests.awkward import TERMS
-from tests.support import ARCHIVE_SCHEMAS, at, frame, rows_of
+from tests.support import at, frame, rows_of
 
 EARLY, LATE = at("2025-04-01"), at("2025-05-01")
 
 
 def notices(spark, loaded_at, rows):
     full_rows = [(doc_id, f"P{loaded_at.month}", text, None, loaded_at) for doc_id, text in rows]
-    return frame(spark, ARCHIVE_SCHEMAS["port_notices"], full_rows)
+    return frame(spark, schemas.ARCHIVE["port_notices"], full_rows)
 
 
 def test_an_older_batch_of_schedules_never_replaces_a_newer_row(spark, lake):

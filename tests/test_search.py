@@ -28,7 +28,11 @@ def awkward(spark, tmp_path_factory):
 
 
 def unit_vectors(rows) -> dict:
-    return {key: np.array(values) / np.linalg.norm(values) for key, values in rows_of(rows)}
+    def unit(vector: bytes | list[float]) -> np.ndarray:
+        values = np.frombuffer(vector, "<f4").astype(float) if isinstance(vector, bytes) else np.array(vector)
+        return values / np.linalg.norm(values)
+
+    return {key: unit(vector) for key, vector in rows_of(rows)}
 
 
 def recall(hits, probes: dict, corpus: dict, k: int) -> float:
@@ -109,7 +113,7 @@ def test_related_notices_among_many_equal_vectors(spark, awkward):
 
 def test_an_index_of_several_levels_keeps_leaves_small_and_recall_high(spark, data_root):
     sample = Archive(spark, str(data_root / "sf0.1"))
-    vectors = materialize(searchable_vectors(sample))
+    vectors = materialize(searchable_vectors(sample).distinct())
     searches = usable_vectors(sample.table("saved_searches"), "search_id")
     index = materialize(vector_index.build_index(vectors, max_branches=8))
 

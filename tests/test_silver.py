@@ -18,7 +18,7 @@ from delaylake.plans.bronze import import_raw_tables
 from delaylake.queries.notices import enrich_notices
 from delaylake.sources.datasets import Archive, LakeDataset
 from tests.awkward import TERMS
-from tests.support import RAW_PAYLOAD, at, executed_plan, frame, rows_of, write_archive
+from tests.support import at, executed_plan, frame, rows_of, write_archive
 
 LOADED = at("2025-03-10")
 REPORT = {
@@ -72,7 +72,8 @@ def test_strict_typing_stops_at_a_bad_value_and_skips_the_later_steps(spark, lak
 
 
 def test_strict_typing_accepts_unusable_payloads_as_nulls(spark):
-    raw = frame(spark, RAW_PAYLOAD, [(text, LOADED) for text in (None, "7", "{bad", '{"latitude":null}')])
+    texts = [None, "7", "{bad", '{"latitude":null}']
+    raw = frame(spark, schemas.ARCHIVE["ais_positions"], [(text, LOADED) for text in texts])
     assert rows_of(flatten_positions(raw, strict=True), *schemas.POSITION) == [(None,) * 7] * 4
 
 
