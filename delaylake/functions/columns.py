@@ -1,8 +1,8 @@
-"""Helpers that keep Spark from evaluating a costly expression more than once."""
+"""General helpers for building expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,8 @@ def pinned(value: Column) -> Column:
     is a one-row generator, so it must stand at the top level of a ``select``.
     """
     return F.explode(F.array(value))
+
+
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A small constant map."""
+    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from delaylake.functions.columns import text_map
 from delaylake.functions.times import parse_iso_time
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -43,7 +44,7 @@ def json_type(value: Column) -> Column:
         "DECIMAL": "number",
         "DOUBLE": "number",
     }
-    return F.create_map(*(F.lit(text) for pair in names.items() for text in pair))[kind]
+    return text_map(names)[kind]
 
 
 def parse_double(text: Column) -> Column:

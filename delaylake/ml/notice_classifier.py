@@ -23,14 +23,17 @@ def agreed_verdicts(labels: DataFrame) -> DataFrame:
 
 
 def train(notices: DataFrame) -> PipelineModel:
-    """Fit naive Bayes on which words each ``doc_text`` holds; it needs no iterations."""
+    """Fit naive Bayes on which words each ``doc_text`` holds; it needs no iterations.
+
+    The complement form (Rennie et al., 2003) keeps common categories from crowding out rare ones.
+    """
     classes = StringIndexer(
         inputCol="reviewed_category", outputCol="label", stringOrderType="alphabetAsc"
     ).fit(notices)
     stages = [
         RegexTokenizer(inputCol="doc_text", outputCol="words", pattern=WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(),
+        NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="delay_category", labels=classes.labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(notices.fillna("", ["doc_text"])))

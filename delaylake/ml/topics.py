@@ -12,11 +12,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.vectors import DIMENSIONS, to_arrays, unit_array, unit_rows
+from delaylake.functions.vectors import DIMENSIONS, fingerprint, to_arrays, unit_array, unit_rows
 from delaylake.storage.scratch import cached, materialize
 
 TOPICS = 12
 
+# With this many different points per topic, the default sampling finds enough starting points.
+_POINTS_PER_SAMPLED_START = 10
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -32,21 +35,19 @@ def find_topics(vectors: DataFrame, topics: int = TOPICS, seed: int = 42) -> Top
     k-means stops with centres that belong to its previous assignment, so the centres returned here
     are recomputed as the exact means of the final clusters.
     """
-    kmeans = KMeans(k=topics, seed=seed, featuresCol="point", predictionCol="cluster_id", tol=1e-2)
     mean = vector_to_array(Summarizer.mean(F.col("point")))
-    with cached(vectors.withColumn("point", array_to_vector(unit_array(F.col("vector"))))) as points:
-        if vectors.isEmpty():
-            assigned = points.withColumn("cluster_id", F.lit(0))
-        else:
-            assigned = kmeans.fit(points).transform(points)
+    directions = vectors.withColumn("direction", unit_array(F.col("vector")))
+    columns = {"point": array_to_vector("direction"), "direction": fingerprint(F.col("direction"))}
+    with cached(directions.withColumns(columns)) as points:
+        assigned = _with_cluster_id(points, topics, seed)
         centres = materialize(assigned.groupBy("cluster_id").agg(mean.alias("centre")))
         distance = _squared_distances(centres)[F.col("cluster_id")].alias("squared_distance")
         return Topics(materialize(assigned.select("doc_id", "cluster_id", distance)), centres)
 
 
 def assign_topics(vectors: DataFrame, centres: DataFrame) -> DataFrame:
-    """Give later notices the nearest of the saved centres."""
-    least = F.array_min("distances")
+    """Give later notices the nearest of the saved centres; null if there are none."""
+    least = F.nullif(F.array_min("distances"), F.lit(np.inf))
     return vectors.withColumn("distances", _squared_distances(centres)).select(
         "doc_id",
         (F.array_position("distances", least) - 1).cast("int").alias("cluster_id"),
@@ -54,6 +55,20 @@ def assign_topics(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _with_cluster_id(points: DataFrame, topics: int, seed: int) -> DataFrame:
+    """MLlib fails unless it finds ``k`` different starting points, so little variety needs care."""
+    variety = points.select("direction").distinct().count()
+    if variety < 2:
+        return points.withColumn("cluster_id", F.lit(0))
+    kmeans = KMeans(
+        k=min(topics, variety), seed=seed, tol=1e-2, featuresCol="point", predictionCol="cluster_id"
+    )
+    if variety >= topics * _POINTS_PER_SAMPLED_START:
+        return kmeans.fit(points).transform(points)
+    distinct = points.groupBy("direction").agg(F.first("point").alias("point"), F.count("*").alias("copies"))
+    return kmeans.setInitMode("random").setWeightCol("copies").fit(distinct).transform(points)
+
+
 def _squared_distances(centres: DataFrame) -> Column:
     """From ``vector`` to each centre, indexed by ``cluster_id``. There is one centre per topic."""
     by_id = dict(centres.select("cluster_id", "centre").collect())

@@ -81,7 +81,7 @@ def _match_neighbouring_periods(nodes: DataFrame, pick: Picker, tile_rows: int)
             "vector",
         )
 
-    return match_within_cells(side("source", 0, 1), side("target", 0), ["cell"], pick, tile_rows)
+    return match_within_cells(side("source", 0, 1), side("target", 0), pick, tile_rows)
 
 
 def _connecting_pairs(min_similarity: float, max_micros_apart: int) -> Picker:

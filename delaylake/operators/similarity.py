@@ -7,7 +7,7 @@ picker selects leave it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from delaylake.functions.vectors import SIMILARITY_DECIMALS, comparable, unit_rows
 from delaylake.operators.frames import collect_if_small
 from delaylake.operators.joins import lookup_join, rows_per_key
+from delaylake.storage.scratch import materialize
 
 # Two tiles of 768-value vectors and their scores take under 60 MB.
 TILE_ROWS = 2_048
@@ -72,65 +73,57 @@ def exact_matcher(
     """
     held = collect_if_small(probes, tile_rows)
     if held is None:
-        return lambda members: match_within_cells(probes, members, [], pick, tile_rows)
+        return lambda members: _match_in_one_cell(probes, members, pick, tile_rows)
     shared = probes.sparkSession.sparkContext.broadcast(held)
 
     def match(members: DataFrame) -> DataFrame:
-        schema = _pair_schema(probes.drop("vector"), members.drop("vector"))
+        schema = _pair_schema(probes, members)
         return _map_tiles(members, lambda tile: _compare(shared.value, tile, pick, schema), schema)
 
     return match
 
 
-def route_probes(probes: DataFrame, members: DataFrame, pick: Picker) -> DataFrame:
-    """Score many probes against a few members. The probes keep their vector, for a next step.
-
-    Members that fit in one tile are broadcast, which spares the probes a shuffle.
-    """
+def match_with_few(probes: DataFrame, members: DataFrame, pick: Picker) -> DataFrame:
+    """Score many probes against every member. Members that fit in one tile are broadcast."""
     held = collect_if_small(members, TILE_ROWS)
     if held is None:
-        return match_within_cells(probes, members, [], pick, keep_probe_vector=True)
+        return _match_in_one_cell(probes, members, pick, TILE_ROWS)
     shared = probes.sparkSession.sparkContext.broadcast(held)
-    schema = _pair_schema(probes, members.drop("vector"))
+    schema = _pair_schema(probes, members)
     return _map_tiles(probes, lambda tile: _compare(tile, shared.value, pick, schema), schema)
 
 
 def match_within_cells(
-    probes: DataFrame,
-    members: DataFrame,
-    cell: Sequence[str],
-    pick: Picker,
-    tile_rows: int = TILE_ROWS,
-    keep_probe_vector: bool = False,
+    probes: DataFrame, members: DataFrame, pick: Picker, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Score each probe against the members that share its ``cell`` columns, if there are any.
+    """Score each probe against the members that have the same ``cell``.
 
     A crowded cell is split into as many tiles as its size calls for, and the picker runs on each.
     Both inputs are read twice, first to count them, so they should be stored or cheap.
     """
-    key = F.struct(*cell) if cell else F.lit(0)
-    sizes = rows_per_key(probes.withColumn("_cell", key), members.withColumn("_cell", key), ["_cell"])
-    tile_counts = sizes.where(F.least("left_rows", "right_rows") > 0).select(
-        "_cell",
-        F.ceil(F.col("left_rows") / tile_rows).alias("probe_tiles"),
-        F.ceil(F.col("right_rows") / tile_rows).alias("member_tiles"),
+    sizes = rows_per_key(probes, members, ["cell"]).where(F.least("left_rows", "right_rows") > 0)
+    tile_counts = materialize(
+        sizes.select(
+            "cell",
+            F.ceil(F.col("left_rows") / tile_rows).alias("probe_tiles"),
+            F.ceil(F.col("right_rows") / tile_rows).alias("member_tiles"),
+        )
     )
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         identity = F.xxhash64(*rows.drop("vector").columns)
         return (
-            lookup_join(rows.withColumn("_cell", key), tile_counts, "_cell", "inner")
+            lookup_join(rows, tile_counts, "cell", "inner")
             .select(
                 # Both sides may stem from one table, and a cogroup needs their columns told apart.
-                *(F.col(name).alias(name) for name in ("_cell", *rows.columns)),
+                *(F.col(name).alias(name) for name in rows.columns),
                 F.pmod(identity, F.col(f"{own}_tiles")).alias(f"{own}_tile"),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
             )
-            .groupBy("_cell", "probe_tile", "member_tile")
+            .groupBy("cell", "probe_tile", "member_tile")
         )
 
-    probe_side = probes.drop(*cell) if keep_probe_vector else probes.drop(*cell, "vector")
-    schema = _pair_schema(probe_side, members.drop(*cell, "vector"))
+    schema = _pair_schema(probes.drop("cell"), members.drop("cell"))
     return (
         tiled(probes, "probe", "member")
         .cogroup(tiled(members, "member", "probe"))
@@ -138,6 +131,11 @@ def match_within_cells(
     )
 
 
+def _match_in_one_cell(probes: DataFrame, members: DataFrame, pick: Picker, tile_rows: int) -> DataFrame:
+    probes, members = (materialize(rows.withColumn("cell", F.lit(0))) for rows in (probes, members))
+    return match_within_cells(probes, members, pick, tile_rows)
+
+
 def _map_tiles(rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,8 +146,8 @@ def _map_tiles(rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema:
 
 
 def _pair_schema(probes: DataFrame, members: DataFrame) -> StructType:
-    fields = [*probes.schema, *members.schema, StructField("similarity", DoubleType())]
-    return StructType(fields).toNullable()
+    fields = [field for field in (*probes.schema, *members.schema) if field.name != "vector"]
+    return StructType([*fields, StructField("similarity", DoubleType())]).toNullable()
 
 
 def _compare(probes: pa.Table, members: pa.Table, pick: Picker, schema: StructType) -> pa.Table:

@@ -54,11 +54,15 @@ class EmbeddingModel(Protocol):
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How a language model is called. The wait doubles after each failed attempt."""
+    """How a language model is called. The wait doubles after each failed attempt.
+
+    At most ``concurrent_calls`` are under way at once; by default one per core of the cluster.
+    """
 
     batch_size: int = 16
     attempts: int = 3
     first_wait_seconds: float = 1.0
+    concurrent_calls: int | None = None
 
 
 def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = CallPolicy()) -> DataFrame:
@@ -72,8 +76,10 @@ def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = Call
         for batch in batches:
             yield pd.DataFrame(_ask_with_retries(model, list(batch), policy), columns=_ANSWER_FIELDS)
 
+    tasks = policy.concurrent_calls or texts.sparkSession.sparkContext.defaultParallelism
     answers = (
         texts.select("text_key", F.posexplode(passages(F.col("doc_text"), model.max_chars)))
+        .repartition(tasks, "text_key", "pos")
         .select("text_key", "pos", ask.asNondeterministic()("col").alias("answer"))
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "answer")))["answer"].alias("answers"))

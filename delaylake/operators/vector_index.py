@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from delaylake.functions.vectors import fingerprint, to_packed, unit_rows
 from delaylake.operators.frames import all_present, collect_if_small, union_all
 from delaylake.operators.joins import lookup_join
-from delaylake.operators.similarity import best, match_within_cells, rank_hits, route_probes
+from delaylake.operators.similarity import best, match_with_few, match_within_cells, rank_hits
 from delaylake.storage.scratch import materialize
 
 MAX_BRANCHES = 512
@@ -45,11 +45,9 @@ def build_index(vectors: DataFrame, max_branches: int = MAX_BRANCHES) -> DataFra
     entries = []
     filed = vectors.withColumn("cell", F.lit(0).cast("bigint"))
     for level in range(levels):
-        if level:
-            filed = materialize(filed)
         centres = materialize(_split_cells(filed, leaf_rows, levels - level, max_branches))
         entries.append(centres.withColumn("level", F.lit(level)))
-        filed = _descend(filed, centres, level, 1).drop("similarity")
+        filed = vectors.join(_nearest_children(filed, "doc_id", centres, level, 1), "doc_id")
     return union_all([*entries, filed])
 
 
@@ -61,27 +59,26 @@ def clustered_by_cell(index: DataFrame) -> DataFrame:
 def search_index(
     index: DataFrame, probes: DataFrame, probe_id: str, k: int, cells_probed: int | None = None
 ) -> DataFrame:
-    """For each probe, the ``k`` most similar documents in the leaves of a stored index nearest to it.
+    """For each probe, the ``k`` most similar documents in the leaves nearest to it.
 
-    More ``cells_probed`` give better recall for more work. The default grows with the index.
+    Both inputs should be stored. More ``cells_probed`` give better recall for more work; the
+    default grows with the index.
     """
     tree = index.where(all_present("level"))
     deepest, cells = tree.agg(F.zeroifnull(F.max("level")), F.count("*")).first()
     cells_probed = cells_probed or _BASE_CELLS_PROBED + cells.bit_length()
 
-    walking = probes.select(probe_id, "vector")
+    walking = vectors = probes.select(probe_id, "vector")
     for level in range(deepest + 1):
         centres = tree.where(F.col("level") == level).select("cell", "child", "vector")
-        reached = _descend(walking, centres, level, cells_probed)
-        if level:
-            reached = rank_hits(reached, probe_id, "cell", cells_probed)
-        walking = materialize(reached.select(probe_id, "vector", "cell"))
+        reached = _nearest_children(walking, probe_id, centres, level, cells_probed)
+        walking = vectors.join(reached, probe_id)
 
     documents = index.where(~all_present("level")).select("cell", "doc_id", "vector")
-    leaves = collect_if_small(walking.select("cell").distinct(), _MAX_LEAVES_IN_FILTER)
+    leaves = collect_if_small(reached.select("cell").distinct(), _MAX_LEAVES_IN_FILTER)
     if leaves is not None and leaves.num_rows < cells / 2:
         documents = documents.where(F.col("cell").isin(leaves["cell"].to_pylist()))
-    hits = match_within_cells(walking, documents, ["cell"], best(k, "doc_id"))
+    hits = match_within_cells(walking, documents, best(k, "doc_id"))
     return rank_hits(hits, probe_id, "doc_id", k).select(probe_id, "doc_id", "hit_rank", "similarity")
 
 
@@ -107,14 +104,14 @@ def related_documents(vectors: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _descend(rows: DataFrame, centres: DataFrame, level: int, count: int) -> DataFrame:
-    """Move each row from its cell into that cell's ``count`` nearest children."""
+def _nearest_children(rows: DataFrame, row_id: str, centres: DataFrame, level: int, count: int) -> DataFrame:
+    """For each ``row_id``, the ``count`` nearest among the children of the cells that it is in."""
     nearest = best(count, "child")
     if level == 0:
-        moved = route_probes(rows.drop("cell"), centres.drop("cell"), nearest)
+        found = match_with_few(rows.drop("cell"), centres.drop("cell"), nearest)
     else:
-        moved = match_within_cells(rows, centres, ["cell"], nearest, keep_probe_vector=True)
-    return moved.withColumnRenamed("child", "cell")
+        found = rank_hits(match_within_cells(rows, centres, nearest), row_id, "child", count)
+    return materialize(found.select(row_id, F.col("child").alias("cell")))
 
 
 def _split_cells(filed: DataFrame, leaf_rows: float, levels_left: int, max_branches: int) -> DataFrame:

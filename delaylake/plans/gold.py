@@ -14,7 +14,7 @@ from delaylake.operators.tracks import sea_area_days
 from delaylake.operators.vector_index import build_index, clustered_by_cell
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
+from delaylake.storage.scratch import materialized
 
 
 def analysis_of(data: Dataset) -> DataFrame:
@@ -50,5 +50,5 @@ def searchable_vectors(data: Dataset) -> DataFrame:
 
 def publish_vector_index(data: Dataset, lake: Lake) -> None:
     """Replace the nearest-neighbour index over the searchable vectors."""
-    vectors = materialize(searchable_vectors(data).dropDuplicates(["doc_id"]))
-    lake.silver.vector_index.replace(clustered_by_cell(build_index(vectors)))
+    with materialized(searchable_vectors(data).dropDuplicates(["doc_id"])) as vectors:
+        lake.silver.vector_index.replace(clustered_by_cell(build_index(vectors)))

@@ -17,7 +17,7 @@ from delaylake.operators.joins import lookup_join
 from delaylake.operators.voyages import voyage_revisions
 from delaylake.schemas import POSITION, ddl
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
+from delaylake.storage.scratch import materialized
 
 # Up to this many days of a batch are turned into a filter on the stored day folders.
 _MAX_DAYS_IN_FILTER = 5_000
@@ -50,10 +50,10 @@ def merge_embeddings(
 ) -> None:
     """Keep one current vector per notice, embedding only new notices and corrected texts."""
     table = lake.silver.current_embeddings
-    revisions = materialize(notice_revisions(table.read(), notices))
     is_kept = F.col("merge_action") == "kept"
-    merged = revisions.where(is_kept).unionByName(embed_notices(revisions.where(~is_kept), embed))
-    table.upsert(merged.withColumn("merge_label", F.lit(label)), label)
+    with materialized(notice_revisions(table.read(), notices)) as revisions:
+        merged = revisions.where(is_kept).unionByName(embed_notices(revisions.where(~is_kept), embed))
+        table.upsert(merged.withColumn("merge_label", F.lit(label)), label)
 
 
 def positions_by_day(lake: Lake) -> DataFrame:
@@ -69,16 +69,15 @@ def merge_positions_by_day(lake: Lake, positions: DataFrame, label: str) -> None
     Only the days that the batch mentions are read, and only days that gain a report get a new file.
     No stored file is changed, so a merge that was cut short is completed by running it again.
     """
-    typed = materialize(positions)
-    lake.silver.untimed_positions.append(typed.where(~all_present("position_ts")), label)
-    reports = typed.where(all_present("position_ts")).select(
-        *POSITION, F.col("position_ts").cast("date").alias("position_date")
-    )
-
-    stored = positions_by_day(lake)
-    days = collect_if_small(reports.select("position_date").distinct(), _MAX_DAYS_IN_FILTER)
-    if days is not None:
-        stored = stored.where(F.col("position_date").isin(days["position_date"].to_pylist()))
-    # Rebalancing gives a quiet day one file and splits a busy day over several tasks.
-    unseen = reports.subtract(stored).hint("rebalance", "position_date")
-    unseen.write.parquet(lake.silver.positions_by_day.path, "append", partitionBy="position_date")
+    day = F.col("position_ts").cast("date").alias("position_date")
+    with materialized(positions) as typed:
+        lake.silver.untimed_positions.append(typed.where(~all_present("position_ts")), label)
+        reports = typed.where(all_present("position_ts")).select(*POSITION, day)
+
+        stored = positions_by_day(lake)
+        days = collect_if_small(reports.select("position_date").distinct(), _MAX_DAYS_IN_FILTER)
+        if days is not None:
+            stored = stored.where(F.col("position_date").isin(days["position_date"].to_pylist()))
+        # Rebalancing gives a quiet day one file and splits a busy day over several tasks.
+        unseen = reports.subtract(stored).hint("rebalance", "position_date")
+        unseen.write.parquet(lake.silver.positions_by_day.path, "append", partitionBy="position_date")

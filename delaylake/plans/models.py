@@ -16,14 +16,14 @@ from delaylake.ml.delay_classifier import ALL_FEATURES, CONDITION_FEATURES
 from delaylake.ml.delay_hours import Forecast, forecast
 from delaylake.ml.evaluation import accuracy, confusion_counts
 from delaylake.ml.explanations import average_voyage, explain
-from delaylake.ml.topics import find_topics
+from delaylake.ml.topics import assign_topics, find_topics
 from delaylake.operators.analysis import vessel_activity, with_risk, with_vessel_name
-from delaylake.operators.embeddings import current_notices, usable_vectors
+from delaylake.operators.embeddings import current_notices
 from delaylake.operators.features import Conditions, outcome_features, point_in_time_features
 from delaylake.operators.frames import report_frame
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
+from delaylake.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,8 @@ def train_outcome_model(data: Dataset, lake: Lake) -> Conditions:
     """Train and save a classifier on arrived voyages only; return the conditions it learned from."""
     voyages = data.voyages()
     conditions = Conditions.of(voyages, data.weather(), data.notices()).stored()
-    training = materialize(outcome_features(voyages, conditions))
-    lake.gold.outcome_model.save(delay_classifier.train(training, CONDITION_FEATURES))
+    with materialized(outcome_features(voyages, conditions)) as training:
+        lake.gold.outcome_model.save(delay_classifier.train(training, CONDITION_FEATURES))
     return conditions
 
 
@@ -122,12 +122,18 @@ def learn_notice_categories(data: Dataset, lake: Lake, test_from: datetime) -> D
     return classified
 
 
-def discover_topics(data: Dataset, lake: Lake) -> DataFrame:
-    """Cluster the outside model's notice vectors, save the centres and return the members."""
-    topics = find_topics(materialize(usable_vectors(data.table("notice_vectors"), "doc_id")))
+def discover_topics(vectors: DataFrame, lake: Lake) -> DataFrame:
+    """Cluster notices by their packed vectors, save the centres and return the members."""
+    with materialized(vectors) as stored:
+        topics = find_topics(stored)
     lake.gold.topic_centres.replace(topics.centres)
     return topics.members
 
 
+def place_in_topics(vectors: DataFrame, lake: Lake) -> DataFrame:
+    """Give notices the nearest of the saved topics, without clustering again."""
+    return assign_topics(vectors, lake.gold.topic_centres.read())
+
+
 def _point_in_time_rows(data: Dataset) -> DataFrame:
     return materialize(point_in_time_features(data.voyages(), data.weather(), data.notices()))

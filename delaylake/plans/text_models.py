@@ -19,7 +19,7 @@ from delaylake.operators.text_models import (
 from delaylake.schemas import ENRICHMENT
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
+from delaylake.storage.scratch import materialized
 
 
 def enrich_with_model(
@@ -39,11 +39,10 @@ def enrich_with_model(
         .distinct()
     )
     unread = notices.select("text_key", "doc_text").distinct().join(known, "text_key", "left_anti")
-    answers = materialize(union_all([known, read_texts(unread, model, policy)]))
-
-    enriched = lookup_join(notices, answers, "text_key").withColumn("model_version", F.lit(model.version))
-    lake.silver.model_notices.replace(enriched.where(~all_present("error")))
-    lake.silver.failed_notices.replace(enriched.where(all_present("error")))
+    with materialized(union_all([known, read_texts(unread, model, policy)])) as answers:
+        enriched = lookup_join(notices, answers, "text_key").withColumn("model_version", F.lit(model.version))
+        lake.silver.model_notices.replace(enriched.where(~all_present("error")))
+        lake.silver.failed_notices.replace(enriched.where(all_present("error")))
 
 
 def embed_with_model(data: Dataset, lake: Lake, model: EmbeddingModel) -> None:

@@ -52,9 +52,15 @@ def load_media_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that loading all five sources put in quarantine, and why."""
-    lake = Lake.scratch(spark)
-    bronze.load_landing(lake, _landing_folder(_staged_files(spark, data_dir)).path)
-    return lake.bronze.rejects.read().select("source", "file_path", "reason", "bad_text")
+    rejects = _loaded_lake(spark, data_dir, *SOURCES).bronze.rejects.read()
+    return rejects.select("source", "file_path", "reason", "bad_text")
+
+
+def load_file_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted and rejected records of each file that has any, to show which senders need help."""
+    history = _loaded_lake(spark, data_dir, *SOURCES).bronze.load_history.read()
+    with_records = history.where(F.col("rows_loaded") + F.col("rows_rejected") > 0)
+    return with_records.select("source", "file_path", "rows_loaded", "rows_rejected")
 
 
 def bronze_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +131,14 @@ def _unpack(archive: Archive, lake: Lake) -> Folder:
     return landing
 
 
+def _loaded_lake(spark: SparkSession, data_dir: str, *sources: str) -> Lake:
+    lake, landing = Lake.scratch(spark), _landing_folder(_staged_files(spark, data_dir))
+    bronze.load_landing(lake, landing.path, [SOURCES[name] for name in sources])
+    return lake
+
+
 def _load_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lake, source = Lake.scratch(spark), SOURCES[name]
-    bronze.load_landing(lake, _landing_folder(_staged_files(spark, data_dir)).path, [source])
-    return lake.bronze.raw[source.table].read()
+    return _loaded_lake(spark, data_dir, name).bronze.raw[SOURCES[name].table].read()
 
 
 def _payloads(raw: DataFrame, *keys: str) -> DataFrame:

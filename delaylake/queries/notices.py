@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from delaylake.operators.embeddings import current_notices, packed_vectors, usab
 from delaylake.operators.offline_models import TemplateLanguageModel, TrigramEmbeddingModel
 from delaylake.operators.text_models import EmbeddingModel, LanguageModel
 from delaylake.plans import gold, models, silver, text_models
-from delaylake.sources.datasets import Dataset, LakeDataset, open_dataset
+from delaylake.queries.dates import LAST_MONTH
+from delaylake.sources.datasets import Dataset, LakeDataset, loaded_between, open_dataset
 from delaylake.storage.lake import Lake
+from delaylake.storage.scratch import materialize
 
 
 def enrich_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +72,8 @@ def vector_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten nearest notices for each saved search, from a freshly stored index."""
     data, lake = open_dataset(spark, data_dir), Lake.scratch(spark)
     gold.publish_vector_index(data, lake)
-    index = lake.silver.vector_index.read()
-    return vector_index.search_index(index, _search_vectors(data), "search_id", search.HITS)
+    index, searches = lake.silver.vector_index.read(), materialize(_search_vectors(data))
+    return vector_index.search_index(index, searches, "search_id", search.HITS)
 
 
 def related_notices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,16 @@ def port_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notice_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notice's topic among twelve, and how far it lies from the topic's centre."""
-    return models.discover_topics(open_dataset(spark, data_dir), Lake.scratch(spark))
+    return models.discover_topics(_notice_vectors(open_dataset(spark, data_dir)), Lake.scratch(spark))
+
+
+def new_notice_topics(spark: SparkSession, data_dir: str, new_from: datetime = LAST_MONTH) -> DataFrame:
+    """The nearest earlier topic of each new notice. A great distance marks a new kind of notice."""
+    data, lake = open_dataset(spark, data_dir), Lake.scratch(spark)
+    first_loads = data.notices().groupBy("doc_id").agg(F.min("loaded_at").alias("loaded_at"))
+    vectors = materialize(_notice_vectors(data).join(first_loads, "doc_id"))
+    models.discover_topics(loaded_between(vectors, before=new_from), lake)
+    return models.place_in_topics(loaded_between(vectors, start=new_from), lake)
 
 
 def enrich_with_language_model(

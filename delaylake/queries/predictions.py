@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaylake.ml.delay_classifier import training_view
 from delaylake.operators import features
 from delaylake.plans import gold, models
 from delaylake.queries.dates import AS_OF, LAST_MONTH, VALIDATION_MONTHS
@@ -19,6 +20,11 @@ def delay_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return _lake_with_features(spark, data_dir, as_of).gold.features.read()
 
 
+def delay_training_data(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What the delay model learns from: the four features and the label, without the voyage's id."""
+    return training_view(delay_features(spark, data_dir, as_of))
+
+
 def delay_model_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The upcoming voyages by their probability of delay, from a freshly saved model."""
     lake = _lake_with_features(spark, data_dir, as_of)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -19,8 +20,8 @@ from delaylake.storage.folders import Folder
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import materialize
 
-# A Parquet file this small may be a single row group, which only one task can read.
-_SINGLE_TASK_BYTES = 128 * 2**20
+# Spark gives a scan task at least 4 MiB, but far less compressed text is worth a task of its own.
+_SMALLEST_SCAN_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 64 * 2**10
 
 
@@ -103,9 +104,10 @@ class Archive(Dataset):
         rows = self.spark.read.schema(ddl(ARCHIVE[name])).parquet(location.path)
         if "loaded_at" in ARCHIVE[name]:
             rows = loaded_between(rows, self.loaded_from, self.loaded_before)
-        if spread and (size := location.size_bytes()) <= _SINGLE_TASK_BYTES:
-            tasks = task_count(self.spark, size, _BYTES_WORTH_A_TASK, _SINGLE_TASK_BYTES)
-            if tasks > 1:
+        if spread:
+            size = location.size_bytes()
+            tasks = task_count(self.spark, size, _BYTES_WORTH_A_TASK, _SMALLEST_SCAN_BYTES)
+            if tasks > math.ceil(size / _SMALLEST_SCAN_BYTES):
                 rows = rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"])
         return rows
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.functions.columns import pinned
 from delaylake.schemas import Schema, ddl
 from delaylake.storage.folders import Folder, VersionedFolder
 
@@ -100,6 +101,8 @@ class KeyedTable:
             stored.where(F.col("revision") > 0)
             .groupBy(key.alias("revised_key"))
             .agg(F.max("revision").alias("newest"))
+            # Pinned, so that adaptive execution can split a hot key in the join below.
+            .withColumn("revised_key", pinned(F.col("revised_key")))
         )
         superseded = (key == F.col("revised_key")) & (F.col("revision") < F.col("newest"))
         return stored.join(newest, superseded, "left_anti").drop("revision")

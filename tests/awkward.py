@@ -115,7 +115,7 @@ def write_awkward_archive(folder: Path, seed: int = 7) -> str:
     def schedule() -> tuple:
         due = moment()
         arrival = rng.choice([None, *(due + timedelta(hours=hours) for hours in (-60, 0, 0.5, 12, 36))])
-        return skewed(voyages), skewed(vessels), skewed(ports), skewed(ports), maybe(due), arrival, load_time()
+        return *map(skewed, (voyages, vessels, ports, ports)), maybe(due), arrival, load_time()
 
     def text() -> str | None:
         return maybe(" ".join(rng.choices(SENTENCES, k=rng.randrange(5))))

@@ -86,7 +86,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def with_canonical_json(table: pa.Table, column: str) -> pa.Table:
     """The table with one spelling for equal JSON texts."""
-    texts = [json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in table[column].to_pylist()]
+    values = [json.loads(text, parse_int=float) for text in table[column].to_pylist()]
+    texts = [json.dumps(value, sort_keys=True) for value in values]
     return table.set_column(table.column_names.index(column), column, pa.array(texts, pa.string()))
 
 

@@ -26,7 +26,8 @@ def sample(data_root):
 @pytest.fixture(scope="module")
 def landing(sample, tmp_path_factory):
     files = pq.read_table(sample / "stage_files.parquet").to_pylist()
-    return write_files(tmp_path_factory.mktemp("landing"), {row["file_path"]: row["file_text"] for row in files})
+    texts = {row["file_path"]: row["file_text"] for row in files}
+    return write_files(tmp_path_factory.mktemp("landing"), texts)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,8 @@ def enlarged(sample, tmp_path_factory):
     """The sample with its landed records added to the raw tables, according to SQL."""
     tables = {name: pq.read_table(sample / f"{name}.parquet").to_pylist() for name in [*LOADS, "delay_terms"]}
     for name, load in LOADS.items():
-        tables[name] += [row | {"loaded_at": at("2025-06-11")} for row in sql_result(load, sample).to_pylist()]
+        landed = sql_result(load, sample).to_pylist()
+        tables[name] += [row | {"loaded_at": at("2025-06-11")} for row in landed]
     return write_archive(tmp_path_factory.mktemp("enlarged"), **tables)
 
 
@@ -49,7 +51,8 @@ def test_a_stopped_run_is_simply_started_again(lake, sample, landing, enlarged,
         main(run)
     main(run)
     assert_same_rows(lake.gold.analysis.read(), sql_result("voyage_delay_analysis", enlarged))
-    assert lake.gold.scores.read().count() == lake.gold.features.read().where("days_to_arrival >= 0").count() > 0
+    upcoming = lake.gold.features.read().where("days_to_arrival >= 0")
+    assert lake.gold.scores.read().count() == upcoming.count() > 0
 
     main(["search", lake.root.path, "dense fog", "--hits", "3"])
     assert capsys.readouterr().out.count("|PN-") == 3

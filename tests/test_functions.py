@@ -138,7 +138,8 @@ def test_hashed_vectors_equal_a_plain_count(spark):
 
 def test_broken_vectors_are_not_usable(spark):
     rest = [0.0] * 767
-    broken = [None, [1.0] * 384, *([first, *rest] for first in (0.0, math.nan, -math.inf)), [None, 1.0, *rest[1:]]]
+    broken = [None, [1.0] * 384, [None, 1.0, *rest[1:]]]
+    broken += [[first, *rest] for first in (0.0, math.nan, -math.inf)]
     verdicts = evaluate(spark, vectors.pack, ["array<float>"], [[-2.0, *rest], *broken])
     assert [bool(verdict) for verdict in verdicts] == [True] + [False] * len(broken)
 

@@ -28,8 +28,8 @@ LARGE_TABLES = {
 def events(seed: int, count: int = 400) -> list[tuple]:
     """Sorted rows with one time per key, several in most hours and none in some."""
     rng = random.Random(seed)
-    minutes = [minute for minute in range(0, 2400, 5) if minute // 60 % 7 < 4]
-    moments = {(rng.choice("aab"), at("2025-03-09") + timedelta(minutes=rng.choice(minutes))) for _ in range(count)}
+    offsets = [timedelta(minutes=minute) for minute in range(0, 2400, 5) if minute // 60 % 7 < 4]
+    moments = {(rng.choice("aab"), at("2025-03-09") + rng.choice(offsets)) for _ in range(count)}
     return [(key, time, rng.choice([None, 0, 1, 2, 3, 4, 5, 6])) for key, time in sorted(moments)]
 
 
@@ -97,7 +97,9 @@ def test_runs_are_stitched_across_hours(spark, max_gap_hours):
             previous = time
 
     figures = {"sum": timeline.total(F.col("value"))}
-    found = timeline.find_runs(frame(spark, EVENT, rows), ["key"], ["time"], F.col("value") > 0, figures, max_gap_hours)
+    found = timeline.find_runs(
+        frame(spark, EVENT, rows), ["key"], ["time"], F.col("value") > 0, figures, max_gap_hours
+    )
     ends = found.select("key", F.col("first.time").alias("start"), "last.time", "sum")
     assert rows_of(ends) == [tuple(run) for run in runs]
 

@@ -32,7 +32,8 @@ def rejects(lake):
 
 @either_way
 def test_json_lines_load_past_broken_ones(lake, tmp_path, limits):
-    lines = ['{"a":1}', "", '[{"a":2},7,null,[8]]', "[]", "{bad", "  ", '{"a":1,"a":2}', '{"a":3} x', '{"a":1}']
+    lines = ['{"a":1}', "", '[{"a":2},7,null,[8]]', "[]", "{bad", "  "]
+    lines += ['{"a":1,"a":2}', '{"a":3} x', '{"a":1}']
     landing = write_files(tmp_path / "landing", {"ais/f.json": "\r\n".join(lines)})
     bronze.load_landing(lake, landing, limits=limits)
     assert [text for _, text in payloads(lake)] == ["7", "[8]", "null", '{"a":1}', '{"a":1}', '{"a":2}']
@@ -77,8 +78,9 @@ def test_csv_fills_the_declared_columns_by_position(lake, tmp_path, limits):
 
 
 def test_a_value_that_does_not_convert_rejects_its_whole_record(lake, tmp_path):
+    notice_file = '[{"doc_id":7,"doc_text":"a\\nb","PORT_CODE":"x"},{"issued_at":"soon"},"text"]'
     files = {
-        "port_notices/f.json": '[{"doc_id":7,"doc_text":"a\\nb","PORT_CODE":"x"},{"issued_at":"soon"},"text"]',
+        "port_notices/f.json": notice_file,
         "media/f.json": '{"file_name":"a","size_bytes":"-1"}\n{"file_name":"b","size_bytes":1.5}',
     }
     bronze.load_landing(lake, write_files(tmp_path / "landing", files))

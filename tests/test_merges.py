@@ -22,7 +22,7 @@ def notices(spark, loaded_at, rows):
 
 def test_an_older_batch_of_schedules_never_replaces_a_newer_row(spark, lake):
     def batch(loaded_at, *voyages):
-        rows = [{"voyage_id": voyage, "origin_port": port, "loaded_at": loaded_at} for voyage, port in voyages]
+        rows = [{"voyage_id": name, "origin_port": port, "loaded_at": loaded_at} for name, port in voyages]
         return frame(spark, schemas.TYPED_SCHEDULE, rows)
 
     newer = batch(LATE, ("V1", None), (None, "X"))

@@ -21,7 +21,8 @@ from delaylake.sources.datasets import Archive
 from delaylake.storage.lake import Lake
 from tests.support import at, frame, rows_of, sql_result, write_archive
 
-POINT_IN_TIME = schemas.FEATURES | schemas.DELAY | dict.fromkeys(["cutoff_at", "actual_arrival"], "timestamp_ntz")
+TIMES = {"cutoff_at": "timestamp_ntz", "actual_arrival": "timestamp_ntz"}
+POINT_IN_TIME = schemas.FEATURES | schemas.DELAY | TIMES
 
 
 @pytest.fixture(scope="module")
@@ -71,12 +72,15 @@ def test_a_reloaded_model_gives_the_same_scores(trained, lake):
     model = delay_classifier.train(delay_classifier.training_view(features), ALL_FEATURES)
     lake.gold.delay_model.save(model)
     fresh, reloaded = (
-        rows_of(delay_classifier.score_upcoming(each, features)) for each in (model, lake.gold.delay_model.load())
+        rows_of(delay_classifier.score_upcoming(each, features))
+        for each in (model, lake.gold.delay_model.load())
     )
     assert fresh == reloaded
 
 
-@pytest.mark.parametrize(("delays", "message"), [([], "no training rows"), ([5, 6, None], "every label is 1")])
+@pytest.mark.parametrize(
+    ("delays", "message"), [([], "no training rows"), ([5, 6, None], "every label is 1")]
+)
 def test_training_needs_both_labels(spark, delays, message):
     rows = frame(spark, POINT_IN_TIME, [outcome(3, delay) for delay in delays])
     with pytest.raises(OneClassError, match=message):
@@ -92,7 +96,8 @@ def test_explanations_are_the_shapley_values_of_the_saved_model(spark, trained):
     voyage = voyage[voyage.voyage_id == voyage.voyage_id.min()].set_index("feature")
     baseline = average_voyage(features, ALL_FEATURES)
     orders = list(permutations(ALL_FEATURES))
-    steps = [baseline | dict(voyage.feature_value[list(order[:size])]) for order in orders for size in range(5)]
+    own = voyage.feature_value
+    steps = [baseline | dict(own[list(order[:size])]) for order in orders for size in range(5)]
     mixtures = frame(spark, dict.fromkeys(ALL_FEATURES, "double"), steps)
     scores = delay_classifier.score(trained.gold.delay_model.load(), mixtures).toPandas().delay_probability
     for name in ALL_FEATURES:
@@ -144,7 +149,8 @@ def test_the_hours_forecast_beats_the_training_median(sample, history, lake):
     result = models.forecast_delay_hours(sample, lake, LAST_MONTH)
     rows = result.predictions.toPandas()
     assert sorted(rows.voyage_id) == sorted(history.voyage_id[history.cutoff_at >= LAST_MONTH])
-    median = history.delay_hours[(history.cutoff_at < LAST_MONTH) & (history.actual_arrival < LAST_MONTH)].median()
+    is_training = (history.cutoff_at < LAST_MONTH) & (history.actual_arrival < LAST_MONTH)
+    median = history.delay_hours[is_training].median()
     errors = [(rows.delay_hours - guess).abs().mean() for guess in (rows.predicted_delay_hours, median)]
     assert list(lake.gold.hours_model.metrics().first()) == pytest.approx(errors)
     assert result.model_error <= 0.98 * result.median_error
@@ -157,12 +163,13 @@ def test_the_hours_forecast_copes_with_hardly_any_training_rows(spark, delays):
     assert math.isfinite(predicted) if delays else predicted is None
 
 
-def test_the_notice_classifier_is_accurate_on_later_notices(spark, data_root):
-    rows = predictions.notice_classifier_learned(spark, str(data_root / "sf0.1")).toPandas()
+@pytest.mark.parametrize(("size", "least_accuracy"), [("sf0.01", 0.55), ("sf0.1", 0.85)])
+def test_the_notice_classifier_is_accurate_on_later_notices(spark, data_root, size, least_accuracy):
+    rows = predictions.notice_classifier_learned(spark, str(data_root / size)).toPandas()
     held_out = rows[rows.data_split == "test"]
     assert rows.doc_id.is_unique
     assert set(rows.delay_category) == set(schemas.DELAY_CATEGORIES)
-    assert (held_out.delay_category == held_out.reviewed_category).mean() >= 0.85
+    assert (held_out.delay_category == held_out.reviewed_category).mean() >= least_accuracy
 
 
 def test_only_agreed_verdicts_of_earlier_notices_are_learned(spark, tmp_path):
@@ -190,22 +197,27 @@ def test_only_agreed_verdicts_of_earlier_notices_are_learned(spark, tmp_path):
 def test_streamed_plans_are_scored_from_history_only(spark, sample):
     scored = replays.stream_delay_scoring(spark, sample.path).toPandas()
     schedules, weather, notices = (
-        sql_result(name, sample.path).to_pandas() for name in ("typed_schedules", "typed_weather", "categorised_notices")
+        sql_result(name, sample.path).to_pandas()
+        for name in ("typed_schedules", "typed_weather", "categorised_notices")
     )
     plans = schedules.query("loaded_at >= '2025-05-25' and actual_arrival.isna()")
-    schedules, weather, notices = (rows.query("loaded_at < '2025-05-25'") for rows in (schedules, weather, notices))
+    schedules, weather, notices = (
+        rows.query("loaded_at < '2025-05-25'") for rows in (schedules, weather, notices)
+    )
 
     route = ["origin_port", "destination_port"]
     precedence = ["loaded_at", "actual_arrival", "estimated_arrival", "vessel_mmsi", *route]
     voyages = schedules.sort_values(precedence, na_position="first").groupby("voyage_id").tail(1)
     seas = weather.groupby("voyage_id").agg({"wind_speed_knots": "mean", "wave_height_m": "max"}).fillna(0)
-    expected = plans.join(voyages.groupby(route).delay_hours.mean().rename("route_historical_delay_avg"), route)
-    expected = expected.assign(
-        weather_risk_score=plans.voyage_id.map((seas.wind_speed_knots / 100 + seas.wave_height_m / 20).clip(upper=1)),
+    weather_risks = (seas.wind_speed_knots / 100 + seas.wave_height_m / 20).clip(upper=1)
+    route_averages = voyages.groupby(route).delay_hours.mean().rename("route_historical_delay_avg")
+    expected = plans.join(route_averages, route).assign(
+        weather_risk_score=plans.voyage_id.map(weather_risks),
         port_congestion_index=plans.destination_port.map(notices.port_code.value_counts()),
     )
     assert len(scored) == len(expected)
-    totals = [rows.groupby(["voyage_id", "loaded_at"])[list(schemas.CONDITIONS)].sum() for rows in (scored, expected)]
+    plan = ["voyage_id", "loaded_at"]
+    totals = [rows.groupby(plan)[list(schemas.CONDITIONS)].sum() for rows in (scored, expected)]
     assert totals[0].to_numpy() == pytest.approx(totals[1].to_numpy())
     assert scored.groupby(list(schemas.CONDITIONS)).delay_probability.nunique().max() == 1
     assert scored.delay_probability.corr(scored.route_historical_delay_avg) > 0.2

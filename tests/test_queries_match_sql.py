@@ -17,6 +17,7 @@ LOADS = [
     "load_port_notices",
     "load_media_catalog",
     "load_rejects",
+    "load_file_history",
     "bronze_load_all",
     "bronze_load_restart",
 ]
@@ -70,6 +71,7 @@ ON_RAW_TABLES = [
     "port_network_rank",
     "strike_downstream_reach",
     "delay_features",
+    "delay_training_data",
     "training_data_leave_one_out",
     "point_in_time_features",
     "upcoming_voyage_watchlist",

@@ -19,7 +19,7 @@ from delaylake.queries import notices
 from delaylake.sources.datasets import Archive
 from delaylake.storage.scratch import materialize
 from tests.awkward import write_awkward_archive
-from tests.support import assert_same_rows, frame, rows_of, sql_result
+from tests.support import assert_same_rows, at, frame, rows_of, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +129,7 @@ def test_topics_are_tight_and_later_notices_join_the_nearest(spark, lake, data_r
     sample = Archive(spark, str(data_root / "sf0.01"))
     vectors = usable_vectors(sample.table("notice_vectors"), "doc_id")
     corpus = unit_vectors(vectors)
-    doc_ids, clusters, distances = map(np.array, zip(*rows_of(discover_topics(sample, lake)), strict=True))
+    doc_ids, clusters, distances = map(np.array, zip(*rows_of(discover_topics(vectors, lake)), strict=True))
     assert list(doc_ids) == list(corpus)
     assert set(clusters) <= set(range(12))
 
@@ -143,3 +143,18 @@ def test_topics_are_tight_and_later_notices_join_the_nearest(spark, lake, data_r
 
     assigned = rows_of(assign_topics(vectors, lake.gold.topic_centres.read()))
     np.testing.assert_allclose([distance for *_, distance in assigned], to_means.min(axis=0), atol=1e-9)
+
+
+@pytest.mark.parametrize("new_from", [at("2025-03-10"), at("2025-01-01")])
+def test_new_notices_are_placed_in_the_topics_of_earlier_ones(spark, awkward, new_from):
+    corpus = unit_vectors(sql_result("usable_notice_vectors", awkward.path))
+    first_loads = dict(reversed(rows_of(awkward.notices(), "doc_id", "loaded_at")))
+    new = {doc_id for doc_id in corpus if doc_id in first_loads and first_loads[doc_id] >= new_from}
+    earlier = [corpus[doc_id] for doc_id in corpus.keys() & first_loads.keys() - new]
+
+    def to_nearest_centre(doc_id: str) -> float | None:
+        # The archive has fewer different vectors than there are topics, so each earlier one is a centre.
+        return min((((corpus[doc_id] - centre) ** 2).sum() for centre in earlier), default=None)
+
+    placed = rows_of(notices.new_notice_topics(spark, awkward.path, new_from), "doc_id", "squared_distance")
+    assert dict(placed) == pytest.approx({doc_id: to_nearest_centre(doc_id) for doc_id in new}, abs=1e-6)

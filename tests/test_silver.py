@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from delaylake import schemas
+from delaylake.functions.json_values import parse_strict_json
 from delaylake.operators.enrichment import MAX_INLINE_TERMS, cue_term_enricher
-from delaylake.operators.payloads import flatten_positions
+from delaylake.operators.payloads import cast_failures, flatten, flatten_positions, payload_profile
 from delaylake.plans import silver
 from delaylake.plans.bronze import import_raw_tables
 from delaylake.queries.notices import enrich_notices
@@ -51,6 +52,24 @@ def test_text_and_variant_payloads_are_typed_alike(spark, lake, tmp_path):
         assert rows_of(flatten_positions(data.table("ais_positions"), strict=True)) == [typed] * 2
 
 
+@pytest.mark.parametrize("report", [flatten, cast_failures, payload_profile])
+def test_plain_and_nearly_plain_texts_are_read_as_the_json_parser_reads_them(spark, report):
+    # Made-up values, most of them broken on purpose.
+    plain = ['"V1"', '"2025-03-09 02:30:00"', "12.5", "-3", '"calm"']
+    values = ['""', '"$1, {é}: \u2028"', r'"a\"b"', r'"\u00e9"', '"a\tb"', "null", "true", '"4.5"', "{}"]
+    values += ["0", "01", "1.", "+1", "1e2", "0." + "1" * 20, "9" * 15, "9" * 16, "9" * 400]
+    values += ['"2025-02-30 01:00:00"', '"2025-03-09T24:00:00"', '"0000-01-01 00:00:00"', '"2025-03-09"']
+
+    def text(members: list[str]) -> str:
+        return "{" + ", ".join(map('"{}":{}'.format, schemas.OBSERVATION, members)) + "}"
+
+    texts = [text([*plain[:index], value, *plain[index + 1 :]]) for index in range(5) for value in values]
+    texts += [text(plain), text(plain) + "\n", text(plain) + "}", 'V1"2025-03-09"1"2"calm', "", None]
+    raw = frame(spark, schemas.ARCHIVE["weather_reports"], [(each, LOADED) for each in texts])
+    parsed = raw.withColumn("raw_payload", parse_strict_json(F.col("raw_payload")))
+    assert rows_of(report(raw, schemas.OBSERVATION)) == rows_of(report(parsed, schemas.OBSERVATION))
+
+
 def test_filters_on_typed_fields_do_not_repeat_the_parse(spark, tmp_path):
     positions = archive_with(spark, tmp_path).positions()
     filtered = positions.where("latitude > 0 AND position_ts IS NOT NULL AND nav_status <> ''")
@@ -109,7 +128,8 @@ def test_cue_terms_give_category_summary_and_reason(spark, max_inline_terms):
 
 
 def test_summaries_are_one_or_two_of_the_notices_own_sentences(spark, data_root):
-    for text, summary in rows_of(enrich_notices(spark, str(data_root / "sf0.01")), "doc_text", "notice_summary"):
+    enriched = enrich_notices(spark, str(data_root / "sf0.01"))
+    for text, summary in rows_of(enriched, "doc_text", "notice_summary"):
         pieces = re.split(r"(?<=[.!?])\s+", (text or "").strip(" \t\n\v\f\r"), flags=re.ASCII)
         sentences = [piece for piece in pieces if piece]
         allowed = {*sentences, *map(" ".join, combinations(sentences, 2))} or {None}

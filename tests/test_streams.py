@@ -125,12 +125,14 @@ def test_a_failed_task_is_made_up_for_in_the_next_cycle(spark, lake, add, enrich
 def test_the_task_log_accounts_for_every_row_once(spark, data_root):
     sample = data_root / "sf0.001"
     positions, notices, schedules = (
-        sql_result(name, sample).to_pandas() for name in ("typed_positions", "categorised_notices", "typed_schedules")
+        sql_result(name, sample).to_pandas()
+        for name in ("typed_positions", "categorised_notices", "typed_schedules")
     )
     expected, seen = [], {"flatten": 0, "enrich": 0}
     for cycle, end in enumerate(["2025-04-01", "2025-05-01", "2100-01-01", "2100-01-01"], start=1):
         depths = notices.port_code[notices.loaded_at < end].value_counts()
-        expected.append((cycle, "refresh", cycle < 4, 0, schedules.destination_port.map(depths).fillna(1).sum()))
+        analysis_rows = schedules.destination_port.map(depths).fillna(1).sum()
+        expected.append((cycle, "refresh", cycle < 4, 0, analysis_rows))
         for task, feed in (("flatten", positions), ("enrich", notices)):
             total = (feed.loaded_at < end).sum()
             expected.append((cycle, task, total > seen[task], total - seen[task], total))
@@ -196,7 +198,10 @@ def test_aggregate_state_survives_a_crash_between_the_write_and_the_checkpoint(l
 
 def test_hourly_counts_take_reports_a_day_late_and_then_free_their_state(lake, add):
     def run(*reports: tuple) -> int:
-        rows = [{"vessel_mmsi": ship, "position_ts": hours(sent), "loaded_at": hours(load)} for ship, sent, load in reports]
+        rows = [
+            {"vessel_mmsi": ship, "position_ts": hours(sent), "loaded_at": hours(load)}
+            for ship, sent, load in reports
+        ]
         add(lake.silver.positions, *rows)
         queries = latest.track_hourly_traffic(lake, lake.silver.positions.read_stream(), ONCE)
         await_all(queries)
@@ -214,10 +219,12 @@ def test_hourly_counts_take_reports_a_day_late_and_then_free_their_state(lake, a
 @pytest.mark.parametrize("table", ["voyage_alerts", "due_voyages"])
 def test_an_alert_is_raised_once_whichever_side_comes_first(lake, add, table):
     def notice(name: str) -> None:
-        add(lake.silver.notices, {"doc_id": name, "port_code": name, "issued_at": DAY, "delay_category": "strike"})
+        row = {"doc_id": name, "port_code": name, "issued_at": DAY, "delay_category": "strike"}
+        add(lake.silver.notices, row)
 
     def voyage(port: str, hour: int) -> None:
-        add(lake.silver.schedules, {"voyage_id": "V", "destination_port": port, "estimated_arrival": hours(hour)})
+        row = {"voyage_id": "V", "destination_port": port, "estimated_arrival": hours(hour)}
+        add(lake.silver.schedules, row)
 
     def run() -> None:
         streams = lake.silver.notices.read_stream(), lake.silver.schedules.read_stream()

@@ -52,7 +52,8 @@ class UnreliableModel:
         if text == "garbled":
             return '{"category": "pirates", "summary": "x", "reason": null}'
         category = "weather" if "fog" in text else None
-        return json.dumps({"category": category, "summary": category or "routine", "reason": category and "fog"})
+        reply = {"category": category, "summary": category or "routine", "reason": category and "fog"}
+        return json.dumps(reply)
 
 
 def archive_of(spark, folder, texts, searches=()):
@@ -118,4 +119,5 @@ def test_searches_only_meet_vectors_of_their_own_model(spark, lake, tmp_path):
     stored.append(stored.read().withColumns(foreign), "foreign")
     hits = rows_of(text_models.search_model_vectors(lake, model.version), "search_id", "hit_rank", "doc_id")
     assert hits == [(0, 1, "N0"), (0, 2, "N1")]
-    assert rows_of(notices.saved_searches_by_model(spark, archive.path), "search_id", "hit_rank", "doc_id") == hits
+    from_scratch = notices.saved_searches_by_model(spark, archive.path)
+    assert rows_of(from_scratch, "search_id", "hit_rank", "doc_id") == hits
