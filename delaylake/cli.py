@@ -13,6 +13,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
+from delaylake.operators.enrichment import Enricher
 from delaylake.operators.search import HITS, semantic_search
 from delaylake.plans import bronze, gold, models, silver, text_models
 from delaylake.plans.full_run import run_all
@@ -59,7 +60,7 @@ def _setup(lake: Lake, args: Namespace) -> None:
 
 def _run(lake: Lake, args: Namespace) -> None:
     """Load new files and rebuild everything up to the model's scores."""
-    run_all(lake, args.landing, args.as_of)
+    run_all(lake, args.landing, args.as_of, _enricher(lake, args))
 
 
 def _load(lake: Lake, args: Namespace) -> DataFrame:
@@ -98,6 +99,8 @@ def _embed(lake: Lake, args: Namespace) -> None:
 
 def _search(lake: Lake, args: Namespace) -> DataFrame:
     """Find the notices most similar to a text."""
+    if args.model:
+        return text_models.search_with_model(lake, args.model(), args.text, args.hits)
     return semantic_search(lake.silver.embeddings.read(), lake.silver.notices.read(), args.text, args.hits)
 
 
@@ -122,7 +125,7 @@ def _watchlist(lake: Lake, args: Namespace) -> DataFrame:
 
 def _refresh(lake: Lake, args: Namespace) -> None:
     """Bring the analysis up to date from new raw rows only."""
-    enrich = LakeDataset(lake).cue_term_enricher()
+    enrich = _enricher(lake, args)
     if args.follow is ONCE:
         analysis.refresh(lake, enrich)
     else:
@@ -131,7 +134,7 @@ def _refresh(lake: Lake, args: Namespace) -> None:
 
 def _tasks(lake: Lake, args: Namespace) -> DataFrame:
     """Run the task chain: flatten positions, enrich notices, refresh the analysis."""
-    enrich = LakeDataset(lake).cue_term_enricher()
+    enrich = _enricher(lake, args)
     if args.follow is ONCE:
         task_chain.run_cycle(lake, enrich)
     else:
@@ -166,11 +169,19 @@ def _superseded(lake: Lake, _: Namespace) -> None:
     print(*lake.superseded(), sep="\n")
 
 
+def _enricher(lake: Lake, args: Namespace) -> Enricher:
+    if args.model:
+        return text_models.model_enricher(lake, args.model())
+    return LakeDataset(lake).cue_term_enricher()
+
+
 def _parameter_value(parameter: inspect.Parameter, text: str) -> object:
     if parameter.name == "model":
         return resolve_name(text)()
     if isinstance(parameter.default, datetime):
         return datetime.fromisoformat(text)
+    if isinstance(parameter.default, bool):
+        return text.lower() == "true"
     return text.split(",") if isinstance(parameter.default, tuple) else text
 
 
@@ -184,49 +195,62 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="delaylake", description="Explain and predict why ships arrive late.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.add_argument("folder", help="root folder of the lake")
-        subparser.add_argument("--output", help="new folder for the whole result, as Parquet")
-        subparser.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
-        subparser.set_defaults(command=command)
-        return subparser
-
-    def dated(subparser: ArgumentParser) -> ArgumentParser:
-        subparser.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
-        return subparser
-
-    def following(subparser: ArgumentParser, default: timedelta, meaning: str) -> ArgumentParser:
-        subparser.add_argument(
-            "--follow",
-            nargs="?",
-            const=default,
-            default=ONCE,
-            type=lambda minutes: timedelta(minutes=float(minutes)),
-            metavar="MINUTES",
-            help=f"keep running with this {meaning} (default {default})",
+    def add(name: str, command: Command, *arguments: ArgumentParser) -> None:
+        common = (
+            _argument("folder", help="root folder of the lake"),
+            _argument("--output", help="new folder for the whole result, as Parquet"),
+            _argument("--rows", type=int, default=20, help="rows to show otherwise"),
         )
-        return subparser
-
-    add("setup", _setup).add_argument("--archive", help="folder with one <table>.parquet per table")
-    dated(add("run", _run)).add_argument("landing")
-    add("load", _load).add_argument("landing")
-    add("type", _type).add_argument("--strict", action="store_true", help="stop at a bad value")
+        texts = {"help": command.__doc__, "description": command.__doc__}
+        commands.add_parser(name, parents=[*common, *arguments], **texts).set_defaults(command=command)
+
+    landing = _argument("landing", help="the folder in which senders drop their files")
+    as_of = _argument("--as-of", type=datetime.fromisoformat, help="default: now")
+    language_model, embedding_model = (
+        _argument("--model", type=resolve_name, metavar="MODULE:FACTORY", help=f"your own {kind} model")
+        for kind in ("language", "embedding")
+    )
+    period = _follow_argument(DEFAULT_PERIOD, "period")
+
+    add("setup", _setup, _argument("--archive", help="folder with one <table>.parquet per table"))
+    add("run", _run, landing, as_of, language_model)
+    add("load", _load, landing)
+    add("type", _type, _argument("--strict", action="store_true", help="stop at a bad value"))
     add("check", _check)
-    for name, command in (("enrich", _enrich), ("embed", _embed)):
-        add(name, command).add_argument("--model", type=resolve_name, metavar="MODULE:FACTORY")
-    search = add("search", _search)
-    search.add_argument("text")
-    search.add_argument("--hits", type=int, default=HITS)
+    add("enrich", _enrich, language_model)
+    add("embed", _embed, embedding_model)
+    add("search", _search, _argument("text"), _argument("--hits", type=int, default=HITS), embedding_model)
     add("analyse", _analyse)
-    dated(add("predict", _predict)).add_argument("--keep-model", action="store_true", help="do not train")
-    dated(add("watchlist", _watchlist))
-    following(add("refresh", _refresh), analysis.DEFAULT_TARGET_LAG, "target lag")
-    following(add("tasks", _tasks), DEFAULT_PERIOD, "period")
-    following(add("stream", _stream), DEFAULT_PERIOD, "period").add_argument("name", choices=STREAMS)
-    query = add("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("value", nargs="?", help="the query's date, text, voyage id, months or model")
-    add("sql", _sql).add_argument("statement")
+    add("predict", _predict, as_of, _argument("--keep-model", action="store_true", help="do not train"))
+    add("watchlist", _watchlist, as_of)
+    add("refresh", _refresh, _follow_argument(analysis.DEFAULT_TARGET_LAG, "target lag"), language_model)
+    add("tasks", _tasks, period, language_model)
+    add("stream", _stream, _argument("name", choices=STREAMS), period)
+    add(
+        "query",
+        _query,
+        _argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES)),
+        _argument("value", nargs="?", help="the query's date, text, voyage id, months or model"),
+    )
+    add("sql", _sql, _argument("statement"))
     add("superseded", _superseded)
     return parser
+
+
+def _argument(name: str, **options) -> ArgumentParser:
+    """One argument, in a form that several commands can share."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, **options)
+    return holder
+
+
+def _follow_argument(default: timedelta, meaning: str) -> ArgumentParser:
+    return _argument(
+        "--follow",
+        nargs="?",
+        const=default,
+        default=ONCE,
+        type=lambda minutes: timedelta(minutes=float(minutes)),
+        metavar="MINUTES",
+        help=f"keep running with this {meaning} (default {default})",
+    )

@@ -14,13 +14,23 @@ import numpy as np
 
 from delaylake.functions.vectors import DIMENSIONS
 from delaylake.operators.text_models import INSTRUCTIONS
-from delaylake.schemas import DELAY_CATEGORIES
 
-_STATED_CAUSE = re.compile(r"\b(?:due to|owing to|because of|caused by)\s+([^,.;!?\r\n]+)", re.I)
+# Beginnings of English words that point to each cause of delay.
+_STEMS = {
+    "weather": re.compile(r"\b(?:weather|storm|fog|gale|wind|swell|wave|ice|lightning)"),
+    "congestion": re.compile(r"\b(?:congest|queue|backlog|capacity|occupied)"),
+    "inspection": re.compile(r"\b(?:inspect|audit|detain|deficien)"),
+    "mechanical": re.compile(r"\b(?:mechanic|breakdown|fault|failure|repair)"),
+    "customs": re.compile(r"\b(?:customs|clearance|tariff|import|declaration)"),
+    "strike": re.compile(r"\b(?:strike|walkout|picket|union|stoppage)"),
+}
+_STATED_CAUSE = re.compile(
+    r"\b(?:due to|owing to|because of|caused by|(?:reason|cause)\b[\w ]{0,40}? is)\s+([^,.;!?\r\n]+)"
+)
 
 
 class TemplateLanguageModel:
-    """Fills a sentence template with the cause that a notice states and the category it names."""
+    """Fills a sentence template with the cause that a notice states and the category it suggests."""
 
     version = "template-1"
     max_chars = 4_000
@@ -29,11 +39,14 @@ class TemplateLanguageModel:
         return [self._reply(prompt.removeprefix(INSTRUCTIONS).lower()) for prompt in prompts]
 
     def _reply(self, text: str) -> str:
-        named = max(DELAY_CATEGORIES, key=text.count)
-        category = named if named in text else None
+        hits = {name: len(stems.findall(text)) for name, stems in _STEMS.items()}
+        category = max(hits, key=hits.get) if any(hits.values()) else None
         cause = _STATED_CAUSE.search(text)
-        reason = cause[1].strip() if cause else category
-        summary = f"Ships should expect delays from {reason}." if reason else "No cause is stated."
+        reason = cause[1].strip() if cause else None
+        if category is None and reason is None:
+            summary = "No delay is reported."
+        else:
+            summary = f"Ships should expect {category or 'some'} delays: {reason or 'no details are given'}."
         return json.dumps({"category": category, "summary": summary, "reason": reason})
 
 

@@ -68,7 +68,8 @@ class CallPolicy:
 def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """The model's category, summary and reason for each distinct ``text_key`` and ``doc_text``.
 
-    ``error`` is set if some passage got no valid reply in any attempt. Blank texts give no row.
+    If some passage got no valid reply in any attempt, there is only an ``error``. Blank texts give
+    no row.
     """
 
     @F.pandas_udf(", ".join(f"{name} string" for name in _ANSWER_FIELDS))
@@ -86,13 +87,14 @@ def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = Call
         .withColumn("delay_category", leading_category(F.array_compact("answers.category")))
     )
     on_topic = F.filter("answers", lambda part: part["category"].eqNullSafe(F.col("delay_category")))
-    return answers.select(
-        "text_key",
-        "delay_category",
-        F.array_join(F.array_distinct("answers.summary"), " ").alias("notice_summary"),
-        F.get(F.array_compact(on_topic["reason"]), 0).alias("extracted_delay_reason"),
-        F.get(F.array_compact("answers.error"), 0).alias("error"),
-    )
+    enrichment = {
+        "delay_category": F.col("delay_category"),
+        "notice_summary": F.array_join(F.array_distinct("answers.summary"), " "),
+        "extracted_delay_reason": F.get(F.array_compact(on_topic["reason"]), 0),
+    }
+    error = F.get(F.array_compact("answers.error"), 0)
+    unless_failed = (F.when(error.isNull(), value).alias(name) for name, value in enrichment.items())
+    return answers.select("text_key", *unless_failed, error.alias("error"))
 
 
 def model_embedder(model: EmbeddingModel, batch_size: int = 64) -> Embedder:

@@ -23,8 +23,8 @@ from delaylake.storage.scratch import materialize
 MAX_BRANCHES = 512
 MAX_LEAF_ROWS = 1_024
 
-# A search follows this many cells, plus one for each doubling of the number of cells.
-_BASE_CELLS_PROBED = 3
+# A search follows one cell for each doubling of the number of cells, but no fewer than this.
+_MIN_CELLS_PROBED = 6
 # A cell is split by the centres of a sample, which never exceeds about 16,000 vectors.
 _SAMPLE_PER_BRANCH = 32
 _KMEANS_ITERATIONS = 8
@@ -66,7 +66,7 @@ def search_index(
     """
     tree = index.where(all_present("level"))
     deepest, cells = tree.agg(F.zeroifnull(F.max("level")), F.count("*")).first()
-    cells_probed = cells_probed or _BASE_CELLS_PROBED + cells.bit_length()
+    cells_probed = cells_probed or max(_MIN_CELLS_PROBED, cells.bit_length())
 
     walking = vectors = probes.select(probe_id, "vector")
     for level in range(deepest + 1):

@@ -1,14 +1,17 @@
-"""Enriching and embedding notices with a user's own models."""
+"""Enriching, embedding and searching notices with a user's own models."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.operators.embeddings import current_notices, packed_vectors
+from delaylake.operators.enrichment import Enricher
 from delaylake.operators.frames import all_present, union_all
 from delaylake.operators.joins import lookup_join
-from delaylake.operators.search import HITS, nearest_documents
+from delaylake.operators.search import HITS, nearest_documents, semantic_search
 from delaylake.operators.text_models import (
     CallPolicy,
     EmbeddingModel,
@@ -16,33 +19,44 @@ from delaylake.operators.text_models import (
     model_embedder,
     read_texts,
 )
-from delaylake.schemas import ENRICHMENT
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialized
+
+NOTICE, SEARCH = "notice", "search"
+
+
+def model_enricher(lake: Lake, model: LanguageModel, policy: CallPolicy = CallPolicy()) -> Enricher:
+    """An enricher for batch and streaming jobs that asks ``model`` and keeps its answers in the lake.
+
+    Each distinct text is sent once, and not at all if this version of the model has answered it
+    before. A notice that the model failed on gets nulls and an ``error``, and is sent again next time.
+    """
+    table, version = lake.silver.model_answers, {"model_version": F.lit(model.version)}
+
+    def answers() -> DataFrame:
+        return table.read().where(F.col("model_version") == model.version)
+
+    def enrich(notices: DataFrame) -> DataFrame:
+        keyed = notices.withColumn("text_key", F.sha2("doc_text", 256))
+        answered = answers().where(~all_present("error"))
+        unread = keyed.select("text_key", "doc_text").distinct().join(answered, "text_key", "left_anti")
+        table.upsert(read_texts(unread, model, policy).withColumns(version), uuid.uuid4().hex)
+        return lookup_join(keyed, answers(), "text_key").withColumns(version).drop("text_key")
+
+    return enrich
 
 
 def enrich_with_model(
     data: Dataset, lake: Lake, model: LanguageModel, policy: CallPolicy = CallPolicy()
-) -> None:
-    """Replace the model-enriched notices, and set aside those that the model failed on.
+) -> DataFrame:
+    """Replace the enriched notices by the model's, and return them with its version and errors.
 
-    Each distinct text is sent once, and not at all if this version of the model has answered it in
-    an earlier run. Running the job again therefore pays only for new and failed notices.
+    The notices that it failed on still count for their port, and are listed in a table of their own.
     """
-    text_key = F.sha2("doc_text", 256).alias("text_key")
-    notices = data.notices().select("*", text_key)
-    known = (
-        lake.silver.model_notices.read()
-        .where(F.col("model_version") == model.version)
-        .select(text_key, *ENRICHMENT)
-        .distinct()
-    )
-    unread = notices.select("text_key", "doc_text").distinct().join(known, "text_key", "left_anti")
-    with materialized(union_all([known, read_texts(unread, model, policy)])) as answers:
-        enriched = lookup_join(notices, answers, "text_key").withColumn("model_version", F.lit(model.version))
-        lake.silver.model_notices.replace(enriched.where(~all_present("error")))
-        lake.silver.failed_notices.replace(enriched.where(all_present("error")))
+    enriched = model_enricher(lake, model, policy)(data.notices())
+    lake.silver.notices.replace(enriched)
+    lake.silver.failed_notices.replace(enriched.where(all_present("error")))
+    return enriched
 
 
 def embed_with_model(data: Dataset, lake: Lake, model: EmbeddingModel) -> None:
@@ -52,25 +66,35 @@ def embed_with_model(data: Dataset, lake: Lake, model: EmbeddingModel) -> None:
     """
 
     def items(kind: str, rows: DataFrame, key: str, text: str) -> DataFrame:
-        columns = rows.select(F.lit(kind), F.col(key).cast("string"), text)
-        return columns.toDF("item_kind", "item_id", "text")
+        columns = {"item_kind": F.lit(kind), "item_id": F.col(key).cast("string"), "text": F.col(text)}
+        return rows.withColumns(columns)
 
-    notices = items("notice", current_notices(data.notices()), "doc_id", "doc_text")
-    searches = items("search", data.table("saved_searches"), "search_id", "query_text")
+    notices = items(NOTICE, current_notices(data.notices()), "doc_id", "doc_text")
+    searches = items(SEARCH, data.table("saved_searches"), "search_id", "query_text")
+    # A model needs far longer per byte than Spark assumes when it sizes tasks.
+    texts = union_all([notices, searches]).repartition(lake.spark.sparkContext.defaultParallelism, "item_id")
     vector = model_embedder(model)(F.col("text"))
     lake.silver.model_vectors.replace(
-        notices.union(searches).withColumns(
-            {"model_version": F.lit(model.version), "embedding_vector": vector}
-        )
+        texts.withColumns({"model_version": F.lit(model.version), "embedding_vector": vector})
     )
 
 
 def search_model_vectors(lake: Lake, model_version: str, k: int = HITS) -> DataFrame:
     """The nearest notices for each saved search, among the stored vectors of one model version."""
-    stored = lake.silver.model_vectors.read().where(F.col("model_version") == model_version)
 
-    def items(kind: str, key: str, sql_type: str) -> DataFrame:
-        of_kind = stored.where(F.col("item_kind") == kind)
-        return packed_vectors(of_kind, F.col("embedding_vector"), F.col("item_id").cast(sql_type).alias(key))
+    def vectors(kind: str, key: str, sql_type: str) -> DataFrame:
+        item_id = F.col("item_id").cast(sql_type).alias(key)
+        return packed_vectors(_stored_vectors(lake, model_version, kind), F.col("embedding_vector"), item_id)
+
+    return nearest_documents(vectors(SEARCH, "search_id", "bigint"), vectors(NOTICE, "doc_id", "string"), k)
+
+
+def search_with_model(lake: Lake, model: EmbeddingModel, query_text: str, k: int = HITS) -> DataFrame:
+    """The notices most similar to a free text, among those that this version of ``model`` embedded."""
+    embeddings = _stored_vectors(lake, model.version, NOTICE).withColumnRenamed("item_id", "doc_id")
+    return semantic_search(embeddings, lake.silver.notices.read(), query_text, k, model_embedder(model))
+
 
-    return nearest_documents(items("search", "search_id", "bigint"), items("notice", "doc_id", "string"), k)
+def _stored_vectors(lake: Lake, model_version: str, kind: str) -> DataFrame:
+    wanted = (F.col("model_version") == model_version) & (F.col("item_kind") == kind)
+    return lake.silver.model_vectors.read().where(wanted)

@@ -14,6 +14,7 @@ from delaylake.operators.offline_models import TemplateLanguageModel, TrigramEmb
 from delaylake.operators.text_models import EmbeddingModel, LanguageModel
 from delaylake.plans import gold, models, silver, text_models
 from delaylake.queries.dates import LAST_MONTH
+from delaylake.schemas import ENRICHED_NOTICE, MODEL_OUTCOME
 from delaylake.sources.datasets import Dataset, LakeDataset, loaded_between, open_dataset
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import materialize
@@ -105,10 +106,9 @@ def enrich_with_language_model(
     spark: SparkSession, data_dir: str, model: LanguageModel | None = None
 ) -> DataFrame:
     """Every notice with a language model's category, summary and reason, or with its error."""
-    lake = Lake.scratch(spark)
-    text_models.enrich_with_model(open_dataset(spark, data_dir), lake, model or TemplateLanguageModel())
-    failed = lake.silver.failed_notices.read()
-    return lake.silver.model_notices.read().unionByName(failed, allowMissingColumns=True)
+    data, lake = open_dataset(spark, data_dir), Lake.scratch(spark)
+    enriched = text_models.enrich_with_model(data, lake, model or TemplateLanguageModel())
+    return enriched.select(*ENRICHED_NOTICE, *MODEL_OUTCOME)
 
 
 def embed_with_language_model(

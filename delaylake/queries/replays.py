@@ -13,17 +13,22 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylake.operators.embeddings import embed_notices
+from delaylake.operators.frames import task_count
 from delaylake.operators.payloads import flatten_positions, flatten_weather
 from delaylake.plans.bronze import import_raw_tables
 from delaylake.plans.models import train_outcome_model
 from delaylake.plans.silver import SCHEDULES, WEATHER, rebuild_typed_table
 from delaylake.queries.dates import CYCLE_ENDS, SCORING_FROM
+from delaylake.session import derive_session
 from delaylake.sources.datasets import Archive
 from delaylake.sources.restore import waves
 from delaylake.storage.lake import Lake
 from delaylake.streaming import alerts, analysis, latest, routes, silver, task_chain
 from delaylake.streaming.batches import ONCE, await_all
 
+# The least and the most of an archived table whose state one task should keep.
+_BYTES_PER_STATE_PARTITION = (2**20, 128 * 2**20)
+
 
 def stream_ais_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed positions, appended exactly once as their payloads arrive."""
@@ -54,7 +59,8 @@ def stream_schedule_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_voyage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each voyage's running weather figures and latest condition."""
-    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    archive = Archive(spark, data_dir)
+    lake = _lake_for_state_of(archive, "weather_reports")
     weather = flatten_weather(_feed(lake, "weather_reports"))
 
     def work_off() -> None:
@@ -66,7 +72,8 @@ def stream_voyage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vessel_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known position of every vessel, despite late and repeated reports."""
-    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    archive = Archive(spark, data_dir)
+    lake = _lake_for_state_of(archive, "ais_positions")
     positions = flatten_positions(_feed(lake, "ais_positions"))
 
     def work_off() -> None:
@@ -78,7 +85,8 @@ def stream_vessel_last_position(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_ais_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reports, vessels and waiting vessels per hour."""
-    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    archive = Archive(spark, data_dir)
+    lake = _lake_for_state_of(archive, "ais_positions")
     positions = flatten_positions(_feed(lake, "ais_positions"))
 
     def work_off() -> None:
@@ -154,6 +162,12 @@ def task_graph_refresh(
     return lake.state.task_log.read()
 
 
+def _lake_for_state_of(archive: Archive, table: str) -> Lake:
+    """A new lake whose streams split their state by the size of ``table``; Spark cannot adapt that."""
+    partitions = task_count(archive.spark, archive.size_bytes(table), *_BYTES_PER_STATE_PARTITION)
+    return Lake.scratch(derive_session(archive.spark, {"spark.sql.shuffle.partitions": partitions}))
+
+
 def _feed(lake: Lake, table: str) -> DataFrame:
     return lake.bronze.raw[table].read_stream()
 

@@ -98,15 +98,16 @@ ENRICHMENT = {
 ENRICHED_NOTICE = NOTICE_HEADER | {"doc_text": "string"} | ENRICHMENT
 EMBEDDED_NOTICE = NOTICE_HEADER | {"embedding_vector": "array<float>"}
 CURRENT_EMBEDDING = (
-    EMBEDDED_NOTICE
-    | LOADED_AT
-    | {"doc_text": "string", "merge_action": "string", "merge_label": "string"}
+    EMBEDDED_NOTICE | LOADED_AT | {"doc_text": "string", "merge_action": "string", "merge_label": "string"}
 )
-MODEL_ENRICHED_NOTICE = ENRICHED_NOTICE | {"model_version": "string"}
-FAILED_NOTICE = NOTICE | {"model_version": "string", "error": "string"}
+MODEL_OUTCOME = {"model_version": "string", "error": "string"}
+MODEL_ANSWER = {"text_key": "string"} | ENRICHMENT | MODEL_OUTCOME
+FAILED_NOTICE = NOTICE | MODEL_OUTCOME
 MODEL_VECTOR = {
     "item_kind": "string",
     "item_id": "string",
+    "port_code": "string",
+    "issued_at": "timestamp_ntz",
     "model_version": "string",
     "embedding_vector": "array<float>",
 }

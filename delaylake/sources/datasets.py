@@ -99,13 +99,15 @@ class Archive(Dataset):
     def has(self, name: str) -> bool:
         return self._location(name).exists()
 
+    def size_bytes(self, name: str) -> int:
+        return self._location(name).size_bytes()
+
     def table(self, name: str, spread: bool = False) -> DataFrame:
-        location = self._location(name)
-        rows = self.spark.read.schema(ddl(ARCHIVE[name])).parquet(location.path)
+        rows = self.spark.read.schema(ddl(ARCHIVE[name])).parquet(self._location(name).path)
         if "loaded_at" in ARCHIVE[name]:
             rows = loaded_between(rows, self.loaded_from, self.loaded_before)
         if spread:
-            size = location.size_bytes()
+            size = self.size_bytes(name)
             tasks = task_count(self.spark, size, _BYTES_WORTH_A_TASK, _SMALLEST_SCAN_BYTES)
             if tasks > math.ceil(size / _SMALLEST_SCAN_BYTES):
                 rows = rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"])

@@ -72,12 +72,10 @@ class Silver(Layer):
         self.embeddings = self._table("doc_embeddings", schemas.EMBEDDED_NOTICE | LOADED_AT)
 
         self.voyages = self._keyed("current_voyages", schemas.TYPED_SCHEDULE, "voyage_id")
-        self.current_embeddings = self._keyed(
-            "current_embeddings", schemas.CURRENT_EMBEDDING, "doc_id"
-        )
+        self.current_embeddings = self._keyed("current_embeddings", schemas.CURRENT_EMBEDDING, "doc_id")
         self.positions_by_day = self.folder / "ais_positions_by_day"
         self.vector_index = self._table("vector_index", schemas.INDEX_ENTRY)
-        self.model_notices = self._table("model_notices", schemas.MODEL_ENRICHED_NOTICE)
+        self.model_answers = self._keyed("model_answers", schemas.MODEL_ANSWER, "text_key", "model_version")
         self.model_vectors = self._table("model_vectors", schemas.MODEL_VECTOR)
 
         self.unkeyed_schedules = self._table("unkeyed_schedules", schemas.TYPED_SCHEDULE)

@@ -16,8 +16,11 @@ import tests
 from delaylake.operators.offline_models import TrigramEmbeddingModel
 from delaylake.operators.text_models import INSTRUCTIONS, CallPolicy, model_embedder
 from delaylake.plans import text_models
+from delaylake.plans.bronze import import_raw_tables
+from delaylake.plans.silver import rebuild_enriched_notices
 from delaylake.queries import notices
 from delaylake.sources.datasets import Archive
+from delaylake.streaming import silver
 from tests.support import at, frame, rows_of, write_archive
 
 cloudpickle.register_pickle_by_value(tests)
@@ -70,10 +73,12 @@ def test_failures_are_retried_then_set_aside_and_answers_are_paid_for_once(spark
     first_run = model.sent()
     text_models.enrich_with_model(archive, lake, model, POLICY)
 
-    assert rows_of(lake.silver.model_notices.read(), "doc_id", "delay_category", "notice_summary") == [
+    assert rows_of(lake.silver.notices.read(), "doc_id", "delay_category", "notice_summary") == [
         ("N0", "weather", "weather"),
         ("N1", "weather", "weather"),
         ("N2", None, "routine"),
+        ("N3", None, None),
+        ("N4", None, None),
         ("N5", "weather", "routine weather"),
         ("N6", None, None),
         ("N7", None, None),
@@ -84,6 +89,16 @@ def test_failures_are_retried_then_set_aside_and_answers_are_paid_for_once(spark
     assert len(model.sent()) == len(first_run) + 2 * POLICY.attempts
 
 
+def test_a_language_model_can_stand_in_for_the_cue_terms_in_a_stream(spark, lake, tmp_path):
+    model = UnreliableModel(tmp_path / "calls")
+    follower = silver.notices(lake, text_models.model_enricher(lake, model, POLICY))
+    for label, texts in (("first", ["fog"]), ("second", ["fog", "calm"])):
+        import_raw_tables(archive_of(spark, tmp_path / label, texts), lake, ["port_notices"], label)
+        silver.catch_up(follower)
+    assert rows_of(lake.silver.notices.read(), "notice_summary") == [("routine",), ("weather",), ("weather",)]
+    assert sorted(model.sent()) == ["calm", "fog"]
+
+
 def test_the_offline_language_model_answers_for_every_notice(spark, data_root):
     sample = Archive(spark, str(data_root / "sf0.001"))
     rows = notices.enrich_with_language_model(spark, sample.path).toPandas()
@@ -121,3 +136,7 @@ def test_searches_only_meet_vectors_of_their_own_model(spark, lake, tmp_path):
     assert hits == [(0, 1, "N0"), (0, 2, "N1")]
     from_scratch = notices.saved_searches_by_model(spark, archive.path)
     assert rows_of(from_scratch, "search_id", "hit_rank", "doc_id") == hits
+
+    rebuild_enriched_notices(archive, lake)
+    found = text_models.search_with_model(lake, model, "foggy").collect()
+    assert [hit.doc_id for hit in found] == ["N1", "N0"]
