@@ -56,6 +56,7 @@ def _setup(lake: Lake, args: Namespace) -> None:
         archive = Archive(lake.spark, args.archive)
         bronze.import_raw_tables(archive, lake, filter(archive.has, RAW_SCHEMAS))
         bronze.import_lookups(archive, lake, filter(archive.has, LOOKUPS))
+    bronze.seed_cue_terms(lake)
 
 
 def _run(lake: Lake, args: Namespace) -> None:

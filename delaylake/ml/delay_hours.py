@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from delaylake.ml.delay_classifier import CONDITION_FEATURES, feature_pipeline
 from delaylake.ml.evaluation import known_before, predicted_from
-from delaylake.operators.median import exact_median
 
 
 @dataclass(frozen=True)
@@ -34,8 +33,8 @@ def forecast(features: DataFrame, forecast_from: datetime) -> Forecast:
     delay = F.col("delay_hours")
     training = features.where(delay.isNotNull() & known_before(forecast_from))
     wanted = features.where(predicted_from(forecast_from))
-    histogram = training.groupBy("delay_hours").count()
-    median = exact_median(histogram, [], "delay_hours", "count").first()["median"]
+    # Spark's median keeps one count per distinct value, and whole hours have few of those.
+    median = training.agg(F.median(delay)).first()[0]
     if median is None:
         unknown = F.lit(None).cast("double").alias("predicted_delay_hours")
         return Forecast(wanted.select("voyage_id", delay, unknown))

@@ -18,6 +18,16 @@ from delaylake.schemas import DELAY_CATEGORIES
 # enriches takes one, so a caller's own text model, such as a pandas UDF, can replace the cue terms.
 Enricher = Callable[[DataFrame], DataFrame]
 
+# Common English cue words of each delay category, for a lake that has no lexicon of its own.
+STARTER_TERMS = {
+    "weather": ("weather", "storm", "fog", "gale", "wind", "swell", "waves", "ice", "lightning"),
+    "congestion": ("congestion", "congested", "queue", "backlog", "capacity", "occupied"),
+    "inspection": ("inspection", "inspectors", "audit", "detained", "deficiencies"),
+    "mechanical": ("mechanical", "breakdown", "fault", "failure", "repair", "repairs"),
+    "customs": ("customs", "clearance", "tariff", "import", "declaration"),
+    "strike": ("strike", "walkout", "picket", "union", "stoppage"),
+}
+
 # Up to this many cue terms are carried in the query plan; a larger lexicon is joined.
 MAX_INLINE_TERMS = 1_000
 

@@ -50,7 +50,7 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
-    """A few rows of figures that a job has worked out, such as its row counts."""
+    """A DataFrame of a few rows that a job has at hand, such as its row counts."""
     struct = StructType.fromDDL(ddl(schema))
     records = [dict(zip(schema, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -8,22 +8,15 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
 
 from delaylake.functions.vectors import DIMENSIONS
+from delaylake.operators.enrichment import STARTER_TERMS
 from delaylake.operators.text_models import INSTRUCTIONS
 
-# Beginnings of English words that point to each cause of delay.
-_STEMS = {
-    "weather": re.compile(r"\b(?:weather|storm|fog|gale|wind|swell|wave|ice|lightning)"),
-    "congestion": re.compile(r"\b(?:congest|queue|backlog|capacity|occupied)"),
-    "inspection": re.compile(r"\b(?:inspect|audit|detain|deficien)"),
-    "mechanical": re.compile(r"\b(?:mechanic|breakdown|fault|failure|repair)"),
-    "customs": re.compile(r"\b(?:customs|clearance|tariff|import|declaration)"),
-    "strike": re.compile(r"\b(?:strike|walkout|picket|union|stoppage)"),
-}
 _STATED_CAUSE = re.compile(
     r"\b(?:due to|owing to|because of|caused by|(?:reason|cause)\b[\w ]{0,40}? is)\s+([^,.;!?\r\n]+)"
 )
@@ -39,7 +32,8 @@ class TemplateLanguageModel:
         return [self._reply(prompt.removeprefix(INSTRUCTIONS).lower()) for prompt in prompts]
 
     def _reply(self, text: str) -> str:
-        hits = {name: len(stems.findall(text)) for name, stems in _STEMS.items()}
+        words = Counter(re.findall(r"\w+", text))
+        hits = {name: sum(words[term] for term in terms) for name, terms in STARTER_TERMS.items()}
         category = max(hits, key=hits.get) if any(hits.values()) else None
         cause = _STATED_CAUSE.search(text)
         reason = cause[1].strip() if cause else None

@@ -45,7 +45,11 @@ def build_index(vectors: DataFrame, max_branches: int = MAX_BRANCHES) -> DataFra
     entries = []
     filed = vectors.withColumn("cell", F.lit(0).cast("bigint"))
     for level in range(levels):
-        centres = materialize(_split_cells(filed, leaf_rows, levels - level, max_branches))
+        if level == 0:
+            sized = filed.withColumn("count", F.lit(size))
+        else:
+            sized = lookup_join(filed, materialize(filed.groupBy("cell").count()), "cell", "inner")
+        centres = materialize(_split_cells(sized, leaf_rows, levels - level, max_branches))
         entries.append(centres.withColumn("level", F.lit(level)))
         filed = vectors.join(_nearest_children(filed, "doc_id", centres, level, 1), "doc_id")
     return union_all([*entries, filed])
@@ -115,17 +119,11 @@ def _nearest_children(rows: DataFrame, row_id: str, centres: DataFrame, level: i
 
 
 def _split_cells(filed: DataFrame, leaf_rows: float, levels_left: int, max_branches: int) -> DataFrame:
-    """The centres of each cell's children; a fuller cell gets more of them."""
-    wanted = F.ceil(F.pow(F.count("*") / leaf_rows, 1 / levels_left))
-    plans = filed.groupBy("cell").agg(
-        F.count("*").alias("size"), F.least(wanted, F.lit(max_branches)).alias("branches")
-    )
-    draw = F.pmod(F.xxhash64("doc_id", "cell", F.lit(levels_left)), F.col("size"))
-    sample = (
-        lookup_join(filed, materialize(plans), "cell", "inner")
-        .withColumn("draw", draw)
-        .where(F.col("draw") < F.col("branches") * _SAMPLE_PER_BRANCH)
-    )
+    """The centres of each cell's children; a cell with a higher ``count`` gets more of them."""
+    wanted = F.ceil(F.pow(F.col("count") / leaf_rows, 1 / levels_left))
+    draw = F.pmod(F.xxhash64("doc_id", "cell", F.lit(levels_left)), F.col("count"))
+    drawn = filed.withColumns({"branches": F.least(wanted, F.lit(max_branches)), "draw": draw})
+    sample = drawn.where(F.col("draw") < F.col("branches") * _SAMPLE_PER_BRANCH)
 
     def split(cell_sample: pa.Table) -> pa.Table:
         shuffled = cell_sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])

@@ -14,6 +14,7 @@ from delaylake.concurrency import map_concurrently, run_concurrently
 from delaylake.functions.columns import pinned
 from delaylake.functions.json_values import parse_strict_json
 from delaylake.functions.times import utc_now, wall_clock
+from delaylake.operators.enrichment import STARTER_TERMS
 from delaylake.operators.frames import report_frame
 from delaylake.sources.datasets import Archive
 from delaylake.sources.formats import LOADED
@@ -41,7 +42,7 @@ def load_landing(
     """Load each file of the landing folder that has not been loaded yet; return the run's number.
 
     Accepted records are appended to their raw table, rejected ones to the quarantine, and every
-    file to the load history. If ``stop`` is set, each source ends after its current write and
+    file to the load history. If ``stop`` is set, each source ends after its next raw write and
     :class:`LoadStopped` is raised. A stopped or crashed run keeps its number when it is repeated.
     """
     run = len(lake.state.finished_loads.names()) + 1
@@ -125,6 +126,14 @@ def import_lookups(archive: Archive, lake: Lake, names: Iterable[str]) -> None:
         lake.bronze.lookups[name].replace(archive.table(name))
 
 
+def seed_cue_terms(lake: Lake) -> None:
+    """Give a lake that has never had cue terms the starter lexicon."""
+    table = lake.bronze.lookups["delay_terms"]
+    if not table.labels():
+        rows = [(term, category) for category, terms in STARTER_TERMS.items() for term in terms]
+        table.replace(report_frame(lake.spark, rows, table.schema))
+
+
 def _store(lake: Lake, source: Source, run: int, batch: MicroBatch, stop: threading.Event) -> None:
     lineage = {"source": F.lit(source.name), "load_run": F.lit(run), "loaded_at": wall_clock(utc_now())}
     accepted, rejected = F.col("outcome") == LOADED, F.col("outcome") != LOADED

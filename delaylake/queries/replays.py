@@ -12,6 +12,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaylake.concurrency import map_concurrently
 from delaylake.operators.embeddings import embed_notices
 from delaylake.operators.frames import task_count
 from delaylake.operators.payloads import flatten_positions, flatten_weather
@@ -59,9 +60,8 @@ def stream_schedule_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_voyage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each voyage's running weather figures and latest condition."""
-    archive = Archive(spark, data_dir)
-    lake = _lake_for_state_of(archive, "weather_reports")
-    weather = flatten_weather(_feed(lake, "weather_reports"))
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    weather = flatten_weather(_stateful_feed(archive, lake, "weather_reports"))
 
     def work_off() -> None:
         latest.track_voyage_weather(lake, weather, ONCE).awaitTermination()
@@ -72,9 +72,8 @@ def stream_voyage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vessel_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known position of every vessel, despite late and repeated reports."""
-    archive = Archive(spark, data_dir)
-    lake = _lake_for_state_of(archive, "ais_positions")
-    positions = flatten_positions(_feed(lake, "ais_positions"))
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    positions = flatten_positions(_stateful_feed(archive, lake, "ais_positions"))
 
     def work_off() -> None:
         latest.track_last_positions(lake, positions, ONCE).awaitTermination()
@@ -85,9 +84,8 @@ def stream_vessel_last_position(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_ais_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reports, vessels and waiting vessels per hour."""
-    archive = Archive(spark, data_dir)
-    lake = _lake_for_state_of(archive, "ais_positions")
-    positions = flatten_positions(_feed(lake, "ais_positions"))
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    positions = flatten_positions(_stateful_feed(archive, lake, "ais_positions"))
 
     def work_off() -> None:
         await_all(latest.track_hourly_traffic(lake, positions, ONCE))
@@ -152,8 +150,7 @@ def task_graph_refresh(
     """The task log of one cycle per period of positions and notices, and of a last, idle one."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
     enrich = archive.cue_term_enricher()
-    for step in (SCHEDULES, WEATHER):
-        rebuild_typed_table(step, archive, lake)
+    map_concurrently(spark, lambda step: rebuild_typed_table(step, archive, lake), (SCHEDULES, WEATHER))
     for number, period in enumerate(pairwise([None, *cycle_ends, None])):
         feeds = ["ais_positions", "port_notices"]
         import_raw_tables(archive.loaded(*period), lake, feeds, f"period-{number}")
@@ -162,16 +159,17 @@ def task_graph_refresh(
     return lake.state.task_log.read()
 
 
-def _lake_for_state_of(archive: Archive, table: str) -> Lake:
-    """A new lake whose streams split their state by the size of ``table``; Spark cannot adapt that."""
-    partitions = task_count(archive.spark, archive.size_bytes(table), *_BYTES_PER_STATE_PARTITION)
-    return Lake.scratch(derive_session(archive.spark, {"spark.sql.shuffle.partitions": partitions}))
-
-
 def _feed(lake: Lake, table: str) -> DataFrame:
     return lake.bronze.raw[table].read_stream()
 
 
+def _stateful_feed(archive: Archive, lake: Lake, table: str) -> DataFrame:
+    """A feed whose streams split their state by the table's size, which Spark cannot do by itself."""
+    partitions = task_count(lake.spark, archive.size_bytes(table), *_BYTES_PER_STATE_PARTITION)
+    session = derive_session(lake.spark, {"spark.sql.shuffle.partitions": partitions})
+    return _feed(Lake(session, lake.root.path), table)
+
+
 def _replay(archive: Archive, lake: Lake, tables: Sequence[str], work_off: Callable[[], None]) -> None:
     for number, wave in enumerate(waves(archive, tables)):
         import_raw_tables(wave, lake, tables, f"wave-{number}")

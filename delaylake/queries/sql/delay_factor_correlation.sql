@@ -10,4 +10,6 @@ FROM (
     FROM schedules_upsert_current LEFT JOIN voyage_weather_risk USING (voyage_id)
     WHERE delay_hours IS NOT NULL
 ) UNPIVOT INCLUDE NULLS (x FOR driver IN (avg_wind_speed, max_wave_height, port_queue_depth))
+RIGHT JOIN (VALUES ('avg_wind_speed'), ('max_wave_height'), ('port_queue_depth')) AS factors(driver)
+    USING (driver)
 GROUP BY driver

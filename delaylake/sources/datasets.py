@@ -20,8 +20,9 @@ from delaylake.storage.folders import Folder
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import materialize
 
-# Spark gives a scan task at least 4 MiB, but far less compressed text is worth a task of its own.
+# Spark gives a scan task from 4 to 128 MiB, but far less compressed text is worth a task of its own.
 _SMALLEST_SCAN_BYTES = 4 * 2**20
+_LARGEST_SCAN_BYTES = 128 * 2**20
 _BYTES_WORTH_A_TASK = 64 * 2**10
 
 
@@ -35,18 +36,23 @@ class Dataset(ABC):
         """A raw or lookup table. ``spread`` says that costly work on each row will follow."""
 
     @abstractmethod
-    def positions(self) -> DataFrame: ...
+    def positions(self) -> DataFrame:
+        """The typed position reports."""
 
     @abstractmethod
-    def weather(self) -> DataFrame: ...
+    def weather(self) -> DataFrame:
+        """The typed weather observations."""
 
     @abstractmethod
-    def schedules(self) -> DataFrame: ...
+    def schedules(self) -> DataFrame:
+        """All schedule rows, with their delay."""
 
     @abstractmethod
-    def enriched_notices(self) -> DataFrame: ...
+    def enriched_notices(self) -> DataFrame:
+        """All notice rows, with their category, summary and stated reason."""
 
     def notices(self) -> DataFrame:
+        """All notice rows as they arrived."""
         return self.table("port_notices")
 
     def voyages(self) -> DataFrame:
@@ -54,6 +60,7 @@ class Dataset(ABC):
         return current_voyages(self.schedules())
 
     def cue_term_enricher(self) -> Enricher:
+        """The enricher that uses this dataset's cue terms."""
         return cue_term_enricher(self.table("delay_terms"))
 
 
@@ -106,12 +113,7 @@ class Archive(Dataset):
         rows = self.spark.read.schema(ddl(ARCHIVE[name])).parquet(self._location(name).path)
         if "loaded_at" in ARCHIVE[name]:
             rows = loaded_between(rows, self.loaded_from, self.loaded_before)
-        if spread:
-            size = self.size_bytes(name)
-            tasks = task_count(self.spark, size, _BYTES_WORTH_A_TASK, _SMALLEST_SCAN_BYTES)
-            if tasks > math.ceil(size / _SMALLEST_SCAN_BYTES):
-                rows = rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"])
-        return rows
+        return self._spread(rows, self.size_bytes(name)) if spread else rows
 
     def positions(self) -> DataFrame:
         return flatten_positions(self.table("ais_positions", spread=True))
@@ -126,6 +128,15 @@ class Archive(Dataset):
         """Stored once, since most reports read them twice or filter on the result."""
         return materialize(self.cue_term_enricher()(self.table("port_notices", spread=True)))
 
+    def _spread(self, rows: DataFrame, size: int) -> DataFrame:
+        """Deal out the rows of a table that is so small that its scan would leave cores idle."""
+        tasks = task_count(self.spark, size, _BYTES_WORTH_A_TASK, _LARGEST_SCAN_BYTES)
+        # The rows of one period lie together, so they keep only a few of the scan's tasks busy.
+        scan_bytes = _LARGEST_SCAN_BYTES if self.loaded_from or self.loaded_before else _SMALLEST_SCAN_BYTES
+        if tasks <= math.ceil(size / scan_bytes):
+            return rows
+        return rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"])
+
     def _location(self, name: str) -> Folder:
         return Folder(self.spark, self.path) / f"{name}.parquet"
 

@@ -16,6 +16,7 @@ from delaylake.operators.joins import lookup_join
 from delaylake.operators.payloads import flatten_positions, flatten_weather
 from delaylake.operators.voyages import with_delay_hours
 from delaylake.storage.lake import Lake
+from delaylake.storage.scratch import materialized
 from delaylake.storage.tables import Table
 from delaylake.streaming.batches import DEFAULT_PERIOD, ONCE, MicroBatch, await_all, start_stream
 
@@ -42,35 +43,45 @@ class Follower:
         """Start the stream. ``then`` gets each batch's written rows before they count as consumed."""
 
         def append(batch: MicroBatch) -> None:
-            rows = batch.rows
             if batch.is_first and self.target.labels():
-                held = self.target.read().select("loaded_at").distinct()
-                rows = lookup_join(rows, held, "loaded_at", "left_anti")
-            self.target.append(self.transform(rows), batch.label)
+                self._take_over(batch)
+            else:
+                self.target.append(self.transform(batch.rows), batch.label)
             if then is not None:
                 then(self.target.read_label(batch.label))
 
         feed = self.lake.bronze.raw[self.source].read_stream()
         return start_stream(feed, append, self.lake.state.checkpoint(self.name, self.target), period)
 
+    def _take_over(self, batch: MicroBatch) -> None:
+        # Once stored, the load times are known to be few, so the raw rows need no shuffle.
+        with materialized(self.target.read().select("loaded_at").distinct()) as held:
+            unseen = lookup_join(batch.rows, held, "loaded_at", "left_anti")
+            self.target.append(self.transform(unseen), batch.label)
+
 
 def positions(lake: Lake) -> Follower:
+    """Types new position payloads."""
     return Follower(lake, "positions", "ais_positions", lake.silver.positions, flatten_positions)
 
 
 def weather(lake: Lake) -> Follower:
+    """Types new weather payloads."""
     return Follower(lake, "weather", "weather_reports", lake.silver.weather, flatten_weather)
 
 
 def schedules(lake: Lake) -> Follower:
+    """Adds the delay to new schedule rows."""
     return Follower(lake, "schedules", "vessel_schedules", lake.silver.schedules, with_delay_hours)
 
 
 def notices(lake: Lake, enrich: Enricher) -> Follower:
+    """Enriches new notices."""
     return Follower(lake, "notices", "port_notices", lake.silver.notices, enrich)
 
 
 def embeddings(lake: Lake, embed: Embedder = hashed_word_vector) -> Follower:
+    """Embeds new notices."""
     target = lake.silver.embeddings
     return Follower(lake, "embeddings", "port_notices", target, lambda rows: embed_notices(rows, embed))
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from delaylake.concurrency import map_concurrently
 from delaylake.operators.enrichment import Enricher
 from delaylake.operators.frames import report_frame
 from delaylake.storage.lake import Lake
@@ -56,9 +57,10 @@ def run_cycle(lake: Lake, enrich: Enricher) -> None:
         "enrich": lake.silver.notices,
         "refresh": lake.gold.analysis,
     }
+    sizes = map_concurrently(lake.spark, lambda target: target.read().count(), targets.values())
     entries = [
-        (cycle, task, task in new_rows, new_rows.get(task, 0), target.read().count())
-        for task, target in targets.items()
+        (cycle, task, task in new_rows, new_rows.get(task, 0), size)
+        for task, size in zip(targets, sizes, strict=True)
     ]
     for entry in entries:
         log.info("cycle %d, task %s: ran=%s, %d new rows, %d rows in its table", *entry)

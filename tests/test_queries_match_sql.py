@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from delaylake.cli import QUERIES
+from delaylake.session import derive_session
 from tests.awkward import write_awkward_archive
-from tests.support import assert_same_rows, sql_result, with_canonical_json
+from tests.support import assert_same_rows, sql_result, with_canonical_json, write_archive
 
 LOADS = [
     "load_ais_json",
@@ -80,7 +81,18 @@ ON_RAW_TABLES = [
     "embeddings_upsert",
     "ais_late_day_backfill",
 ]
-CASES = [(name, "sample") for name in LOADS + ON_RAW_TABLES] + [(name, "awkward") for name in ON_RAW_TABLES]
+WITH_ROWS_FOR_EMPTY_TABLES = [
+    "bronze_load_all",
+    "silver_run_all",
+    "silver_quality_gate",
+    "source_link_coverage",
+    "delay_factor_correlation",
+]
+CASES = [
+    *((name, "sample") for name in LOADS + ON_RAW_TABLES),
+    *((name, "awkward") for name in ON_RAW_TABLES),
+    *((name, "empty") for name in WITH_ROWS_FOR_EMPTY_TABLES),
+]
 
 # A stream must end with the same table as the batch job that it replaces.
 BATCH_TWINS = {
@@ -93,18 +105,23 @@ BATCH_TWINS = {
 @pytest.fixture(scope="module")
 def archives(data_root, tmp_path_factory):
     awkward = write_awkward_archive(tmp_path_factory.mktemp("awkward"))
-    return {"sample": str(data_root / "sf0.01"), "awkward": awkward}
+    empty = write_archive(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_root / "sf0.01"), "awkward": awkward, "empty": empty}
 
 
 @pytest.fixture(scope="module")
 def results(spark, archives, request):
-    """The selected queries, run a few at a time since small inputs leave most cores idle."""
+    """The selected queries, run a few at a time since small inputs leave most cores idle.
+
+    The awkward archive is joined through shuffles, as tables too large to broadcast would be.
+    """
+    shuffling = derive_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
 
     def run(name: str, archive: str):
-        return QUERIES[name](spark, archives[archive]).toArrow()
+        return QUERIES[name](shuffling if archive == "awkward" else spark, archives[archive]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["archive"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -15,7 +15,7 @@ from delaylake.functions.json_values import parse_strict_json
 from delaylake.operators.enrichment import MAX_INLINE_TERMS, cue_term_enricher
 from delaylake.operators.payloads import cast_failures, flatten, flatten_positions, payload_profile
 from delaylake.plans import silver
-from delaylake.plans.bronze import import_raw_tables
+from delaylake.plans.bronze import import_raw_tables, seed_cue_terms
 from delaylake.queries.notices import enrich_notices
 from delaylake.sources.datasets import Archive, LakeDataset
 from tests.awkward import TERMS
@@ -136,6 +136,17 @@ def test_summaries_are_one_or_two_of_the_notices_own_sentences(spark, data_root)
         assert summary in allowed
 
 
+def test_the_starter_lexicon_never_replaces_a_lakes_own(spark, lake):
+    def category() -> str:
+        seed_cue_terms(lake)
+        enrich = LakeDataset(lake).cue_term_enricher()
+        return enrich(frame(spark, {"doc_text": "string"}, [("A storm, a grève.",)])).first().delay_category
+
+    assert category() == "weather"
+    lake.bronze.lookups["delay_terms"].replace(frame(spark, schemas.LOOKUPS["delay_terms"], TERMS))
+    assert category() == "strike"
+
+
 def test_callers_can_supply_their_own_text_models(spark, lake, tmp_path):
     archive = Archive(spark, write_archive(tmp_path, port_notices=[("N1", "P", "abc", LOADED, LOADED)]))
     own_fields = dict.fromkeys(schemas.ENRICHMENT, F.upper("doc_text"))

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from delaylake.session import derive_session
 from delaylake.storage import catalog
 from delaylake.storage.folders import Folder
-from delaylake.storage.scratch import materialize, scratch_path
+from delaylake.storage.scratch import materialize, materialized, scratch_path
 from delaylake.storage.tables import KeyedTable, Table
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 SCHEMA = {"key": "string", "value": "bigint"}
 
@@ -62,6 +63,7 @@ def test_a_write_that_fails_midway_changes_nothing(spark, folder, pairs):
             write(failing, "next")
     assert rows_of(table.read()) == [("a", 1)]
     assert not table.holds("next")
+    assert table.revisions.version == 1
 
 
 def test_upserts_replace_all_rows_of_a_key_through_compactions(folder, pairs):
@@ -102,6 +104,23 @@ def test_materialized_rows_lie_in_the_shared_folder(spark, pairs):
     assert all(str(shared) in path for path in stored.inputFiles())
 
 
+def test_rows_materialized_for_a_block_are_removed_even_if_it_fails(spark, pairs):
+    kept = materialize(pairs(("a", 1)))
+    with pytest.raises(ZeroDivisionError), materialized(pairs(("b", 2))) as passing:
+        files = passing.inputFiles()
+        raise ZeroDivisionError
+    assert files and not any(Folder(spark, path).exists() for path in files)
+    assert rows_of(kept) == [("a", 1)]
+
+
+def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
+    zone, partitions = "spark.sql.session.timeZone", "spark.sql.shuffle.partitions"
+    with settings(spark, {zone: "Asia/Tokyo"}):
+        derived = derive_session(spark, {partitions: 3})
+    assert (derived.conf.get(zone), derived.conf.get(partitions)) == ("Asia/Tokyo", "3")
+    assert spark.conf.get(partitions) == "8"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
