@@ -36,13 +36,22 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+SUMMARIES = {
+    "vector-index": gold.publish_vector_index,
+    "topics": lambda data, lake: models.discover_topics(data.notice_vectors(), lake),
+    "sea-areas": gold.publish_sea_area_days,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or write it to ``--output``."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("delaylake").setLevel(logging.INFO)
-    result = args.command(Lake(build_session(), args.folder), args)
+    lake = Lake(build_session(), args.folder)
+    if args.command not in (_setup, _run, _load, _query) and not lake.exists():
+        raise SystemExit(f"there is no lake at {args.folder}; create one with 'setup'")
+    result = args.command(lake, args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -124,6 +133,11 @@ def _watchlist(lake: Lake, args: Namespace) -> DataFrame:
     return lake.gold.watchlist.read()
 
 
+def _publish(lake: Lake, args: Namespace) -> None:
+    """Rebuild the vector index, the topic centres or the daily summaries of the sea areas."""
+    SUMMARIES[args.name](LakeDataset(lake), lake)
+
+
 def _refresh(lake: Lake, args: Namespace) -> None:
     """Bring the analysis up to date from new raw rows only."""
     enrich = _enricher(lake, args)
@@ -224,6 +238,7 @@ def _parser() -> ArgumentParser:
     add("analyse", _analyse)
     add("predict", _predict, as_of, _argument("--keep-model", action="store_true", help="do not train"))
     add("watchlist", _watchlist, as_of)
+    add("publish", _publish, _argument("name", choices=SUMMARIES))
     add("refresh", _refresh, _follow_argument(analysis.DEFAULT_TARGET_LAG, "target lag"), language_model)
     add("tasks", _tasks, period, language_model)
     add("stream", _stream, _argument("name", choices=STREAMS), period)

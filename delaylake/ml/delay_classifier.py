@@ -51,9 +51,7 @@ def training_view(features: DataFrame) -> DataFrame:
     return features.select(*ALL_FEATURES, LABEL)
 
 
-def train(
-    rows: DataFrame, features: Sequence[str], classifier: Estimator | None = None
-) -> PipelineModel:
+def train(rows: DataFrame, features: Sequence[str], classifier: Estimator | None = None) -> PipelineModel:
     """Fit a classifier on the rows that have every feature and a label.
 
     MLlib would quietly fit a constant to a single class, so that case raises

@@ -24,9 +24,7 @@ def predicted_from(moment: datetime) -> Column:
 
 def area_under_roc(scored: DataFrame) -> float:
     """The exact area under the ROC curve, ties counting half. Both labels must occur."""
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="delay_probability", labelCol=LABEL, numBins=0
-    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol=LABEL, numBins=0)
     return evaluator.evaluate(scored)
 
 

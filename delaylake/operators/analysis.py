@@ -47,9 +47,7 @@ def voyage_weather(weather: DataFrame) -> DataFrame:
             F.avg("wind_speed_knots").alias("avg_wind_speed"),
             F.max("wave_height_m").alias("max_wave_height"),
         )
-        .withColumn(
-            "weather_risk_score", weather_risk(F.col("avg_wind_speed"), F.col("max_wave_height"))
-        )
+        .withColumn("weather_risk_score", weather_risk(F.col("avg_wind_speed"), F.col("max_wave_height")))
     )
 
 

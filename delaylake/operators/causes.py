@@ -18,9 +18,7 @@ UNEXPLAINED = "unexplained"
 DELAY_FACTORS = ("avg_wind_speed", "max_wave_height", "port_queue_depth")
 
 
-def delay_causes(
-    voyages: DataFrame, enriched: DataFrame, lookback_hours: int = LOOKBACK_HOURS
-) -> DataFrame:
+def delay_causes(voyages: DataFrame, enriched: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Each late voyage with the last delay notice that its destination issued before it arrived.
 
     This is an as-of join: arrivals and notices share one timeline per port, so a busy port's
@@ -140,12 +138,8 @@ def voyage_timeline(
         return F.col(time).between(since, current("actual_arrival"))
 
     observations = weather.where(F.col("voyage_id") == voyage)
-    reports = positions.where(
-        (F.col("vessel_mmsi") == current("vessel_mmsi")) & under_way("position_ts")
-    )
-    notices = enriched.where(
-        (F.col("port_code") == current("destination_port")) & under_way("issued_at")
-    )
+    reports = positions.where((F.col("vessel_mmsi") == current("vessel_mmsi")) & under_way("position_ts"))
+    notices = enriched.where((F.col("port_code") == current("destination_port")) & under_way("issued_at"))
     records = [
         ("schedule", own_rows, "loaded_at", "destination_port", F.col("delay_hours")),
         ("weather", observations, "observed_at", "condition", F.col("wave_height_m")),

@@ -125,9 +125,7 @@ def _hits(cues: Column, category: Column) -> Column:
 
 def _best_sentence(parts: Column, score: Callable[[Column], Column]) -> Column:
     """The sentence with the highest score, the earliest on a tie; null if there is none."""
-    ranked = F.transform(
-        parts, lambda part: F.struct(score(part), -part["position"], part.alias("part"))
-    )
+    ranked = F.transform(parts, lambda part: F.struct(score(part), -part["position"], part.alias("part")))
     return F.array_max(ranked)["part"]
 
 

@@ -106,9 +106,7 @@ def overdue_queue(voyages: DataFrame) -> DataFrame:
     )
 
 
-def anchored_vessels(
-    positions: DataFrame, directory: DataFrame, reach_nm: float = 10.0
-) -> DataFrame:
+def anchored_vessels(positions: DataFrame, directory: DataFrame, reach_nm: float = 10.0) -> DataFrame:
     """The vessels at anchor per port and day. A report counts for the nearest port within reach.
 
     Space is cut into cubes twice as wide as the reach. A port is listed in the eight cubes that its

@@ -9,7 +9,7 @@ from delaylake.functions.text import hashed_word_vector, words
 from delaylake.functions.vectors import comparable, cosine_with
 from delaylake.operators.embeddings import Embedder, packed_vectors
 from delaylake.operators.joins import lookup_join
-from delaylake.operators.similarity import best, exact_matcher, rank_hits
+from delaylake.operators.similarity import TILE_ROWS, best, exact_matcher, rank_hits
 from delaylake.storage.scratch import materialize
 
 HITS = 10
@@ -55,12 +55,15 @@ def embed_searches(searches: DataFrame, embed: Embedder = hashed_word_vector) ->
     return packed_vectors(searches, embed(F.col("query_text")), "search_id")
 
 
-def nearest_documents(searches: DataFrame, corpus: DataFrame, k: int = HITS) -> DataFrame:
+def nearest_documents(
+    searches: DataFrame, corpus: DataFrame, k: int = HITS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """The exact ``k`` nearest documents for each search, in one pass over the corpus.
 
     The corpus may hold copies of a document. They are merged among the hits, which are far smaller.
     """
-    hits = exact_matcher(searches, best(k, "doc_id"))(corpus).dropDuplicates(["search_id", "doc_id"])
+    match = exact_matcher(searches, best(k, "doc_id"), tile_rows)
+    hits = match(corpus).dropDuplicates(["search_id", "doc_id"])
     return rank_hits(hits, "search_id", "doc_id", k).select(*_HIT_COLUMNS)
 
 

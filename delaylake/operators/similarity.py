@@ -132,8 +132,12 @@ def match_within_cells(
 
 
 def _match_in_one_cell(probes: DataFrame, members: DataFrame, pick: Picker, tile_rows: int) -> DataFrame:
-    probes, members = (materialize(rows.withColumn("cell", F.lit(0))) for rows in (probes, members))
-    return match_within_cells(probes, members, pick, tile_rows)
+    def stored(rows: DataFrame, number: str) -> DataFrame:
+        # The number lets equal rows go to different tiles. Once stored, it no longer changes.
+        return materialize(rows.withColumns({"cell": F.lit(0), number: F.monotonically_increasing_id()}))
+
+    matches = match_within_cells(stored(probes, "probe_no"), stored(members, "member_no"), pick, tile_rows)
+    return matches.drop("probe_no", "member_no")
 
 
 def _map_tiles(rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:

@@ -68,8 +68,8 @@ class CallPolicy:
 def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """The model's category, summary and reason for each distinct ``text_key`` and ``doc_text``.
 
-    If some passage got no valid reply in any attempt, there is only an ``error``. Blank texts give
-    no row.
+    A long text gets the category of most of its passages, and their summaries and first reason. If
+    some passage got no valid reply in any attempt, there is only an ``error``. Blank texts give no row.
     """
 
     @F.pandas_udf(", ".join(f"{name} string" for name in _ANSWER_FIELDS))
@@ -89,7 +89,7 @@ def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = Call
     on_topic = F.filter("answers", lambda part: part["category"].eqNullSafe(F.col("delay_category")))
     enrichment = {
         "delay_category": F.col("delay_category"),
-        "notice_summary": F.array_join(F.array_distinct("answers.summary"), " "),
+        "notice_summary": F.array_join(F.array_distinct(on_topic["summary"]), " "),
         "extracted_delay_reason": F.get(F.array_compact(on_topic["reason"]), 0),
     }
     error = F.get(F.array_compact("answers.error"), 0)

@@ -40,9 +40,7 @@ def voyage_tracks(positions: DataFrame, voyages: DataFrame) -> DataFrame:
     """
     fixes = positions.where(is_fix()).select("vessel_mmsi", "position_ts", "latitude", "longitude").distinct()
     ends = (
-        voyages.groupBy(
-            "vessel_mmsi", F.coalesce("actual_arrival", "estimated_arrival").alias("ends_at")
-        )
+        voyages.groupBy("vessel_mmsi", F.coalesce("actual_arrival", "estimated_arrival").alias("ends_at"))
         .agg(F.min(F.struct("voyage_id", "delay_hours")).alias("voyage"))
         .select("vessel_mmsi", "ends_at", "voyage.*")
     )

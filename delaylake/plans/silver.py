@@ -34,18 +34,14 @@ class TypingStep:
     target: Callable[[Lake], Table]
 
 
-POSITIONS = TypingStep(
-    "AIS flatten", "ais_positions", flatten_positions, lambda lake: lake.silver.positions
-)
+POSITIONS = TypingStep("AIS flatten", "ais_positions", flatten_positions, lambda lake: lake.silver.positions)
 SCHEDULES = TypingStep(
     "Schedules",
     "vessel_schedules",
     lambda rows, _strict: with_delay_hours(rows),
     lambda lake: lake.silver.schedules,
 )
-WEATHER = TypingStep(
-    "Weather flatten", "weather_reports", flatten_weather, lambda lake: lake.silver.weather
-)
+WEATHER = TypingStep("Weather flatten", "weather_reports", flatten_weather, lambda lake: lake.silver.weather)
 TYPING_STEPS = (POSITIONS, SCHEDULES, WEATHER)
 
 

@@ -89,9 +89,7 @@ def delay_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.delay_correlations(data.voyages(), data.weather(), data.notices())
 
 
-def voyage_lookup_timeline(
-    spark: SparkSession, data_dir: str, voyage_id: str | None = None
-) -> DataFrame:
+def voyage_lookup_timeline(spark: SparkSession, data_dir: str, voyage_id: str | None = None) -> DataFrame:
     """Every record that bears on one voyage's delay; by default the most delayed voyage."""
     data = open_dataset(spark, data_dir)
     if voyage_id is None:

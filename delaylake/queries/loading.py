@@ -100,9 +100,7 @@ def bronze_load_restart(
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("rows_loaded"))
 
 
-def files_to_gold_run(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF_AFTER_LANDING
-) -> DataFrame:
+def files_to_gold_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF_AFTER_LANDING) -> DataFrame:
     """The analysis table after a full run over the archived raw tables and the landing folder."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
     bronze.import_lookups(archive, lake, ["delay_terms"])

@@ -42,9 +42,7 @@ def enrich_missing_notices(
     ).select(*NOTICE_HEADER, "delay_category", "extracted_delay_reason", "topped_up")
 
 
-def embeddings_upsert(
-    spark: SparkSession, data_dir: str, second_from: datetime = LAST_MONTH
-) -> DataFrame:
+def embeddings_upsert(spark: SparkSession, data_dir: str, second_from: datetime = LAST_MONTH) -> DataFrame:
     """The current vector of each notice, and what the second merge did to it."""
     lake, notices = Lake.scratch(spark), open_dataset(spark, data_dir).notices()
     merges.merge_embeddings(lake, loaded_between(notices, before=second_from), FIRST)
@@ -53,9 +51,7 @@ def embeddings_upsert(
     return lake.silver.current_embeddings.read().select(*EMBEDDED_NOTICE, action.alias("merge_action"))
 
 
-def ais_late_day_backfill(
-    spark: SparkSession, data_dir: str, second_from: datetime = LAST_DAY
-) -> DataFrame:
+def ais_late_day_backfill(spark: SparkSession, data_dir: str, second_from: datetime = LAST_DAY) -> DataFrame:
     """The distinct reports per day before and after merging in late and re-sent ones."""
     lake, positions = Lake.scratch(spark), open_dataset(spark, data_dir).positions()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from delaylake.concurrency import run_concurrently
 from delaylake.operators import incidents, search, vector_index
-from delaylake.operators.embeddings import current_notices, packed_vectors, usable_vectors
+from delaylake.operators.embeddings import current_notices, packed_vectors
 from delaylake.operators.offline_models import TemplateLanguageModel, TrigramEmbeddingModel
 from delaylake.operators.text_models import EmbeddingModel, LanguageModel
 from delaylake.plans import gold, models, silver, text_models
@@ -79,25 +79,25 @@ def vector_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_notices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five most similar other notices for every notice, as precedents."""
-    return vector_index.related_documents(_notice_vectors(open_dataset(spark, data_dir)))
+    return vector_index.related_documents(open_dataset(spark, data_dir).notice_vectors())
 
 
 def port_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notice with the incident that it belongs to."""
     data = open_dataset(spark, data_dir)
-    return incidents.incident_groups(current_notices(data.notices()), _notice_vectors(data))
+    return incidents.incident_groups(current_notices(data.notices()), data.notice_vectors())
 
 
 def notice_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notice's topic among twelve, and how far it lies from the topic's centre."""
-    return models.discover_topics(_notice_vectors(open_dataset(spark, data_dir)), Lake.scratch(spark))
+    return models.discover_topics(open_dataset(spark, data_dir).notice_vectors(), Lake.scratch(spark))
 
 
 def new_notice_topics(spark: SparkSession, data_dir: str, new_from: datetime = LAST_MONTH) -> DataFrame:
     """The nearest earlier topic of each new notice. A great distance marks a new kind of notice."""
     data, lake = open_dataset(spark, data_dir), Lake.scratch(spark)
     first_loads = data.notices().groupBy("doc_id").agg(F.min("loaded_at").alias("loaded_at"))
-    vectors = materialize(_notice_vectors(data).join(first_loads, "doc_id"))
+    vectors = materialize(data.notice_vectors().join(first_loads, "doc_id"))
     models.discover_topics(loaded_between(vectors, before=new_from), lake)
     return models.place_in_topics(loaded_between(vectors, start=new_from), lake)
 
@@ -129,9 +129,5 @@ def saved_searches_by_model(
     return text_models.search_model_vectors(lake, model.version)
 
 
-def _notice_vectors(data: Dataset) -> DataFrame:
-    return usable_vectors(data.table("notice_vectors"), "doc_id")
-
-
 def _search_vectors(data: Dataset) -> DataFrame:
     return packed_vectors(data.table("saved_searches"), F.col("model_vector"), "search_id")

@@ -61,9 +61,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop("actual_arrival")
 
 
-def delay_model_backtest(
-    spark: SparkSession, data_dir: str, test_from: datetime = LAST_MONTH
-) -> DataFrame:
+def delay_model_backtest(spark: SparkSession, data_dir: str, test_from: datetime = LAST_MONTH) -> DataFrame:
     """The classifier's scores for later voyages that it never saw, beside what happened."""
     return models.backtest_delay_model(open_dataset(spark, data_dir), test_from).scored
 

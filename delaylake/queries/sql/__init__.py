@@ -14,9 +14,7 @@ _USES = "-- uses:"
 # Regular expressions that several statements share; they write them as {{name}}.
 _PATTERNS = {
     "number": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
-    "iso_time": (
-        r"^(\d{4}-\d\d-\d\d($|[ T]([01]\d|2[0-3]):\d\d(:[0-5]\d(\.\d+)?)?))(Z|[+-]\d\d(:?\d\d)?)?$"
-    ),
+    "iso_time": (r"^(\d{4}-\d\d-\d\d($|[ T]([01]\d|2[0-3]):\d\d(:[0-5]\d(\.\d+)?)?))(Z|[+-]\d\d(:?\d\d)?)?$"),
     "word": r"[\p{L}\p{N}]+",
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.functions.times import wall_clock
+from delaylake.operators.embeddings import usable_vectors
 from delaylake.operators.enrichment import Enricher, cue_term_enricher
 from delaylake.operators.frames import task_count
 from delaylake.operators.payloads import flatten_positions, flatten_weather
@@ -59,6 +60,10 @@ class Dataset(ABC):
         """The current schedule row of each voyage."""
         return current_voyages(self.schedules())
 
+    def notice_vectors(self) -> DataFrame:
+        """The outside model's usable vectors, packed, and one per ``doc_id``."""
+        return usable_vectors(self.table("notice_vectors"), "doc_id")
+
     def cue_term_enricher(self) -> Enricher:
         """The enricher that uses this dataset's cue terms."""
         return cue_term_enricher(self.table("delay_terms"))
@@ -143,9 +148,8 @@ class Archive(Dataset):
 
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """The lake or the archive at ``path``."""
-    if (Folder(spark, path) / "bronze").exists():
-        return LakeDataset(Lake(spark, path))
-    return Archive(spark, path)
+    lake = Lake(spark, path)
+    return LakeDataset(lake) if lake.exists() else Archive(spark, path)
 
 
 def loaded_between(

@@ -45,9 +45,7 @@ def json_records(files: DataFrame) -> DataFrame:
         return F.when(whole.isNull(), by_line).otherwise(F.array(document(F.col("text"), whole)))
 
     elements = F.coalesce(F.try_variant_get("document", "$", "array<variant>"), F.array("document"))
-    outcome = F.when(F.col("bad_text").isNotNull(), BAD_JSON).when(
-        F.col("raw_payload").isNotNull(), LOADED
-    )
+    outcome = F.when(F.col("bad_text").isNotNull(), BAD_JSON).when(F.col("raw_payload").isNotNull(), LOADED)
     return (
         files.select("file_path", F.inline_outer(let(parse_strict_json(F.col("text")), documents)))
         .select("file_path", "bad_text", F.explode_outer(elements).alias("raw_payload"))

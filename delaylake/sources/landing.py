@@ -38,9 +38,7 @@ SOURCES = {
         Source("ais", "json", "ais_positions", json_records),
         Source("weather", "json", "weather_reports", json_records),
         Source("schedules", "csv", "vessel_schedules", partial(csv_records, fields=schemas.SCHEDULE)),
-        Source(
-            "port_notices", "json", "port_notices", partial(typed_json_records, fields=schemas.NOTICE)
-        ),
+        Source("port_notices", "json", "port_notices", partial(typed_json_records, fields=schemas.NOTICE)),
         Source("media", "json", "media_files", partial(typed_json_records, fields=schemas.MEDIA_FILE)),
     )
 }

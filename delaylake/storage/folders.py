@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"v\d{8}")
 
 
@@ -105,6 +108,7 @@ class VersionedFolder:
         with self.folder.temporary("_pending") as pending:
             write(pending)
             pending.rename(target)
+        log.info("published %s", target.path)
 
     def _version_folder(self, version: int) -> Folder:
         return self.folder / f"v{version:08d}"

@@ -149,6 +149,9 @@ class Lake:
         """A new, empty lake in the session's shared checkpoint folder."""
         return cls(spark, scratch_path(spark, "lake"))
 
+    def exists(self) -> bool:
+        return self.bronze.folder.exists()
+
     def create(self) -> None:
         """Create the layers and tables that are absent; existing rows stay."""
         for layer in (self.bronze, self.silver, self.gold):

@@ -80,9 +80,7 @@ class KeyedTable:
     ``max_revisions`` upserts the table is rewritten in one piece, which keeps reading cheap.
     """
 
-    def __init__(
-        self, folder: Folder, schema: Schema, keys: Sequence[str], max_revisions: int = 12
-    ) -> None:
+    def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str], max_revisions: int = 12) -> None:
         self.schema = schema
         self.keys = list(keys)
         self.max_revisions = max_revisions

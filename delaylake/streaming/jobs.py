@@ -1,6 +1,7 @@
 """The streaming jobs by name, wired to the tables of a lake.
 
-'silver' types and enriches each new raw row once. All others read what it has written.
+'silver' types and enriches each new raw row once, and 'merges' folds it into the current voyages,
+the current vectors and the positions by day. All others read what 'silver' has written.
 """
 
 from __future__ import annotations
@@ -8,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from delaylake.operators.features import Conditions
+from delaylake.operators.payloads import flatten_positions
+from delaylake.operators.voyages import with_delay_hours
+from delaylake.plans import merges
 from delaylake.sources.datasets import LakeDataset
 from delaylake.storage.lake import Lake
 from delaylake.streaming import alerts, latest, routes, silver
+from delaylake.streaming.batches import start_stream
 
 Streams = list[StreamingQuery]
 
@@ -61,8 +67,24 @@ def _plan_scores(lake: Lake, period: timedelta | None) -> Streams:
     return [alerts.score_plans(lake, lake.silver.schedules.read_stream(), model, conditions, period)]
 
 
+def _merges(lake: Lake, period: timedelta | None) -> Streams:
+    def follow(name: str, rows: DataFrame, merge: Callable[[Lake, DataFrame, str], None]) -> StreamingQuery:
+        checkpoint = lake.state.checkpoint(name)
+        return start_stream(rows, lambda batch: merge(lake, batch.rows, batch.label), checkpoint, period)
+
+    schedules, notices, positions = (
+        lake.bronze.raw[name].read_stream() for name in ("vessel_schedules", "port_notices", "ais_positions")
+    )
+    return [
+        follow("current_voyages", with_delay_hours(schedules), merges.merge_schedules),
+        follow("current_embeddings", notices, merges.merge_embeddings),
+        follow("positions_by_day", flatten_positions(positions), merges.merge_positions_by_day),
+    ]
+
+
 STREAMS: dict[str, Callable[[Lake, timedelta | None], Streams]] = {
     "silver": _silver,
+    "merges": _merges,
     "voyage-weather": _voyage_weather,
     "last-positions": _last_positions,
     "hourly-traffic": _hourly_traffic,

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from delaylake.cli import main
+from delaylake.cli import SUMMARIES, main
+from delaylake.plans.merges import positions_by_day
 from delaylake.queries.loading import files_to_gold_run
 from delaylake.streaming.jobs import STREAMS
 from tests.support import assert_same_rows, at, failing_write, sql_result, write_archive, write_files
@@ -71,10 +72,27 @@ def test_streams_take_over_a_lake_that_was_built_in_batch(spark, lake, sample, l
     main(["refresh", root])
     for name in STREAMS:
         main(["stream", root, name])
-
+    for name in SUMMARIES:
+        main(["publish", root, name])
+
+    for table in (lake.silver.vector_index, lake.gold.topic_centres, lake.gold.sea_area_days):
+        assert not table.read().isEmpty()
+    voyages, vectors, days = (
+        sql_result(name, enlarged)
+        for name in ("schedules_upsert_current", "embeddings_upsert", "ais_late_day_backfill")
+    )
+    assert_same_rows(lake.silver.voyages.read(), voyages.drop_columns("loaded_at"))
+    assert_same_rows(lake.silver.current_embeddings.read(), vectors.drop_columns("merge_action"))
+    assert positions_by_day(lake).count() == sum(days["rows_after"].to_pylist())
     assert_same_rows(lake.gold.voyage_weather.read(), sql_result("stream_voyage_weather", enlarged))
     assert_same_rows(lake.gold.voyage_alerts.read(), sql_result("stream_notice_voyage_alerts", enlarged))
     main(["sql", root, "SELECT * FROM gold.voyage_delay_analysis", "--output", str(tmp_path / "sql")])
     assert_same_rows(pq.read_table(tmp_path / "sql"), sql_result("voyage_delay_analysis", enlarged))
     main(["query", root, "delay_features", "2025-06-01", "--output", str(tmp_path / "query")])
     assert_same_rows(pq.read_table(tmp_path / "query"), sql_result("delay_features", enlarged))
+
+
+def test_a_mistyped_lake_is_an_error_and_is_not_created(lake):
+    with pytest.raises(SystemExit, match="there is no lake"):
+        main(["analyse", lake.root.path])
+    assert not lake.root.exists()

@@ -12,7 +12,6 @@ from delaylake.ml.topics import assign_topics
 from delaylake.operators import search, vector_index
 from delaylake.operators.embeddings import current_notices, embed_notices, usable_vectors
 from delaylake.operators.incidents import incident_groups
-from delaylake.operators.similarity import best, exact_matcher, rank_hits
 from delaylake.plans.gold import searchable_vectors
 from delaylake.plans.models import discover_topics
 from delaylake.queries import notices
@@ -83,9 +82,8 @@ def test_semantic_search_finds_congestion_in_the_sample(spark, data_root):
 
 def test_too_many_searches_to_broadcast_give_the_same_hits(awkward):
     searches = usable_vectors(awkward.table("saved_searches"), "search_id")
-    hits = exact_matcher(searches, best(10, "doc_id"), tile_rows=4)(searchable_vectors(awkward))
-    expected = sql_result("saved_searches_by_vector", awkward.path)
-    assert_same_rows(rank_hits(hits, "search_id", "doc_id", 10), expected)
+    hits = search.nearest_documents(searches, searchable_vectors(awkward), tile_rows=4)
+    assert_same_rows(hits, sql_result("saved_searches_by_vector", awkward.path))
 
 
 def test_incidents_are_the_same_when_a_busy_port_is_cut_into_tiles(awkward):

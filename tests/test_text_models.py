@@ -79,12 +79,13 @@ def test_failures_are_retried_then_set_aside_and_answers_are_paid_for_once(spark
         ("N2", None, "routine"),
         ("N3", None, None),
         ("N4", None, None),
-        ("N5", "weather", "routine weather"),
+        ("N5", "weather", "weather"),
         ("N6", None, None),
         ("N7", None, None),
     ]
     failed = rows_of(lake.silver.failed_notices.read().select("doc_id", F.substring_index("error", ":", 1)))
     assert failed == [("N3", "ConnectionError"), ("N4", "ValueError")]
+    assert {"all is quiet here today. all ", "quiet here today. but fog"} <= set(first_run)
     assert first_run.count("poison") == POLICY.attempts
     assert len(model.sent()) == len(first_run) + 2 * POLICY.attempts
 
