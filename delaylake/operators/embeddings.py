@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from delaylake.functions.text import hashed_word_vector
 from delaylake.functions.vectors import pack
-from delaylake.operators.frames import all_present, greatest_per_key
+from delaylake.operators.frames import all_present, distinct_except, greatest_per_key
 from delaylake.operators.joins import lookup_join, touched_by
 from delaylake.storage.scratch import materialize
 
@@ -72,5 +72,5 @@ def with_known_notice(exported: DataFrame, notices: DataFrame) -> DataFrame:
     The unknown ids are found from the id columns alone. As long as they are few, Spark broadcasts
     them, and the wide vectors need no shuffle.
     """
-    unknown = exported.select("doc_id").distinct().subtract(notices.select("doc_id").distinct())
+    unknown = distinct_except(exported.select("doc_id"), notices.select("doc_id"))
     return lookup_join(exported, materialize(unknown), "doc_id", "left_anti")

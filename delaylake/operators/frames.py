@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import and_
 
@@ -37,6 +37,27 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
+def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``known`` ones, with null equalling null.
+
+    Unlike ``subtract``, which joins first, this merges the copies of a row before the shuffle.
+    """
+    marked = union_all([rows, known.withColumn("_known", F.lit(True))])
+    counted = marked.groupBy(*rows.columns).agg(F.count("_known").alias("_known"))
+    return counted.where(F.col("_known") == 0).drop("_known")
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, which Spark does not do before deduplicating a stream."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def task_count(spark: SparkSession, work: float, least: int, most: int) -> int:
     """As many tasks as there are cores, provided that each gets from ``least`` to ``most`` work."""
     filling = min(spark.sparkContext.defaultParallelism, math.floor(work / least))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from delaylake.functions.text import hashed_word_vector
 from delaylake.operators.embeddings import Embedder, embed_notices, notice_revisions
 from delaylake.operators.enrichment import Enricher
-from delaylake.operators.frames import all_present, collect_if_small
+from delaylake.operators.frames import all_present, collect_if_small, distinct_except
 from delaylake.operators.joins import lookup_join
 from delaylake.operators.voyages import voyage_revisions
 from delaylake.schemas import POSITION, ddl
@@ -79,5 +79,5 @@ def merge_positions_by_day(lake: Lake, positions: DataFrame, label: str) -> None
         if days is not None:
             stored = stored.where(F.col("position_date").isin(days["position_date"].to_pylist()))
         # Rebalancing gives a quiet day one file and splits a busy day over several tasks.
-        unseen = reports.subtract(stored).hint("rebalance", "position_date")
+        unseen = distinct_except(reports, stored).hint("rebalance", "position_date")
         unseen.write.parquet(lake.silver.positions_by_day.path, "append", partitionBy="position_date")

@@ -28,7 +28,7 @@ from delaylake.streaming import alerts, analysis, latest, routes, silver, task_c
 from delaylake.streaming.batches import ONCE, await_all
 
 # The least and the most of an archived table whose state one task should keep.
-_BYTES_PER_STATE_PARTITION = (2**20, 128 * 2**20)
+_BYTES_PER_STATE_PARTITION = (128 * 2**10, 128 * 2**20)
 
 
 def stream_ais_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

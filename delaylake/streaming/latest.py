@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delaylake.functions.times import EPOCH, hour_number, plus_hours, wall_clock
-from delaylake.operators.frames import all_present, greatest_per_key
+from delaylake.operators.frames import all_present, greatest_per_key, thin_out_copies
 from delaylake.operators.tracks import is_anchored, is_fix
 from delaylake.schemas import POSITION
 from delaylake.storage.lake import Lake
@@ -101,6 +101,7 @@ def _hourly_counts(positions: DataFrame) -> DataFrame:
     return (
         positions.select(hour.alias("hour"), "vessel_mmsi", F.inline(marks))
         .where(all_present("counts_for"))
+        .transform(thin_out_copies)
         .withWatermark("hour", f"{MAX_LATENESS_HOURS + 1} hours")
         .dropDuplicates()
         .groupBy("hour")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from delaylake import schemas
 from delaylake.operators import timeline
 from delaylake.operators.analysis import vessel_activity
+from delaylake.operators.frames import thin_out_copies
 from delaylake.operators.joins import lookup_join, rows_per_key, salted_join
 from delaylake.operators.median import exact_median
 from tests.support import assert_same_rows, at, executed_plan, frame, rows_of, settings
@@ -153,3 +154,10 @@ def test_vessel_names_are_found_without_sorting_the_reports(spark):
     positions = frame(spark, schemas.POSITION, [{"vessel_mmsi": "1", "vessel_name": name} for name in "ABA"])
     plan = executed_plan(vessel_activity(positions).select("vessel_mmsi", "vessel_name"))
     assert plan.rindex("HashAggregate") > plan.rindex("Sort")
+
+
+def test_copies_are_thinned_out_within_each_task(spark):
+    keys = third_on_one_key(spark, 900).select("key", F.lit(None).cast("string").alias("unknown"))
+    thinned = thin_out_copies(keys)
+    assert_same_rows(thinned.distinct(), keys.distinct())
+    assert thinned.where("key = 0").count() == 8
