@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one vessel, port or word holds much of the data.
 
-None of them forces a broadcast: Spark picks one only for a side that it finds to be small.
+A side is broadcast only if Spark finds it to be small, or if its rows have been counted.
 """
 
 from __future__ import annotations
@@ -19,6 +19,18 @@ PAIRS_PER_TASK = (50_000, 5_000_000)
 # Shares reach their tasks by hashing, which comes out even only if each task gets several.
 _SHARES_PER_TASK = 4
 
+# A million rows of a few numbers make a hash table of well under 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark rows of a few numbers each for broadcast, unless there are too many; those are shuffled.
+
+    This spares the other side, such as a table of long texts, its shuffle. ``count`` is an upper
+    bound on the number of rows, if one is known already.
+    """
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +33,23 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder.path)
 
 
+class Workspace(ExitStack):
+    """The intermediate tables of one job, all of which are removed when its block ends."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._tables: dict[int, ExitStack] = {}
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """:func:`materialize` ``rows``; then remove ``replacing``, an earlier result of this method."""
+        table = self.enter_context(ExitStack())
+        stored = table.enter_context(materialized(rows))
+        if replacing is not None:
+            self._tables.pop(id(replacing)).close()
+        self._tables[id(stored)] = table
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
