@@ -70,6 +70,15 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return head if head.num_rows <= max_rows else None
 
 
+def prefiltered(stored: DataFrame, wanted: DataFrame, column: str, max_values: int = 5_000) -> DataFrame:
+    """At least the ``stored`` rows whose ``column`` has a value in ``wanted``.
+
+    If those values are few, they become a filter that lets the scan skip folders, files and pages.
+    """
+    values = collect_if_small(wanted.select(column).distinct(), max_values)
+    return stored if values is None else stored.where(F.col(column).isin(values[column].to_pylist()))
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A DataFrame of a few rows that a job has at hand, such as its row counts."""
     struct = StructType.fromDDL(ddl(schema))

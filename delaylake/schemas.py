@@ -100,9 +100,11 @@ EMBEDDED_NOTICE = NOTICE_HEADER | {"embedding_vector": "array<float>"}
 CURRENT_EMBEDDING = (
     EMBEDDED_NOTICE | LOADED_AT | {"doc_text": "string", "merge_action": "string", "merge_label": "string"}
 )
+MODEL_KEY = {"text_key": "string", "model_version": "string"}
+TEXT_VECTOR = MODEL_KEY | {"embedding_vector": "array<float>"}
 MODEL_OUTCOME = {"model_version": "string", "error": "string"}
 MODEL_ANSWER = {"text_key": "string"} | ENRICHMENT | MODEL_OUTCOME
-FAILED_NOTICE = NOTICE | MODEL_OUTCOME
+FAILED_NOTICE = NOTICE | LOADED_AT | MODEL_OUTCOME
 MODEL_VECTOR = {
     "item_kind": "string",
     "item_id": "string",
@@ -186,6 +188,7 @@ SEA_AREA_DAY = {
 TOPIC_CENTRE = {"cluster_id": "int", "centre": "array<double>"}
 
 # Working state of incremental jobs.
+LISTED_FILE = {"source": "string", "file_path": "string", "size": "bigint", "batch": "int"}
 VESSEL_NAME = {"vessel_mmsi": "string", "vessel_name": "string"}
 WEATHER_TOTALS = {
     "voyage_id": "string",
@@ -193,6 +196,7 @@ WEATHER_TOTALS = {
     "wind_count": "bigint",
     "max_wave_height": "double",
 }
+PERIOD = {"period": "bigint"}
 DUE_VOYAGE = {"voyage_id": "string", "port_code": "string", "estimated_arrival": "timestamp_ntz"}
 DELAY_NOTICE = NOTICE_HEADER | {"delay_category": "string"}
 
@@ -203,6 +207,13 @@ TYPING_REPORT = {
     "source_rows": "bigint",
     "target_rows": "bigint",
 }
+NAMED_TABLE_REPORT = {
+    "run_no": "int",
+    "table_name": "string",
+    "row_count": "bigint",
+    "late_rows": "bigint",
+    "risk_total": "double",
+}
 SELECTION_REPORT = {
     "candidate": "int",
     "test_month": "string",

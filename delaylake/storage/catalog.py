@@ -1,58 +1,64 @@
-"""Naming a lake's tables in the Spark catalog, so that they can be queried in SQL."""
+"""SQL names for a lake's tables, such as ``gold.voyage_delay_analysis``, that always show current rows.
+
+Each name is a view on the folders of the table's current version. Spark lists those anew for every
+statement, so no session has a file list to refresh, and each write points the view at its version.
+"""
 
 from __future__ import annotations
 
-from delaylake.schemas import FEATURES, ddl
-from delaylake.storage.lake import Lake
+from delaylake.storage.folders import Folder
 from delaylake.storage.tables import KeyedTable, Table
 
 
-def register(lake: Lake, prefix: str = "") -> None:
-    """Make one database per layer, with names such as ``gold.voyage_delay_analysis``.
+class SqlNames:
+    """Keeps names current once they have been asked for. That is recorded in the lake, for all writers."""
 
-    The names point at the tables' current versions. Call this again after a job has replaced one.
-    """
-    spark = lake.spark
-    lake.create()
-    for layer in (lake.bronze, lake.silver, lake.gold):
-        database = f"`{prefix}{layer.name}`"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name, table in layer.tables.items():
-            if isinstance(table, KeyedTable):
-                _register_keyed(table, f"{database}.{name}")
-            else:
-                _register(table, f"{database}.{name}")
-
-    training_columns = ", ".join(name for name in FEATURES if name != "voyage_id")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW `{prefix}gold`.delay_training_data AS "
-        f"SELECT {training_columns} FROM `{prefix}gold`.delay_features"
-    )
-
-
-def _register(table: Table, name: str) -> None:
-    spark, location = table.spark, {"location": table.current.qualified_path}
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet "
-        "OPTIONS (recursiveFileLookup true) LOCATION :location",
-        location,
-    )
-    spark.sql(f"ALTER TABLE {name} SET LOCATION :location", location)
-
-
-def _register_keyed(table: KeyedTable, name: str) -> None:
-    _register(table.revisions, f"{name}_revisions")
+    def __init__(self, folder: Folder) -> None:
+        self._spark, self._folder, self._record = folder.spark, folder, folder / "prefix.json"
+
+    @property
+    def prefix(self) -> str | None:
+        """What the databases' names start with; None while the lake has no names."""
+        return (self._record.read_json() or {}).get("prefix")
+
+    def turn_on(self, prefix: str) -> None:
+        if self.prefix is None:
+            self._record.write_json({"prefix": prefix})
+        elif self.prefix != prefix:
+            raise ValueError(f"the lake already has SQL names, with the prefix {self.prefix!r}")
+
+    def point(self, layer: str, name: str, table: Table | KeyedTable) -> None:
+        """Let the name show the table as it is now."""
+        if self._record.exists():
+            query = _current_revisions(table) if isinstance(table, KeyedTable) else _all_rows(table)
+            self.define(layer, name, query)
+
+    def define(self, layer: str, name: str, query: str) -> None:
+        database = f"`{self.prefix}{layer}`"
+        if self._spark.catalog.tableExists(f"{database}.{name}"):
+            # Unlike replacing the view, this leaves no moment in which the name is unknown.
+            self._spark.sql(f"ALTER VIEW {database}.{name} AS {query}")
+        else:
+            location = {"location": (self._folder / layer).qualified_path}
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :location", location)
+            self._spark.sql(f"CREATE VIEW {database}.{name} AS {query}")
+
+
+def _all_rows(table: Table) -> str:
+    if not table.labels():
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.schema.items())
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    writes = f"{table.current.qualified_path}/[^_]*".replace("`", "``")
+    return f"SELECT {', '.join(f'`{name}`' for name in table.schema)} FROM parquet.`{writes}`"
+
+
+def _current_revisions(table: KeyedTable) -> str:
     key = f"struct({', '.join(table.keys)})"
-    table.revisions.spark.sql(
-        f"""
-        CREATE OR REPLACE VIEW {name} AS
-        SELECT {", ".join(table.schema)}
-        FROM {name}_revisions
+    return f"""
+        WITH revisions AS ({_all_rows(table.revisions)})
+        SELECT * EXCEPT (revision)
+        FROM revisions
         ANTI JOIN (
-            SELECT {key} AS revised_key, max(revision) AS newest
-            FROM {name}_revisions
-            WHERE revision > 0
-            GROUP BY revised_key
+            SELECT {key} AS revised_key, max(revision) AS newest FROM revisions WHERE revision > 0 GROUP BY revised_key
         ) ON {key} = revised_key AND revision < newest
-        """
-    )
+    """

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -47,8 +49,32 @@ class Folder:
         """The sorted names in the folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        # One string, '{path,path}', crosses from the JVM, and not three calls per entry.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.qualified_path}/")[1:])
+
+    def read_json(self) -> Any:
+        """The content of the small JSON file at this path; None if there is none."""
+        if not self.exists():
+            return None
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def write_json(self, value: Any) -> None:
+        """Put a small JSON file at this path, which must be free. It appears only when complete."""
+        pending = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}")
+        with closing(self._file_system.create(pending._hadoop_path)) as stream:
+            stream.write(json.dumps(value).encode())
+        pending.rename(self)
+
+    def create_until_exit(self) -> Folder:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._file_system.deleteOnExit(self._hadoop_path)
+        return self
 
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -60,16 +86,19 @@ class Folder:
 
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[Folder]:
-        """A uniquely named sub-folder for the length of a block. Only this is ever deleted."""
+        """A uniquely named sub-folder for the length of a block. It is removed afterwards."""
         own = self / f"{prefix}-{uuid.uuid4().hex}"
         try:
             yield own
         finally:
             own._file_system.delete(own._hadoop_path, True)
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from delaylake import schemas
 from delaylake.schemas import LINEAGE, LOADED_AT, Schema
+from delaylake.storage.catalog import SqlNames
 from delaylake.storage.folders import Folder, VersionedFolder
 from delaylake.storage.models import SavedModel
-from delaylake.storage.scratch import scratch_path
+from delaylake.storage.scratch import scratch_folder
 from delaylake.storage.tables import KeyedTable, Table
 
 RAW_SCHEMAS = {
@@ -23,23 +26,29 @@ RAW_SCHEMAS = {
 class Layer:
     """A named group of tables and models."""
 
-    def __init__(self, root: Folder, name: str) -> None:
+    def __init__(self, root: Folder, name: str, sql_names: SqlNames | None = None) -> None:
         self.name = name
         self.folder = root / name
         self.tables: dict[str, Table | KeyedTable] = {}
         self.contents: list[VersionedFolder] = []
+        self._sql_names = sql_names
 
     def create(self) -> None:
         for content in self.contents:
             content.current.create()
 
-    def _table(self, name: str, schema: Schema) -> Table:
-        table = self.tables[name] = Table(self.folder / name, schema)
+    def point_sql_name(self, name: str) -> None:
+        if self._sql_names:
+            self._sql_names.point(self.name, name, self.tables[name])
+
+    def _table(self, name: str, schema: Schema, *sort_by: str) -> Table:
+        table = self.tables[name] = Table(self.folder / name, schema, sort_by, partial(self.point_sql_name, name))
         self.contents.append(table)
         return table
 
-    def _keyed(self, name: str, schema: Schema, *keys: str) -> KeyedTable:
-        table = self.tables[name] = KeyedTable(self.folder / name, schema, keys)
+    def _keyed(self, name: str, schema: Schema, *keys: str, **options) -> KeyedTable:
+        after_write = partial(self.point_sql_name, name)
+        table = self.tables[name] = KeyedTable(self.folder / name, schema, keys, after_write=after_write, **options)
         self.contents.append(table.revisions)
         return table
 
@@ -52,8 +61,8 @@ class Layer:
 class Bronze(Layer):
     """Records as they arrived. The raw tables are only ever appended to."""
 
-    def __init__(self, root: Folder) -> None:
-        super().__init__(root, "bronze")
+    def __init__(self, root: Folder, sql_names: SqlNames) -> None:
+        super().__init__(root, "bronze", sql_names)
         self.raw = {name: self._table(name, record | LINEAGE) for name, record in RAW_SCHEMAS.items()}
         self.lookups = {name: self._table(name, schema) for name, schema in schemas.LOOKUPS.items()}
         self.rejects = self._table("rejects", schemas.REJECT)
@@ -63,19 +72,20 @@ class Bronze(Layer):
 class Silver(Layer):
     """Typed and enriched rows, and the rows that a job had to set aside."""
 
-    def __init__(self, root: Folder) -> None:
-        super().__init__(root, "silver")
-        self.positions = self._table("ais_positions", schemas.POSITION | LOADED_AT)
-        self.weather = self._table("weather", schemas.OBSERVATION | LOADED_AT)
+    def __init__(self, root: Folder, sql_names: SqlNames) -> None:
+        super().__init__(root, "silver", sql_names)
+        self.positions = self._table("ais_positions", schemas.POSITION | LOADED_AT, "date(position_ts)", "vessel_mmsi")
+        self.weather = self._table("weather", schemas.OBSERVATION | LOADED_AT, "voyage_id")
         self.schedules = self._table("vessel_schedules", schemas.TYPED_SCHEDULE)
         self.notices = self._table("port_notices_enriched", schemas.ENRICHED_NOTICE | LOADED_AT)
-        self.embeddings = self._table("doc_embeddings", schemas.EMBEDDED_NOTICE | LOADED_AT)
+        self.embeddings = self._table("doc_embeddings", schemas.EMBEDDED_NOTICE | LOADED_AT | schemas.MODEL_KEY)
 
         self.voyages = self._keyed("current_voyages", schemas.TYPED_SCHEDULE, "voyage_id")
         self.current_embeddings = self._keyed("current_embeddings", schemas.CURRENT_EMBEDDING, "doc_id")
         self.positions_by_day = self.folder / "ais_positions_by_day"
         self.vector_index = self._table("vector_index", schemas.INDEX_ENTRY)
         self.model_answers = self._keyed("model_answers", schemas.MODEL_ANSWER, "text_key", "model_version")
+        self.text_vectors = self._table("text_vectors", schemas.TEXT_VECTOR)
         self.model_vectors = self._table("model_vectors", schemas.MODEL_VECTOR)
 
         self.unkeyed_schedules = self._table("unkeyed_schedules", schemas.TYPED_SCHEDULE)
@@ -88,9 +98,9 @@ class Silver(Layer):
 class Gold(Layer):
     """What consumers read: the analysis, features, scores, alerts and models."""
 
-    def __init__(self, root: Folder) -> None:
-        super().__init__(root, "gold")
-        self.analysis = self._keyed("voyage_delay_analysis", schemas.ANALYSIS, "voyage_id")
+    def __init__(self, root: Folder, sql_names: SqlNames) -> None:
+        super().__init__(root, "gold", sql_names)
+        self.analysis = self._keyed("voyage_delay_analysis", schemas.ANALYSIS, "voyage_id", compacts_itself=False)
         self.features = self._table("delay_features", schemas.FEATURES)
         self.scores = self._table("delay_scores", schemas.SCORE)
         self.watchlist = self._table("watchlist", schemas.WATCHLIST)
@@ -103,7 +113,7 @@ class Gold(Layer):
         self.route_delays = self._keyed(
             "route_delays", schemas.ROUTE_DELAYS, "origin_port", "destination_port"
         )
-        self.voyage_alerts = self._table("voyage_alerts", schemas.VOYAGE_ALERT)
+        self.voyage_alerts = self._table("voyage_alerts", schemas.VOYAGE_ALERT, "doc_id")
         self.search_alerts = self._table("search_alerts", schemas.SEARCH_ALERT)
         self.plan_scores = self._table("plan_scores", schemas.PLAN_SCORE)
 
@@ -122,9 +132,11 @@ class State(Layer):
         self.vessel_names = self._keyed("vessel_names", schemas.VESSEL_NAME, "vessel_mmsi")
         self.weather_totals = self._keyed("weather_totals", schemas.WEATHER_TOTALS, "voyage_id")
         self.counted_voyages = self._keyed("counted_voyages", schemas.TYPED_SCHEDULE, "voyage_id")
-        self.due_voyages = self._table("due_voyages", schemas.DUE_VOYAGE)
-        self.delay_notices = self._table("delay_notices", schemas.DELAY_NOTICE)
+        self.due_voyages = self._table("due_voyages", schemas.DUE_VOYAGE | schemas.PERIOD, "period")
+        self.delay_notices = self._table("delay_notices", schemas.DELAY_NOTICE | schemas.PERIOD, "period")
         self.task_log = self._table("task_log", schemas.TASK_RUN)
+        self.task_sizes = self.folder / "task_sizes"
+        self.load_plans = self._table("load_plans", schemas.LISTED_FILE)
         self.finished_loads = self.folder / "finished_loads"
 
     def checkpoint(self, stream: str, *tables: Table) -> str:
@@ -139,15 +151,16 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self.bronze = Bronze(self.root)
-        self.silver = Silver(self.root)
-        self.gold = Gold(self.root)
         self.state = State(self.root)
+        self.sql_names = SqlNames(self.state.folder / "sql_names")
+        self.bronze = Bronze(self.root, self.sql_names)
+        self.silver = Silver(self.root, self.sql_names)
+        self.gold = Gold(self.root, self.sql_names)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the session's shared checkpoint folder."""
-        return cls(spark, scratch_path(spark, "lake"))
+        """A new, empty lake in the session's shared checkpoint folder, until the application ends."""
+        return cls(spark, scratch_folder(spark, "lake").path)
 
     def exists(self) -> bool:
         return self.bronze.folder.exists()
@@ -157,6 +170,16 @@ class Lake:
         for layer in (self.bronze, self.silver, self.gold):
             layer.create()
 
+    def name_tables(self, prefix: str = "") -> None:
+        """Give each table a SQL name in the database ``<prefix><layer>``, which all later writes keep current."""
+        self.sql_names.turn_on(prefix)
+        for layer in (self.bronze, self.silver, self.gold):
+            for name in layer.tables:
+                layer.point_sql_name(name)
+        self.sql_names.define("bronze", "weather", f"TABLE `{prefix}bronze`.weather_reports")
+        training_rows = f"SELECT * EXCEPT (voyage_id) FROM `{prefix}gold`.delay_features"
+        self.sql_names.define("gold", "delay_training_data", training_rows)
+
     def superseded(self) -> list[str]:
         """Paths of all replaced table and model versions, for a retention job to expire."""
         layers = (self.bronze, self.silver, self.gold, self.state)

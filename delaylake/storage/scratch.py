@@ -17,12 +17,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder at a :func:`scratch_path`, which lasts until the application ends."""
+    return Folder(spark, scratch_path(spark, purpose)).create_until_exit()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, for results that several steps read.
 
-    Spark then also knows their true size, and broadcasts them in a join only if they are small.
+    Spark then also knows their true size, and broadcasts them in a join only if they are small. The
+    table lasts until the application ends; a :class:`Workspace` releases its tables sooner.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+    return _written(rows, (scratch_folder(rows.sparkSession, "rows") / "table").path)
 
 
 @contextmanager
@@ -41,14 +47,19 @@ class Workspace(ExitStack):
         self._tables: dict[int, ExitStack] = {}
 
     def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """:func:`materialize` ``rows``; then remove ``replacing``, an earlier result of this method."""
+        """:func:`materialize` ``rows``, and then release the table that they are ``replacing``."""
         table = self.enter_context(ExitStack())
         stored = table.enter_context(materialized(rows))
         if replacing is not None:
-            self._tables.pop(id(replacing)).close()
+            self.release(replacing)
         self._tables[id(stored)] = table
         return stored
 
+    def release(self, *tables: DataFrame) -> None:
+        """Remove results of :meth:`store` that are no longer needed."""
+        for stored in tables:
+            self._tables.pop(id(stored)).close()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -59,14 +70,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a reliable checkpoint, for the steps of an iteration."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,13 +3,17 @@
 A table is stored as ``<table>/<version>/<label>/*.parquet``. Each write has a label, such as the
 number of a micro-batch. A label that is already there is not written again, which makes it safe to
 repeat a job that was stopped.
+
+Each write also leaves a *receipt*, a tiny file in one flat folder. A stream that follows the receipts
+never lists a data folder that it has consumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import pinned
@@ -18,13 +22,37 @@ from delaylake.storage.folders import Folder, VersionedFolder
 
 BASE_LABEL = "base"
 
+# A larger write leaves several receipts, each for a share of its files. Together these bound a batch.
+BYTES_PER_RECEIPT = 2**31
+RECEIPTS_PER_BATCH = 64
+
+_RECEIPTS, _NOTES = "_receipts", "_notes.json"
+
+# By default the file source skips files that are a week older than the newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
+
+class ModelMismatch(ValueError):
+    """A table was written by another text model than the one that is to extend or search it."""
+
 
 class Table(VersionedFolder):
-    """A table with a declared schema that is replaced as a whole or appended to."""
+    """A table with a declared schema that is replaced as a whole or appended to.
+
+    Within each file the rows lie in the order of the SQL expressions ``sort_by``, so that filters on
+    them skip most of it. ``after_write`` is called whenever a write has been published.
+    """
 
-    def __init__(self, folder: Folder, schema: Schema) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        schema: Schema,
+        sort_by: Sequence[str] = (),
+        after_write: Callable[[], None] = lambda: None,
+    ) -> None:
         super().__init__(folder)
         self.schema = schema
+        self._sort_by, self._after_write = sort_by, after_write
 
     def create(self) -> None:
         """Create the empty table if it is absent; existing rows stay."""
@@ -32,27 +60,69 @@ class Table(VersionedFolder):
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the current version."""
-        return self.current.names()
+        return [name for name in self.current.names() if not name.startswith("_")]
 
     def holds(self, label: str) -> bool:
-        return (self.current / label).exists()
+        """Whether a write with this label is complete, down to its receipts."""
+        return (self.current / _RECEIPTS / f"{label}.0").exists()
+
+    def notes(self) -> dict:
+        """What the job that made the current version recorded about it."""
+        return (self.current / _NOTES).read_json() or {}
+
+    def require_model(self, version: str, claim: bool = False) -> None:
+        """Refuse another text model than the table's. With ``claim``, a table without one takes this one."""
+        notes = self.notes()
+        if notes.get("model", version) != version:
+            raise ModelMismatch(f"{self.folder.path} was written by {notes['model']}, not {version}; rebuild it first")
+        if claim and not notes:
+            (self.current / _NOTES).write_json({"model": version})
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not change the returned DataFrame."""
         return self._scan(self.spark.read)
 
-    def read_label(self, label: str) -> DataFrame:
-        """The rows of one write."""
-        return self.spark.read.schema(ddl(self.schema)).parquet((self.current / label).path)
+    def read_label(self, *labels: str) -> DataFrame:
+        """The rows of some writes."""
+        current = self.current
+        return self.spark.read.schema(ddl(self.schema)).parquet(*((current / label).path for label in labels))
 
     def read_stream(self) -> DataFrame:
-        """The change feed of the current version: every appended row, once."""
-        # By default the file source skips files that are a week older than the newest one.
-        return self._scan(self.spark.readStream.option("maxFileAge", "36500d"))
-
-    def replace(self, rows: DataFrame, label: str = BASE_LABEL) -> None:
+        """Every row of the current version once, in batches of bounded size and in the order of writing.
+
+        This is for Spark's stateful operators. It lists all folders at each trigger, unlike ``receipts``.
+        """
+        batch_bytes = BYTES_PER_RECEIPT * RECEIPTS_PER_BATCH
+        return self._scan(self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, **_ANY_AGE))
+
+    def receipts(self, bounded: bool = True) -> DataFrame:
+        """The change feed of the current version: a stream of its receipts, in the order of writing."""
+        folder = self.current / _RECEIPTS
+        folder.create()
+        limit = {"maxFilesPerTrigger": RECEIPTS_PER_BATCH} if bounded else {}
+        reader = self.spark.readStream.options(**limit, **_ANY_AGE)
+        return reader.json(folder.path, schema="label string, share int, shares int")
+
+    def read_receipts(self, receipts: Sequence[Row]) -> DataFrame:
+        """The rows that some receipts stand for."""
+        rows = self.read_label(*(receipt.label for receipt in receipts if receipt.shares == 1))
+        for label, count in {(receipt.label, receipt.shares) for receipt in receipts if receipt.shares > 1}:
+            shares = [receipt.share for receipt in receipts if receipt.label == label]
+            share = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(count))
+            rows = rows.union(self.read_label(label).where(share.isin(shares)))
+        return rows
+
+    def replace(self, rows: DataFrame, label: str = BASE_LABEL, notes: Mapping | None = None) -> None:
         """Publish ``rows`` as the next version. They may be derived from this very table."""
-        self._publish_version(lambda pending: self._write(rows, pending / label))
+
+        def write(pending: Folder) -> None:
+            self._write(rows, pending / label)
+            _leave_receipts(pending, label)
+            if notes:
+                (pending / _NOTES).write_json(notes)
+
+        self._publish_version(write)
+        self._after_write()
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this label has been published before."""
@@ -60,6 +130,8 @@ class Table(VersionedFolder):
         if not (current / label).exists():
             current.create()
             self._publish(lambda pending: self._write(rows, pending), current / label)
+        self._after_write()
+        _leave_receipts(current, label)
 
     def _scan(self, reader) -> DataFrame:
         current = self.current
@@ -68,23 +140,45 @@ class Table(VersionedFolder):
         return reader.schema(ddl(self.schema)).parquet(current.path, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, target: Folder) -> None:
-        declared = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        rows.selectExpr(*declared).write.parquet(target.path)
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*map(F.expr, self._sort_by))
+        rows.write.parquet(target.path)
+
+
+def _leave_receipts(version: Folder, label: str) -> None:
+    """Share 0 comes last, so that its receipt marks the write as complete."""
+    shares = max(1, math.ceil((version / label).size_bytes() / BYTES_PER_RECEIPT))
+    for share in reversed(range(shares)):
+        receipt = version / _RECEIPTS / f"{label}.{share}"
+        if not receipt.exists():
+            receipt.write_json({"label": label, "share": share, "shares": shares})
 
 
 class KeyedTable:
     """A table in which an upsert replaces all rows of the keys that it brings.
 
     An upsert writes only its own rows, under a higher revision, and reading hides the rows that
-    they supersede. So the cost of a write follows the change and not the size of the table. After
-    ``max_revisions`` upserts the table is rewritten in one piece, which keeps reading cheap.
+    they supersede. So the cost of a write follows the change and not the size of the table.
+
+    Compaction rewrites the table in one piece. It is due once there are over ``max_revisions`` upserts
+    that together are half as large as the rest, so its cost also follows the changes. A table that
+    ``compacts_itself`` sees to that before an upsert.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str], max_revisions: int = 12) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        schema: Schema,
+        keys: Sequence[str],
+        max_revisions: int = 12,
+        compacts_itself: bool = True,
+        after_write: Callable[[], None] = lambda: None,
+    ) -> None:
         self.schema = schema
         self.keys = list(keys)
-        self.max_revisions = max_revisions
-        self.revisions = Table(folder, schema | {"revision": "int"})
+        self.max_revisions, self.compacts_itself = max_revisions, compacts_itself
+        self.revisions = Table(folder, schema | {"revision": "int"}, after_write=after_write)
 
     def holds(self, label: str) -> bool:
         return self.revisions.holds(label)
@@ -115,11 +209,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace the keys in ``rows``. Repeating the latest label changes nothing."""
-        labels = self.revisions.labels()
-        if label in labels:
-            return
-        revision = len(labels)
-        if revision > self.max_revisions:
-            self.replace(self.read())
-            revision = 1
-        self.revisions.append(rows.withColumn("revision", F.lit(revision)), label)
+        if self.compacts_itself and label not in self.revisions.labels():
+            self.compact_if_due()
+        self.revisions.append(rows.withColumn("revision", F.lit(len(self.revisions.labels()))), label)
+
+    def compact_if_due(self) -> bool:
+        """Compact the table if that is due, and say whether it was."""
+        labels, current = self.revisions.labels(), self.revisions.current
+        if len(labels) <= self.max_revisions:
+            return False
+        # Without a base, the first write of a stream takes its place.
+        base = current / (BASE_LABEL if BASE_LABEL in labels else labels[0])
+        if is_due := current.size_bytes() >= 1.5 * base.size_bytes():
+            self.revisions.replace(self.read().withColumn("revision", F.lit(0)), notes=self.revisions.notes())
+        return is_due

@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from delaylake.session import derive_session
-from delaylake.storage import catalog
 from delaylake.storage.folders import Folder
-from delaylake.storage.scratch import materialize, materialized, scratch_path
+from delaylake.storage.lake import Lake
+from delaylake.storage.scratch import Workspace, materialize, materialized, scratch_path
 from delaylake.storage.tables import KeyedTable, Table
 from tests.support import frame, rows_of, settings
 
@@ -76,19 +76,35 @@ def test_upserts_replace_all_rows_of_a_key_through_compactions(folder, pairs):
         assert len(table.revisions.labels()) <= 3
 
 
-def test_the_catalog_follows_replacements_and_upserts(spark, lake):
+def test_small_upserts_never_rewrite_a_large_table(spark, folder, pairs):
+    table = KeyedTable(folder, SCHEMA, ["key"], max_revisions=1)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"))
+    for step in range(3):
+        table.upsert(pairs(("7", -step)), f"step-{step}")
+    assert table.revisions.version == 1
+    assert rows_of(table.read().where("key = '7'")) == [("7", -2)]
+
+
+def test_sql_names_follow_every_write_in_every_session(spark, lake):
+    reader, table = spark.newSession(), Lake(spark, lake.root.path).gold.analysis
+
     def analysis(**delays):
         rows = [{"voyage_id": voyage, "delay_hours": hours} for voyage, hours in delays.items()]
-        return frame(spark, lake.gold.analysis.schema, rows)
+        return frame(spark, table.schema, rows)
 
     def in_catalog():
-        catalog.register(lake, prefix="trial_")
-        return rows_of(spark.sql("SELECT voyage_id, delay_hours FROM trial_gold.voyage_delay_analysis"))
+        return rows_of(reader.sql("SELECT voyage_id, delay_hours FROM trial_gold.voyage_delay_analysis"))
 
+    lake.name_tables(prefix="trial_")
     assert in_catalog() == []
-    lake.gold.analysis.replace(analysis(V1=1, V2=2))
-    lake.gold.analysis.upsert(analysis(V2=5), "later")
+    table.replace(analysis(V1=1, V2=2))
+    assert in_catalog() == [("V1", 1), ("V2", 2)]
+    table.upsert(analysis(V2=5), "later")
     assert in_catalog() == [("V1", 1), ("V2", 5)]
+    table.max_revisions = 1
+    assert table.compact_if_due()
+    table.upsert(analysis(V1=0), "last")
+    assert in_catalog() == [("V1", 0), ("V2", 5)]
     assert dict(spark.table("trial_bronze.ais_positions").dtypes)["raw_payload"] == "variant"
     assert "voyage_id" not in spark.table("trial_gold.delay_training_data").columns
 
@@ -113,6 +129,17 @@ def test_rows_materialized_for_a_block_are_removed_even_if_it_fails(spark, pairs
     assert rows_of(kept) == [("a", 1)]
 
 
+def test_a_workspace_releases_a_replaced_table_at_once_and_the_rest_at_its_end(spark, pairs):
+    def exists(files) -> bool:
+        return Folder(spark, files[0]).exists()
+
+    with Workspace() as scratch:
+        first = scratch.store(pairs(("a", 1)))
+        old, new = first.inputFiles(), scratch.store(first, replacing=first).inputFiles()
+        assert exists(new) and not exists(old)
+    assert not exists(new)
+
+
 def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
     zone, partitions = "spark.sql.session.timeZone", "spark.sql.shuffle.partitions"
     with settings(spark, {zone: "Asia/Tokyo"}):
