@@ -4,26 +4,26 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from itertools import count
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.concurrency import map_concurrently, run_concurrently
+from delaylake.concurrency import map_concurrently
 from delaylake.functions.columns import pinned
 from delaylake.functions.json_values import parse_strict_json
 from delaylake.functions.times import utc_now, wall_clock
 from delaylake.operators.enrichment import STARTER_TERMS
 from delaylake.operators.frames import report_frame
+from delaylake.operators.joins import lookup_join
 from delaylake.sources.datasets import Archive
 from delaylake.sources.formats import LOADED
-from delaylake.sources.landing import SOURCES, ReadLimits, Source, count_files, new_files, open_landing
+from delaylake.sources.landing import SOURCES, ReadLimits, Source, list_files, read_files
 from delaylake.storage.folders import Folder
 from delaylake.storage.lake import RAW_SCHEMAS, Lake
 from delaylake.storage.scratch import cached
 from delaylake.storage.tables import Table
-from delaylake.streaming.batches import ONCE, MicroBatch, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -41,29 +41,24 @@ def load_landing(
 ) -> int:
     """Load each file of the landing folder that has not been loaded yet; return the run's number.
 
-    Accepted records are appended to their raw table, rejected ones to the quarantine, and every
-    file to the load history. If ``stop`` is set, each source ends after its next raw write and
-    :class:`LoadStopped` is raised. A stopped or crashed run keeps its number when it is repeated.
+    Accepted records are appended to their raw table, rejected ones and unreadable files to the
+    quarantine, and every file to the load history. The folder is listed once, and the new files are
+    written down as a plan before any is read. A stopped or crashed run that is repeated keeps its
+    number and first completes its plan, so each write is repeated with the same files.
+
+    If ``stop`` is set, each source ends after its next raw write and :class:`LoadStopped` is raised.
     """
+    folder, stop = Folder(lake.spark, landing), stop or threading.Event()
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no landing folder at {landing}")
     run = len(lake.state.finished_loads.names()) + 1
-    folder = open_landing(lake.spark, landing)
-    stop = stop or threading.Event()
-
-    def load(source: Source) -> None:
-        query = start_stream(
-            source.records(new_files(folder, source, limits)),
-            lambda batch: _store(lake, source, run, batch, stop),
-            lake.state.checkpoint(f"load_{source.name}"),
-            ONCE,
-        )
-        query.awaitTermination()
-
-    try:
-        map_concurrently(lake.spark, load, [each for each in sources if (folder / each.name).exists()])
-    except StreamingQueryException as failure:
-        if stop.is_set():
-            raise LoadStopped(f"load run {run} was stopped") from failure
-        raise
+    for attempt in count(1):
+        plan = f"load-{run:08d}-{attempt}"
+        if is_new := not lake.state.load_plans.holds(plan):
+            _plan(lake, folder, sources, limits, plan)
+        _carry_out(lake, folder, plan, run, limits, stop)
+        if is_new:
+            break
     (lake.state.finished_loads / f"{run:08d}").create()
     log.info("load run %d is complete", run)
     return run
@@ -74,28 +69,20 @@ def load_and_report(spark: SparkSession, landing: str, lake_root: str) -> DataFr
     lake = Lake(spark, lake_root)
     lake.create()
 
-    def per_source(count: Callable[[Source], int]) -> list[int]:
-        return map_concurrently(spark, count, SOURCES.values())
+    def raw_rows() -> list[int]:
+        return map_concurrently(spark, lambda source: lake.bronze.raw[source.table].read().count(), SOURCES.values())
 
-    def raw_rows(source: Source) -> int:
-        return lake.bronze.raw[source.table].read().count()
-
-    before = per_source(raw_rows)
-    run = load_landing(lake, landing)
-    files = per_source(lambda source: count_files(Folder(spark, landing), source))
+    before = raw_rows()
+    in_this_run = F.col("load_run") == load_landing(lake, landing)
     sizes = report_frame(
         spark,
-        zip(SOURCES, before, files, per_source(raw_rows), strict=True),
-        {"source": "string", "rows_before": "bigint", "files_matched": "bigint", "rows_after": "bigint"},
-    )
-    this_run = (
-        lake.bronze.load_history.read()
-        .where(F.col("load_run") == run)
-        .groupBy("source")
-        .agg(F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
+        zip(SOURCES, before, raw_rows(), strict=True),
+        {"source": "string", "rows_before": "bigint", "rows_after": "bigint"},
     )
+    new_rows = (F.sum(F.when(in_this_run, F.col(name))).alias(name) for name in ("rows_loaded", "rows_rejected"))
+    loads = lake.bronze.load_history.read().groupBy("source").agg(F.count("*").alias("files_matched"), *new_rows)
     return (
-        sizes.join(this_run, "source", "left")
+        sizes.join(loads, "source", "left")
         .fillna(0)
         .select("source", "rows_before", "files_matched", "rows_loaded", "rows_rejected", "rows_after")
     )
@@ -134,14 +121,42 @@ def seed_cue_terms(lake: Lake) -> None:
         table.replace(report_frame(lake.spark, rows, table.schema))
 
 
-def _store(lake: Lake, source: Source, run: int, batch: MicroBatch, stop: threading.Event) -> None:
+def _plan(lake: Lake, landing: Folder, sources: Iterable[Source], limits: ReadLimits, plan: str) -> None:
+    """Write down the files that are not in the history, each with its batch."""
+    listed = list_files(landing, sources)
+    if lake.bronze.load_history.labels():
+        listed = listed.join(lake.bronze.load_history.read(), "file_path", "left_anti")
+    with cached(listed) as new:
+        batches = new.groupBy("source").agg((F.floor(F.sum("size") / limits.batch_bytes) + 1).alias("batches"))
+        batch = F.pmod(F.xxhash64("file_path"), F.col("batches"))
+        lake.state.load_plans.append(lookup_join(new, batches, "source").withColumn("batch", batch), plan)
+
+
+def _carry_out(lake: Lake, landing: Folder, plan: str, run: int, limits: ReadLimits, stop: threading.Event) -> None:
+    """Load the batches of a plan that are not in the history yet, the sources side by side."""
+    files = lake.state.load_plans.read_label(plan)
+    batches = sorted(files.groupBy("source", "batch").agg(F.count("*"), F.sum("size"), F.max("size")).collect())
+
+    def load(source: Source) -> None:
+        for name, batch, *extent in batches:
+            label = f"{plan}-{name}-{batch:06d}"
+            if name == source.name and not lake.bronze.load_history.holds(label):
+                own = files.where((F.col("source") == name) & (F.col("batch") == batch))
+                records = source.records(read_files(landing, source, own, *extent, limits))
+                _store(lake, source, run, records, label, stop)
+
+    map_concurrently(lake.spark, load, SOURCES.values())
+
+
+def _store(lake: Lake, source: Source, run: int, records: DataFrame, label: str, stop: threading.Event) -> None:
+    """The history comes last, since it marks the batch as done."""
     lineage = {"source": F.lit(source.name), "load_run": F.lit(run), "loaded_at": wall_clock(utc_now())}
     accepted, rejected = F.col("outcome") == LOADED, F.col("outcome") != LOADED
 
     def append(table: Table, rows: DataFrame) -> None:
-        table.append(_with_absent_columns(rows.withColumns(lineage), table), batch.label)
+        table.append(_with_absent_columns(rows.withColumns(lineage), table), label)
 
-    with cached(batch.rows) as records:
+    with cached(records):
         append(lake.bronze.raw[source.table], records.where(accepted))
         if stop.is_set():
             raise LoadStopped(f"stopped while loading {source.name}")
@@ -149,11 +164,8 @@ def _store(lake: Lake, source: Source, run: int, batch: MicroBatch, stop: thread
         files = records.groupBy("file_path").agg(
             F.count_if(accepted).alias("rows_loaded"), F.count_if(rejected).alias("rows_rejected")
         )
-        run_concurrently(
-            lake.spark,
-            lambda: append(lake.bronze.rejects, rejects.hint("rebalance")),
-            lambda: append(lake.bronze.load_history, files),
-        )
+        append(lake.bronze.rejects, rejects.hint("rebalance"))
+        append(lake.bronze.load_history, files)
 
 
 def _with_absent_columns(rows: DataFrame, table: Table) -> DataFrame:

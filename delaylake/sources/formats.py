@@ -1,8 +1,8 @@
 """The JSON and CSV formats of the landing folder.
 
-Each reader takes rows of ``file_path`` and ``text`` and returns one row per record. Its ``outcome``
-is 'loaded' or the reason for rejecting it, and then ``bad_text`` and ``record_text`` say what was
-wrong. A file without records keeps one row with a null outcome, so that it enters the load history.
+Each reader takes the rows of ``landing.read_files`` and returns one row per record. Its ``outcome`` is
+'loaded' or the reason for rejecting it, and then ``bad_text`` and ``record_text`` say what was wrong.
+A row without a text stands for its file, and has a null outcome unless that was unreadable.
 
 Spark's own JSON and CSV readers are not used for parsing: they accept repeated keys, trailing text
 and broken quoting, all of which must be rejected here.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import let, pinned
+from delaylake.functions.columns import pinned
 from delaylake.functions.json_values import convert, fails_to_convert, field_text, parse_strict_json
 from delaylake.schemas import Schema
 
@@ -21,6 +21,7 @@ LOADED = "loaded"
 BAD_JSON = "bad_json"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
+UNREADABLE = "unreadable"
 
 # What a CSV field holds, quoted or not, when it has no value.
 CSV_NULL_TOKENS = ("", "NULL")
@@ -28,28 +29,18 @@ _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
 
 def json_records(files: DataFrame) -> DataFrame:
-    """Each record whole, as the VARIANT ``raw_payload``.
-
-    A text that is one JSON value is one document; otherwise each non-blank line is one. An array
-    document gives one record per element.
-    """
-
-    def document(line: Column, value: Column) -> Column:
-        return F.struct(F.when(value.isNull(), line).alias("bad_text"), value.alias("document"))
-
-    def documents(whole: Column) -> Column:
-        by_line = F.transform(
-            _non_blank(_lines(F.col("text"))),
-            lambda line: let(parse_strict_json(line), lambda value: document(line, value)),
-        )
-        return F.when(whole.isNull(), by_line).otherwise(F.array(document(F.col("text"), whole)))
-
+    """Each record whole, as the VARIANT ``raw_payload``. A text that is an array gives its elements."""
+    broken = F.when(F.col("document").isNull(), F.col("text")).alias("record_text")
     elements = F.coalesce(F.try_variant_get("document", "$", "array<variant>"), F.array("document"))
-    outcome = F.when(F.col("bad_text").isNotNull(), BAD_JSON).when(F.col("raw_payload").isNotNull(), LOADED)
+    outcome = (
+        F.when(F.col("read_error").isNotNull(), UNREADABLE)
+        .when(F.col("record_text").isNotNull(), BAD_JSON)
+        .when(F.col("raw_payload").isNotNull(), LOADED)
+    )
     return (
-        files.select("file_path", F.inline_outer(let(parse_strict_json(F.col("text")), documents)))
-        .select("file_path", "bad_text", F.explode_outer(elements).alias("raw_payload"))
-        .withColumns({"outcome": outcome, "record_text": F.col("bad_text")})
+        files.withColumn("document", pinned(parse_strict_json(F.col("text"))))
+        .select("file_path", "read_error", broken, F.explode_outer(elements).alias("raw_payload"))
+        .withColumns({"outcome": outcome, "bad_text": F.coalesce("record_text", "read_error")})
     )
 
 
@@ -68,43 +59,34 @@ def typed_json_records(files: DataFrame, fields: Schema) -> DataFrame:
 
 
 def csv_records(files: DataFrame, fields: Schema) -> DataFrame:
-    """The ``fields`` of each CSV line, by position. Texts with ``has_header`` lose their first line."""
-    lines = F.filter(_lines(F.col("text")), lambda _, index: (index > 0) | ~F.col("has_header"))
-    terminated = F.concat("line", F.lit(","))
+    """The ``fields`` of each CSV line, by position."""
+    terminated = F.concat("text", F.lit(","))
     cells = F.when(
         terminated.rlike(rf"\A(?:(?:{_CSV_FIELD}),){{{len(fields)}}}\z"),
         F.transform(F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),")), _csv_value),
     )
     outcome = (
-        F.when(F.col("line").isNull(), None)
+        F.when(F.col("read_error").isNotNull(), UNREADABLE)
+        .when(F.col("text").isNull(), None)
         .when(F.col("cells").isNull(), BAD_SHAPE)
         .when(_first_bad_value(fields).isNotNull(), BAD_VALUE)
         .otherwise(LOADED)
     )
-    rejected_line = F.when(F.col("outcome") != LOADED, F.col("line"))
+    rejected_line = F.when(F.col("outcome") != LOADED, F.col("text"))
     return (
-        files.select("file_path", F.explode_outer(_non_blank(lines)).alias("line"))
-        .withColumn("cells", pinned(cells))
+        files.withColumn("cells", pinned(cells))
         .withColumns({name: F.col("cells")[index] for index, name in enumerate(fields)})
         .withColumn("outcome", outcome)
         .select(
             "file_path",
             "outcome",
-            rejected_line.alias("bad_text"),
+            F.coalesce(rejected_line, "read_error").alias("bad_text"),
             rejected_line.alias("record_text"),
             *_converted(fields),
         )
     )
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, r"\r?\n")
-
-
-def _non_blank(lines: Column) -> Column:
-    return F.filter(lines, lambda line: line.rlike(r"\S"))
-
-
 def _csv_value(cell: Column) -> Column:
     unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     value = F.when(cell.startswith('"'), unquoted).otherwise(cell)

@@ -1,21 +1,40 @@
-"""The landing folder, in which senders drop their files."""
+"""The landing folder, in which senders drop their files.
+
+Tasks list and open the files through PyArrow. Spark's own file sources pass over names that start
+with '_' or '.', fail on a colon in a name, and cannot split a JSON array.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import io
+import re
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import urlsplit
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from delaylake import schemas
-from delaylake.session import derive_session
+from delaylake.functions.columns import text_map
+from delaylake.operators.frames import report_frame, task_count
 from delaylake.sources.formats import csv_records, json_records, typed_json_records
+from delaylake.sources.framing import WHOLE_FILE, Piece, cut_into_pieces, read_records
 from delaylake.storage.folders import Folder
 
+# Opening a file is taken to cost as much as reading this many bytes, and a task is worth ten times that.
+_OPEN_COST_BYTES = 64 * 2**10
+_ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 * 2**20
+
+_ENTRY = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+_PIECE = pa.schema({"file_path": pa.string(), "layout": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_TEXT = pa.schema(dict.fromkeys(("file_path", "text", "read_error"), pa.string()))
+
 
 @dataclass(frozen=True)
 class Source:
@@ -26,11 +45,6 @@ class Source:
     table: str
     records: Callable[[DataFrame], DataFrame]
 
-    @property
-    def file_selection(self) -> dict[str, str]:
-        """The reader options that pick this source's files, at any depth of its sub-folder."""
-        return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{self.suffix}"}
-
 
 SOURCES = {
     source.name: source
@@ -46,72 +60,104 @@ SOURCES = {
 
 @dataclass(frozen=True)
 class ReadLimits:
-    """Bounds on what one task and one micro-batch take on.
+    """How much of a file one task reads, and how much of a source one write takes. Neither changes a row."""
 
-    A file of up to ``whole_file_bytes`` is read in one piece, so it may be one indented JSON
-    document. A larger file is split over tasks and must hold one document per line.
-    """
-
-    whole_file_bytes: int = 64 * 2**20
+    piece_bytes: int = 32 * 2**20
     batch_bytes: int = 512 * 2**30
 
 
-def open_landing(spark: SparkSession, path: str) -> Folder:
-    """The landing folder, seen through a session that is set up for very many small files.
-
-    By default Spark spends one task per file on listing, and gives a task only 32 files to read.
-    """
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": 256 * 2**10,
-    }
-    landing = Folder(derive_session(spark, settings), path)
-    if not landing.exists():
-        raise FileNotFoundError(f"there is no landing folder at {path}")
-    return landing
-
-
-def new_files(landing: Folder, source: Source, limits: ReadLimits) -> DataFrame:
-    """A stream of the source's files, each once, as ``file_path``, ``text`` and ``has_header``.
-
-    As everywhere in Hadoop, names that start with '_' or '.' are uploads in progress and not seen.
-    """
-    folder = landing / source.name
-
-    def reader() -> DataStreamReader:
-        return landing.spark.readStream.options(
-            **source.file_selection,
-            maxBytesPerTrigger=limits.batch_bytes,
-            # By default the file source skips files that are a week older than the newest one.
-            maxFileAge="36500d",
-        )
-
-    if source.suffix == "csv":
-        # Only the CSV reader knows which split starts a file. With a separator that cannot occur
-        # within a line, all it does is skip the header.
-        lines = reader().csv(folder.path, schema="value string", header=True, sep="\n\n", quote="")
-    else:
-        lines = reader().text(folder.path, lineSep="\n")
-
-    # Filters on file metadata choose files, so each file is opened by just one of the two readers.
-    is_small = F.col("_metadata.file_size") <= limits.whole_file_bytes
-    path = _relative_path(landing).alias("file_path")
-    whole_files = reader().text(folder.path, wholetext=True).where(is_small)
-    return whole_files.select(path, F.col("value").alias("text"), F.lit(True).alias("has_header")).union(
-        lines.where(~is_small).select(path, F.concat("value", F.lit("\n")), F.lit(False))
+def open_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path of a folder, for use inside tasks."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def list_files(landing: Folder, sources: Iterable[Source]) -> DataFrame:
+    """The ``source``, ``file_path`` and ``size`` of each file with a source's folder and suffix, at any depth."""
+    uri, suffixes = landing.uri, {source.name: f".{source.suffix}" for source in sources}
+
+    def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        """Replace the folders, which have no size, by what they hold."""
+        store, root = open_store(uri)
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for folder in batch["file_path"].filter(batch["size"].is_null()).to_pylist():
+                found = store.get_file_info(FileSelector(f"{root}/{folder}", True, recursive))
+                entries = (
+                    (entry.path[len(root) + 1 :], None if entry.type == FileType.Directory else entry.size or 0)
+                    for entry in found
+                )
+                yield from (_record_batch(some, _ENTRY) for some in batched(entries, _ROWS_PER_BATCH))
+
+    tops = report_frame(landing.spark, [(name, None) for name in suffixes], {"file_path": "string", "size": "bigint"})
+    suffix = text_map(suffixes)[F.col("source")]
+    return (
+        tops.mapInArrow(partial(expand, recursive=False), tops.schema)
+        .repartition(landing.spark.sparkContext.defaultParallelism, "file_path")
+        .mapInArrow(partial(expand, recursive=True), tops.schema)
+        .withColumn("source", F.substring_index("file_path", "/", 1))
+        .where(F.col("size").isNotNull() & F.col("file_path").endswith(suffix))
     )
 
 
-def count_files(landing: Folder, source: Source) -> int:
-    """The number of the source's files, including empty ones, which no scan ever opens."""
-    folder = landing / source.name
-    if not folder.exists():
-        return 0
-    return len(landing.spark.read.options(**source.file_selection).text(folder.path).inputFiles())
-
+def read_files(
+    landing: Folder, source: Source, files: DataFrame, count: int, size: int, largest: int, limits: ReadLimits
+) -> DataFrame:
+    """``file_path`` and the ``text`` of each record of ``count`` listed ``files`` of ``size`` bytes in all.
 
-def _relative_path(landing: Folder) -> Column:
-    depth = urlsplit(landing.uri).path.rstrip("/").count("/")
-    encoded = F.regexp_replace("_metadata.file_path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    # url_decode reads a plus sign as a space, which it is not in a path.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    Every file also gives a row without a text, so that an empty one leaves a trace. If a file cannot
+    be read, that row has its ``read_error`` and there is no other. A file that fails after it has been
+    cut into pieces fails its task, since other tasks may have read their part.
+    """
+    uri, is_json, piece_bytes = landing.uri, source.suffix == "json", limits.piece_bytes
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = partial(_open, *open_store(uri))
+        for batch in batches:
+            rows = []
+            for path, whole in _pieces_of(batch):
+                pieces = [whole]
+                if whole.end > piece_bytes:
+                    # After an error, reading the file in one piece either succeeds or reports it.
+                    with suppress(OSError), opened(path) as stream:
+                        pieces = cut_into_pieces(stream, whole.end, is_json, piece_bytes)
+                rows += [(path, *piece) for piece in pieces or [whole._replace(end=0)]]
+            yield _record_batch(rows, _PIECE)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, rows, held = partial(_open, *open_store(uri)), [], 0
+        for path, piece in (each for batch in batches for each in _pieces_of(batch)):
+            records, error = [], None
+            try:
+                with opened(path) as stream:
+                    records = read_records(stream, piece, is_json)
+            except OSError as failure:
+                if piece.layout != WHOLE_FILE:
+                    raise
+                error = str(failure)
+            rows += [(path, None, error), *((path, record.decode(errors="replace"), None) for record in records)]
+            held += piece.end - piece.start
+            if held >= _BYTES_PER_BATCH or len(rows) >= _ROWS_PER_BATCH:
+                yield _record_batch(rows, _TEXT)
+                rows, held = [], 0
+        yield _record_batch(rows, _TEXT)
+
+    work, least = size + count * _OPEN_COST_BYTES, 10 * _OPEN_COST_BYTES
+    tasks = task_count(landing.spark, work, least, max(least, 4 * piece_bytes))
+    pieces = files.select(
+        "file_path", F.lit(WHOLE_FILE).alias("layout"), F.lit(0).cast("long").alias("start"), F.col("size").alias("end")
+    ).repartition(tasks, "file_path")
+    if largest > piece_bytes:
+        pieces = pieces.mapInArrow(cut, pieces.schema.toNullable()).repartition(tasks, "file_path", "start")
+    return pieces.mapInArrow(read, "file_path string, text string, read_error string")
+
+
+def _open(store: FileSystem, root: str, path: str) -> io.BufferedReader:
+    return io.BufferedReader(store.open_input_file(f"{root}/{path}"), _OPEN_COST_BYTES)
+
+
+def _pieces_of(batch: pa.RecordBatch) -> Iterator[tuple[str, Piece]]:
+    return ((row.pop("file_path"), Piece(**row)) for row in batch.to_pylist())
+
+
+def _record_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([list(column) for column in zip(*rows, strict=True)] or [[]] * len(schema), schema)

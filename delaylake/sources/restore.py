@@ -8,12 +8,12 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.operators.frames import union_all
 from delaylake.sources.datasets import Archive
+from delaylake.sources.landing import open_store
 from delaylake.storage.folders import Folder
 
 
@@ -25,7 +25,7 @@ def restore_files(files: DataFrame, landing: Folder) -> None:
     root_uri = landing.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        file_system, root = open_store(root_uri)
         for batch in batches:
             for path, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 target = _path_within(root, path)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
+import json
 import os
 import threading
+from unittest import mock
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from delaylake import schemas
 from delaylake.plans import bronze
+from delaylake.sources import framing
 from delaylake.sources.datasets import Archive
 from delaylake.sources.landing import ReadLimits
 from delaylake.sources.restore import restore_files
@@ -18,8 +24,8 @@ from delaylake.storage.folders import Folder
 from tests.support import at, failing_write, frame, rows_of, write_archive, write_files
 
 WHOLE_FILES = ReadLimits()
-LINE_BY_LINE = ReadLimits(whole_file_bytes=0)
-either_way = pytest.mark.parametrize("limits", [WHOLE_FILES, LINE_BY_LINE], ids=["whole", "split"])
+TINY_PIECES = ReadLimits(piece_bytes=7)
+either_way = pytest.mark.parametrize("limits", [WHOLE_FILES, TINY_PIECES], ids=["whole", "split"])
 
 
 def payloads(lake):
@@ -77,6 +83,61 @@ def test_csv_fills_the_declared_columns_by_position(lake, tmp_path, limits):
     assert rejects(lake) == [*(("bad_shape", line) for line in bad_shapes), ("bad_value", bad_value)]
 
 
+@either_way
+def test_only_the_line_at_byte_0_is_a_header_and_a_lone_cr_is_text(lake, tmp_path, limits):
+    landing = write_files(tmp_path / "landing", {"schedules/f.csv": "\nV1,1,A,B,,\nV2,1,A\rZ,B,,\r\nV3,1,A,B,,"})
+    bronze.load_landing(lake, landing, limits=limits)
+    loaded = rows_of(lake.bronze.raw["vessel_schedules"].read(), "voyage_id", "origin_port")
+    assert (loaded, rejects(lake)) == ([("V1", "A"), ("V2", "A\rZ"), ("V3", "A")], [])
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.floats(allow_nan=False) | st.text('a"[,é', max_size=4),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text("ab", max_size=1), inner),
+    max_leaves=8,
+)
+FILE_PARTS = st.builds(json.dumps, JSON_VALUES, indent=st.sampled_from([None, 1]), ensure_ascii=st.just(False))
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(FILE_PARTS | st.text("\r\n ,[]1", max_size=3), max_size=4), st.booleans(), st.integers(1, 30))
+def test_a_file_has_the_same_records_however_it_is_cut(parts, is_json, piece_bytes):
+    data = "".join(parts).encode()
+    whole = framing.read_records(io.BytesIO(data), framing.Piece(framing.WHOLE_FILE, 0, len(data)), is_json)
+    with mock.patch.object(framing, "_READ_BYTES", piece_bytes):
+        pieces = framing.cut_into_pieces(io.BytesIO(data), len(data), is_json, piece_bytes)
+    assert [record for piece in pieces for record in framing.read_records(io.BytesIO(data), piece, is_json)] == whole
+
+
+def test_an_indented_array_of_70_mib_loads_whole_and_in_several_tasks(lake, tmp_path):
+    records = [{"n": number, "tags": ["a", "x" * 1_050]} for number in range(67_000)]
+    bronze.load_landing(lake, write_files(tmp_path / "landing", {"ais/large.json": json.dumps(records, indent=2)}))
+    raw = lake.bronze.raw["ais_positions"].read()
+    assert rows_of(raw.select(F.variant_get("raw_payload", "$.n", "int"))) == [(number,) for number in range(67_000)]
+    assert rejects(lake) == [] and len(raw.inputFiles()) > 1
+
+
+@either_way
+def test_any_name_loads_once_and_an_unreadable_file_is_set_aside(spark, lake, tmp_path, limits):
+    names = ["ais/.x.json", "ais/2025-06-01T08:00:00.json", "ais/_late/x.json", "ais/_resend.json", "ais/a.json/b.json"]
+    landing = write_files(tmp_path / "landing", dict.fromkeys([*names, "ais/gone.json"], '"a record"'))
+    with failing_write(lake.bronze.raw["ais_positions"]), pytest.raises(OSError, match="crash"):
+        bronze.load_landing(lake, landing, limits=limits)
+    os.remove(f"{landing}/ais/gone.json")
+    bronze.load_landing(lake, landing, limits=limits)
+    report = rows_of(bronze.load_and_report(spark, landing, lake.root.path))
+    assert payloads(lake) == [(name, '"a record"') for name in names]
+    assert rows_of(lake.bronze.rejects.read(), "file_path", "reason") == [("ais/gone.json", "unreadable")]
+    assert report[0] == ("ais", 5, 6, 0, 0, 5)
+
+
+def test_a_large_backlog_is_written_in_several_batches(lake, tmp_path):
+    files = {f"ais/{number}.json": str(number) for number in range(10)}
+    bronze.load_landing(lake, write_files(tmp_path / "landing", files), limits=ReadLimits(batch_bytes=6))
+    assert payloads(lake) == list(files.items())
+    assert len(lake.bronze.raw["ais_positions"].labels()) == 2
+
+
 def test_a_value_that_does_not_convert_rejects_its_whole_record(lake, tmp_path):
     notice_file = '[{"doc_id":7,"doc_text":"a\\nb","PORT_CODE":"x"},{"issued_at":"soon"},"text"]'
     files = {
@@ -96,7 +157,7 @@ def test_a_value_that_does_not_convert_rejects_its_whole_record(lake, tmp_path):
 @pytest.mark.parametrize("table", ["ais_positions", "rejects", "load_history"])
 def test_a_crash_at_any_write_loses_and_doubles_nothing(lake, tmp_path, table):
     landing = write_files(tmp_path / "landing", {"ais/1.json": "1\n{bad"})
-    with failing_write(lake.bronze.tables[table]), pytest.raises(StreamingQueryException):
+    with failing_write(lake.bronze.tables[table]), pytest.raises(OSError, match="crash"):
         bronze.load_landing(lake, landing)
     write_files(tmp_path / "landing", {"ais/2.json": "2"})
     assert bronze.load_landing(lake, landing) == 1
