@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,15 +117,15 @@ def most_delayed_voyage(voyages: DataFrame) -> str | None:
 def voyage_timeline(
     voyage_id: str | None,
     schedules: DataFrame,
-    positions: DataFrame,
-    weather: DataFrame,
-    enriched: DataFrame,
+    positions_of: Callable[[str], DataFrame],
+    weather_of: Callable[[str], DataFrame],
+    notices_of: Callable[[str], DataFrame],
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """Every schedule row, observation, position and notice that bears on one voyage's delay.
 
-    The voyage's current row is fetched first. Its vessel, port and times then become plain filters
-    that reach the table scans, so the lookup needs no join.
+    The voyage's current row is fetched first. The three functions then give the rows of its vessel,
+    of itself and of its port, and its times become plain filters, so the lookup needs no join.
     """
     voyage = F.lit(voyage_id).cast("string")
     own_rows = schedules.where(F.col("voyage_id") == voyage)
@@ -137,9 +139,13 @@ def voyage_timeline(
         since = plus_hours(current("estimated_arrival"), -lookback_hours)
         return F.col(time).between(since, current("actual_arrival"))
 
-    observations = weather.where(F.col("voyage_id") == voyage)
-    reports = positions.where((F.col("vessel_mmsi") == current("vessel_mmsi")) & under_way("position_ts"))
-    notices = enriched.where((F.col("port_code") == current("destination_port")) & under_way("issued_at"))
+    def fetch(rows_of: Callable[[str], DataFrame], key: str) -> DataFrame:
+        value = found and found[key]
+        return rows_of("").limit(0) if value is None else rows_of(value)
+
+    observations = fetch(weather_of, "voyage_id")
+    reports = fetch(positions_of, "vessel_mmsi").where(under_way("position_ts"))
+    notices = fetch(notices_of, "destination_port").where(under_way("issued_at"))
     records = [
         ("schedule", own_rows, "loaded_at", "destination_port", F.col("delay_hours")),
         ("weather", observations, "observed_at", "condition", F.col("wave_height_m")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from delaylake.functions.text import hashed_word_vector
 from delaylake.functions.vectors import pack
 from delaylake.operators.frames import all_present, distinct_except, greatest_per_key
 from delaylake.operators.joins import lookup_join, touched_by
+from delaylake.operators.versions import Versioned, version_of
 from delaylake.storage.scratch import materialize
 
 # Turns a text column into a vector column. A pandas UDF around a caller's own model fits as it is.
@@ -21,9 +23,24 @@ Embedder = Callable[[Column], Column]
 PRECEDENCE = ("loaded_at", "doc_text", "port_code", "issued_at")
 
 
+@dataclass(frozen=True)
+class StoringEmbedder(Versioned):
+    """An embedder that keeps its vectors. ``vectors_of`` gives them for rows of ``text_key`` and ``doc_text``."""
+
+    vectors_of: Callable[[DataFrame], DataFrame]
+
+
+def text_key() -> Column:
+    """What identifies a ``doc_text`` among a model's stored results."""
+    return F.sha2("doc_text", 256)
+
+
 def embed_notices(notices: DataFrame, embed: Embedder = hashed_word_vector) -> DataFrame:
-    """Add ``embedding_vector`` to every notice row. Works on streams as well."""
-    return notices.withColumn("embedding_vector", embed(F.col("doc_text")))
+    """Add ``embedding_vector`` to every notice row, with the ``text_key`` and ``model_version`` it stems from."""
+    keyed = notices.withColumns({"text_key": text_key(), "model_version": F.lit(version_of(embed))})
+    if isinstance(embed, StoringEmbedder):
+        return lookup_join(keyed.drop("embedding_vector"), embed.vectors_of(keyed), "text_key")
+    return keyed.withColumn("embedding_vector", embed(F.col("doc_text")))
 
 
 def current_notices(notices: DataFrame) -> DataFrame:

@@ -12,12 +12,15 @@ from delaylake.functions.columns import let
 from delaylake.functions.text import sentences, words
 from delaylake.operators.frames import all_present, collect_if_small, greatest_per_key
 from delaylake.operators.joins import lookup_join
+from delaylake.operators.versions import Versioned
 from delaylake.schemas import DELAY_CATEGORIES
 
 # Takes notices and adds delay_category, notice_summary and extracted_delay_reason. Every job that
 # enriches takes one, so a caller's own text model, such as a pandas UDF, can replace the cue terms.
 Enricher = Callable[[DataFrame], DataFrame]
 
+CUE_TERMS = "cue terms"
+
 # Common English cue words of each delay category, for a lake that has no lexicon of its own.
 STARTER_TERMS = {
     "weather": ("weather", "storm", "fog", "gale", "wind", "swell", "waves", "ice", "lightning"),
@@ -51,13 +54,18 @@ def cue_term_enricher(terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS
     )
     entries = collect_if_small(lexicon, max_inline_terms)
     if entries is None:
-        return lambda notices: _enrich_by_join(notices, lexicon)
+        return Versioned(CUE_TERMS, lambda notices: _enrich_by_join(notices, lexicon))
 
     by_term = dict(zip(entries["term"].to_pylist(), entries["categories"].to_pylist(), strict=True))
     inline_lexicon = F.from_json(F.lit(json.dumps(by_term)), "map<string, array<string>>")
     # Spark searches a map entry by entry, whereas isin becomes a hash lookup.
     reading = _read(F.col("doc_text"), lambda word: F.when(word.isin(*by_term), inline_lexicon[word]))
-    return lambda notices: notices.withColumn("reading", reading).select(*notices.columns, "reading.*")
+    return Versioned(CUE_TERMS, lambda rows: rows.withColumn("reading", reading).select(*rows.columns, "reading.*"))
+
+
+def failures(enriched: DataFrame) -> DataFrame | None:
+    """The notices that have an ``error``; None if they come from an enricher that cannot fail."""
+    return enriched.where(all_present("error")) if "error" in enriched.columns else None
 
 
 def latest_notices(enriched: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,8 @@ a third of the cost of the JSON parser, which takes all others. Both give the sa
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
@@ -45,6 +47,16 @@ def flatten(raw: DataFrame, fields: Schema, strict: bool = False) -> DataFrame:
     )
 
 
+def may_hold(value: str) -> Column:
+    """A filter on JSON text that the Parquet scan can apply, and that keeps every payload with this field value.
+
+    A value of letters and digits stands in the text as it is, unless it is escaped or an overflow.
+    """
+    if not re.fullmatch(r"[\w-]+", value, re.ASCII) or "Infinity" in value:
+        return F.lit(True)
+    return F.col("raw_payload").contains(value) | F.col("raw_payload").contains("\\u")
+
+
 def cast_failures(raw: DataFrame, fields: Schema) -> DataFrame:
     """The values on which strict typing would stop, how often each came, and since when."""
     failures = [

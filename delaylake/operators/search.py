@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylake.functions.text import hashed_word_vector, words
@@ -16,6 +16,12 @@ HITS = 10
 _HIT_COLUMNS = ("search_id", "hit_rank", "doc_id", "similarity")
 
 
+def similarity_to(spark: SparkSession, query_text: str, embed: Embedder = hashed_word_vector) -> Column:
+    """The cosine between ``embedding_vector`` and the vector of a text, which is embedded once."""
+    query = spark.range(1, numPartitions=1).select(embed(F.lit(query_text)))
+    return cosine_with(F.col("embedding_vector"), query.first()[0])
+
+
 def semantic_search(
     embeddings: DataFrame,
     enriched: DataFrame,
@@ -29,8 +35,7 @@ def semantic_search(
     The best ``k`` results can only stem from the best ``k`` vectors, so those are found first and a
     much-repeated ``doc_id`` is never joined with itself in full.
     """
-    query = embeddings.sparkSession.range(1, numPartitions=1).select(embed(F.lit(query_text)))
-    similarity = cosine_with(F.col("embedding_vector"), query.first()[0])
+    similarity = similarity_to(embeddings.sparkSession, query_text, embed)
     order = [
         comparable(F.col("similarity")).desc_nulls_last(),
         *(F.asc_nulls_last(name) for name in ("doc_id", "port_code", "issued_at")),

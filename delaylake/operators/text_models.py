@@ -9,19 +9,22 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import batched
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.functions.text import passages
 from delaylake.functions.vectors import DIMENSIONS
 from delaylake.operators.embeddings import Embedder
 from delaylake.operators.enrichment import leading_category
+from delaylake.operators.frames import task_count
+from delaylake.operators.versions import Versioned
 from delaylake.schemas import DELAY_CATEGORIES
 
 DELAY_QUESTION = "What is the reason for the port delay?"
@@ -54,18 +57,30 @@ class EmbeddingModel(Protocol):
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How a language model is called. The wait doubles after each failed attempt.
+    """How a model is called. The wait doubles after each failed attempt.
 
-    At most ``concurrent_calls`` are under way at once; by default one per core of the cluster.
+    Results are published after every ``texts_per_write`` texts, which is the most that a stopped job
+    pays for twice, and a lost task repeats about ``texts_per_task``. If ``concurrent_calls`` is given,
+    there are no more tasks than that.
     """
 
     batch_size: int = 16
     attempts: int = 3
     first_wait_seconds: float = 1.0
     concurrent_calls: int | None = None
+    texts_per_task: int = 500
+    texts_per_write: int = 1_000_000
 
+    def tasks(self, spark: SparkSession, texts: float) -> int:
+        wanted = task_count(spark, texts, self.batch_size, self.texts_per_task)
+        return min(wanted, self.concurrent_calls or wanted)
 
-def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = CallPolicy()) -> DataFrame:
+    def wait_before(self, attempt: int) -> None:
+        if attempt:
+            time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
+
+
+def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy, tasks: int) -> DataFrame:
     """The model's category, summary and reason for each distinct ``text_key`` and ``doc_text``.
 
     A long text gets the category of most of its passages, and their summaries and first reason. If
@@ -77,7 +92,6 @@ def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = Call
         for batch in batches:
             yield pd.DataFrame(_ask_with_retries(model, list(batch), policy), columns=_ANSWER_FIELDS)
 
-    tasks = policy.concurrent_calls or texts.sparkSession.sparkContext.defaultParallelism
     answers = (
         texts.select("text_key", F.posexplode(passages(F.col("doc_text"), model.max_chars)))
         .repartition(tasks, "text_key", "pos")
@@ -97,11 +111,11 @@ def read_texts(texts: DataFrame, model: LanguageModel, policy: CallPolicy = Call
     return answers.select("text_key", *unless_failed, error.alias("error"))
 
 
-def model_embedder(model: EmbeddingModel, batch_size: int = 64) -> Embedder:
+def model_embedder(model: EmbeddingModel, policy: CallPolicy = CallPolicy()) -> Embedder:
     """An embedder that gives a text the length-weighted mean of its passages' vectors, at length 1.
 
-    Null and blank texts give null. A model that returns anything but 768 finite values per text
-    stops the job.
+    Null and blank texts give null. A call that fails in every attempt stops the job, and so does a
+    model that returns anything but 768 finite values per text.
     """
 
     @F.pandas_udf("array<float>")
@@ -109,21 +123,27 @@ def model_embedder(model: EmbeddingModel, batch_size: int = 64) -> Embedder:
         for batch in batches:
             parts = [(row, text) for row, texts in batch.dropna().items() for text in texts]
             sums = np.zeros((len(batch), DIMENSIONS))
-            for call in batched(parts, batch_size):
+            for call in batched(parts, policy.batch_size):
                 rows, texts = zip(*call, strict=True)
                 weights = np.array([[len(text)] for text in texts])
-                np.add.at(sums, list(rows), _checked_vectors(model, texts) * weights)
+                np.add.at(sums, list(rows), _checked_vectors(model, texts, policy) * weights)
             units = [row / np.linalg.norm(row) if row.any() else None for row in sums]
             yield pd.Series(units, dtype=object)
 
-    def embed(text: Column) -> Column:
-        return pooled(passages(text, model.max_chars))
+    return Versioned(model.version, lambda text: pooled(passages(text, model.max_chars)))
+
 
-    return embed
+def _embed_with_retries(model: EmbeddingModel, texts: Sequence[str], policy: CallPolicy) -> np.ndarray:
+    for attempt in range(1, policy.attempts):
+        # A user's client may raise anything. The failure of the last attempt is the one that is raised.
+        with suppress(Exception):
+            return model.embed(texts)
+        policy.wait_before(attempt)
+    return model.embed(texts)
 
 
-def _checked_vectors(model: EmbeddingModel, texts: Sequence[str]) -> np.ndarray:
-    vectors = np.asarray(model.embed(texts), dtype=np.float64)
+def _checked_vectors(model: EmbeddingModel, texts: Sequence[str], policy: CallPolicy) -> np.ndarray:
+    vectors = np.asarray(_embed_with_retries(model, texts, policy), dtype=np.float64)
     if vectors.shape != (len(texts), DIMENSIONS) or not np.isfinite(vectors).all():
         raise ValueError(f"model {model.version} must give {DIMENSIONS} finite values per text")
     return vectors
@@ -134,8 +154,8 @@ def _ask_with_retries(model: LanguageModel, texts: list[str], policy: CallPolicy
     answers: dict[int, dict] = {}
     open_rows: Sequence[int] = range(len(texts))
     for attempt in range(policy.attempts):
-        if attempt and open_rows:
-            time.sleep(policy.first_wait_seconds * 2 ** (attempt - 1))
+        if open_rows:
+            policy.wait_before(attempt)
         for rows in batched(open_rows, 1 if attempt else policy.batch_size):
             answers.update(zip(rows, _ask(model, [texts[row] for row in rows]), strict=True))
         open_rows = [row for row in open_rows if answers[row]["error"]]

@@ -35,12 +35,7 @@ def run_all(
     lake.create()
     bronze.load_landing(lake, landing)
 
-    run_concurrently(
-        lake.spark,
-        *(partial(silver.rebuild_typed_table, step, data, lake) for step in silver.TYPING_STEPS),
-        partial(silver.rebuild_enriched_notices, data, lake, enrich),
-        partial(silver.rebuild_embeddings, data, lake, embed),
-    )
+    silver.rebuild_all(data, lake, enrich, embed)
     if faults := silver.check_typed_tables(data).faults:
         raise QualityError("; ".join(faults))
 

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 from delaylake.functions.text import hashed_word_vector
 from delaylake.operators.embeddings import Embedder, embed_notices, notice_revisions
 from delaylake.operators.enrichment import Enricher
-from delaylake.operators.frames import all_present, collect_if_small, distinct_except
+from delaylake.operators.frames import all_present, distinct_except, prefiltered, union_all
 from delaylake.operators.joins import lookup_join
+from delaylake.operators.versions import version_of
 from delaylake.operators.voyages import voyage_revisions
 from delaylake.schemas import POSITION, ddl
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import materialized
 
-# Up to this many days of a batch are turned into a filter on the stored day folders.
-_MAX_DAYS_IN_FILTER = 5_000
-
 
 def merge_schedules(lake: Lake, schedules: DataFrame, label: str) -> None:
     """Merge typed schedule rows into the current voyages; rows without an id are set aside."""
@@ -37,6 +35,7 @@ def top_up_enriched_notices(lake: Lake, notices: DataFrame, enrich: Enricher, la
     without an id are set aside. This is an alternative to following the raw table with a stream.
     """
     enriched, unkeyed = lake.silver.notices, lake.silver.unkeyed_notices
+    enriched.require_model(version_of(enrich), claim=True)
     without_id = notices.where(~all_present("doc_id")).select(*unkeyed.schema)
     unkeyed.append(without_id.exceptAll(unkeyed.read()), label)
 
@@ -50,9 +49,10 @@ def merge_embeddings(
 ) -> None:
     """Keep one current vector per notice, embedding only new notices and corrected texts."""
     table = lake.silver.current_embeddings
+    table.revisions.require_model(version_of(embed), claim=True)
     is_kept = F.col("merge_action") == "kept"
     with materialized(notice_revisions(table.read(), notices)) as revisions:
-        merged = revisions.where(is_kept).unionByName(embed_notices(revisions.where(~is_kept), embed))
+        merged = union_all([revisions.where(is_kept), embed_notices(revisions.where(~is_kept), embed)])
         table.upsert(merged.withColumn("merge_label", F.lit(label)), label)
 
 
@@ -74,10 +74,7 @@ def merge_positions_by_day(lake: Lake, positions: DataFrame, label: str) -> None
         lake.silver.untimed_positions.append(typed.where(~all_present("position_ts")), label)
         reports = typed.where(all_present("position_ts")).select(*POSITION, day)
 
-        stored = positions_by_day(lake)
-        days = collect_if_small(reports.select("position_date").distinct(), _MAX_DAYS_IN_FILTER)
-        if days is not None:
-            stored = stored.where(F.col("position_date").isin(days["position_date"].to_pylist()))
+        stored = prefiltered(positions_by_day(lake), reports, "position_date")
         # Rebalancing gives a quiet day one file and splits a busy day over several tasks.
         unseen = distinct_except(reports, stored).hint("rebalance", "position_date")
         unseen.write.parquet(lake.silver.positions_by_day.path, "append", partitionBy="position_date")

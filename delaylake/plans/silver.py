@@ -1,21 +1,29 @@
-"""Rebuilding the typed and enriched tables, and checking them."""
+"""Rebuilding the typed and enriched tables, and checking them.
+
+A rebuilt table notes which writes of its raw table it has ``consumed``, so that a stream can take over
+from exactly there, and which text ``model`` wrote it.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake import schemas
+from delaylake.concurrency import run_concurrently
 from delaylake.functions.text import hashed_word_vector
 from delaylake.operators.embeddings import Embedder, embed_notices
-from delaylake.operators.enrichment import Enricher
+from delaylake.operators.enrichment import Enricher, failures
 from delaylake.operators.frames import report_frame, union_all
 from delaylake.operators.payloads import flatten_positions, flatten_weather
 from delaylake.operators.quality import null_profile
+from delaylake.operators.search import HITS, semantic_search
+from delaylake.operators.versions import version_of
 from delaylake.operators.voyages import with_delay_hours
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
@@ -51,7 +59,8 @@ def rebuild_typed_table(step: TypingStep, data: Dataset, lake: Lake, strict: boo
     With ``strict``, a value that does not convert stops the job and the old table stays.
     """
     target = step.target(lake)
-    target.replace(step.apply(data.table(step.source, spread=True), strict))
+    rows, labels = data.snapshot(step.source)
+    target.replace(step.apply(rows, strict), notes={"consumed": labels})
     written = target.read().count()
     log.info("%s: wrote %d rows to %s", step.title, written, target.folder.path)
     return written
@@ -67,15 +76,56 @@ def rebuild_typed_tables(data: Dataset, lake: Lake, strict: bool = False) -> Dat
     return report_frame(lake.spark, report, schemas.TYPING_REPORT)
 
 
-def rebuild_enriched_notices(data: Dataset, lake: Lake, enrich: Enricher | None = None) -> None:
-    """Replace the enriched notices, using the dataset's cue terms unless given another enricher."""
+def rebuild_enriched_notices(data: Dataset, lake: Lake, enrich: Enricher | None = None) -> DataFrame:
+    """Replace the enriched notices, using the dataset's cue terms unless given another enricher.
+
+    Notices that a model failed on still count for their port, and are listed in a table of their own.
+    Returns the rows as the enricher gave them.
+    """
     enrich = enrich or data.cue_term_enricher()
-    lake.silver.notices.replace(enrich(data.table("port_notices", spread=True)))
+    notices, labels = data.snapshot("port_notices")
+    enriched = enrich(notices)
+    lake.silver.notices.replace(enriched, notes={"consumed": labels, "model": version_of(enrich)})
+    if (failed := failures(enriched)) is not None:
+        lake.silver.failed_notices.replace(failed)
+    elif lake.silver.failed_notices.labels():
+        lake.silver.failed_notices.replace(lake.silver.failed_notices.read().limit(0))
+    return enriched
 
 
 def rebuild_embeddings(data: Dataset, lake: Lake, embed: Embedder = hashed_word_vector) -> None:
     """Replace the notice embeddings."""
-    lake.silver.embeddings.replace(embed_notices(data.table("port_notices", spread=True), embed))
+    notices, labels = data.snapshot("port_notices")
+    notes = {"consumed": labels, "model": version_of(embed)}
+    lake.silver.embeddings.replace(embed_notices(notices, embed), notes=notes)
+
+
+def rebuild_all(
+    data: Dataset,
+    lake: Lake,
+    enrich: Enricher | None = None,
+    embed: Embedder = hashed_word_vector,
+    steps: Sequence[TypingStep] = TYPING_STEPS,
+) -> None:
+    """Replace the enriched notices, their embeddings and the typed tables of ``steps``, side by side."""
+    run_concurrently(
+        lake.spark,
+        *(partial(rebuild_typed_table, step, data, lake) for step in steps),
+        partial(rebuild_enriched_notices, data, lake, enrich),
+        partial(rebuild_embeddings, data, lake, embed),
+    )
+
+
+def stored_embeddings(lake: Lake, embed: Embedder = hashed_word_vector) -> DataFrame:
+    """The notice embeddings, provided that they can be compared with the vectors of ``embed``."""
+    lake.silver.embeddings.require_model(version_of(embed))
+    # The filter holds even if another model replaces the table between the check and the read.
+    return lake.silver.embeddings.read().where(F.col("model_version") == version_of(embed))
+
+
+def search_notices(lake: Lake, query_text: str, k: int = HITS, embed: Embedder = hashed_word_vector) -> DataFrame:
+    """The ``k`` stored notices most similar to a text; an error if another model embedded them."""
+    return semantic_search(stored_embeddings(lake, embed), lake.silver.notices.read(), query_text, k, embed)
 
 
 @dataclass(frozen=True)

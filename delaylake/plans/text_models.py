@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.operators.embeddings import current_notices, packed_vectors
+from delaylake.operators.embeddings import (
+    Embedder,
+    StoringEmbedder,
+    current_notices,
+    embed_notices,
+    packed_vectors,
+    text_key,
+)
 from delaylake.operators.enrichment import Enricher
 from delaylake.operators.frames import all_present, union_all
-from delaylake.operators.joins import lookup_join
-from delaylake.operators.search import HITS, nearest_documents, semantic_search
+from delaylake.operators.joins import lookup_join, touched_by
+from delaylake.operators.search import HITS, nearest_documents, semantic_search, similarity_to
 from delaylake.operators.text_models import (
     CallPolicy,
     EmbeddingModel,
@@ -19,8 +28,12 @@ from delaylake.operators.text_models import (
     model_embedder,
     read_texts,
 )
+from delaylake.operators.versions import Versioned
+from delaylake.plans.silver import rebuild_enriched_notices, stored_embeddings
+from delaylake.schemas import ENRICHMENT, NOTICE_HEADER
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
+from delaylake.storage.scratch import materialized
 
 NOTICE, SEARCH = "notice", "search"
 
@@ -33,49 +46,75 @@ def model_enricher(lake: Lake, model: LanguageModel, policy: CallPolicy = CallPo
     """
     table, version = lake.silver.model_answers, {"model_version": F.lit(model.version)}
 
-    def answers() -> DataFrame:
-        return table.read().where(F.col("model_version") == model.version)
-
     def enrich(notices: DataFrame) -> DataFrame:
-        keyed = notices.withColumn("text_key", F.sha2("doc_text", 256))
-        answered = answers().where(~all_present("error"))
-        unread = keyed.select("text_key", "doc_text").distinct().join(answered, "text_key", "left_anti")
-        table.upsert(read_texts(unread, model, policy).withColumns(version), uuid.uuid4().hex)
+        def answers() -> DataFrame:
+            return touched_by(table.read().where(F.col("model_version") == model.version), keyed, "text_key")
+
+        keyed = notices.withColumn("text_key", text_key())
+        for texts, tasks in _open_texts(keyed, answers().where(~all_present("error")), policy):
+            table.upsert(read_texts(texts, model, policy, tasks).withColumns(version), uuid.uuid4().hex)
         return lookup_join(keyed, answers(), "text_key").withColumns(version).drop("text_key")
 
-    return enrich
+    return Versioned(model.version, enrich)
+
+
+def storing_embedder(lake: Lake, model: EmbeddingModel, policy: CallPolicy = CallPolicy()) -> Embedder:
+    """An embedder for batch and streaming jobs that sends each text to this version of ``model`` only once."""
+    table, embed = lake.silver.text_vectors, model_embedder(model, policy)
+
+    def vectors_of(keyed: DataFrame) -> DataFrame:
+        def stored() -> DataFrame:
+            return touched_by(table.read().where(F.col("model_version") == model.version), keyed, "text_key")
+
+        for texts, tasks in _open_texts(keyed, stored(), policy):
+            table.append(embed_notices(texts.repartition(tasks, "text_key"), embed), uuid.uuid4().hex)
+        return stored().drop("model_version")
+
+    return StoringEmbedder(model.version, embed, vectors_of)
 
 
 def enrich_with_model(
     data: Dataset, lake: Lake, model: LanguageModel, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
-    """Replace the enriched notices by the model's, and return them with its version and errors.
-
-    The notices that it failed on still count for their port, and are listed in a table of their own.
-    """
-    enriched = model_enricher(lake, model, policy)(data.notices())
-    lake.silver.notices.replace(enriched)
-    lake.silver.failed_notices.replace(enriched.where(all_present("error")))
-    return enriched
+    """Replace the enriched notices by the model's, and return them with its version and errors."""
+    return rebuild_enriched_notices(data, lake, model_enricher(lake, model, policy))
 
 
-def embed_with_model(data: Dataset, lake: Lake, model: EmbeddingModel) -> None:
+def embed_with_model(data: Dataset, lake: Lake, model: EmbeddingModel, policy: CallPolicy = CallPolicy()) -> None:
     """Replace the vectors of all current notices and saved searches, each marked with its model.
 
     Both kinds are published in one step, so no reader can meet vectors of two models.
     """
 
     def items(kind: str, rows: DataFrame, key: str, text: str) -> DataFrame:
-        columns = {"item_kind": F.lit(kind), "item_id": F.col(key).cast("string"), "text": F.col(text)}
+        columns = {"item_kind": F.lit(kind), "item_id": F.col(key).cast("string"), "doc_text": F.col(text)}
         return rows.withColumns(columns)
 
     notices = items(NOTICE, current_notices(data.notices()), "doc_id", "doc_text")
-    searches = items(SEARCH, data.table("saved_searches"), "search_id", "query_text")
-    # A model needs far longer per byte than Spark assumes when it sizes tasks.
-    texts = union_all([notices, searches]).repartition(lake.spark.sparkContext.defaultParallelism, "item_id")
-    vector = model_embedder(model)(F.col("text"))
-    lake.silver.model_vectors.replace(
-        texts.withColumns({"model_version": F.lit(model.version), "embedding_vector": vector})
+    searches = items(SEARCH, data.table("saved_searches").drop("model_vector"), "search_id", "query_text")
+    with materialized(union_all([notices, searches])) as texts:
+        lake.silver.model_vectors.replace(embed_notices(texts, storing_embedder(lake, model, policy)))
+
+
+def scored_notices(lake: Lake, query_text: str, embed: Embedder) -> DataFrame:
+    """Every stored notice with its enrichment or ``error``, its vector's model, and its similarity to a text."""
+    similarity = similarity_to(lake.spark, query_text, embed).alias("similarity")
+    # Inside a struct null equals null, so rows without a text or an id find their partners too.
+    text, notice = F.struct("text_key").alias("text"), F.struct(*NOTICE_HEADER, "text_key", "loaded_at").alias("notice")
+    scores = (
+        stored_embeddings(lake, embed)
+        .select(text, "model_version", similarity)
+        .groupBy("text", "model_version")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    errors = lake.silver.failed_notices.read().withColumn("text_key", text_key()).groupBy(notice)
+    return (
+        lake.silver.notices.read()
+        .withColumn("text_key", text_key())
+        .select("*", text, notice)
+        .transform(lookup_join, errors.agg(F.max("error").alias("error")), "notice")
+        .transform(lookup_join, scores, "text")
+        .select(*NOTICE_HEADER, *ENRICHMENT, "error", "model_version", "similarity")
     )
 
 
@@ -95,6 +134,18 @@ def search_with_model(lake: Lake, model: EmbeddingModel, query_text: str, k: int
     return semantic_search(embeddings, lake.silver.notices.read(), query_text, k, model_embedder(model))
 
 
+def _open_texts(keyed: DataFrame, done: DataFrame, policy: CallPolicy) -> Iterator[tuple[DataFrame, int]]:
+    """The distinct texts that are not ``done``, in chunks to publish, each with its number of tasks."""
+    distinct = keyed.where(all_present("text_key")).select("text_key", "doc_text").distinct()
+    with materialized(distinct.join(done, "text_key", "left_anti").sortWithinPartitions("text_key")) as texts:
+        count = texts.count()
+        chunks = math.ceil(count / policy.texts_per_write)
+        for chunk in range(chunks):
+            # Keys are evenly spread hashes, so a range of them is an even share that the scan can seek.
+            low, high = (f"{2**32 * part // chunks:08x}" if part < chunks else "g" for part in (chunk, chunk + 1))
+            yield texts.where(F.col("text_key").between(low, high)), policy.tasks(keyed.sparkSession, count / chunks)
+
+
 def _stored_vectors(lake: Lake, model_version: str, kind: str) -> DataFrame:
     wanted = (F.col("model_version") == model_version) & (F.col("item_kind") == kind)
     return lake.silver.model_vectors.read().where(wanted)

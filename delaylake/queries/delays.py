@@ -94,6 +94,4 @@ def voyage_lookup_timeline(spark: SparkSession, data_dir: str, voyage_id: str |
     data = open_dataset(spark, data_dir)
     if voyage_id is None:
         voyage_id = causes.most_delayed_voyage(data.voyages())
-    return causes.voyage_timeline(
-        voyage_id, data.schedules(), data.positions(), data.weather(), data.enriched_notices()
-    )
+    return causes.voyage_timeline(voyage_id, data.schedules(), data.positions, data.weather, data.enriched_notices)

@@ -14,7 +14,7 @@ from delaylake.functions.times import wall_clock
 from delaylake.operators.embeddings import usable_vectors
 from delaylake.operators.enrichment import Enricher, cue_term_enricher
 from delaylake.operators.frames import task_count
-from delaylake.operators.payloads import flatten_positions, flatten_weather
+from delaylake.operators.payloads import flatten_positions, flatten_weather, may_hold
 from delaylake.operators.voyages import current_voyages, with_delay_hours
 from delaylake.schemas import ARCHIVE, ddl
 from delaylake.storage.folders import Folder
@@ -37,20 +37,24 @@ class Dataset(ABC):
         """A raw or lookup table. ``spread`` says that costly work on each row will follow."""
 
     @abstractmethod
-    def positions(self) -> DataFrame:
-        """The typed position reports."""
+    def snapshot(self, name: str) -> tuple[DataFrame, list[str]]:
+        """A raw table to rebuild from, and the labels of the lake's writes that it consists of."""
 
     @abstractmethod
-    def weather(self) -> DataFrame:
-        """The typed weather observations."""
+    def positions(self, vessel_mmsi: str | None = None) -> DataFrame:
+        """The typed position reports, of all vessels or of one."""
+
+    @abstractmethod
+    def weather(self, voyage_id: str | None = None) -> DataFrame:
+        """The typed weather observations, of all voyages or of one."""
 
     @abstractmethod
     def schedules(self) -> DataFrame:
         """All schedule rows, with their delay."""
 
     @abstractmethod
-    def enriched_notices(self) -> DataFrame:
-        """All notice rows, with their category, summary and stated reason."""
+    def enriched_notices(self, port_code: str | None = None) -> DataFrame:
+        """The notice rows of all ports or of one, with their category, summary and stated reason."""
 
     def notices(self) -> DataFrame:
         """All notice rows as they arrived."""
@@ -79,17 +83,22 @@ class LakeDataset(Dataset):
     def table(self, name: str, spread: bool = False) -> DataFrame:
         return self.lake.bronze.tables[name].read()
 
-    def positions(self) -> DataFrame:
-        return self.lake.silver.positions.read()
+    def snapshot(self, name: str) -> tuple[DataFrame, list[str]]:
+        table = self.lake.bronze.raw[name]
+        labels = table.labels()
+        return table.read_label(*labels), labels
 
-    def weather(self) -> DataFrame:
-        return self.lake.silver.weather.read()
+    def positions(self, vessel_mmsi: str | None = None) -> DataFrame:
+        return _only(self.lake.silver.positions.read(), "vessel_mmsi", vessel_mmsi)
+
+    def weather(self, voyage_id: str | None = None) -> DataFrame:
+        return _only(self.lake.silver.weather.read(), "voyage_id", voyage_id)
 
     def schedules(self) -> DataFrame:
         return self.lake.silver.schedules.read()
 
-    def enriched_notices(self) -> DataFrame:
-        return self.lake.silver.notices.read()
+    def enriched_notices(self, port_code: str | None = None) -> DataFrame:
+        return _only(self.lake.silver.notices.read(), "port_code", port_code)
 
 
 @dataclass(frozen=True)
@@ -120,19 +129,27 @@ class Archive(Dataset):
             rows = loaded_between(rows, self.loaded_from, self.loaded_before)
         return self._spread(rows, self.size_bytes(name)) if spread else rows
 
-    def positions(self) -> DataFrame:
-        return flatten_positions(self.table("ais_positions", spread=True))
+    def snapshot(self, name: str) -> tuple[DataFrame, list[str]]:
+        return self.table(name, spread=True), []
+
+    def positions(self, vessel_mmsi: str | None = None) -> DataFrame:
+        return _only(flatten_positions(self._payloads("ais_positions", vessel_mmsi)), "vessel_mmsi", vessel_mmsi)
 
-    def weather(self) -> DataFrame:
-        return flatten_weather(self.table("weather_reports", spread=True))
+    def weather(self, voyage_id: str | None = None) -> DataFrame:
+        return _only(flatten_weather(self._payloads("weather_reports", voyage_id)), "voyage_id", voyage_id)
 
     def schedules(self) -> DataFrame:
         return with_delay_hours(self.table("vessel_schedules"))
 
-    def enriched_notices(self) -> DataFrame:
-        """Stored once, since most reports read them twice or filter on the result."""
+    def enriched_notices(self, port_code: str | None = None) -> DataFrame:
+        """Those of all ports are stored, since most reports read them twice or filter on the result."""
+        if port_code is not None:
+            return self.cue_term_enricher()(_only(self.notices(), "port_code", port_code))
         return materialize(self.cue_term_enricher()(self.table("port_notices", spread=True)))
 
+    def _payloads(self, name: str, key: str | None) -> DataFrame:
+        return self.table(name, spread=True) if key is None else self.table(name).where(may_hold(key))
+
     def _spread(self, rows: DataFrame, size: int) -> DataFrame:
         """Deal out the rows of a table that is so small that its scan would leave cores idle."""
         tasks = task_count(self.spark, size, _BYTES_WORTH_A_TASK, _LARGEST_SCAN_BYTES)
@@ -146,6 +163,10 @@ class Archive(Dataset):
         return Folder(self.spark, self.path) / f"{name}.parquet"
 
 
+def _only(rows: DataFrame, column: str, value: str | None) -> DataFrame:
+    return rows if value is None else rows.where(F.col(column) == value)
+
+
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """The lake or the archive at ``path``."""
     lake = Lake(spark, path)
