@@ -13,19 +13,20 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
+from delaylake.functions.text import hashed_word_vector
+from delaylake.operators.embeddings import Embedder
 from delaylake.operators.enrichment import Enricher
-from delaylake.operators.search import HITS, semantic_search
+from delaylake.operators.search import HITS
 from delaylake.plans import bronze, gold, models, silver, text_models
 from delaylake.plans.full_run import run_all
 from delaylake.queries import delays, loading, merges, notices, ports, predictions, replays, typed, vessels
 from delaylake.schemas import LOOKUPS
 from delaylake.session import build_session
 from delaylake.sources.datasets import Archive, LakeDataset
-from delaylake.storage import catalog
 from delaylake.storage.lake import RAW_SCHEMAS, Lake
 from delaylake.streaming import analysis, task_chain
 from delaylake.streaming.batches import DEFAULT_PERIOD, ONCE, await_all
-from delaylake.streaming.jobs import STREAMS
+from delaylake.streaming.jobs import STREAMS, StreamSettings
 
 Command = Callable[[Lake, Namespace], DataFrame | None]
 
@@ -66,11 +67,13 @@ def _setup(lake: Lake, args: Namespace) -> None:
         bronze.import_raw_tables(archive, lake, filter(archive.has, RAW_SCHEMAS))
         bronze.import_lookups(archive, lake, filter(archive.has, LOOKUPS))
     bronze.seed_cue_terms(lake)
+    if args.sql_prefix is not None:
+        lake.name_tables(args.sql_prefix)
 
 
 def _run(lake: Lake, args: Namespace) -> None:
     """Load new files and rebuild everything up to the model's scores."""
-    run_all(lake, args.landing, args.as_of, _enricher(lake, args))
+    run_all(lake, args.landing, args.as_of, _enricher(lake, args), _embedder(lake, args))
 
 
 def _load(lake: Lake, args: Namespace) -> DataFrame:
@@ -93,25 +96,17 @@ def _check(lake: Lake, _: Namespace) -> DataFrame:
 
 def _enrich(lake: Lake, args: Namespace) -> None:
     """Enrich the notices by cue terms, or with a language model."""
-    if args.model:
-        text_models.enrich_with_model(LakeDataset(lake), lake, args.model())
-    else:
-        silver.rebuild_enriched_notices(LakeDataset(lake), lake)
+    silver.rebuild_enriched_notices(LakeDataset(lake), lake, _enricher(lake, args))
 
 
 def _embed(lake: Lake, args: Namespace) -> None:
     """Embed the notices by hashed words, or with an embedding model."""
-    if args.model:
-        text_models.embed_with_model(LakeDataset(lake), lake, args.model())
-    else:
-        silver.rebuild_embeddings(LakeDataset(lake), lake)
+    silver.rebuild_embeddings(LakeDataset(lake), lake, _embedder(lake, args))
 
 
 def _search(lake: Lake, args: Namespace) -> DataFrame:
     """Find the notices most similar to a text."""
-    if args.model:
-        return text_models.search_with_model(lake, args.model(), args.text, args.hits)
-    return semantic_search(lake.silver.embeddings.read(), lake.silver.notices.read(), args.text, args.hits)
+    return silver.search_notices(lake, args.text, args.hits, _embedder(lake, args))
 
 
 def _analyse(lake: Lake, _: Namespace) -> None:
@@ -140,26 +135,26 @@ def _publish(lake: Lake, args: Namespace) -> None:
 
 def _refresh(lake: Lake, args: Namespace) -> None:
     """Bring the analysis up to date from new raw rows only."""
-    enrich = _enricher(lake, args)
+    enrich, embed = _enricher(lake, args), _embedder(lake, args)
     if args.follow is ONCE:
-        analysis.refresh(lake, enrich)
+        analysis.refresh(lake, enrich, embed)
     else:
-        analysis.keep_fresh(lake, enrich, _stop_on_termination(), args.follow)
+        analysis.keep_fresh(lake, enrich, _stop_on_termination(), args.follow, embed)
 
 
 def _tasks(lake: Lake, args: Namespace) -> DataFrame:
     """Run the task chain: flatten positions, enrich notices, refresh the analysis."""
-    enrich = _enricher(lake, args)
+    enrich, embed = _enricher(lake, args), _embedder(lake, args)
     if args.follow is ONCE:
-        task_chain.run_cycle(lake, enrich)
+        task_chain.run_cycle(lake, enrich, embed)
     else:
-        task_chain.run_cycles(lake, enrich, _stop_on_termination(), args.follow)
+        task_chain.run_cycles(lake, enrich, _stop_on_termination(), args.follow, embed)
     return lake.state.task_log.read().orderBy("cycle", ascending=False)
 
 
 def _stream(lake: Lake, args: Namespace) -> None:
     """Run one of the streaming jobs."""
-    await_all(STREAMS[args.name](lake, args.follow))
+    await_all(STREAMS[args.name](lake, StreamSettings(args.follow, _enricher(lake, args), _embedder(lake, args))))
 
 
 def _query(lake: Lake, args: Namespace) -> DataFrame:
@@ -174,24 +169,35 @@ def _query(lake: Lake, args: Namespace) -> DataFrame:
 
 
 def _sql(lake: Lake, args: Namespace) -> DataFrame:
-    """Register the lake's tables in the catalog and run a statement on them."""
-    catalog.register(lake)
+    """Run a statement on the lake's tables, which get their SQL names first if the catalog lacks them."""
+    prefix = lake.sql_names.prefix
+    if prefix is None or not lake.spark.catalog.tableExists(f"`{prefix}gold`.delay_training_data"):
+        lake.name_tables(prefix or "")
     return lake.spark.sql(args.statement)
 
 
+def _compact(lake: Lake, _: Namespace) -> None:
+    """Rewrite the analysis in one piece, if refreshes have added half its size. Run it between two refreshes."""
+    print("compacted" if lake.gold.analysis.compact_if_due() else "not due")
+
+
 def _superseded(lake: Lake, _: Namespace) -> None:
     """List the folders of replaced table and model versions, which are safe to expire."""
     print(*lake.superseded(), sep="\n")
 
 
 def _enricher(lake: Lake, args: Namespace) -> Enricher:
-    if args.model:
-        return text_models.model_enricher(lake, args.model())
+    if args.language_model:
+        return text_models.model_enricher(lake, args.language_model())
     return LakeDataset(lake).cue_term_enricher()
 
 
+def _embedder(lake: Lake, args: Namespace) -> Embedder:
+    return text_models.storing_embedder(lake, args.embedding_model()) if args.embedding_model else hashed_word_vector
+
+
 def _parameter_value(parameter: inspect.Parameter, text: str) -> object:
-    if parameter.name == "model":
+    if parameter.name.endswith("model"):
         return resolve_name(text)()
     if isinstance(parameter.default, datetime):
         return datetime.fromisoformat(text)
@@ -221,14 +227,15 @@ def _parser() -> ArgumentParser:
 
     landing = _argument("landing", help="the folder in which senders drop their files")
     as_of = _argument("--as-of", type=datetime.fromisoformat, help="default: now")
-    language_model, embedding_model = (
-        _argument("--model", type=resolve_name, metavar="MODULE:FACTORY", help=f"your own {kind} model")
+    both_models = language_model, embedding_model = [
+        _argument(f"--{kind}-model", type=resolve_name, metavar="MODULE:FACTORY", help=f"your own {kind} model")
         for kind in ("language", "embedding")
-    )
+    ]
+    sql_prefix = _argument("--sql-prefix", nargs="?", const="", help="keep SQL names, as <prefix>gold.<table>")
     period = _follow_argument(DEFAULT_PERIOD, "period")
 
-    add("setup", _setup, _argument("--archive", help="folder with one <table>.parquet per table"))
-    add("run", _run, landing, as_of, language_model)
+    add("setup", _setup, _argument("--archive", help="folder with one <table>.parquet per table"), sql_prefix)
+    add("run", _run, landing, as_of, *both_models)
     add("load", _load, landing)
     add("type", _type, _argument("--strict", action="store_true", help="stop at a bad value"))
     add("check", _check)
@@ -239,9 +246,9 @@ def _parser() -> ArgumentParser:
     add("predict", _predict, as_of, _argument("--keep-model", action="store_true", help="do not train"))
     add("watchlist", _watchlist, as_of)
     add("publish", _publish, _argument("name", choices=SUMMARIES))
-    add("refresh", _refresh, _follow_argument(analysis.DEFAULT_TARGET_LAG, "target lag"), language_model)
-    add("tasks", _tasks, period, language_model)
-    add("stream", _stream, _argument("name", choices=STREAMS), period)
+    add("refresh", _refresh, _follow_argument(analysis.DEFAULT_TARGET_LAG, "target lag"), *both_models)
+    add("tasks", _tasks, period, *both_models)
+    add("stream", _stream, _argument("name", choices=STREAMS), period, *both_models)
     add(
         "query",
         _query,
@@ -249,6 +256,7 @@ def _parser() -> ArgumentParser:
         _argument("value", nargs="?", help="the query's date, text, voyage id, months or model"),
     )
     add("sql", _sql, _argument("statement"))
+    add("compact", _compact)
     add("superseded", _superseded)
     return parser
 

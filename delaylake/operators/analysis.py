@@ -94,6 +94,13 @@ def delay_analysis(
     return salted_join(voyage_side, reasons, ["destination_port"], sizes, "left").select(*ANALYSIS)
 
 
+def analysis_size(schedules: DataFrame, notices: DataFrame) -> int:
+    """The number of rows of :func:`delay_analysis`, worked out from the counts per port."""
+    sizes = rows_per_key(schedules.select(F.col("destination_port").alias("port_code")), notices, ["port_code"])
+    per_schedule_row = F.when(all_present("port_code"), F.greatest("right_rows", F.lit(1))).otherwise(1)
+    return sizes.agg(F.zeroifnull(F.sum(F.col("left_rows") * per_schedule_row))).first()[0]
+
+
 def delay_analysis_with_latest_notice(
     schedules: DataFrame, vessels: DataFrame, weather: DataFrame, enriched: DataFrame
 ) -> DataFrame:

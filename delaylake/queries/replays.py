@@ -13,19 +13,21 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylake.concurrency import map_concurrently
-from delaylake.operators.embeddings import embed_notices
 from delaylake.operators.frames import task_count
+from delaylake.operators.offline_models import TemplateLanguageModel, TrigramEmbeddingModel
 from delaylake.operators.payloads import flatten_positions, flatten_weather
+from delaylake.operators.text_models import EmbeddingModel, LanguageModel
 from delaylake.plans.bronze import import_raw_tables
 from delaylake.plans.models import train_outcome_model
-from delaylake.plans.silver import SCHEDULES, WEATHER, rebuild_typed_table
-from delaylake.queries.dates import CYCLE_ENDS, SCORING_FROM
+from delaylake.plans.silver import SCHEDULES, WEATHER, rebuild_all, rebuild_typed_table
+from delaylake.plans.text_models import model_enricher, scored_notices, storing_embedder
+from delaylake.queries.dates import CYCLE_ENDS, LAST_MONTH, SCORING_FROM
 from delaylake.session import derive_session
-from delaylake.sources.datasets import Archive
+from delaylake.sources.datasets import Archive, LakeDataset
 from delaylake.sources.restore import waves
 from delaylake.storage.lake import Lake
 from delaylake.streaming import alerts, analysis, latest, routes, silver, task_chain
-from delaylake.streaming.batches import ONCE, await_all
+from delaylake.streaming.batches import ONCE
 
 # The least and the most of an archived table whose state one task should keep.
 _BYTES_PER_STATE_PARTITION = (128 * 2**10, 128 * 2**20)
@@ -46,13 +48,34 @@ def stream_enrich_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.notices.read().drop("loaded_at")
 
 
+def user_models_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    query_text: str = "berth congestion at night",
+    language_model: LanguageModel = TemplateLanguageModel(),
+    embedding_model: EmbeddingModel = TrigramEmbeddingModel(),
+    stream_from: datetime = LAST_MONTH,
+) -> DataFrame:
+    """Every notice as a user's two models read it, with its similarity to a text.
+
+    A full run handles the earlier notices, and a stream continues the same tables with the rest.
+    """
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    enrich, embed = model_enricher(lake, language_model), storing_embedder(lake, embedding_model)
+    import_raw_tables(archive.loaded(before=stream_from), lake, ["port_notices"])
+    rebuild_all(LakeDataset(lake), lake, enrich, embed, steps=())
+    followers = (silver.notices(lake, enrich), silver.embeddings(lake, embed))
+    _replay(archive.loaded(start=stream_from), lake, ["port_notices"], lambda: silver.catch_up(*followers))
+    return scored_notices(lake, query_text, embed)
+
+
 def stream_schedule_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay figures per route, kept right through corrections."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
 
     def work_off() -> None:
         silver.catch_up(silver.schedules(lake))
-        routes.track_route_delays(lake, lake.silver.schedules.read_stream(), ONCE).awaitTermination()
+        routes.track_route_delays(lake, ONCE).awaitTermination()
 
     _replay(archive, lake, ["vessel_schedules"], work_off)
     return routes.route_delays(lake)
@@ -85,10 +108,11 @@ def stream_vessel_last_position(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_ais_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reports, vessels and waiting vessels per hour."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
-    positions = flatten_positions(_stateful_feed(archive, lake, "ais_positions"))
+    positions = _sized_for_state(archive, lake, "ais_positions").silver.positions
 
     def work_off() -> None:
-        await_all(latest.track_hourly_traffic(lake, positions, ONCE))
+        silver.catch_up(silver.positions(lake))
+        latest.track_hourly_traffic(lake, positions, ONCE).awaitTermination()
 
     _replay(archive, lake, ["ais_positions"], work_off)
     return lake.gold.hourly_traffic.read()
@@ -98,11 +122,10 @@ def stream_notice_voyage_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     """Alerts for voyages that are due at a port soon after a delay notice."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
     enriching = silver.notices(lake, archive.cue_term_enricher())
-    notices, schedules = lake.silver.notices.read_stream(), _feed(lake, "vessel_schedules")
 
     def work_off() -> None:
-        silver.catch_up(enriching)
-        alerts.alert_voyages(lake, notices, schedules, ONCE).awaitTermination()
+        silver.catch_up(enriching, silver.schedules(lake))
+        alerts.alert_voyages(lake, ONCE).awaitTermination()
 
     _replay(archive, lake, ["port_notices", "vessel_schedules"], work_off)
     return lake.gold.voyage_alerts.read()
@@ -111,10 +134,10 @@ def stream_notice_voyage_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_saved_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close matches between arriving notices and the saved searches."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
-    embeddings, searches = embed_notices(_feed(lake, "port_notices")), archive.table("saved_searches")
 
     def work_off() -> None:
-        alerts.alert_saved_searches(lake, embeddings, searches, ONCE).awaitTermination()
+        silver.catch_up(silver.embeddings(lake))
+        alerts.alert_saved_searches(lake, archive.table("saved_searches"), ONCE).awaitTermination()
 
     _replay(archive, lake, ["port_notices"], work_off)
     return lake.gold.search_alerts.read()
@@ -126,10 +149,11 @@ def stream_delay_scoring(
     """Scores for the plans that arrive from a date on, by a model trained on what came before."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
     conditions = train_outcome_model(archive.loaded(before=scoring_from), lake)
-    model, plans = lake.gold.outcome_model.load(), _feed(lake, "vessel_schedules")
+    model = lake.gold.outcome_model.load()
 
     def work_off() -> None:
-        alerts.score_plans(lake, plans, model, conditions, ONCE).awaitTermination()
+        silver.catch_up(silver.schedules(lake))
+        alerts.score_plans(lake, model, conditions, ONCE).awaitTermination()
 
     _replay(archive.loaded(start=scoring_from), lake, ["vessel_schedules"], work_off)
     return lake.gold.plan_scores.read()
@@ -159,15 +183,14 @@ def task_graph_refresh(
     return lake.state.task_log.read()
 
 
-def _feed(lake: Lake, table: str) -> DataFrame:
-    return lake.bronze.raw[table].read_stream()
+def _sized_for_state(archive: Archive, lake: Lake, table: str) -> Lake:
+    """The lake through a session that splits state by a table's size, which Spark cannot do by itself."""
+    partitions = task_count(lake.spark, archive.size_bytes(table), *_BYTES_PER_STATE_PARTITION)
+    return Lake(derive_session(lake.spark, {"spark.sql.shuffle.partitions": partitions}), lake.root.path)
 
 
 def _stateful_feed(archive: Archive, lake: Lake, table: str) -> DataFrame:
-    """A feed whose streams split their state by the table's size, which Spark cannot do by itself."""
-    partitions = task_count(lake.spark, archive.size_bytes(table), *_BYTES_PER_STATE_PARTITION)
-    session = derive_session(lake.spark, {"spark.sql.shuffle.partitions": partitions})
-    return _feed(Lake(session, lake.root.path), table)
+    return _sized_for_state(archive, lake, table).bronze.raw[table].read_stream()
 
 
 def _replay(archive: Archive, lake: Lake, tables: Sequence[str], work_off: Callable[[], None]) -> None:

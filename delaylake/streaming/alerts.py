@@ -5,81 +5,74 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delaylake.concurrency import run_concurrently
 from delaylake.functions.text import hashed_word_vector
-from delaylake.functions.times import period_number, plus_hours, wall_clock
+from delaylake.functions.times import period_number, plus_hours
 from delaylake.ml.delay_classifier import score
 from delaylake.operators.embeddings import Embedder, packed_vectors
 from delaylake.operators.features import Conditions
-from delaylake.operators.frames import all_present, union_all
+from delaylake.operators.frames import all_present, prefiltered, union_all
 from delaylake.operators.joins import rows_per_key, salted_join, touched_by
 from delaylake.operators.search import embed_searches
 from delaylake.operators.similarity import at_least, exact_matcher
+from delaylake.operators.versions import version_of
 from delaylake.schemas import DELAY_NOTICE, DUE_VOYAGE, NOTICE_HEADER, VOYAGE_ALERT
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialized
-from delaylake.streaming.batches import DEFAULT_PERIOD, MicroBatch, start_stream
+from delaylake.storage.scratch import Workspace
+from delaylake.streaming.batches import DEFAULT_PERIOD, MicroBatch, follow
 
 WARNING_HOURS = 72
 MIN_ALERT_SIMILARITY = 0.4
 
 
 def alert_voyages(
-    lake: Lake,
-    enriched: DataFrame,
-    schedules: DataFrame,
-    period: timedelta | None = DEFAULT_PERIOD,
-    warning_hours: int = WARNING_HOURS,
+    lake: Lake, period: timedelta | None = DEFAULT_PERIOD, warning_hours: int = WARNING_HOURS
 ) -> StreamingQuery:
     """Alert, once, each voyage that is due at a port within ``warning_hours`` of a delay notice.
 
     Either side may come first by any length of time, so no watermark could ever free the state of
-    a stream-to-stream join. Both sides are kept in tables instead, of which a batch reads only the
-    stretch of time around its own rows.
+    a stream-to-stream join. Both sides are kept in tables instead, ordered by period. A batch reads
+    only the periods next to its own rows, and only the past alerts of the notices that it matches.
     """
-    alerts, seen_notices, seen_voyages = (
-        lake.gold.voyage_alerts,
-        lake.state.delay_notices,
-        lake.state.due_voyages,
-    )
+    alerts, seen_notices, seen_voyages = lake.gold.voyage_alerts, lake.state.delay_notices, lake.state.due_voyages
+
+    def arrivals(enriched: DataFrame, schedules: DataFrame) -> DataFrame:
+        due = schedules.withColumnRenamed("destination_port", "port_code")
+        both = union_all(
+            rows.select(*columns).where(all_present(*columns))
+            for rows, columns in ((enriched, DELAY_NOTICE), (due, DUE_VOYAGE))
+        )
+        return both.withColumn("period", period_number(F.coalesce("issued_at", "estimated_arrival"), warning_hours))
 
     def apply(batch: MicroBatch) -> None:
-        with materialized(batch.rows.distinct()) as new:
-            new_notices = new.where(all_present("doc_id")).select(*DELAY_NOTICE)
-            new_voyages = new.where(all_present("voyage_id")).select(*DUE_VOYAGE)
-            span = _span_around(new, warning_hours)
-            old_notices = batch.stored(seen_notices).where(F.col("issued_at").between(*span))
-            old_voyages = batch.stored(seen_voyages).where(F.col("estimated_arrival").between(*span))
+        with Workspace() as scratch:
+            new = scratch.store(batch.rows.distinct())
+            new_notices = new.where(all_present("doc_id")).select(*seen_notices.schema)
+            new_voyages = new.where(all_present("voyage_id")).select(*seen_voyages.schema)
+            old_notices = prefiltered(batch.stored(seen_notices), _also_in_period(new_voyages, -1), "period")
+            old_voyages = prefiltered(batch.stored(seen_voyages), _also_in_period(new_notices, 1), "period")
             # New voyages meet all notices and old voyages the new ones, so no pair is tried twice.
             notices = _by_pairing(union_all([old_notices, new_notices]), new_notices)
             voyages = _by_pairing(new_voyages, old_voyages)
-            with materialized(_matches(notices, voyages, warning_hours).distinct()) as matches:
-                raised_before = touched_by(batch.stored(alerts), matches, *VOYAGE_ALERT)
-                batch.write(alerts, matches.join(raised_before, list(VOYAGE_ALERT), "left_anti"))
+            matches = scratch.store(_matches(notices, voyages, warning_hours).distinct())
+            raised_before = touched_by(prefiltered(batch.stored(alerts), matches, "doc_id"), matches, *VOYAGE_ALERT)
+            batch.write(alerts, matches.join(raised_before, list(VOYAGE_ALERT), "left_anti"))
             run_concurrently(
                 lake.spark,
                 lambda: batch.write(seen_notices, new_notices),
                 lambda: batch.write(seen_voyages, new_voyages),
             )
 
-    due = schedules.withColumnRenamed("destination_port", "port_code")
-    arrivals = union_all(
-        rows.select(*columns).where(all_present(*columns))
-        for rows, columns in ((enriched, DELAY_NOTICE), (due, DUE_VOYAGE))
-    )
-    checkpoint = lake.state.checkpoint("voyage_alerts", lake.silver.notices, lake.silver.schedules)
-    return start_stream(arrivals, apply, checkpoint, period)
+    sources = [lake.silver.notices, lake.silver.schedules]
+    return follow(sources, apply, lake.state.checkpoint(f"voyage_alerts_{warning_hours}h", *sources), period, arrivals)
 
 
-def _span_around(arrivals: DataFrame, hours: int) -> tuple[Column, Column]:
-    """The earliest and the latest time that could match one of the arriving notices or voyages."""
-    time = F.coalesce("issued_at", "estimated_arrival")
-    earliest, latest = arrivals.agg(F.min(time), F.max(time)).first()
-    return plus_hours(wall_clock(earliest), -hours), plus_hours(wall_clock(latest), hours)
+def _also_in_period(rows: DataFrame, step: int) -> DataFrame:
+    return rows.withColumn("period", F.explode(F.array(F.col("period"), F.col("period") + step)))
 
 
 def _by_pairing(*parts: DataFrame) -> DataFrame:
@@ -94,13 +87,11 @@ def _matches(notices: DataFrame, voyages: DataFrame, hours: int) -> DataFrame:
     """
 
     def per_period(rows: DataFrame, time: str, name: str) -> DataFrame:
-        period = period_number(F.col(time), hours).alias("period")
-        return rows.groupBy(*rows.drop(time).columns, period).agg(
+        return rows.groupBy(*rows.drop(time).columns).agg(
             F.min(time).alias(f"first_{name}"), F.max(time).alias(f"last_{name}")
         )
 
-    this_and_next = F.explode(F.array(F.col("period"), F.col("period") + 1))
-    issued = per_period(notices, "issued_at", "issued").withColumn("period", this_and_next)
+    issued = _also_in_period(per_period(notices, "issued_at", "issued"), 1)
     due = per_period(voyages, "estimated_arrival", "due")
     keys = ["port_code", "period", "pairing"]
     return (
@@ -113,33 +104,32 @@ def _matches(notices: DataFrame, voyages: DataFrame, hours: int) -> DataFrame:
 
 def alert_saved_searches(
     lake: Lake,
-    embeddings: DataFrame,
     searches: DataFrame,
     period: timedelta | None = DEFAULT_PERIOD,
     min_similarity: float = MIN_ALERT_SIMILARITY,
     embed: Embedder = hashed_word_vector,
 ) -> StreamingQuery:
-    """Record each arriving notice's close matches among the saved ``searches``."""
+    """Record each newly embedded notice's close matches among the saved ``searches``."""
+    embeddings = lake.silver.embeddings
+    embeddings.require_model(version_of(embed))
     match = exact_matcher(embed_searches(searches, embed), at_least(min_similarity))
-    return start_stream(
-        packed_vectors(embeddings, F.col("embedding_vector"), *NOTICE_HEADER),
+    return follow(
+        [embeddings],
         lambda batch: batch.write(lake.gold.search_alerts, match(batch.rows)),
-        lake.state.checkpoint("search_alerts", lake.silver.embeddings),
+        lake.state.checkpoint("search_alerts", embeddings),
         period,
+        lambda rows: packed_vectors(rows, F.col("embedding_vector"), *NOTICE_HEADER),
     )
 
 
 def score_plans(
-    lake: Lake,
-    schedules: DataFrame,
-    model: PipelineModel,
-    conditions: Conditions,
-    period: timedelta | None = DEFAULT_PERIOD,
+    lake: Lake, model: PipelineModel, conditions: Conditions, period: timedelta | None = DEFAULT_PERIOD
 ) -> StreamingQuery:
     """Score each arriving schedule row that has no arrival yet, under fixed ``conditions``."""
-    return start_stream(
-        schedules.where(F.col("actual_arrival").isNull()),
+    return follow(
+        [lake.silver.schedules],
         lambda batch: batch.write(lake.gold.plan_scores, score(model, conditions.attach(batch.rows))),
         lake.state.checkpoint("plan_scores", lake.silver.schedules),
         period,
+        lambda rows: rows.where(F.col("actual_arrival").isNull()),
     )

@@ -3,43 +3,43 @@
 from __future__ import annotations
 
 import threading
-from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.concurrency import map_concurrently
+from delaylake.functions.text import hashed_word_vector
 from delaylake.operators.analysis import delay_analysis
+from delaylake.operators.embeddings import Embedder
 from delaylake.operators.enrichment import Enricher
 from delaylake.operators.frames import all_present, union_all
 from delaylake.operators.joins import lookup_join, touched_by
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialized
+from delaylake.storage.scratch import Workspace
 from delaylake.streaming import silver
-from delaylake.streaming.batches import ONCE, MicroBatch, repeat, start_stream
+from delaylake.streaming.batches import ONCE, MicroBatch, follow, repeat
 
 DEFAULT_TARGET_LAG = timedelta(minutes=15)
 
 
 def keep_fresh(
-    lake: Lake, enrich: Enricher, stop: threading.Event, target_lag: timedelta = DEFAULT_TARGET_LAG
+    lake: Lake,
+    enrich: Enricher,
+    stop: threading.Event,
+    target_lag: timedelta = DEFAULT_TARGET_LAG,
+    embed: Embedder = hashed_word_vector,
 ) -> None:
     """Refresh until ``stop`` is set, often enough that a raw row shows within ``target_lag``.
 
     A row that just misses one refresh waits for its end, for the pause, and for the next one.
     """
-    repeat(lambda: refresh(lake, enrich), lambda duration: target_lag - 2 * duration, stop)
+    repeat(lambda: refresh(lake, enrich, embed), lambda duration: target_lag - 2 * duration, stop)
 
 
-def refresh(lake: Lake, enrich: Enricher) -> None:
-    """Type and enrich the new rows of the four raw feeds, then bring the analysis up to date."""
-    silver.catch_up(
-        silver.positions(lake),
-        silver.weather(lake),
-        silver.schedules(lake),
-        silver.notices(lake, enrich),
-    )
+def refresh(lake: Lake, enrich: Enricher, embed: Embedder = hashed_word_vector) -> None:
+    """Type, enrich and embed the new rows of the four raw feeds, then bring the analysis up to date."""
+    silver.catch_up(*silver.all_followers(lake, enrich, embed))
     update_analysis(lake)
 
 
@@ -48,6 +48,7 @@ def update_analysis(lake: Lake) -> None:
 
     Positions and weather, by far the largest inputs, are folded into per-vessel and per-voyage
     totals and never read again. If one of the four tables was rebuilt, the analysis is rebuilt too.
+    Otherwise a refresh never rewrites the table: compacting it is a job of its own.
     """
     inputs = {
         "positions": (lake.silver.positions, ["vessel_mmsi", "vessel_name"]),
@@ -55,12 +56,15 @@ def update_analysis(lake: Lake) -> None:
         "schedules": (lake.silver.schedules, ["voyage_id"]),
         "notices": (lake.silver.notices, ["port_code"]),
     }
-    arrivals = union_all(
-        table.read_stream().select(F.lit(feed).alias("feed"), *columns)
-        for feed, (table, columns) in inputs.items()
-    )
-    checkpoint = lake.state.checkpoint("analysis", *(table for table, _ in inputs.values()))
-    start_stream(arrivals, lambda batch: _apply(lake, batch), checkpoint, ONCE).awaitTermination()
+    tables = [table for table, _ in inputs.values()]
+
+    def arrivals(*new: DataFrame) -> DataFrame:
+        feeds = zip(inputs.items(), new, strict=True)
+        return union_all(rows.select(F.lit(feed).alias("feed"), *columns) for (feed, (_, columns)), rows in feeds)
+
+    # One batch takes all that is new, since readers must never see a partly refreshed table.
+    checkpoint = lake.state.checkpoint("analysis", *tables)
+    follow(tables, lambda batch: _apply(lake, batch), checkpoint, ONCE, arrivals, bounded=False).awaitTermination()
 
 
 def _apply(lake: Lake, batch: MicroBatch) -> None:
@@ -69,18 +73,20 @@ def _apply(lake: Lake, batch: MicroBatch) -> None:
         F.count("wind_speed_knots").alias("wind_count"),
         F.max("wave_height_m").alias("max_wave_height"),
     )
-    with ExitStack() as scratch:
-        changes = scratch.enter_context(materialized(summary))
+    with Workspace() as scratch:
+        changes = scratch.store(summary)
         merges = (_merge_vessel_names, _merge_weather_totals)
         map_concurrently(lake.spark, lambda merge: merge(lake, batch, changes), merges)
 
-        schedules, totals = lake.silver.schedules.read(), lake.state.weather_totals.read()
+        schedules, notices = lake.silver.schedules.read(), lake.silver.notices.read()
+        vessels, totals = lake.state.vessel_names.read(), lake.state.weather_totals.read()
         if not batch.is_first:
             renamed = lake.state.vessel_names.read_label(batch.label)
-            schedules = scratch.enter_context(materialized(_affected_schedules(schedules, changes, renamed)))
+            schedules = scratch.store(_affected_schedules(schedules, changes, renamed))
+            notices = touched_by(notices, schedules.withColumnRenamed("destination_port", "port_code"), "port_code")
+            vessels = touched_by(vessels, schedules, "vessel_mmsi")
             totals = touched_by(totals, schedules, "voyage_id")
         weather = totals.withColumn("avg_wind_speed", F.try_divide("wind_sum", "wind_count"))
-        vessels, notices = lake.state.vessel_names.read(), lake.silver.notices.read()
         batch.write(lake.gold.analysis, delay_analysis(schedules, vessels, weather, notices))
 
 
@@ -114,12 +120,13 @@ def _merge_weather_totals(lake: Lake, batch: MicroBatch, changes: DataFrame) ->
 
 def _affected_schedules(schedules: DataFrame, changes: DataFrame, renamed: DataFrame) -> DataFrame:
     """All rows of each voyage with a new schedule row, observation, vessel name or port notice."""
-    ports = changes.select(F.col("port_code").alias("destination_port")).dropna()
-    touched = [
-        changes.where(F.col("feed").isin("schedules", "weather")),
-        lookup_join(schedules, renamed, "vessel_mmsi", "left_semi"),
-        lookup_join(schedules, ports, "destination_port", "left_semi"),
-    ]
+    ports = changes.select(F.col("port_code").alias("destination_port"), F.lit(True).alias("has_news")).dropna()
+    indirectly = (
+        lookup_join(schedules, renamed, "vessel_mmsi")
+        .transform(lookup_join, ports.distinct(), "destination_port")
+        .where(F.col("vessel_name").isNotNull() | F.col("has_news"))
+    )
+    touched = [changes.where(F.col("feed").isin("schedules", "weather")), indirectly]
     # Inside a struct null equals null, so the rows without a voyage id are refreshed as one group.
     voyage = F.struct("voyage_id").alias("voyage")
     voyages = union_all(rows.select(voyage) for rows in touched).distinct()

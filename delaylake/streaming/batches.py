@@ -9,13 +9,15 @@ from __future__ import annotations
 import posixpath
 import threading
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from delaylake.operators.frames import union_all
 from delaylake.storage.tables import KeyedTable, Table
 
 DEFAULT_PERIOD = timedelta(minutes=5)
@@ -74,6 +76,30 @@ def start_stream(
     return writer.foreachBatch(on_batch).start()
 
 
+def follow(
+    tables: Sequence[Table],
+    handle: Callable[[MicroBatch], None],
+    checkpoint: str,
+    period: timedelta | None,
+    combine: Callable[..., DataFrame] = lambda rows: rows,
+    skipped: Collection[str] = (),
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Call ``handle`` with ``combine`` of the new rows of each table, but for the ``skipped`` labels.
+
+    The stream reads the tables' receipts, so a batch lists and reads only the writes that are new. If
+    ``bounded``, a backlog is worked off in several batches, in the order in which it was written.
+    """
+
+    def on_receipts(batch: MicroBatch) -> None:
+        if new := [receipt for receipt in batch.rows.collect() if receipt.label not in skipped]:
+            own = ([receipt for receipt in new if receipt.table == number] for number in range(len(tables)))
+            handle(replace(batch, rows=combine(*map(Table.read_receipts, tables, own))))
+
+    feeds = (table.receipts(bounded).withColumn("table", F.lit(number)) for number, table in enumerate(tables))
+    return start_stream(union_all(feeds), on_receipts, checkpoint, period)
+
+
 def start_upserts(
     aggregate: DataFrame, table: KeyedTable, checkpoint: str, period: timedelta | None
 ) -> StreamingQuery:

@@ -7,11 +7,15 @@ the current vectors and the positions by day. All others read what 'silver' has
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from delaylake.operators.embeddings import Embedder
+from delaylake.operators.enrichment import Enricher
 from delaylake.operators.features import Conditions
 from delaylake.operators.payloads import flatten_positions
 from delaylake.operators.voyages import with_delay_hours
@@ -19,70 +23,69 @@ from delaylake.plans import merges
 from delaylake.sources.datasets import LakeDataset
 from delaylake.storage.lake import Lake
 from delaylake.streaming import alerts, latest, routes, silver
-from delaylake.streaming.batches import start_stream
+from delaylake.streaming.batches import follow
 
 Streams = list[StreamingQuery]
 
 
-def _silver(lake: Lake, period: timedelta | None) -> Streams:
-    followers = (
-        silver.positions(lake),
-        silver.weather(lake),
-        silver.schedules(lake),
-        silver.notices(lake, LakeDataset(lake).cue_term_enricher()),
-        silver.embeddings(lake),
-    )
-    return [follower.start(period) for follower in followers]
+@dataclass(frozen=True)
+class StreamSettings:
+    """How often a job's streams are triggered, and the text models for those that need one."""
 
+    period: timedelta | None
+    enrich: Enricher
+    embed: Embedder
 
-def _voyage_weather(lake: Lake, period: timedelta | None) -> Streams:
-    return [latest.track_voyage_weather(lake, lake.silver.weather.read_stream(), period)]
 
+def _silver(lake: Lake, settings: StreamSettings) -> Streams:
+    return [each.start(settings.period) for each in silver.all_followers(lake, settings.enrich, settings.embed)]
 
-def _last_positions(lake: Lake, period: timedelta | None) -> Streams:
-    return [latest.track_last_positions(lake, lake.silver.positions.read_stream(), period)]
 
+def _voyage_weather(lake: Lake, settings: StreamSettings) -> Streams:
+    return [latest.track_voyage_weather(lake, lake.silver.weather.read_stream(), settings.period)]
 
-def _hourly_traffic(lake: Lake, period: timedelta | None) -> Streams:
-    return latest.track_hourly_traffic(lake, lake.silver.positions.read_stream(), period)
 
+def _last_positions(lake: Lake, settings: StreamSettings) -> Streams:
+    return [latest.track_last_positions(lake, lake.silver.positions.read_stream(), settings.period)]
 
-def _route_delays(lake: Lake, period: timedelta | None) -> Streams:
-    return [routes.track_route_delays(lake, lake.silver.schedules.read_stream(), period)]
 
+def _hourly_traffic(lake: Lake, settings: StreamSettings) -> Streams:
+    return [latest.track_hourly_traffic(lake, lake.silver.positions, settings.period)]
 
-def _voyage_alerts(lake: Lake, period: timedelta | None) -> Streams:
-    notices, schedules = lake.silver.notices.read_stream(), lake.silver.schedules.read_stream()
-    return [alerts.alert_voyages(lake, notices, schedules, period)]
 
+def _route_delays(lake: Lake, settings: StreamSettings) -> Streams:
+    return [routes.track_route_delays(lake, settings.period)]
 
-def _search_alerts(lake: Lake, period: timedelta | None) -> Streams:
+
+def _voyage_alerts(lake: Lake, settings: StreamSettings) -> Streams:
+    return [alerts.alert_voyages(lake, settings.period)]
+
+
+def _search_alerts(lake: Lake, settings: StreamSettings) -> Streams:
     searches = lake.bronze.lookups["saved_searches"].read()
-    return [alerts.alert_saved_searches(lake, lake.silver.embeddings.read_stream(), searches, period)]
+    return [alerts.alert_saved_searches(lake, searches, settings.period, embed=settings.embed)]
 
 
-def _plan_scores(lake: Lake, period: timedelta | None) -> Streams:
+def _plan_scores(lake: Lake, settings: StreamSettings) -> Streams:
     data, model = LakeDataset(lake), lake.gold.outcome_model.load()
     conditions = Conditions.of(data.voyages(), data.weather(), data.notices()).stored()
-    return [alerts.score_plans(lake, lake.silver.schedules.read_stream(), model, conditions, period)]
+    return [alerts.score_plans(lake, model, conditions, settings.period)]
 
 
-def _merges(lake: Lake, period: timedelta | None) -> Streams:
-    def follow(name: str, rows: DataFrame, merge: Callable[[Lake, DataFrame, str], None]) -> StreamingQuery:
-        checkpoint = lake.state.checkpoint(name)
-        return start_stream(rows, lambda batch: merge(lake, batch.rows, batch.label), checkpoint, period)
+def _merges(lake: Lake, settings: StreamSettings) -> Streams:
+    def merging(name: str, source: str, merge: Callable[[Lake, DataFrame, str], None], prepare) -> StreamingQuery:
+        tables, checkpoint = [lake.bronze.raw[source]], lake.state.checkpoint(name)
+        return follow(tables, lambda batch: merge(lake, batch.rows, batch.label), checkpoint, settings.period, prepare)
 
-    schedules, notices, positions = (
-        lake.bronze.raw[name].read_stream() for name in ("vessel_schedules", "port_notices", "ais_positions")
-    )
+    merge_embeddings = partial(merges.merge_embeddings, embed=settings.embed)
     return [
-        follow("current_voyages", with_delay_hours(schedules), merges.merge_schedules),
-        follow("current_embeddings", notices, merges.merge_embeddings),
-        follow("positions_by_day", flatten_positions(positions), merges.merge_positions_by_day),
+        merging("current_voyages", "vessel_schedules", merges.merge_schedules, with_delay_hours),
+        merging("current_embeddings", "port_notices", merge_embeddings, lambda notices: notices),
+        merging("positions_by_day", "ais_positions", merges.merge_positions_by_day, flatten_positions),
     ]
 
 
-STREAMS: dict[str, Callable[[Lake, timedelta | None], Streams]] = {
+STREAMS: dict[str, Callable[[Lake, StreamSettings], Streams]] = {
     "silver": _silver,
     "merges": _merges,
     "voyage-weather": _voyage_weather,

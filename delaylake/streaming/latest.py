@@ -1,7 +1,7 @@
 """Running figures per voyage, per vessel and per hour, kept by streaming aggregates.
 
-Each function takes a stream of typed rows. Spark's state store carries the figures between batches,
-and each task reduces a hot key to one row before the shuffle.
+Spark's state store carries the figures between batches, and each task reduces a hot key to one row
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from delaylake.concurrency import run_concurrently
 from delaylake.functions.times import EPOCH, hour_number, plus_hours, wall_clock
-from delaylake.operators.frames import all_present, greatest_per_key, thin_out_copies
+from delaylake.operators.frames import all_present, greatest_per_key, thin_out_copies, union_all
+from delaylake.operators.joins import lookup_join
 from delaylake.operators.tracks import is_anchored, is_fix
 from delaylake.schemas import POSITION
 from delaylake.storage.lake import Lake
-from delaylake.streaming.batches import DEFAULT_PERIOD, start_stream, start_upserts
+from delaylake.storage.scratch import materialized
+from delaylake.storage.tables import Table
+from delaylake.streaming.batches import DEFAULT_PERIOD, MicroBatch, start_stream, start_upserts
 
 MAX_LATENESS_HOURS = 24
 
@@ -56,33 +60,53 @@ def track_last_positions(
 
 
 def track_hourly_traffic(
-    lake: Lake, positions: DataFrame, period: timedelta | None = DEFAULT_PERIOD
-) -> list[StreamingQuery]:
+    lake: Lake, positions: Table, period: timedelta | None = DEFAULT_PERIOD
+) -> StreamingQuery:
     """Keep exact counts of distinct reports, vessels and anchored vessels per hour of event time.
 
-    Reports without a vessel, from the future or over a day late go to a side table. Provided that
-    rows arrive in load order, the watermark drops no other report, and it frees the state of each
-    hour once that can no longer change.
+    Reports without a vessel, from the future or over a day late go to a side table. The watermark
+    frees the state of each hour once loads that come in order can no longer change it. If a load
+    comes out of order and touches such an hour, that hour is counted anew from the table.
     """
     loaded = F.col("loaded_at")
     timely = F.col("position_ts").between(plus_hours(loaded, -MAX_LATENESS_HOURS), loaded)
     accepted = F.coalesce(all_present("vessel_mmsi") & timely, F.lit(False))
-    counts = start_upserts(
-        _hourly_counts(positions.where(accepted)),
-        lake.gold.hourly_traffic,
-        lake.state.checkpoint("hourly_traffic", lake.silver.positions),
-        period,
+    hour = hour_number(F.col("position_ts"))
+    traffic, open_hours = lake.gold.hourly_traffic, MAX_LATENESS_HOURS + 1
+
+    def publish(batch: MicroBatch) -> None:
+        with materialized(batch.rows) as results:
+            updates = results.where(all_present("hour_start")).select(*traffic.schema)
+            newest = union_all([updates, batch.stored(traffic)]).agg(F.max("hour_start")).first()[0]
+            is_closed = F.col("touched") <= hour_number(wall_clock(newest)) - open_hours
+            reopened = results.where(is_closed).select("touched").distinct()
+            first, last = reopened.agg(F.min("touched"), F.max("touched")).first()
+            if first is not None:
+                span = F.col("position_ts").between(_hour_start(first), _hour_start(last + 1))
+                reports = positions.read().where(accepted & span).withColumn("touched", hour)
+                recounted = _hourly_counts(_marks(lookup_join(reports, reopened, "touched", "left_semi")))
+                updates = union_all([updates.join(recounted, "hour_start", "left_anti"), recounted])
+            set_aside = results.where(all_present("uncounted")).select("uncounted.*")
+            run_concurrently(
+                lake.spark,
+                lambda: batch.write(traffic, updates),
+                lambda: batch.write(lake.silver.uncounted_positions, set_aside),
+            )
+
+    arrivals = positions.read_stream()
+    marks = thin_out_copies(_marks(arrivals.where(accepted))).withWatermark("hour", f"{open_hours} hours")
+    traces = arrivals.select(
+        F.when(accepted, hour).alias("touched"), F.when(~accepted, F.struct("*")).alias("uncounted")
     )
-    set_aside = start_stream(
-        positions.where(~accepted),
-        lambda batch: batch.write(lake.silver.uncounted_positions, batch.rows),
-        lake.state.checkpoint("uncounted_positions", lake.silver.positions),
-        period,
-    )
-    return [counts, set_aside]
+    checkpoint = lake.state.checkpoint("hourly_traffic", positions)
+    return start_stream(union_all([_hourly_counts(marks), traces]), publish, checkpoint, period, "update")
+
 
+def _hour_start(number: int | Column) -> Column:
+    return plus_hours(wall_clock(EPOCH), number)
 
-def _hourly_counts(positions: DataFrame) -> DataFrame:
+
+def _marks(positions: DataFrame) -> DataFrame:
     """Streams have no distinct counts, so a report leaves one mark per count and repeats are dropped."""
     never = F.lit(None).cast("timestamp_ntz")
 
@@ -96,15 +120,14 @@ def _hourly_counts(positions: DataFrame) -> DataFrame:
     )
     # A watermark needs a zoned timestamp. Reading the wall clock as UTC keeps every hour distinct.
     hour = F.timestamp_seconds(hour_number(F.col("position_ts")) * 3_600)
-    hour_start = plus_hours(wall_clock(EPOCH), F.unix_seconds("hour") / 3_600)
+    return positions.select(hour.alias("hour"), "vessel_mmsi", F.inline(marks)).where(all_present("counts_for"))
+
+
+def _hourly_counts(marks: DataFrame) -> DataFrame:
     names = ("reports", "vessels", "anchored_vessels")
     return (
-        positions.select(hour.alias("hour"), "vessel_mmsi", F.inline(marks))
-        .where(all_present("counts_for"))
-        .transform(thin_out_copies)
-        .withWatermark("hour", f"{MAX_LATENESS_HOURS + 1} hours")
-        .dropDuplicates()
+        marks.dropDuplicates()
         .groupBy("hour")
         .agg(*(F.count_if(F.col("counts_for") == name).alias(name) for name in names))
-        .select(hour_start.alias("hour_start"), *names)
+        .select(_hour_start(F.unix_seconds("hour") / 3_600).alias("hour_start"), *names)
     )

@@ -12,15 +12,13 @@ from delaylake.operators.frames import all_present
 from delaylake.operators.voyages import ROUTE, voyage_revisions
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import materialized
-from delaylake.streaming.batches import DEFAULT_PERIOD, MicroBatch, start_stream
+from delaylake.streaming.batches import DEFAULT_PERIOD, MicroBatch, follow
 
 _COUNTS = ("voyages", "arrived_voyages", "late_voyages")
 
 
-def track_route_delays(
-    lake: Lake, schedules: DataFrame, period: timedelta | None = DEFAULT_PERIOD
-) -> StreamingQuery:
-    """Keep totals per route over the current row of each voyage, from a stream of typed schedules.
+def track_route_delays(lake: Lake, period: timedelta | None = DEFAULT_PERIOD) -> StreamingQuery:
+    """Keep totals per route over the current row of each voyage, as typed schedules arrive.
 
     A newer row takes back what its voyage contributed before, even on another route. Only the
     routes that a batch touches are written.
@@ -40,7 +38,7 @@ def track_route_delays(
             batch.write(counted, revisions)
 
     checkpoint = lake.state.checkpoint("route_delays", lake.silver.schedules)
-    return start_stream(schedules, apply, checkpoint, period)
+    return follow([lake.silver.schedules], apply, checkpoint, period)
 
 
 def route_delays(lake: Lake) -> DataFrame:

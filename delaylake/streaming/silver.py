@@ -11,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from delaylake.functions.text import hashed_word_vector
 from delaylake.operators.embeddings import Embedder, embed_notices
-from delaylake.operators.enrichment import Enricher
-from delaylake.operators.joins import lookup_join
+from delaylake.operators.enrichment import Enricher, failures
 from delaylake.operators.payloads import flatten_positions, flatten_weather
+from delaylake.operators.versions import version_of
 from delaylake.operators.voyages import with_delay_hours
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialized
 from delaylake.storage.tables import Table
-from delaylake.streaming.batches import DEFAULT_PERIOD, ONCE, MicroBatch, await_all, start_stream
+from delaylake.streaming.batches import DEFAULT_PERIOD, ONCE, MicroBatch, await_all, follow
 
 
 @dataclass(frozen=True)
@@ -26,7 +25,7 @@ class Follower:
     """Keeps ``target`` equal to ``transform`` of ``source`` by working on new rows only.
 
     It takes over from a batch rebuild of the target at any time: it then starts anew and passes
-    over the loads that the rebuilt table already holds.
+    over the writes that the rebuild noted as consumed.
     """
 
     lake: Lake
@@ -43,21 +42,16 @@ class Follower:
         """Start the stream. ``then`` gets each batch's written rows before they count as consumed."""
 
         def append(batch: MicroBatch) -> None:
-            if batch.is_first and self.target.labels():
-                self._take_over(batch)
-            else:
-                self.target.append(self.transform(batch.rows), batch.label)
+            if not self.target.holds(batch.label):
+                rows = self.transform(batch.rows)
+                if (failed := failures(rows)) is not None:
+                    self.lake.silver.failed_notices.append(failed, batch.label)
+                self.target.append(rows, batch.label)
             if then is not None:
                 then(self.target.read_label(batch.label))
 
-        feed = self.lake.bronze.raw[self.source].read_stream()
-        return start_stream(feed, append, self.lake.state.checkpoint(self.name, self.target), period)
-
-    def _take_over(self, batch: MicroBatch) -> None:
-        # Once stored, the load times are known to be few, so the raw rows need no shuffle.
-        with materialized(self.target.read().select("loaded_at").distinct()) as held:
-            unseen = lookup_join(batch.rows, held, "loaded_at", "left_anti")
-            self.target.append(self.transform(unseen), batch.label)
+        source, checkpoint = self.lake.bronze.raw[self.source], self.lake.state.checkpoint(self.name, self.target)
+        return follow([source], append, checkpoint, period, skipped=set(self.target.notes().get("consumed", ())))
 
 
 def positions(lake: Lake) -> Follower:
@@ -76,16 +70,23 @@ def schedules(lake: Lake) -> Follower:
 
 
 def notices(lake: Lake, enrich: Enricher) -> Follower:
-    """Enriches new notices."""
+    """Enriches new notices. It refuses a table that another model wrote."""
+    lake.silver.notices.require_model(version_of(enrich), claim=True)
     return Follower(lake, "notices", "port_notices", lake.silver.notices, enrich)
 
 
 def embeddings(lake: Lake, embed: Embedder = hashed_word_vector) -> Follower:
-    """Embeds new notices."""
+    """Embeds new notices. It refuses a table that another model wrote."""
     target = lake.silver.embeddings
+    target.require_model(version_of(embed), claim=True)
     return Follower(lake, "embeddings", "port_notices", target, lambda rows: embed_notices(rows, embed))
 
 
+def all_followers(lake: Lake, enrich: Enricher, embed: Embedder = hashed_word_vector) -> list[Follower]:
+    """One follower for each of the five silver tables that have a row per raw row."""
+    return [positions(lake), weather(lake), schedules(lake), notices(lake, enrich), embeddings(lake, embed)]
+
+
 def catch_up(*followers: Follower) -> None:
     """Let the followers work off what has arrived so far, side by side."""
     await_all([follower.start(ONCE) for follower in followers])

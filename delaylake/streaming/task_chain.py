@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import logging
 import threading
+from collections import defaultdict
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from delaylake.concurrency import map_concurrently
+from delaylake.concurrency import run_concurrently
+from delaylake.functions.text import hashed_word_vector
+from delaylake.operators.analysis import analysis_size
+from delaylake.operators.embeddings import Embedder
 from delaylake.operators.enrichment import Enricher
 from delaylake.operators.frames import report_frame
 from delaylake.storage.lake import Lake
+from delaylake.storage.tables import Table
 from delaylake.streaming import silver
 from delaylake.streaming.analysis import update_analysis
 from delaylake.streaming.batches import DEFAULT_PERIOD, ONCE, repeat
@@ -20,48 +26,74 @@ log = logging.getLogger(__name__)
 
 
 def run_cycles(
-    lake: Lake, enrich: Enricher, stop: threading.Event, period: timedelta = DEFAULT_PERIOD
+    lake: Lake,
+    enrich: Enricher,
+    stop: threading.Event,
+    period: timedelta = DEFAULT_PERIOD,
+    embed: Embedder = hashed_word_vector,
 ) -> None:
     """Run a cycle every ``period``.
 
     Setting ``stop`` suspends the chain after the current cycle. Calling this again, from any
     process, resumes it where the checkpoints say it was.
     """
-    repeat(lambda: run_cycle(lake, enrich), lambda duration: period - duration, stop)
+    repeat(lambda: run_cycle(lake, enrich, embed), lambda duration: period - duration, stop)
 
 
-def run_cycle(lake: Lake, enrich: Enricher) -> None:
+def run_cycle(lake: Lake, enrich: Enricher, embed: Embedder = hashed_word_vector) -> None:
     """Run the chain once and add its three tasks to the task log.
 
-    Nothing runs without new positions, and 'enrich' also needs new notices. The later tasks run
-    inside the micro-batch of the first: if one fails, the positions are not consumed, and the next
-    cycle repeats the chain without appending them again.
+    Nothing runs without new positions. 'flatten' also types new schedules and weather, and 'enrich',
+    which needs new notices, also embeds them. The later tasks run inside the micro-batch of the first:
+    if one fails, the positions are not consumed, and the next cycle repeats the chain without
+    appending them again. An idle cycle reads no table.
     """
-    new_rows: dict[str, int] = {}
+    writes: dict[str, list[int]] = defaultdict(list)
 
     def after_enrich(written: DataFrame) -> None:
-        new_rows["enrich"] = written.count()
+        writes["enrich"].append(written.count())
 
     def after_flatten(written: DataFrame) -> None:
-        new_rows["flatten"] = written.count()
-        silver.notices(lake, enrich).start(ONCE, then=after_enrich).awaitTermination()
+        writes["flatten"].append(written.count())
+        silver.catch_up(silver.schedules(lake), silver.weather(lake))
+        run_concurrently(
+            lake.spark,
+            lambda: silver.notices(lake, enrich).start(ONCE, then=after_enrich).awaitTermination(),
+            lambda: silver.catch_up(silver.embeddings(lake, embed)),
+        )
         update_analysis(lake)
-        new_rows["refresh"] = 0
+        writes["refresh"] = []
 
     silver.positions(lake).start(ONCE, then=after_flatten).awaitTermination()
+    _log_cycle(lake, dict(writes))
 
-    task_log = lake.state.task_log
+
+def _log_cycle(lake: Lake, writes: dict[str, list[int]]) -> None:
+    task_log, analysis = lake.state.task_log, lake.gold.analysis
     cycle = len(task_log.labels()) + 1
+    before = (lake.state.task_sizes / f"{cycle - 1}.json").read_json() or {}
+
+    def count_analysis() -> int:
+        if "refresh" in writes:
+            return analysis_size(lake.silver.schedules.read(), lake.silver.notices.read())
+        return analysis.read().count()
+
     targets = {
-        "flatten": lake.silver.positions,
-        "enrich": lake.silver.notices,
-        "refresh": lake.gold.analysis,
+        "flatten": (lake.silver.positions, lambda: lake.silver.positions.read().count()),
+        "enrich": (lake.silver.notices, lambda: lake.silver.notices.read().count()),
+        "refresh": (analysis.revisions, count_analysis),
     }
-    sizes = map_concurrently(lake.spark, lambda target: target.read().count(), targets.values())
-    entries = [
-        (cycle, task, task in new_rows, new_rows.get(task, 0), size)
-        for task, size in zip(targets, sizes, strict=True)
-    ]
+    sizes = {task: _size(*target, before.get(task), writes.get(task, [])) for task, target in targets.items()}
+    entries = [(cycle, task, task in writes, sum(writes.get(task, [])), size["rows"]) for task, size in sizes.items()]
     for entry in entries:
         log.info("cycle %d, task %s: ran=%s, %d new rows, %d rows in its table", *entry)
     task_log.append(report_frame(lake.spark, entries, task_log.schema), f"cycle-{cycle:08d}")
+    (lake.state.task_sizes / f"{cycle}.json").write_json(sizes)
+
+
+def _size(table: Table, count: Callable[[], int], before: dict | None, appended: list[int]) -> dict:
+    """The last cycle's size plus what this one appended. Only if there were other writes is it counted."""
+    before = before or {"version": 0, "writes": 0, "rows": 0}
+    now = {"version": table.version, "writes": len(table.labels())}
+    is_explained = now == {"version": before["version"], "writes": before["writes"] + len(appended)}
+    return now | {"rows": before["rows"] + sum(appended) if is_explained else count()}

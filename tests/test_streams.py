@@ -6,6 +6,7 @@ import json
 import threading
 from datetime import timedelta
 from itertools import count
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,14 +14,15 @@ from pyspark.errors import StreamingQueryException
 from delaylake import schemas
 from delaylake.operators.enrichment import cue_term_enricher
 from delaylake.plans import gold
-from delaylake.plans.bronze import import_raw_tables
-from delaylake.plans.silver import SCHEDULES, rebuild_typed_table
+from delaylake.plans.bronze import import_raw_tables, load_landing
+from delaylake.plans.silver import SCHEDULES, rebuild_typed_table, search_notices
 from delaylake.queries.replays import task_graph_refresh
 from delaylake.sources.datasets import Archive, LakeDataset
+from delaylake.storage import tables
 from delaylake.streaming import alerts, analysis, latest, routes, silver, task_chain
-from delaylake.streaming.batches import ONCE, await_all, repeat
+from delaylake.streaming.batches import ONCE, follow, repeat
 from tests.awkward import TERMS
-from tests.support import assert_same_rows, at, failing_write, frame, rows_of, sql_result, write_archive
+from tests.support import assert_same_rows, at, failing_write, frame, rows_of, sql_result, write_archive, write_files
 
 DAY = at("2025-03-09")
 
@@ -47,9 +49,10 @@ def crash_then_resume(table, run) -> None:
     run()
 
 
-def test_a_follower_takes_over_from_a_rebuild_without_doubling_rows(lake, add):
+@pytest.mark.parametrize("apart", [0, 1], ids=["same load time", "distinct load times"])
+def test_a_follower_takes_over_from_a_rebuild_without_losing_or_doubling_rows(lake, add, apart):
     def arrive(number: int) -> None:
-        add(lake.bronze.raw["vessel_schedules"], {"voyage_id": f"V{number}", "loaded_at": hours(number)})
+        add(lake.bronze.raw["vessel_schedules"], {"voyage_id": f"V{number}", "loaded_at": hours(number * apart)})
 
     arrive(1)
     silver.catch_up(silver.schedules(lake))
@@ -63,6 +66,59 @@ def test_a_follower_takes_over_from_a_rebuild_without_doubling_rows(lake, add):
     assert lake.silver.schedules.labels() == labels
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches_in_the_order_of_writing(spark, lake, add, monkeypatch):
+    monkeypatch.setattr(tables, "RECEIPTS_PER_BATCH", 2)
+    monkeypatch.setattr(tables, "BYTES_PER_RECEIPT", 8_000)
+    table, batches = lake.silver.weather, []
+    for voyage in "cba":
+        add(table, {"voyage_id": voyage})
+    large = [(f"large-{number:02d}",) for number in range(24)]
+    table.append(frame(spark, table.schema, [{"voyage_id": name} for (name,) in large]).repartition(24), "large")
+    checkpoint = lake.state.checkpoint("backlog")
+    follow([table], lambda batch: batches.append(rows_of(batch.rows, "voyage_id")), checkpoint, ONCE).awaitTermination()
+    assert batches[0] == [("b",), ("c",)] and batches[1][0] == ("a",) and len(batches) > 3
+    assert sorted(sum(batches, [])) == [("a",), ("b",), ("c",), *large]
+
+
+def test_a_write_that_died_before_its_receipt_reaches_the_feed_when_repeated(spark, lake):
+    table = lake.bronze.raw["vessel_schedules"]
+    rows = frame(spark, table.schema, [{"voyage_id": "V1"}])
+    with mock.patch.object(tables, "_leave_receipts", side_effect=OSError), pytest.raises(OSError):
+        table.append(rows, "one")
+    table.append(rows, "one")
+    silver.catch_up(silver.schedules(lake))
+    assert rows_of(lake.silver.schedules.read(), "voyage_id") == [("V1",)]
+
+
+class StopAfter(threading.Event):
+    """Stops a loop in its last pause. It does not wait, but calls one function per pause."""
+
+    def __init__(self, *actions) -> None:
+        super().__init__()
+        self.actions, self.pauses = list(actions), []
+
+    def wait(self, timeout=None) -> bool:
+        self.pauses.append(timedelta(seconds=timeout))
+        (self.actions.pop(0) if self.actions else self.set)()
+        return self.is_set()
+
+
+@pytest.mark.parametrize("loop", [analysis.keep_fresh, task_chain.run_cycles])
+def test_the_loops_bring_every_loaded_feed_to_the_analysis_and_to_search(lake, enrich, tmp_path, loop):
+    files = {
+        "ais/a.json": '{"vessel_mmsi": "1", "vessel_name": "Alba"}',
+        "weather/w.json": '{"voyage_id": "V1", "wave_height_m": 4}',
+        "schedules/s.csv": "header\nV1,1,O,P,2025-03-01 08:00:00,2025-03-01 14:00:00",
+        "port_notices/n.json": '{"doc_id": "N1", "port_code": "P", "doc_text": "Dense fog."}',
+    }
+    stop = StopAfter(lambda: load_landing(lake, write_files(tmp_path / "landing", files)))
+    loop(lake, enrich, stop, timedelta(minutes=10))
+    shown = rows_of(lake.gold.analysis.read(), "vessel_name", "delay_hours", "max_wave_height", "delay_category")
+    assert shown == [("Alba", 6, 4.0, "weather")]
+    assert rows_of(search_notices(lake, "fog"), "doc_id") == [("N1",)]
+    assert len(stop.pauses) == 2 and all(timedelta(0) < pause < timedelta(minutes=10) for pause in stop.pauses)
+
+
 def test_a_follower_with_a_period_keeps_running(lake, add):
     query = silver.schedules(lake).start(timedelta(milliseconds=100))
     try:
@@ -121,6 +177,10 @@ def test_a_failed_task_is_made_up_for_in_the_next_cycle(spark, lake, add, enrich
         ("refresh", True, 0, 1),
     ]
 
+    with mock.patch.multiple(tables.Table, read=None, read_label=None):
+        task_chain.run_cycle(lake, enrich)
+    assert rows_of(lake.state.task_log.read().where("cycle = 3"), "ran", "target_rows") == [(False, 1)] * 3
+
 
 def test_the_task_log_accounts_for_every_row_once(spark, data_root):
     sample = data_root / "sf0.001"
@@ -160,7 +220,7 @@ def test_a_corrected_voyage_is_taken_back_once(lake, add, table):
         add(lake.silver.schedules, row | {"loaded_at": hours(load)})
 
     def run() -> None:
-        routes.track_route_delays(lake, lake.silver.schedules.read_stream(), ONCE).awaitTermination()
+        routes.track_route_delays(lake, ONCE).awaitTermination()
 
     arrive("A", 5, load=1)
     run()
@@ -203,9 +263,9 @@ def test_hourly_counts_take_reports_a_day_late_and_then_free_their_state(lake, a
             for ship, sent, load in reports
         ]
         add(lake.silver.positions, *rows)
-        queries = latest.track_hourly_traffic(lake, lake.silver.positions.read_stream(), ONCE)
-        await_all(queries)
-        return sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
+        query = latest.track_hourly_traffic(lake, lake.silver.positions, ONCE)
+        query.awaitTermination()
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
     run(("A", 2.5, 2.5), ("A", 26.5, 26.5), ("future", 9000, 26.5))
     run(("A", 2.5, 26.5), ("B", 2.5, 26.5), ("too late", 2.4, 26.5))
@@ -215,6 +275,10 @@ def test_hourly_counts_take_reports_a_day_late_and_then_free_their_state(lake, a
     assert rows_of(lake.silver.uncounted_positions.read(), "vessel_mmsi") == [("future",), ("too late",)]
     assert state_rows == 3
 
+    # A load that comes days out of order: its new report is counted, and its repeated one is not.
+    assert run(("C", 2.7, 3), ("A", 2.5, 3)) == 3
+    assert rows_of(lake.gold.hourly_traffic.read()) == [(hours(2), 3, 3, 0), *expected[1:]]
+
 
 @pytest.mark.parametrize("table", ["voyage_alerts", "due_voyages"])
 def test_an_alert_is_raised_once_whichever_side_comes_first(lake, add, table):
@@ -227,8 +291,7 @@ def test_an_alert_is_raised_once_whichever_side_comes_first(lake, add, table):
         add(lake.silver.schedules, row)
 
     def run() -> None:
-        streams = lake.silver.notices.read_stream(), lake.silver.schedules.read_stream()
-        alerts.alert_voyages(lake, *streams, ONCE).awaitTermination()
+        alerts.alert_voyages(lake, ONCE).awaitTermination()
 
     notice("notice first")
     voyage("voyage first", 0)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,15 +16,16 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 import tests
-from delaylake.operators.offline_models import TrigramEmbeddingModel
+from delaylake.operators.offline_models import TemplateLanguageModel, TrigramEmbeddingModel
 from delaylake.operators.text_models import INSTRUCTIONS, CallPolicy, model_embedder
 from delaylake.plans import text_models
 from delaylake.plans.bronze import import_raw_tables
-from delaylake.plans.silver import rebuild_enriched_notices
-from delaylake.queries import notices
+from delaylake.plans.silver import rebuild_all, rebuild_embeddings, rebuild_enriched_notices, search_notices
+from delaylake.queries import notices, replays
 from delaylake.sources.datasets import Archive
+from delaylake.storage.tables import ModelMismatch
 from delaylake.streaming import silver
-from tests.support import at, frame, rows_of, write_archive
+from tests.support import assert_same_rows, at, frame, rows_of, write_archive
 
 cloudpickle.register_pickle_by_value(tests)
 
@@ -42,14 +46,19 @@ class UnreliableModel:
         return [text for call in self.folder.glob("*.json") for text in json.loads(call.read_text())]
 
     def complete(self, prompts):
-        texts = [prompt.removeprefix(INSTRUCTIONS) for prompt in prompts]
+        return [self._reply(text) for text in self._accept([each.removeprefix(INSTRUCTIONS) for each in prompts])]
+
+    def embed(self, texts):
+        return TrigramEmbeddingModel().embed(self._accept(texts))
+
+    def _accept(self, texts):
         first_flaky = "flaky" in texts and "flaky" not in self.sent()
         record = self.folder / uuid.uuid4().hex
         record.write_text(json.dumps(texts))
         record.rename(record.with_suffix(".json"))
         if "poison" in texts or first_flaky:
             raise ConnectionError("no answer")
-        return [self._reply(text) for text in texts]
+        return texts
 
     def _reply(self, text: str) -> str:
         if text == "garbled":
@@ -112,12 +121,68 @@ def test_a_long_text_is_embedded_whole(spark):
     model = TrigramEmbeddingModel()
     head, tail = "a" * model.max_chars, "the very end"
     texts = frame(spark, {"text": "string"}, [(head + tail,), (" ",), (None,)])
-    vectors = [row[0] for row in texts.select(model_embedder(model, batch_size=1)(F.col("text"))).collect()]
+    vectors = [row[0] for row in texts.select(model_embedder(model, POLICY)(F.col("text"))).collect()]
     pooled = np.average(model.embed([head, tail]), axis=0, weights=[len(head), len(tail)])
     np.testing.assert_allclose(vectors[0], pooled / np.linalg.norm(pooled), atol=1e-6)
     assert vectors[1:] == [None, None]
 
 
+def test_a_stopped_embedding_job_sends_only_what_it_had_not_published(spark, lake, tmp_path):
+    texts, model = ["flaky", *(f"text {number}" for number in range(8))], UnreliableModel(tmp_path / "calls")
+    archive = archive_of(spark, tmp_path / "archive", texts * 2)
+    embed = text_models.storing_embedder(lake, model, replace(POLICY, texts_per_write=3))
+    table, append = lake.silver.text_vectors, lake.silver.text_vectors.append
+
+    def append_then_crash(rows, label) -> None:
+        append(rows, label)
+        raise OSError("crash made up for the test")
+
+    with mock.patch.object(table, "append", append_then_crash), pytest.raises(OSError, match="crash"):
+        rebuild_embeddings(archive, lake, embed)
+    published = Counter(model.sent())
+    rebuild_embeddings(archive, lake, embed)
+    assert 0 < len(published) < len(texts) == table.read().count()
+    assert set(Counter(model.sent()) - published) == set(texts) - set(published)
+    assert model.sent().count("flaky") == 2
+    assert lake.silver.embeddings.read().where("embedding_vector IS NOT NULL").count() == 2 * len(texts)
+
+
+def test_streams_and_searches_refuse_tables_of_another_model(spark, lake, tmp_path):
+    archive, model = archive_of(spark, tmp_path / "archive", ["fog", "calm"]), UnreliableModel(tmp_path / "calls")
+    enrich, embed = text_models.model_enricher(lake, model, POLICY), text_models.storing_embedder(lake, model)
+    rebuild_all(archive, lake, enrich, embed, steps=())
+    for mismatch in (
+        lambda: silver.notices(lake, archive.cue_term_enricher()),
+        lambda: silver.embeddings(lake),
+        lambda: search_notices(lake, "fog"),
+    ):
+        with pytest.raises(ModelMismatch, match=model.version):
+            mismatch()
+    assert search_notices(lake, "foggy", embed=embed).first().doc_id == "N0"
+
+    import_raw_tables(archive_of(spark, tmp_path / "later", ["garbled"]), lake, ["port_notices"])
+    silver.catch_up(silver.notices(lake, enrich))
+    assert rows_of(lake.silver.failed_notices.read(), "doc_text") == [("garbled",)]
+
+
+def test_a_full_run_and_a_stream_together_give_what_one_run_gives(spark, data_root):
+    class Moody(TemplateLanguageModel):
+        def complete(self, prompts):
+            return [reply if len(reply) % 7 else "?" for reply in super().complete(prompts)]
+
+    sample, embedding_model = Archive(spark, str(data_root / "sf0.001")), TrigramEmbeddingModel()
+    found = replays.user_models_end_to_end(spark, sample.path, "dense fog", Moody(), embedding_model).toArrow()
+    in_one_run = notices.enrich_with_language_model(spark, sample.path, Moody())
+    assert_same_rows(found, in_one_run.drop("doc_text", "model_version"))
+    assert 0 < found["error"].null_count < found.num_rows
+    assert set(found["model_version"].to_pylist()) == {embedding_model.version}
+
+    (query,) = embedding_model.embed(["dense fog"])
+    vectors = rows_of(sample.notices().select(model_embedder(embedding_model)(F.col("doc_text"))))
+    expected = sorted(query @ vector for (vector,) in vectors if vector)
+    assert sorted(found["similarity"].drop_null().to_pylist()) == pytest.approx(expected, abs=1e-6)
+
+
 def test_vectors_of_the_wrong_size_stop_the_job(spark, lake, tmp_path):
     class Narrow(TrigramEmbeddingModel):
         def embed(self, texts):
