@@ -6,19 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.vectors import DIMENSIONS, fingerprint, to_arrays, unit_array, unit_rows
-from delaylake.storage.scratch import cached, materialize
+from delaylake.functions.vectors import DIMENSIONS, to_arrays, unit_array, unit_rows
+from delaylake.operators.frames import report_frame
+from delaylake.operators.kmeans import fit_centres
+from delaylake.schemas import TOPIC_CENTRE
+from delaylake.storage.scratch import materialize
 
 TOPICS = 12
-
-# With this many different points per topic, the default sampling finds enough starting points.
-_POINTS_PER_SAMPLED_START = 10
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -29,44 +29,36 @@ class Topics:
     centres: DataFrame
 
 
-def find_topics(vectors: DataFrame, topics: int = TOPICS, seed: int = 42) -> Topics:
+def find_topics(vectors: DataFrame, topics: int = TOPICS, max_misplaced: float = 0.02) -> Topics:
     """Split stored rows of ``doc_id`` and a packed ``vector``, scaled to length 1, by k-means.
 
-    k-means stops with centres that belong to its previous assignment, so the centres returned here
-    are recomputed as the exact means of the final clusters.
+    The centres start as directions fitted on all vectors. Each pass then makes them the exact means
+    of their clusters, until at most the share ``max_misplaced`` of the notices is nearer to another.
     """
-    mean = vector_to_array(Summarizer.mean(F.col("point")))
-    directions = vectors.withColumn("direction", unit_array(F.col("vector")))
-    columns = {"point": array_to_vector("direction"), "direction": fingerprint(F.col("direction"))}
-    with cached(directions.withColumns(columns)) as points:
-        assigned = _with_cluster_id(points, topics, seed)
-        centres = materialize(assigned.groupBy("cluster_id").agg(mean.alias("centre")))
-        distance = _squared_distances(centres)[F.col("cluster_id")].alias("squared_distance")
-        return Topics(materialize(assigned.select("doc_id", "cluster_id", distance)), centres)
+    count = vectors.count()
+    one_cell = vectors.withColumns({"cell": F.lit(0), "centres": F.lit(topics), "count": F.lit(count)})
+    centres = fit_centres(one_cell, count, topics).select(
+        F.col("centre_no").alias("cluster_id"), unit_array(F.col("vector")).alias("centre")
+    )
+    mean = vector_to_array(Summarizer.mean(F.col("point"))).alias("centre")
+    own = F.col("distances")[F.col("cluster_id")]
+    while True:
+        assigned = _with_nearest(vectors, centres).withColumn("point", array_to_vector(unit_array(F.col("vector"))))
+        centres = report_frame(vectors.sparkSession, assigned.groupBy("cluster_id").agg(mean).collect(), TOPIC_CENTRE)
+        members = assigned.withColumn("distances", _squared_distances(centres))
+        if members.where(own > F.array_min("distances") + _ROUNDING).count() <= max_misplaced * count:
+            return Topics(materialize(members.select("doc_id", "cluster_id", own.alias("squared_distance"))), centres)
 
 
 def assign_topics(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     """Give later notices the nearest of the saved centres; null if there are none."""
-    least = F.nullif(F.array_min("distances"), F.lit(np.inf))
-    return vectors.withColumn("distances", _squared_distances(centres)).select(
-        "doc_id",
-        (F.array_position("distances", least) - 1).cast("int").alias("cluster_id"),
-        least.alias("squared_distance"),
-    )
+    return _with_nearest(vectors, centres).select("doc_id", "cluster_id", "squared_distance")
 
 
-def _with_cluster_id(points: DataFrame, topics: int, seed: int) -> DataFrame:
-    """MLlib fails unless it finds ``k`` different starting points, so little variety needs care."""
-    variety = points.select("direction").distinct().count()
-    if variety < 2:
-        return points.withColumn("cluster_id", F.lit(0))
-    kmeans = KMeans(
-        k=min(topics, variety), seed=seed, tol=1e-2, featuresCol="point", predictionCol="cluster_id"
-    )
-    if variety >= topics * _POINTS_PER_SAMPLED_START:
-        return kmeans.fit(points).transform(points)
-    distinct = points.groupBy("direction").agg(F.first("point").alias("point"), F.count("*").alias("copies"))
-    return kmeans.setInitMode("random").setWeightCol("copies").fit(distinct).transform(points)
+def _with_nearest(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    least = F.nullif(F.array_min("distances"), F.lit(np.inf))
+    nearest = {"cluster_id": (F.array_position("distances", least) - 1).cast("int"), "squared_distance": least}
+    return vectors.withColumn("distances", _squared_distances(centres)).withColumns(nearest)
 
 
 def _squared_distances(centres: DataFrame) -> Column:

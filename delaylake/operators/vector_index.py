@@ -1,13 +1,15 @@
 """Approximate nearest neighbours through a tree of k-means cells (an inverted-file index).
 
-Each vector is filed in one leaf cell. A search walks down the tree along the few nearest centres and
-is scored only against the vectors in the leaves that it reaches. A larger corpus gets more levels
-and not larger leaves, so the work per search grows only with the logarithm of its size.
+Each vector is filed in one leaf cell. A search walks down the tree along the nearest centres and is
+scored only against the vectors in the leaves that it reaches. A larger corpus gets more levels and
+not larger leaves. How many cells a search has to follow depends on how clustered the vectors are, so
+that is measured against exact neighbours when the index is built.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,44 +17,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylake.functions.vectors import fingerprint, to_packed, unit_rows
-from delaylake.operators.frames import all_present, collect_if_small, union_all
+from delaylake.operators.frames import all_present, prefiltered, union_all
 from delaylake.operators.joins import lookup_join
-from delaylake.operators.similarity import best, match_with_few, match_within_cells, rank_hits
-from delaylake.storage.scratch import materialize
+from delaylake.operators.kmeans import TILE_VECTORS, fit_centres
+from delaylake.operators.similarity import best, exact_matcher, match_with_few, match_within_cells, rank_hits
+from delaylake.storage.scratch import Workspace, materialize
 
 MAX_BRANCHES = 512
 MAX_LEAF_ROWS = 1_024
+MIN_CELLS_FOLLOWED = 8
 
-# A search follows one cell for each doubling of the number of cells, but no fewer than this.
-_MIN_CELLS_PROBED = 6
-# A cell is split by the centres of a sample, which never exceeds about 16,000 vectors.
-_SAMPLE_PER_BRANCH = 32
-_KMEANS_ITERATIONS = 8
-# Up to this many probed leaves are turned into a filter on the index's files.
-_MAX_LEAVES_IN_FILTER = 2_000
 
+@dataclass(frozen=True)
+class Reach:
+    """How many ``inner`` cells a search follows on each of the ``levels`` but the last, and how many ``leaves``."""
 
-def build_index(vectors: DataFrame, max_branches: int = MAX_BRANCHES) -> DataFrame:
-    """The index over stored rows of a unique ``doc_id`` and a packed ``vector``.
+    levels: int
+    inner: int
+    leaves: int
+
+
+def build_index(vectors: DataFrame, max_branches: int = MAX_BRANCHES, tile_vectors: int = TILE_VECTORS) -> DataFrame:
+    """The index over stored rows of a unique ``doc_id`` and a packed ``vector``, all of which shape its centres.
 
     An entry with a ``level`` is the centre of cell ``child`` within ``cell``. One without is a
     document in its leaf ``cell``.
     """
-    size = max(vectors.count(), 1)
+    size = largest = max(vectors.count(), 1)
     leaf_rows = min(MAX_LEAF_ROWS, math.sqrt(size))
     levels = max(1, math.ceil(math.log(size / leaf_rows, max_branches)))
 
     entries = []
-    filed = vectors.withColumn("cell", F.lit(0).cast("bigint"))
-    for level in range(levels):
-        if level == 0:
-            sized = filed.withColumn("count", F.lit(size))
-        else:
-            sized = lookup_join(filed, materialize(filed.groupBy("cell").count()), "cell", "inner")
-        centres = materialize(_split_cells(sized, leaf_rows, levels - level, max_branches))
-        entries.append(centres.withColumn("level", F.lit(level)))
-        filed = vectors.join(_nearest_children(filed, "doc_id", centres, level, 1), "doc_id")
-    return union_all([*entries, filed])
+    sized = filed = vectors.withColumns({"cell": F.lit(0).cast("bigint"), "count": F.lit(size)})
+    with Workspace() as scratch:
+        for level in range(levels):
+            wanted = F.least(F.ceil(F.pow(F.col("count") / leaf_rows, 1 / (levels - level))), F.lit(max_branches))
+            fitted = fit_centres(sized.withColumn("centres", wanted), largest, max_branches, tile_vectors)
+            child = F.col("cell") * max_branches + F.col("centre_no")
+            centres = materialize(fitted.select("cell", child.alias("child"), "vector"))
+            entries.append(centres.withColumn("level", F.lit(level)))
+
+            cells = _nearest_children(filed, "doc_id", centres, level, 1).select("doc_id", "cell")
+            if level == levels - 1:
+                return union_all([*entries, vectors.join(materialize(cells), "doc_id")])
+            cells = scratch.store(cells)
+            counts = scratch.store(cells.groupBy("cell").count())
+            filed, largest = vectors.join(cells, "doc_id"), counts.agg(F.max("count")).first()[0]
+            sized = lookup_join(filed, counts, "cell", "inner")
 
 
 def clustered_by_cell(index: DataFrame) -> DataFrame:
@@ -60,30 +71,40 @@ def clustered_by_cell(index: DataFrame) -> DataFrame:
     return index.hint("rebalance", "cell").sortWithinPartitions("level", "cell")
 
 
-def search_index(
-    index: DataFrame, probes: DataFrame, probe_id: str, k: int, cells_probed: int | None = None
-) -> DataFrame:
-    """For each probe, the ``k`` most similar documents in the leaves nearest to it.
+def calibrate(index: DataFrame, k: int, recall: float = 0.97, trials: int = 256, blends: bool = True) -> Reach:
+    """The least reach at which trial searches find the share ``recall`` of their exact ``k`` neighbours.
 
-    Both inputs should be stored. More ``cells_probed`` give better recall for more work; the
-    default grows with the index.
+    The trials are some of the documents, each searching for others. With ``blends`` as many more lie
+    halfway between two documents, as a search from outside the corpus may, and must do as well.
     """
-    tree = index.where(all_present("level"))
-    deepest, cells = tree.agg(F.zeroifnull(F.max("level")), F.count("*")).first()
-    cells_probed = cells_probed or max(_MIN_CELLS_PROBED, cells.bit_length())
-
-    walking = vectors = probes.select(probe_id, "vector")
-    for level in range(deepest + 1):
-        centres = tree.where(F.col("level") == level).select("cell", "child", "vector")
-        reached = _nearest_children(walking, probe_id, centres, level, cells_probed)
-        walking = vectors.join(reached, probe_id)
-
-    documents = index.where(~all_present("level")).select("cell", "doc_id", "vector")
-    leaves = collect_if_small(reached.select("cell").distinct(), _MAX_LEAVES_IN_FILTER)
-    if leaves is not None and leaves.num_rows < cells / 2:
-        documents = documents.where(F.col("cell").isin(leaves["cell"].to_pylist()))
-    hits = match_within_cells(walking, documents, best(k, "doc_id"))
-    return rank_hits(hits, probe_id, "doc_id", k).select(probe_id, "doc_id", "hit_rank", "similarity")
+    tree, documents = _parts(index)
+    levels, cells = tree.agg(F.zeroifnull(F.max("level")) + 1, F.count("*")).first()
+    if cells <= MIN_CELLS_FOLLOWED:
+        return Reach(levels, MIN_CELLS_FOLLOWED, MIN_CELLS_FOLLOWED)
+    probes = _trial_searches(documents, trials, blends)
+    hits = exact_matcher(probes, best(k + 1, "doc_id"))(documents).where(~F.col("doc_id").eqNullSafe(F.col("own_id")))
+    exact = rank_hits(hits, "trial", "doc_id", k).select("trial", "cell", F.isnull("own_id").alias("is_blend"))
+
+    width = cells if levels == 1 else MIN_CELLS_FOLLOWED
+    with Workspace() as scratch:
+        exact = scratch.store(exact)
+        while True:
+            reached = _walk(tree, probes, "trial", Reach(levels, width, width), scratch)
+            ranks = exact.join(reached, ["trial", "cell"], "left").fillna(width + 1, ["hit_rank"])
+            needed = ranks.groupBy("is_blend").agg(F.ceil(F.percentile("hit_rank", recall))).collect()
+            if (leaves := max(MIN_CELLS_FOLLOWED, *(count for _, count in needed))) <= width:
+                return Reach(levels, width, leaves)
+            width *= 2
+
+
+def search_index(index: DataFrame, probes: DataFrame, probe_id: str, k: int, reach: Reach) -> DataFrame:
+    """For each probe, the ``k`` most similar documents in the leaves nearest to it. Both should be stored."""
+    tree, documents = _parts(index)
+    with Workspace() as scratch:
+        reached = scratch.store(_walk(tree, probes, probe_id, reach, scratch).select(probe_id, "cell"))
+        placed = probes.select(probe_id, "vector").join(reached, probe_id)
+        hits = match_within_cells(placed, prefiltered(documents, reached, "cell"), best(k, "doc_id"))
+        return materialize(rank_hits(hits, probe_id, "doc_id", k).select(probe_id, "doc_id", "hit_rank", "similarity"))
 
 
 def related_documents(vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -92,57 +113,54 @@ def related_documents(vectors: DataFrame, k: int = 5) -> DataFrame:
     Documents with equal vectors search once between them, and only the ``k + 1`` smallest of their
     ids are indexed: ties go to the smaller id, so no further copy could be anyone's hit.
     """
-    tagged = materialize(vectors.withColumn("copies", fingerprint(F.col("vector"))))
-    copy_no = F.row_number().over(Window.partitionBy("copies").orderBy("doc_id"))
-    leading = materialize(tagged.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-
-    index = materialize(build_index(leading.select("doc_id", "vector")))
-    hits = search_index(index, leading.where(F.col("copy_no") == 1), "copies", k + 1).select(
-        "copies", F.col("doc_id").alias("related_doc_id"), "similarity"
-    )
-    others = lookup_join(tagged.select("doc_id", "copies"), hits, "copies", "inner").where(
-        F.col("doc_id") != F.col("related_doc_id")
-    )
-    return rank_hits(others, "doc_id", "related_doc_id", k).select(
-        "doc_id", "related_doc_id", "hit_rank", "similarity"
-    )
+    with Workspace() as scratch:
+        tagged = scratch.store(vectors.withColumn("copies", fingerprint(F.col("vector"))))
+        copy_no = F.row_number().over(Window.partitionBy("copies").orderBy("doc_id"))
+        leading = scratch.store(tagged.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+
+        index = scratch.store(build_index(leading.select("doc_id", "vector")))
+        reach = calibrate(index, k, blends=False)
+        hits = search_index(index, leading.where(F.col("copy_no") == 1), "copies", k + 1, reach).select(
+            "copies", F.col("doc_id").alias("related_doc_id"), "similarity"
+        )
+        others = lookup_join(tagged.select("doc_id", "copies"), hits, "copies", "inner").where(
+            F.col("doc_id") != F.col("related_doc_id")
+        )
+        ranked = rank_hits(others, "doc_id", "related_doc_id", k)
+        return materialize(ranked.select("doc_id", "related_doc_id", "hit_rank", "similarity"))
+
+
+def _parts(index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The centres and the documents."""
+    return index.where(all_present("level")), index.where(~all_present("level")).select("cell", "doc_id", "vector")
+
+
+def _trial_searches(documents: DataFrame, count: int, blends: bool) -> DataFrame:
+    drawn = documents.orderBy(F.xxhash64("doc_id")).limit(count).toArrow()
+    vectors, own_ids = unit_rows(drawn["vector"]), drawn["doc_id"].to_pylist()
+    if blends:
+        vectors, own_ids = np.vstack([vectors, vectors + np.roll(vectors, 1, axis=0)]), own_ids + [None] * len(own_ids)
+    trials = pa.table({"trial": range(len(own_ids)), "own_id": own_ids, "vector": to_packed(vectors)})
+    return documents.sparkSession.createDataFrame(trials).where(all_present("vector"))
+
+
+def _walk(tree: DataFrame, probes: DataFrame, probe_id: str, reach: Reach, scratch: Workspace) -> DataFrame:
+    """The leaves that each probe reaches, with their ``hit_rank``."""
+    walking = vectors = probes.select(probe_id, "vector")
+
+    def step(level: int, count: int) -> DataFrame:
+        centres = tree.where(F.col("level") == level).select("cell", "child", "vector")
+        return _nearest_children(walking, probe_id, centres, level, count)
+
+    for level in range(reach.levels - 1):
+        walking = vectors.join(scratch.store(step(level, reach.inner).drop("hit_rank")), probe_id)
+    return step(reach.levels - 1, reach.leaves)
 
 
 def _nearest_children(rows: DataFrame, row_id: str, centres: DataFrame, level: int, count: int) -> DataFrame:
     """For each ``row_id``, the ``count`` nearest among the children of the cells that it is in."""
-    nearest = best(count, "child")
     if level == 0:
-        found = match_with_few(rows.drop("cell"), centres.drop("cell"), nearest)
+        found = match_with_few(rows.select(row_id, "vector"), centres.drop("cell"), best(count, "child"))
     else:
-        found = rank_hits(match_within_cells(rows, centres, nearest), row_id, "child", count)
-    return materialize(found.select(row_id, F.col("child").alias("cell")))
-
-
-def _split_cells(filed: DataFrame, leaf_rows: float, levels_left: int, max_branches: int) -> DataFrame:
-    """The centres of each cell's children; a cell with a higher ``count`` gets more of them."""
-    wanted = F.ceil(F.pow(F.col("count") / leaf_rows, 1 / levels_left))
-    draw = F.pmod(F.xxhash64("doc_id", "cell", F.lit(levels_left)), F.col("count"))
-    drawn = filed.withColumns({"branches": F.least(wanted, F.lit(max_branches)), "draw": draw})
-    sample = drawn.where(F.col("draw") < F.col("branches") * _SAMPLE_PER_BRANCH)
-
-    def split(cell_sample: pa.Table) -> pa.Table:
-        shuffled = cell_sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
-        centres = _spherical_kmeans(unit_rows(shuffled["vector"]), shuffled["branches"][0].as_py())
-        cells = np.full(len(centres), shuffled["cell"][0].as_py())
-        children = cells * max_branches + np.arange(len(centres))
-        return pa.table({"cell": cells, "child": children, "vector": to_packed(centres)})
-
-    return sample.groupBy("cell").applyInArrow(split, "cell bigint, child bigint, vector binary")
-
-
-def _spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
-    """At most ``count`` unit centres for unit ``points``, starting from the first of them."""
-    points = points.astype(np.float32)
-    centres = points[:count]
-    for _ in range(_KMEANS_ITERATIONS):
-        nearest = (points @ centres.T).argmax(axis=1)
-        used = np.unique(nearest)
-        sums = (nearest == used[:, None]) @ points
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres[used], where=lengths > 0)
-    return centres
+        found = match_within_cells(rows, centres, best(count, "child"))
+    return rank_hits(found, row_id, "child", count).select(row_id, F.col("child").alias("cell"), "hit_rank")

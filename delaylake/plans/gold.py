@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from delaylake.operators.analysis import delay_analysis, vessel_activity, voyage_weather
 from delaylake.operators.embeddings import packed_vectors, with_known_notice
 from delaylake.operators.features import delay_features
+from delaylake.operators.search import HITS
 from delaylake.operators.tracks import sea_area_days
-from delaylake.operators.vector_index import build_index, clustered_by_cell
+from delaylake.operators.vector_index import Reach, build_index, calibrate, clustered_by_cell, search_index
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import materialized
@@ -49,6 +51,13 @@ def searchable_vectors(data: Dataset) -> DataFrame:
 
 
 def publish_vector_index(data: Dataset, lake: Lake) -> None:
-    """Replace the nearest-neighbour index over the searchable vectors."""
+    """Replace the nearest-neighbour index over the searchable vectors, noting the reach that it needs."""
     with materialized(searchable_vectors(data).dropDuplicates(["doc_id"])) as vectors:
-        lake.silver.vector_index.replace(clustered_by_cell(build_index(vectors)))
+        index = build_index(vectors)
+        lake.silver.vector_index.replace(clustered_by_cell(index), notes=asdict(calibrate(index, HITS)))
+
+
+def search_vector_index(lake: Lake, searches: DataFrame) -> DataFrame:
+    """About the nearest notices for stored rows of ``search_id`` and a packed ``vector``, from the stored index."""
+    table = lake.silver.vector_index
+    return search_index(table.read(), searches, "search_id", HITS, Reach(**table.notes()))

@@ -18,7 +18,7 @@ from delaylake.queries import notices
 from delaylake.sources.datasets import Archive
 from delaylake.storage.scratch import materialize
 from tests.awkward import write_awkward_archive
-from tests.support import assert_same_rows, at, frame, rows_of, sql_result
+from tests.support import assert_same_rows, at, frame, rows_of, sql_result, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +42,11 @@ def recall(hits, probes: dict, corpus: dict, k: int) -> float:
         assert similarity == pytest.approx(probes[probe] @ corpus[doc_id], abs=1e-9)
         found[probe].append((-round(similarity, 6), doc_id, rank))
     good = wanted = 0
+    keys, matrix = np.array(list(corpus), object), np.array(list(corpus.values()))
     for probe, vector in probes.items():
         assert [rank for *_, rank in sorted(found[probe])] == list(range(1, min(k, len(found[probe])) + 1))
         assert len({doc_id for _, doc_id, _ in found[probe]}) == len(found[probe])
-        exact = sorted((vector @ other for key, other in corpus.items() if key != probe), reverse=True)[:k]
+        exact = np.sort((matrix @ vector)[keys != probe])[::-1][:k]
         good += sum(-negated >= exact[-1] - 1e-6 for negated, *_ in found[probe])
         wanted += len(exact)
     return good / wanted
@@ -104,6 +105,25 @@ def test_related_notices_are_nearly_all_exact(spark, data_root):
     assert recall(notices.related_notices_approx(spark, str(data_root / "sf0.01")), corpus, corpus, 5) >= 0.85
 
 
+def test_recall_holds_for_vectors_without_clusters(spark, tmp_path):
+    random = np.random.default_rng(0)
+    vectors = (random.normal(size=(1_540, 32)) @ random.normal(size=(32, 768))).astype(np.float32)
+    documents = [(f"N{number}", vector) for number, vector in enumerate(vectors[40:])]
+    archive = Archive(
+        spark,
+        write_archive(
+            tmp_path,
+            notice_vectors=documents,
+            port_notices=[{"doc_id": doc_id} for doc_id, _ in documents],
+            saved_searches=[(number, None, vector) for number, vector in enumerate(vectors[:40])],
+        ),
+    )
+    corpus = unit_vectors(archive.notice_vectors())
+    searches = unit_vectors(usable_vectors(archive.table("saved_searches"), "search_id"))
+    assert recall(notices.vector_search_indexed(spark, archive.path), searches, corpus, 10) >= 0.9
+    assert recall(notices.related_notices_approx(spark, archive.path), corpus, corpus, 5) >= 0.85
+
+
 def test_related_notices_among_many_equal_vectors(spark, awkward):
     corpus = unit_vectors(sql_result("usable_notice_vectors", awkward.path))
     assert recall(notices.related_notices_approx(spark, awkward.path), corpus, corpus, 5) == 1
@@ -113,13 +133,13 @@ def test_an_index_of_several_levels_keeps_leaves_small_and_recall_high(spark, da
     sample = Archive(spark, str(data_root / "sf0.1"))
     vectors = materialize(searchable_vectors(sample).distinct())
     searches = usable_vectors(sample.table("saved_searches"), "search_id")
-    index = materialize(vector_index.build_index(vectors, max_branches=8))
+    index = materialize(vector_index.build_index(vectors, max_branches=8, tile_vectors=200))
 
     assert rows_of(index.select("level").distinct()) == [(None,), (0,), (1,)]
     leaves = [size for _, size in rows_of(index.where("level IS NULL").groupBy("cell").count())]
     assert sum(leaves) == vectors.count()
     assert max(leaves) < sum(leaves) / 10
-    hits = vector_index.search_index(index, searches, "search_id", 10)
+    hits = vector_index.search_index(index, searches, "search_id", 10, vector_index.calibrate(index, 10))
     assert recall(hits, unit_vectors(searches), unit_vectors(vectors), 10) >= 0.9
 
 
