@@ -1,7 +1,7 @@
 """Iterative graph algorithms on edge tables with the columns ``source`` and ``target``.
 
-Every step is a join and an aggregate whose result is checkpointed to shared storage, so plans stay
-small and a lost executor costs at most one step.
+Every step is a join and an aggregate whose result is written to shared storage, so plans stay
+small and a lost executor costs at most one step. A result is removed once no later step needs it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from delaylake.operators.frames import union_all
 from delaylake.operators.joins import lookup_join
-from delaylake.storage.scratch import checkpoint, materialize
+from delaylake.storage.scratch import Workspace, materialize
 
 _MAX_LAYERS_IN_PLAN = 16
 
@@ -23,26 +23,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     rank of a node without edges, is what is spread evenly over all nodes.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        lookup_join(edges, outflow, "source").select(
-            "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-        )
-    )
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     nothing = nodes.select("node", F.lit(0.0).alias("inflow"))
 
     def ranks(received: DataFrame) -> DataFrame:
         even_part = received.agg(F.try_divide(1 - F.sum("inflow"), F.count("*"))).scalar()
         return received.select("node", (F.col("inflow") + even_part).alias("rank"))
 
-    received = nothing
-    for _ in range(iterations):
-        senders = ranks(received).withColumnRenamed("node", "source")
-        sent = shares.join(senders, "source").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("rank")).alias("inflow")
-        )
-        inflows = sent.unionByName(nothing).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        received = checkpoint(inflows)
-    return ranks(received)
+    with Workspace() as scratch:
+        shares = scratch.store(lookup_join(edges, outflow, "source").select("source", "target", share))
+        nothing = scratch.store(nothing)
+        received = scratch.store(nothing)
+        for _ in range(iterations):
+            senders = ranks(received).withColumnRenamed("node", "source")
+            sent = shares.join(senders, "source").select(
+                F.col("target").alias("node"), (F.col("share") * F.col("rank")).alias("inflow")
+            )
+            inflows = sent.unionByName(nothing).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+            received = scratch.store(inflows, replacing=received)
+        return materialize(ranks(received))
 
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -50,20 +49,23 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``hops`` is the fewest edges needed and ``origin`` the smallest start that needs no more.
     """
-    edges = materialize(edges.select("source", "target"))
-    frontier = materialize(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
-    layers = [frontier]
-    while not frontier.isEmpty():
-        neighbours = (
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-        )
-        if len(layers) > _MAX_LAYERS_IN_PLAN:
-            layers = [materialize(union_all(layers))]
-        frontier = materialize(neighbours.join(union_all(layers).select("node"), "node", "left_anti"))
-        layers.append(frontier)
-    return union_all(layers)
+    with Workspace() as scratch:
+        edges = scratch.store(edges.select("source", "target"))
+        frontier = scratch.store(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
+        layers = []
+        while not frontier.isEmpty():
+            if len(layers) > _MAX_LAYERS_IN_PLAN:
+                merged = scratch.store(union_all(layers))
+                scratch.release(*layers)
+                layers = [merged]
+            layers.append(frontier)
+            neighbours = (
+                edges.join(frontier.withColumnRenamed("node", "source"), "source")
+                .groupBy(F.col("target").alias("node"))
+                .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
+            )
+            frontier = scratch.store(neighbours.join(union_all(layers).select("node"), "node", "left_anti"))
+        return materialize(union_all([*layers, frontier]))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,10 +77,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     )
-    links = materialize(downward.where(F.col("node") != F.col("parent")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("parent", "component")
+    with Workspace() as scratch:
+        links = scratch.store(downward.where(F.col("node") != F.col("parent")).distinct())
+        while not _are_stars(links):
+            links = scratch.store(_small_star(_large_star(links)), replacing=links)
+        return materialize(links.withColumnRenamed("parent", "component"))
 
 
 def _are_stars(links: DataFrame) -> bool:
