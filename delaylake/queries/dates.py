@@ -14,4 +14,5 @@ VALIDATION_MONTHS = ("2025-03", "2025-04", "2025-05")
 PREVIOUS_REFRESH = datetime(2025, 5, 15)
 SCORING_FROM = datetime(2025, 5, 25)
 SECOND_LANDING = datetime(2025, 6, 6)
+LANDING_WAVE_ENDS = (datetime(2025, 6, 5), datetime(2025, 6, 8))
 CYCLE_ENDS = (datetime(2025, 4, 1), LAST_MONTH)

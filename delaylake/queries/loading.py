@@ -3,26 +3,36 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from contextlib import suppress
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake import schemas
-from delaylake.concurrency import run_concurrently
+from delaylake.concurrency import map_concurrently, run_concurrently
 from delaylake.functions.json_values import field_text
 from delaylake.functions.times import wall_clock
-from delaylake.operators.frames import union_all
-from delaylake.plans import bronze
+from delaylake.operators.frames import report_frame, union_all
+from delaylake.plans import bronze, silver
 from delaylake.plans.full_run import run_all
-from delaylake.queries.dates import AS_OF_AFTER_LANDING, SECOND_LANDING
-from delaylake.sources.datasets import Archive
+from delaylake.queries.dates import AS_OF_AFTER_LANDING, LANDING_WAVE_ENDS, SECOND_LANDING
+from delaylake.sources.datasets import Archive, LakeDataset
 from delaylake.sources.landing import SOURCES
 from delaylake.sources.restore import restore_files
 from delaylake.storage.folders import Folder
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import scratch_path
+from delaylake.storage.scratch import scratch_folder
+from delaylake.streaming import analysis
+
+_WATCHED_NAMES = (
+    *(f"bronze.{name}" for name in ("ais_positions", "weather", "vessel_schedules", "port_notices", "media_files")),
+    *(f"silver.{name}" for name in ("ais_positions", "weather", "vessel_schedules")),
+    "silver.port_notices_enriched",
+    "silver.doc_embeddings",
+    "gold.voyage_delay_analysis",
+)
 
 
 def load_ais_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +118,53 @@ def files_to_gold_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return lake.gold.analysis.read()
 
 
+def sql_names_stay_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL on each table's name shows after each of four runs, without any reader refreshing a name.
+
+    The first run builds the tables and names them. The others each load a wave of files; the third
+    then rebuilds the later tables, and the second and fourth refresh them.
+    """
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    landing, enrich = scratch_folder(spark, "landing"), archive.cue_term_enricher()
+
+    def rebuild() -> None:
+        silver.rebuild_all(LakeDataset(lake), lake, enrich)
+        analysis.update_analysis(lake)
+
+    def refresh() -> None:
+        analysis.refresh(lake, enrich)
+
+    bronze.import_raw_tables(archive, lake)
+    rebuild()
+    lake.name_tables(prefix=f"lake_{uuid.uuid4().hex}_")
+    report = [(1, *figures) for figures in _figures_by_sql(lake)]
+
+    wave = sum((F.col("landed_at") >= wall_clock(end)).cast("int") for end in LANDING_WAVE_ENDS)
+    for number, update in enumerate([refresh, rebuild, refresh]):
+        restore_files(archive.table("stage_files").where(wave == number), landing)
+        bronze.load_landing(lake, landing.path)
+        update()
+        report += [(number + 2, *figures) for figures in _figures_by_sql(lake)]
+    return report_frame(spark, report, schemas.NAMED_TABLE_REPORT)
+
+
+def _figures_by_sql(lake: Lake) -> list[Row]:
+    def figures(name: str) -> DataFrame:
+        rows = lake.spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": prefix + name})
+        late = F.count_if(F.col("delay_hours") > 0) if "delay_hours" in rows.columns else None
+        risk = F.zeroifnull(F.sum("predicted_risk_score")) if "predicted_risk_score" in rows.columns else None
+        return rows.agg(F.lit(name), F.count("*"), F.lit(late), F.lit(risk))
+
+    prefix = lake.sql_names.prefix
+    return map_concurrently(lake.spark, lambda name: figures(name).first(), _WATCHED_NAMES)
+
+
 def _staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).table("stage_files")
 
 
 def _landing_folder(files: DataFrame) -> Folder:
-    landing = Folder(files.sparkSession, scratch_path(files.sparkSession, "landing"))
-    landing.create()
+    landing = scratch_folder(files.sparkSession, "landing")
     restore_files(files, landing)
     return landing
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.concurrency import run_concurrently
-from delaylake.operators import incidents, search, vector_index
+from delaylake.concurrency import map_concurrently
+from delaylake.ml.notice_classifier import agreed_verdicts
+from delaylake.operators import incidents, search, search_quality, vector_index
 from delaylake.operators.embeddings import current_notices, packed_vectors
 from delaylake.operators.offline_models import TemplateLanguageModel, TrigramEmbeddingModel
 from delaylake.operators.text_models import EmbeddingModel, LanguageModel
@@ -17,7 +19,9 @@ from delaylake.queries.dates import LAST_MONTH
 from delaylake.schemas import ENRICHED_NOTICE, MODEL_OUTCOME
 from delaylake.sources.datasets import Dataset, LakeDataset, loaded_between, open_dataset
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialize
+from delaylake.storage.scratch import Workspace, materialize, materialized
+
+log = logging.getLogger(__name__)
 
 
 def enrich_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +47,8 @@ def semantic_search(
         lake = data.lake
     else:
         lake = Lake.scratch(spark)
-        run_concurrently(
-            spark,
-            lambda: silver.rebuild_embeddings(data, lake),
-            lambda: silver.rebuild_enriched_notices(data, lake),
-        )
-    return search.semantic_search(lake.silver.embeddings.read(), lake.silver.notices.read(), query_text)
+        silver.rebuild_all(data, lake, steps=())
+    return silver.search_notices(lake, query_text)
 
 
 def saved_searches_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,30 @@ def saved_searches_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.nearest_documents(_search_vectors(data), gold.searchable_vectors(data))
 
 
+def search_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of the three exact searches finds notices that people filed under the cause searched for."""
+    data = open_dataset(spark, data_dir)
+    methods = {
+        "text": saved_searches_by_text,
+        "rare_words": saved_searches_rare_words,
+        "vector": saved_searches_by_vector,
+    }
+    categories = search_quality.searched_categories(data.table("saved_searches"), data.cue_term_enricher())
+    verdicts = agreed_verdicts(data.table("notice_labels"))
+    with Workspace() as scratch:
+        hits = map_concurrently(spark, lambda method: scratch.store(method(spark, data_dir)), methods.values())
+        report = materialize(search_quality.judge_hits(categories, dict(zip(methods, hits, strict=True)), verdicts))
+    for means in search_quality.method_means(report).collect():
+        log.info("search by %s: mean judged precision %s, mean reciprocal rank %s", *means)
+    return report
+
+
 def vector_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten nearest notices for each saved search, from a freshly stored index."""
     data, lake = open_dataset(spark, data_dir), Lake.scratch(spark)
     gold.publish_vector_index(data, lake)
-    index, searches = lake.silver.vector_index.read(), materialize(_search_vectors(data))
-    return vector_index.search_index(index, searches, "search_id", search.HITS)
+    with materialized(_search_vectors(data)) as searches:
+        return gold.search_vector_index(lake, searches)
 
 
 def related_notices_approx(spark: SparkSession, data_dir: str) -> DataFrame:

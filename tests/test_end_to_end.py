@@ -7,7 +7,7 @@ import pytest
 
 from delaylake.cli import SUMMARIES, main
 from delaylake.plans.merges import positions_by_day
-from delaylake.queries.loading import files_to_gold_run
+from delaylake.queries.loading import files_to_gold_run, sql_names_stay_current
 from delaylake.streaming.jobs import STREAMS
 from tests.support import assert_same_rows, at, failing_write, sql_result, write_archive, write_files
 
@@ -45,6 +45,20 @@ def test_a_full_run_analyses_old_and_newly_loaded_rows_together(spark, sample, e
     assert_same_rows(files_to_gold_run(spark, str(sample)), sql_result("voyage_delay_analysis", enlarged))
 
 
+def test_sql_names_show_each_load_refresh_and_rebuild(spark, sample, enlarged):
+    report = sql_names_stay_current(spark, str(sample)).toPandas().set_index(["table_name", "run_no"]).sort_index()
+    assert len(report) == 44
+    for run, archive in ((1, sample), (4, enlarged)):
+        analysis = sql_result("voyage_delay_analysis", archive).to_pandas()
+        expected = [len(analysis), (analysis.delay_hours > 0).sum(), analysis.predicted_risk_score.sum()]
+        assert list(report.loc["gold.voyage_delay_analysis", run]) == pytest.approx(expected)
+    sources = {"doc_embeddings": "port_notices", "port_notices_enriched": "port_notices"}
+    for name in ("ais_positions", "weather", "vessel_schedules", *sources):
+        counts = report.row_count[f"silver.{name}"]
+        assert list(counts) == list(report.row_count[f"bronze.{sources.get(name, name)}"])
+        assert counts.is_monotonic_increasing and counts[1] < counts[4]
+
+
 def test_a_stopped_run_is_simply_started_again(lake, sample, landing, enlarged, capsys):
     run = ["run", lake.root.path, landing, "--as-of", "2025-06-11"]
     main(["setup", lake.root.path, "--archive", str(sample)])

@@ -47,6 +47,7 @@ ON_RAW_TABLES = [
     "saved_searches_by_text",
     "saved_searches_rare_words",
     "saved_searches_by_vector",
+    "search_quality_report",
     "port_incident_groups",
     "voyage_delay_analysis",
     "delayed_voyages_ranked",
