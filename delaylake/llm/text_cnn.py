@@ -24,7 +24,7 @@ from delaylake.llm.optimiser import Adam, shuffled_batches, sigmoid
 from delaylake.llm.words import ALPHANUMERIC, Words, span_hashes
 
 _LOOKUPS = 3
-_STEM_BYTES = 6
+_STEM_BYTES = 5
 _PADDING_ROW = 0
 
 # Texts are cut into overlapping passages, of which so many are convolved at a time.
@@ -32,11 +32,13 @@ _PASSAGE_WORDS = 64
 _BLOCK_PASSAGES = 64
 
 # The share of positive texts among those with a row is estimated this many standard errors low.
-_CAUTION = 3.0
+_CAUTION = 2.0
+_TEXTS_TO_LEARN_FROM = 20
 
 # At first every filter reports the strongest evidence, which adds this multiple of itself to the logit.
 _INITIAL_GAIN = 2.0
 _BATCH_TEXTS = 32
+_MIN_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -72,18 +74,19 @@ class TextCNN:
         peaks = np.hstack([self._convolve(self._vectors(block)).max(axis=1) for block in blocks])
         return sigmoid(self._logits(np.maximum.reduceat(peaks, offsets[:-1], axis=1).T)[0].astype(np.float64))
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, steps: int = 400) -> TextCNN:
-        """Learn from texts and their boolean labels, by ``steps`` batches of gradient descent."""
+    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 4) -> TextCNN:
+        """Learn from texts and their boolean labels, going through them ``epochs`` times."""
         if labels.all() or not labels.any():
             self.output_bias[:] = np.inf if labels.any() else -np.inf
             return self
         rows, counts = map(np.concatenate, zip(*(self._table_rows(texts[part]) for part in slices(texts)), strict=True))
         offsets = offsets_of(counts)
-        evidence_without = self._count_evidence(rows, offsets, labels)
+        evidence_without = self._start_table(rows, offsets, labels)
         self.output_bias[:] = np.log(_odds(labels)) - _INITIAL_GAIN
 
         dense = [*self.kernels, self.filter_biases, self.output_weights, self.output_bias]
         optimisers = [Adam(parameters, rate=0.01) for parameters in dense]
+        steps = max(_MIN_STEPS, epochs * len(labels) // _BATCH_TEXTS)
         for batch in shuffled_batches(len(labels), _BATCH_TEXTS, steps, self._random):
             passages, passage_offsets = self._passages(rows[ranges(offsets[batch], counts[batch])], counts[batch])
             vectors = self._vectors(passages)
@@ -118,8 +121,8 @@ class TextCNN:
         dense = [*kernel_gradients, filter_errors.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
         return dense, np.concatenate(table_rows), np.concatenate(row_gradients)
 
-    def _count_evidence(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Fill the first column, and return what it would be without one negative or one positive text.
+    def _start_table(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Fill the table, and return what its first column would be without one negative or one positive text.
 
         Training sees a text through the counts of the others only, just as scoring sees a new text.
         """
@@ -134,6 +137,9 @@ class TextCNN:
             odds = (positive + _CAUTION**2 / 2 - spread) / (negative + _CAUTION**2 / 2 + spread)
             return np.log(np.maximum(odds / _odds(labels), 1))
 
+        # Rows with enough texts to learn from start at random. All others stay silent until they get a gradient.
+        is_common = holders.sum(axis=0) >= _TEXTS_TO_LEARN_FROM
+        self.table[is_common] = self._random.normal(0, 0.1, (is_common.sum(), self._shape.row_size))
         self.table[:, 0] = evidence((0, 0))
         return np.stack([evidence((1, 0)), evidence((0, 1))])
 

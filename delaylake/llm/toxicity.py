@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.llm.batches import annotate
 from delaylake.llm.text_cnn import Shape, TextCNN
 from delaylake.operators.frames import all_present, greatest_per_key, union_all
 from delaylake.operators.joins import lookup_join
+from delaylake.storage.scratch import materialized
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -34,21 +36,7 @@ def fit_classifier(
     ignored. With only one label to learn from, every text gets that score; with none, 0.
     """
     known = labels.where(all_present("doc_id", "toxic")).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    drawn = union_all(known.where(kind).orderBy(draw).limit(max_per_label) for kind in ("toxic", "NOT toxic"))
-    in_drawn_order = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
-    examples = (
-        docs.select("doc_id", "text")
-        .where(F.octet_length("text") <= max_bytes)
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("running_bytes", F.sum(F.octet_length("text")).over(in_drawn_order))
-        .where(F.col("running_bytes") <= max_bytes // 2)
-        .select("text", "toxic")
-        .toArrow()
-        .sort_by("text")
-    )
+    examples = _sample(docs, known, max_per_label, max_bytes // 2, seed)
     is_toxic = examples["toxic"].to_numpy()
     model = TextCNN(shape, seed).fit(examples["text"].combine_chunks(), is_toxic)
     if 0 < (sampled := is_toxic.sum()) < len(is_toxic):
@@ -98,3 +86,24 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame, default: float = DEFAUL
     row = F.col("row").withField("threshold", threshold).withField("flagged", F.col("row.score") >= threshold)
     joined = lookup_join(rows, thresholds.select(F.struct("lang").alias("key"), "threshold"), "key")
     return joined.select(row.alias("row")).select("row.*")
+
+
+def _sample(docs: DataFrame, known: DataFrame, rows_per_label: int, bytes_per_label: int, seed: int) -> pa.Table:
+    """``text`` and ``toxic`` of the first distinct texts of each label, in an order that looks random."""
+
+    def draw(rows: DataFrame, key: str) -> DataFrame:
+        in_order = F.xxhash64(F.lit(seed), key)
+        return union_all(rows.where(kind).orderBy(in_order).limit(rows_per_label) for kind in ("toxic", "NOT toxic"))
+
+    drawn = (
+        docs.select("doc_id", "text", F.xxhash64("text").alias("key"), F.octet_length("text").alias("bytes"))
+        .join(F.broadcast(draw(known, "doc_id")), "doc_id")
+        .where(F.col("bytes") <= bytes_per_label)
+        .groupBy("key", "bytes", "text")
+        .agg(F.max("toxic").alias("toxic"))
+    )
+    with materialized(drawn) as texts:
+        sizes = draw(texts.drop("text"), "key").toArrow().sort_by("key").to_pandas()
+        fitting = sizes.key[sizes.groupby("toxic").bytes.cumsum() <= bytes_per_label]
+        keys = docs.sparkSession.createDataFrame(pa.table({"key": fitting.to_numpy()}))
+        return texts.join(F.broadcast(keys), "key").toArrow().sort_by("key")
