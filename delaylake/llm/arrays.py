@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -56,6 +58,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[is_run_start(ordered)]
 
 
+def distinct_within(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each sequence in ascending order, and their numbers. Sorts ``values`` in place."""
+    offsets = offsets_of(lengths)
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_new = is_run_start(values)
+    is_new[offsets[:-1][lengths > 0]] = True
+    return values[is_new], sums(is_new, offsets)
+
+
 def repeated(values: np.ndarray, more_than: int = 1) -> np.ndarray:
     """The distinct values that occur more than the given number of times."""
     ordered = np.sort(values)

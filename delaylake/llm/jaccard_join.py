@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.arrays import bucket_of, is_run_start, mix, offsets_of, owners, ranges, sums
+from delaylake.llm.arrays import bucket_of, distinct_within, mix, offsets_of, owners, ranges
 from delaylake.llm.batches import annotate, count_cells
 from delaylake.llm.buckets import Keys
 from delaylake.llm.linking import TaskLimits, as_fraction, fingerprint, with_first_of_class
@@ -156,20 +155,9 @@ class _Pigeonhole:
     width: int
     list_lengths: np.ndarray = field(default_factory=lambda: np.zeros(1, np.float32))
 
-    def shingles(self, text: str) -> set[tuple[bytes, ...]]:
-        words = text.encode().lower().split()
-        return set(zip(*(words[start:] for start in range(min(self.width, len(words)))), strict=False))
-
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of each text's distinct shingles, end to end, and their number per text."""
         words = Words.find(texts, NON_SPACE, lower=True)
-        hashes, counts = window_hashes(words.hashes(), words.counts, self.width, short_as_one=True)
-        offsets = offsets_of(counts)
-        for start, end in pairwise(offsets.tolist()):
-            hashes[start:end].sort()
-        is_new = is_run_start(hashes)
-        is_new[offsets[:-1][counts > 0]] = True
-        return hashes[is_new], sums(is_new, offsets)
+        return distinct_within(*window_hashes(words.hashes(), words.counts, self.width, short_as_one=True))
 
     def segments(self, texts: pa.Array) -> _Segments:
         least, whole = as_fraction(self.threshold).as_integer_ratio()

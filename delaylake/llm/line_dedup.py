@@ -8,7 +8,8 @@ Minwise Hashing" (2017), so a line costs one hash per character however long the
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import let
-from delaylake.llm.arrays import mix, offsets_of, ranges
+from delaylake.llm.arrays import distinct_within, mix, offsets_of, ranges
 from delaylake.llm.buckets import Keys
 from delaylake.llm.linking import TaskLimits, fingerprint, with_first_of_class
-from delaylake.llm.words import code_points
+from delaylake.llm.words import code_points, window_hashes
 from delaylake.operators.joins import broadcast_if_few
 from delaylake.storage.scratch import Workspace, materialize
 
+_BLANKS = " \t\r"
 _EMPTY = np.iinfo(np.uint32).max
 
 # The golden ratio in 32 bits, and the multipliers of the MurmurHash3 finaliser.
@@ -46,9 +48,9 @@ class MinHash:
         """The probability that two lines of this similarity agree in some band."""
         return 1 - (1 - similarity**self.band_rows) ** self.bands
 
-    def shingles(self, text: str) -> set[str]:
-        width = self.shingle_chars
-        return {text[start : start + width] for start in range(max(1, len(text) - width + 1))}
+    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        characters, lengths = code_points(texts)
+        return distinct_within(*window_hashes(mix(characters), lengths, self.shingle_chars, short_as_one=True))
 
     def keys(self, texts: pa.Array) -> Keys:
         """One key per band. A line shorter than a shingle is similar only to its copies and needs none."""
@@ -143,7 +145,9 @@ def dedup_lines(docs: DataFrame, method: MinHash = MinHash(), limits: TaskLimits
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    """Trimming by a set of characters decodes the whole line, so it is left to the lines that need it."""
+    is_padded = reduce(or_, (test(blank) for blank in _BLANKS for test in (line.startswith, line.endswith)))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _line_count(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """From candidates to classes of near copies: exact Jaccard verification, then union-find.
 
 A group of candidates is verified inside a task, which emits only the links that join two classes.
-So n near copies cost about n comparisons and give n - 1 links, and no list of pairs is ever made.
+So n near copies give n - 1 links, and no list of pairs is ever made.
 
 A group too large for a task takes two passes. The first verifies overlapping blocks of it, which
 connects a mass of near copies in linear time. The second pairs up just those blocks that may still
@@ -10,18 +10,20 @@ hold a link between two classes, so that no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import batched, groupby
-from operator import attrgetter, itemgetter
-from typing import Protocol
+from itertools import accumulate, batched, groupby, pairwise
+from operator import attrgetter
+from typing import NamedTuple, Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.llm.arrays import is_run_start, offsets_of
 from delaylake.llm.batches import slices
 from delaylake.llm.buckets import Keys, candidate_groups
 from delaylake.llm.union_find import LINK, LINKS_PER_TASK, union_find
@@ -44,7 +46,8 @@ class SetSimilarity(Protocol):
 
     def keys(self, texts: pa.Array) -> Keys: ...
 
-    def shingles(self, text: str) -> set[Hashable]: ...
+    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of each text's distinct shingles, end to end, and their number per text."""
 
 
 @dataclass(frozen=True)
@@ -139,9 +142,8 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
     home = F.pmod(F.xxhash64("node"), F.col("blocks"))
     visits = (home > 0) & (F.xxhash64("node", "hub") % _VISITOR_SPACING == 0)
     blocks = F.when(visits, F.array(home, F.shiftright(home, 1))).otherwise(F.array(home))
-    return members.select("hub", "node", "seeks", F.explode(blocks).alias("block")).withColumns(
-        {"component": F.col("node"), "first_block": F.col("block"), "second_block": F.col("block")}
-    )
+    placed = members.select("hub", "node", F.explode(blocks).alias("first_block"))
+    return placed.withColumns({"second_block": F.col("first_block"), "component": F.col("node")})
 
 
 def _open_block_pairs(members: DataFrame, scratch: Workspace, limits: TaskLimits) -> DataFrame:
@@ -166,66 +168,80 @@ def _open_block_pairs(members: DataFrame, scratch: Workspace, limits: TaskLimits
         .where(differ & (F.col("seeks") | F.col("other.seeks")))
         .withColumn("first_block", F.least("block", "other.block"))
         .withColumn("second_block", F.greatest("block", "other.block"))
-        .select(*_TILE, "block", "node", "seeks", "component")
+        .select(*_TILE, "node", "component")
     )
 
 
-@dataclass
-class _Member:
-    """A text in a tile. Its set is kept as the ``difference`` from what is common in the tile."""
+class _Member(NamedTuple):
+    """A text in a tile, as its set."""
 
+    tile: tuple[int, int, int]
     node: int
-    block: int
-    seeks: bool
     component: int
-    size: int
-    difference: set[Hashable]
+    elements: np.ndarray
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: SetSimilarity) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for part in slices(batch["text"]) for row in batch[part].to_pylist())
     threshold = as_fraction(similarity.threshold)
     links = (
         link
-        for (_, first_block, second_block), tile in groupby(rows, itemgetter(*_TILE))
-        for link in _spanning_links(_members(list(tile), similarity), threshold, first_block == second_block)
+        for _, members in groupby(_members(batches, similarity), attrgetter("tile"))
+        for link in _spanning_links(list(members), threshold)
     )
     for some in batched(links, 2**16):
         yield pa.record_batch([pa.array(ends) for ends in zip(*some, strict=True)], ["node", "parent"])
 
 
-def _members(tile: list[dict], similarity: SetSimilarity) -> list[_Member]:
-    """Two sets differ exactly where their differences from a third do, and those are small for copies."""
-    leading = [similarity.shingles(row["text"]) for row in tile[:3]]
-    common = set()
-    if len(tile) > len(leading):
-        first, second, third = leading
-        common = first & second | third & (first | second)
-    members = []
-    for number, row in enumerate(tile):
-        shingles = leading[number] if number < len(leading) else similarity.shingles(row["text"])
-        difference = (shingles - common) | (common - shingles) if common else shingles
-        members.append(_Member(row["node"], row["block"], row["seeks"], row["component"], len(shingles), difference))
-    return members
+def _members(batches: Iterator[pa.RecordBatch], similarity: SetSimilarity) -> Iterator[_Member]:
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        elements, sizes = similarity.sets(rows["text"])
+        sets = (elements[start:end] for start, end in pairwise(offsets_of(sizes).tolist()))
+        tiles = zip(*(rows[name].to_numpy().tolist() for name in _TILE), strict=True)
+        yield from map(_Member, tiles, rows["node"].to_numpy().tolist(), rows["component"].to_numpy().tolist(), sets)
+
 
+def _spanning_links(members: list[_Member], threshold: Fraction) -> Iterator[tuple[int, int]]:
+    """Pairs of similar nodes, enough of them to connect all similar pairs of the tile.
 
-def _spanning_links(members: list[_Member], threshold: Fraction, one_block: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of similar nodes, enough of them to connect all similar pairs of the tile."""
+    In order of size, each set is compared at once with all that are smaller but large enough.
+    """
+    if len(members) < 2:
+        return
     least, whole = threshold.as_integer_ratio()
-    members = sorted(members, key=attrgetter("size"))
-    for number, larger in enumerate(members):
-        for smaller in reversed(members[:number]):
-            if smaller.size * whole < larger.size * least:
-                break
-            if smaller.component == larger.component or not (smaller.seeks or larger.seeks):
-                continue
-            if smaller.block == larger.block and not one_block:
-                continue
-            ours, theirs = larger.difference, smaller.difference
-            distance = len(ours) + len(theirs) - 2 * len(ours & theirs)
-            if distance * (whole + least) <= (larger.size + smaller.size) * (whole - least):
-                yield larger.node, smaller.node
-                absorbed = larger.component
-                for member in members:
-                    if member.component == absorbed:
-                        member.component = smaller.component
+    members = sorted(members, key=lambda member: len(member.elements))
+    shared, variety = _shared_elements([member.elements for member in members])
+    pairs = zip(members, shared, strict=True)
+    hopeful = [(member, own) for member, own in pairs if len(own) * whole >= len(member.elements) * least]
+    if len(hopeful) < 2:
+        return
+    nodes, components, sizes, counts = np.array(
+        [(member.node, member.component, len(member.elements), len(own)) for member, own in hopeful]
+    ).T
+    flat, offsets = np.concatenate([own for _, own in hopeful]), offsets_of(counts)
+    is_own = np.zeros(variety, bool)
+    for larger, first in enumerate((sizes * whole).searchsorted(sizes * least).tolist()):
+        if first == larger:
+            continue
+        smaller, own = slice(first, larger), hopeful[larger][1]
+        is_own[own] = True
+        overlaps = np.add.reduceat(is_own[flat[offsets[first] : offsets[larger]]], offsets[smaller] - offsets[first])
+        is_own[own] = False
+        is_link = overlaps * (whole + least) >= (sizes[smaller] + sizes[larger]) * least
+        partners = first + np.flatnonzero(is_link)
+        while len(partners := partners[components[partners] != components[larger]]):
+            yield int(nodes[larger]), int(nodes[partners[0]])
+            components[components == components[partners[0]]] = components[larger]
+
+
+def _shared_elements(sets: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
+    """Each set without the elements that no other has, renumbered, and a bound on those numbers."""
+    elements = np.concatenate(sets)
+    order = elements.argsort(kind="stable")
+    is_first = is_run_start(elements[order])
+    in_order = is_first.cumsum()
+    is_first[:-1] &= is_first[1:]
+    in_order[is_first] = 0
+    numbers = np.empty_like(in_order)
+    numbers[order] = in_order
+    parts = (numbers[start:end] for start, end in pairwise(accumulate(map(len, sets), initial=0)))
+    return [part[part > 0] for part in parts], len(elements) + 1
