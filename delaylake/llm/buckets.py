@@ -10,6 +10,7 @@ enough to elect the bucket's hub. The others are dealt out evenly and learn thei
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -19,17 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.arrays import (
-    distinct,
-    index_in,
-    is_run_start,
-    offsets_of,
-    place_in_run,
-    repeated,
-)
+from delaylake.llm.arrays import distinct, index_in, is_run_start, offsets_of, place_in_run, repeated
 from delaylake.llm.batches import slices
 from delaylake.operators.frames import task_count
 from delaylake.operators.joins import lookup_join
+from delaylake.session import derive_session
 from delaylake.storage.scratch import Workspace
 
 # The least and the most keys that a cell is planned to get.
@@ -71,7 +66,7 @@ def candidate_groups(texts: DataFrame, sign: Signer, key_count: int, scratch: Wo
     """
     cells = task_count(texts.sparkSession, key_count, *KEYS_PER_CELL)
     holders = scratch.store(
-        texts.select("item", "text")
+        _freeing_its_shuffles(texts.select("item", "text"))
         # The order brings copies together, and makes a retried task send the same packets.
         .sortWithinPartitions("item")
         .mapInArrow(partial(_scatter, sign=sign, cells=cells), _PACKET)
@@ -85,6 +80,20 @@ def candidate_groups(texts: DataFrame, sign: Signer, key_count: int, scratch: Wo
     return scratch.store(groups, replacing=holders)
 
 
+def _freeing_its_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows in a session that removes a job's shuffle files when it ends.
+
+    The keys are by far the largest files. Otherwise they would stay until a garbage collection.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = derive_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _scatter(batches: Iterator[pa.RecordBatch], sign: Signer, cells: int) -> Iterator[pa.RecordBatch]:
     hot = np.empty(0, np.uint64)
     for chunk in _distinct_chunks(batches):

@@ -122,7 +122,8 @@ def _components(
     forest = union_find(scratch.store(found), scratch, limits.links)
     split = members.where(F.col("blocks") > 1).drop("blocks")
     if not split.isEmpty():
-        found = links(_open_block_pairs(_with_component(split, forest), scratch, limits))
+        tiles = scratch.store(_open_block_pairs(_with_component(split, forest), scratch, limits))
+        found = links(broadcast_if_few(tiles))
         forest = union_find(scratch.store(found.union(forest)), scratch, limits.links)
     components = _with_component(nodes, forest).select("item", "check", "component")
     return broadcast_if_few(components, memberships)
