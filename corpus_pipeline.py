@@ -22,11 +22,14 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter or a clear language, and fill in a missing ``lang``.
 
-    The model learns from the documents that state their language. If none does, no language can be
-    told, and all are dropped.
+    The model learns from the documents that state their language. If none does, there is nothing to
+    judge by, and all stay.
     """
-    identified = identify_languages(docs, LanguageModel.fit(docs)).where(~F.col("ambiguous"))
-    return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
+    model = LanguageModel.fit(docs)
+    if model.languages:
+        identified = identify_languages(docs, model).where(~F.col("ambiguous"))
+        docs = identified.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return docs.select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
