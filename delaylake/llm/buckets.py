@@ -2,7 +2,8 @@
 
 One Spark row per key would cost several times the size of the corpus. So keys travel in packed
 arrays, one for each *cell* of the key space, and only those that meet another one become rows.
-There are as many cells as it takes to keep each within the memory of a task.
+There are as many cells as it takes to keep each within the memory of a task. If they are so many
+that a packet would hold hardly a key, packets go to a region of cells first and are repacked there.
 
 A hot key never gathers in its cell. Each task sends there only its first few holders, which is
 enough to elect the bucket's hub. The others are dealt out evenly and learn their hub by a join.
@@ -10,37 +11,36 @@ enough to elect the bucket's hub. The others are dealt out evenly and learn thei
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.arrays import distinct, index_in, is_run_start, offsets_of, place_in_run, repeated
+from delaylake.llm.arrays import distinct, index_in, is_run_start, place_in_run, repeated
 from delaylake.llm.batches import slices
-from delaylake.operators.frames import task_count
+from delaylake.llm.words import utf8
 from delaylake.operators.joins import lookup_join
 from delaylake.session import derive_session
 from delaylake.storage.scratch import Workspace
 
-# The least and the most keys that a cell is planned to get.
-KEYS_PER_CELL = (2**17, 2**21)
-
 _HOLDERS_PER_TASK = 8
 _CHUNK_BYTES = 2**22
 _CHUNK_ROWS = 2**15
 
 # An entry is 64 bits: the cell, then the rest of the key, and last whether the key is sought. Only
-# its five low bytes travel. Two keys that agree in those by chance just add a candidate.
+# its five low bytes go to the cell. Two keys that agree in those by chance just add a candidate.
 _SENT_BYTES = 5
 _SENT_BITS = 8 * _SENT_BYTES
 
-_PACKET = "cell int, is_surplus boolean, entries binary, items binary"
-_HOLDER = pa.schema({"key": pa.int64(), "hub": pa.int64(), "item": pa.int64(), "seeks": pa.bool_()})
+_PACKET = "task int, is_surplus boolean, entries binary, handles binary"
+_HOLDER = pa.schema({"key": pa.int64(), "hub": pa.int64(), "handle": pa.int64(), "seeks": pa.bool_()})
 
 
 class Keys(NamedTuple):
@@ -54,30 +54,81 @@ class Keys(NamedTuple):
     seeks: np.ndarray
 
 
-Signer = Callable[[pa.Array], Keys]
-
+@dataclass(frozen=True)
+class KeyExchange:
+    """Brings together the holders of the keys that ``sign`` makes of about ``text_count`` texts.
 
-def candidate_groups(texts: DataFrame, sign: Signer, key_count: int, scratch: Workspace) -> DataFrame:
-    """Rows of ``hub``, ``item`` and ``seeks``, such that every pair of candidates shares a hub.
-
-    ``texts`` has an ``item`` number for each ``text``, and ``sign`` makes about ``key_count`` keys of
-    them. A bucket's hub is its smallest item. All buckets of one hub form one group, so two near
-    copies meet about once and not once per shared key.
+    A task sends packets straight to the ``cells`` as long as these are at most ``fan_out``.
     """
-    cells = task_count(texts.sparkSession, key_count, *KEYS_PER_CELL)
-    holders = scratch.store(
-        _freeing_its_shuffles(texts.select("item", "text"))
-        # The order brings copies together, and makes a retried task send the same packets.
-        .sortWithinPartitions("item")
-        .mapInArrow(partial(_scatter, sign=sign, cells=cells), _PACKET)
-        .repartitionById(cells, "cell")
-        .mapInArrow(_gather, "key long, hub long, item long, seeks boolean")
-    )
-    hubs = holders.where(F.col("item").isNull()).select("key", "hub")
-    surplus = lookup_join(holders.where(F.col("hub").isNull()).drop("hub"), hubs, "key", "inner")
-    members = holders.where(F.col("key").isNull()).unionByName(surplus)
-    groups = members.groupBy("hub", "item").agg(F.bool_or("seeks").alias("seeks"))
-    return scratch.store(groups, replacing=holders)
+
+    sign: Callable[[pa.Array], Keys]
+    text_count: int
+    cells: int
+    fan_out: int
+
+    @property
+    def handle(self) -> Column:
+        """What travels with a key: so much of the text's ``item`` hash that few texts share it."""
+        return F.shiftrightunsigned("item", 64 - 8 * self._handle_bytes)
+
+    def candidate_groups(self, texts: DataFrame, scratch: Workspace) -> DataFrame:
+        """Rows of ``hub``, ``handle`` and ``seeks``, such that every pair of candidates shares a hub.
+
+        ``texts`` has an ``item`` hash for each ``text``. A bucket's hub is its smallest handle. All
+        buckets of one hub form one group, so two near copies meet about once and not once per key.
+        """
+        packets = (
+            _freeing_its_shuffles(texts.select(self.handle.alias("handle"), "item", "text"))
+            # The order brings copies together, and makes a retried task send the same packets.
+            .sortWithinPartitions("handle", "item")
+            .mapInArrow(self.scatter, _PACKET)
+        )
+        receive = partial(_receive, handle_bytes=self._handle_bytes)
+        if self._region_cells > 1:
+            relay = partial(receive, work=partial(_to_cells, handle_bytes=self._handle_bytes), forward=lambda p: p)
+            packets = packets.repartitionById(self.cells + self._region_cells, "task").mapInArrow(relay, _PACKET)
+        gather = partial(receive, work=_buckets, forward=partial(_surplus_holders, handle_bytes=self._handle_bytes))
+        in_cells = packets.repartitionById(self.cells, "task")
+        holders = scratch.store(in_cells.mapInArrow(gather, "key long, hub long, handle long, seeks boolean"))
+        hubs = holders.where(F.col("handle").isNull()).select("key", "hub")
+        surplus = lookup_join(holders.where(F.col("hub").isNull()).drop("hub"), hubs, "key", "inner")
+        members = holders.where(F.col("key").isNull()).unionByName(surplus)
+        groups = members.groupBy("hub", "handle").agg(F.bool_or("seeks").alias("seeks"))
+        return scratch.store(groups, replacing=holders)
+
+    def scatter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The packets of one task's texts."""
+        hot, own_number = np.empty(0, np.uint64), None
+        for chunk in _distinct_chunks(batches):
+            own_number = own_number or chunk["item"][0].as_py()
+            entries, handles = self._entries(chunk)
+            is_surplus, hot = _surplus(entries, handles, hot)
+            anywhere = np.full(is_surplus.sum(), chunk["item"][0].as_py() % self.cells)
+            yield _packets(anywhere, True, entries[is_surplus], 8, handles[is_surplus], self._handle_bytes)
+
+            entries, handles = entries[~is_surplus], handles[~is_surplus]
+            if (width := self._region_cells) == 1:
+                yield from _to_cells(entries, handles, self._handle_bytes)
+            else:
+                relays = (entries >> _SENT_BITS) // width * width + own_number % width
+                yield _packets(relays, False, entries, 8, handles, self._handle_bytes)
+
+    @property
+    def _handle_bytes(self) -> int:
+        return min(8, max(5, math.ceil(self.text_count.bit_length() / 8) + 2))
+
+    @property
+    def _region_cells(self) -> int:
+        return 1 if self.cells <= self.fan_out else math.isqrt(self.cells)
+
+    def _entries(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        entries, handles = [], []
+        for part in slices(chunk["text"]):
+            rows, keys, seeks = self.sign(chunk["text"][part])
+            cell = (keys >> _SENT_BITS) * self.cells >> (64 - _SENT_BITS)
+            entries.append(cell << _SENT_BITS | keys & (2**_SENT_BITS - 2) | seeks)
+            handles.append(chunk["handle"][part].to_numpy()[rows])
+        return np.concatenate(entries), np.concatenate(handles)
 
 
 def _freeing_its_shuffles(rows: DataFrame) -> DataFrame:
@@ -94,28 +145,8 @@ def _freeing_its_shuffles(rows: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
-def _scatter(batches: Iterator[pa.RecordBatch], sign: Signer, cells: int) -> Iterator[pa.RecordBatch]:
-    hot = np.empty(0, np.uint64)
-    for chunk in _distinct_chunks(batches):
-        entries, items = _entries(chunk, sign, cells)
-        is_surplus, hot = _surplus(entries, items, hot)
-        if is_surplus.any():
-            anywhere = int(items[0]) % cells
-            yield _packets([anywhere], True, [entries[is_surplus]], [items[is_surplus]])
-            entries, items = entries[~is_surplus], items[~is_surplus]
-
-        cell = (entries >> _SENT_BITS).astype(np.min_scalar_type(cells))
-        order = np.argsort(cell, kind="stable")
-        sent = entries[order].view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES].view(f"V{_SENT_BYTES}")
-        sizes = np.bincount(cell)
-        filled = np.flatnonzero(sizes)
-        if len(filled):
-            cuts = offsets_of(sizes[filled])[1:-1]
-            yield _packets(filled, False, np.split(sent, cuts), np.split(items[order], cuts))
-
-
 def _distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first row of each item, from rows that are sorted by item."""
+    """The first row of each item, from rows in which copies are neighbours."""
     previous = None
     for batch in batches:
         items = batch["item"].to_numpy()
@@ -126,71 +157,96 @@ def _distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield batch[part].filter(firsts[part])
 
 
-def _entries(chunk: pa.RecordBatch, sign: Signer, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    entries, items = [], []
-    for part in slices(chunk["text"]):
-        rows, keys, seeks = sign(chunk["text"][part])
-        cell = (keys >> _SENT_BITS) * cells >> (64 - _SENT_BITS)
-        entries.append(cell << _SENT_BITS | keys & (2**_SENT_BITS - 2) | seeks)
-        items.append(chunk["item"][part].to_numpy()[rows])
-    return np.concatenate(entries), np.concatenate(items)
-
-
-def _surplus(entries: np.ndarray, items: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _surplus(entries: np.ndarray, handles: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries exceed this task's quota, and all ``hot`` ones whose quota is now used up."""
     now_hot = distinct(np.concatenate([hot, repeated(entries, more_than=_HOLDERS_PER_TASK)]))
     held = np.flatnonzero(index_in(entries, now_hot) >= 0)
-    held = held[np.lexsort((items[held], entries[held]))]
+    held = held[np.lexsort((handles[held], entries[held]))]
     is_surplus = np.zeros(len(entries), bool)
     is_surplus[held] = (place_in_run(entries[held]) >= _HOLDERS_PER_TASK) | (index_in(entries[held], hot) >= 0)
     return is_surplus, now_hot
 
 
-def _packets(cells, is_surplus: bool, entries: list[np.ndarray], items: list[np.ndarray]) -> pa.RecordBatch:
+def _to_cells(entries: np.ndarray, handles: np.ndarray, handle_bytes: int) -> Iterator[pa.RecordBatch]:
+    yield _packets(entries >> _SENT_BITS, False, entries, _SENT_BYTES, handles, handle_bytes)
+
+
+def _packets(
+    tasks: np.ndarray, is_surplus: bool, entries: np.ndarray, entry_bytes: int, handles: np.ndarray, handle_bytes: int
+) -> pa.RecordBatch:
+    """One row for each of the receiving ``tasks``, with the low bytes of its entries and handles."""
+    tasks = tasks.astype(np.min_scalar_type(tasks.max(initial=0)))
+    order = np.argsort(tasks, kind="stable")
+    starts = np.flatnonzero(is_run_start(tasks[order]))
+
+    def packed(values: np.ndarray, width: int) -> pa.Array:
+        data = np.ndarray(len(values), f"V{width}", values[order], strides=(8,)).tobytes()
+        offsets = np.append(starts, len(values)).astype(np.int32) * width
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
     return pa.record_batch(
         {
-            "cell": pa.array(cells, pa.int32()),
-            "is_surplus": [is_surplus] * len(cells),
-            "entries": [part.tobytes() for part in entries],
-            "items": [part.tobytes() for part in items],
+            "task": tasks[order[starts]].astype(np.int32),
+            "is_surplus": np.full(len(starts), is_surplus),
+            "entries": packed(entries, entry_bytes),
+            "handles": packed(handles, handle_bytes),
         }
     )
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets of one cell, and the surplus holders that were dealt to it."""
-    cell, sent, items = 0, bytearray(), bytearray()
-    for batch in batches:
-        for part in slices(batch["items"]):
-            for packet in batch[part].to_pylist():
-                cell = packet["cell"]
-                if packet["is_surplus"]:
-                    entries, holders = (np.frombuffer(packet[name], np.int64) for name in ("entries", "items"))
-                    yield _holders(key=entries >> 1, item=holders, seeks=entries & 1 == 1)
-                else:
-                    sent += packet["entries"]
-                    items += packet["items"]
-    if items:
-        sent += bytes(8)
-        entries = np.ndarray(len(items) // 8, "<u8", sent, strides=(_SENT_BYTES,)) & (2**_SENT_BITS - 1)
-        entries |= cell << _SENT_BITS
-        yield from _buckets(entries.view(np.int64), np.frombuffer(items, np.int64))
-
-
-def _buckets(entries: np.ndarray, items: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _unpacked(packets: pa.RecordBatch, handle_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The whole entries and the handles of some packets of one kind."""
+
+    def numbers(data: bytes, width: int) -> np.ndarray:
+        return np.ndarray(len(data) // width, "<u8", data + bytes(8), strides=(width,)) & (256**width - 1)
+
+    handles, sent = numbers(utf8(packets["handles"])[0], handle_bytes), utf8(packets["entries"])[0]
+    entries = numbers(sent, entry_bytes := len(sent) // len(handles))
+    if entry_bytes == _SENT_BYTES:
+        entries |= packets["task"][0].as_py() << _SENT_BITS
+    return entries, handles.view(np.int64)
+
+
+def _receive(
+    batches: Iterator[pa.RecordBatch],
+    handle_bytes: int,
+    work: Callable[[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]],
+    forward: Callable[[pa.RecordBatch], pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Pass surplus packets to ``forward`` as they come, and then the entries of all others to ``work``."""
+    received = []
+    for packets in (batch[part] for batch in batches for part in slices(batch["entries"], _CHUNK_BYTES)):
+        is_surplus = packets["is_surplus"].to_numpy(zero_copy_only=False)
+        if is_surplus.any():
+            yield forward(packets.filter(is_surplus))
+        if not is_surplus.all():
+            received.append(_unpacked(packets.filter(~is_surplus), handle_bytes))
+    if received:
+        entries, handles = map(np.concatenate, zip(*received, strict=True))
+        received.clear()
+        yield from work(entries, handles)
+
+
+def _surplus_holders(packets: pa.RecordBatch, handle_bytes: int) -> pa.RecordBatch:
+    entries, handles = _unpacked(packets, handle_bytes)
+    return _holders(key=entries >> 1, handle=handles, seeks=entries & 1 == 1)
+
+
+def _buckets(entries: np.ndarray, handles: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The members of one cell's buckets, and the hub of each key that may have surplus holders."""
     keys = _sought_and_shared(entries)
     bucket = index_in(entries >> 1, keys)
     held = bucket >= 0
-    bucket, items, seeks = bucket[held], items[held], entries[held] & 1 == 1
+    bucket, handles, seeks = bucket[held], handles[held], entries[held] & 1 == 1
     hubs = np.full(len(keys), np.iinfo(np.int64).max)
-    np.minimum.at(hubs, bucket, items)
+    np.minimum.at(hubs, bucket, handles)
 
     may_have_surplus = np.bincount(bucket, minlength=len(keys)) >= _HOLDERS_PER_TASK
     yield _holders(key=keys[may_have_surplus], hub=hubs[may_have_surplus])
 
-    has_second_item = np.bincount(bucket[items != hubs[bucket]], minlength=len(keys)) > 0
-    members = _holders(hub=hubs[bucket], item=items, seeks=seeks)
-    members = pa.table(members.filter((has_second_item | may_have_surplus)[bucket]))
+    has_second_text = np.bincount(bucket[handles != hubs[bucket]], minlength=len(keys)) > 0
+    members = _holders(hub=hubs[bucket], handle=handles, seeks=seeks)
+    members = pa.table(members.filter((has_second_text | may_have_surplus)[bucket]))
     yield from members.group_by(_HOLDER.names, use_threads=False).aggregate([]).to_batches()
 
 

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from delaylake.llm.arrays import is_run_start, offsets_of
 from delaylake.llm.batches import slices
-from delaylake.llm.buckets import Keys, candidate_groups
+from delaylake.llm.buckets import KeyExchange, Keys
 from delaylake.llm.union_find import LINK, LINKS_PER_TASK, union_find
+from delaylake.operators.frames import task_count
 from delaylake.operators.joins import broadcast_if_few, lookup_join
 from delaylake.storage.scratch import Workspace
 
@@ -52,8 +53,10 @@ class SetSimilarity(Protocol):
 
 @dataclass(frozen=True)
 class TaskLimits:
-    """What one task takes on: two blocks of text to verify, or a share of the links to unite."""
+    """What one task takes on: keys to match, cells to send to, two blocks to verify, or links to unite."""
 
+    keys: int = 2**21
+    fan_out: int = 2**11
     block_bytes: int = 2**19
     links: int = LINKS_PER_TASK
 
@@ -84,7 +87,8 @@ def with_first_of_class(
     class holds equal texts and all that are connected by a chain of similar ones. ``key_count`` is
     about how many keys the texts have in all.
     """
-    components = _components(texts.select(*fingerprint("text"), "text"), similarity, key_count, scratch, limits)
+    texts = texts.select(*fingerprint("text"), "text")
+    components = _components(texts, similarity, occurrences.count(), key_count, scratch, limits)
     linked = F.struct(F.col("component").alias("item"), F.lit(None).cast("long").alias("check"))
     classified = (
         occurrences.join(components, ["item", "check"], "left")
@@ -100,18 +104,21 @@ def with_first_of_class(
 
 
 def _components(
-    texts: DataFrame, similarity: SetSimilarity, key_count: int, scratch: Workspace, limits: TaskLimits
+    texts: DataFrame, similarity: SetSimilarity, text_count: int, key_count: int, scratch: Workspace, limits: TaskLimits
 ) -> DataFrame:
     """The fingerprint and the ``component`` of every text that has a candidate."""
-    groups = candidate_groups(texts, similarity.keys, key_count, scratch)
+    cells = task_count(texts.sparkSession, key_count, limits.keys // 16, limits.keys)
+    exchange = KeyExchange(similarity.keys, text_count, cells, limits.fan_out)
+    groups = exchange.candidate_groups(texts, scratch)
     memberships = groups.count()
     nodes = scratch.store(
-        texts.join(broadcast_if_few(groups.select("item"), memberships), "item", "left_semi")
+        texts.withColumn("handle", exchange.handle)
+        .join(broadcast_if_few(groups.select("handle"), memberships), "handle", "left_semi")
         .distinct()
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("bytes", F.octet_length("text").cast("long") + _BYTES_PER_MEMBER)
     )
-    sized = groups.join(nodes.select("item", "node", "bytes"), "item").drop("item")
+    sized = groups.join(nodes.select("handle", "node", "bytes"), "handle").drop("handle")
     members = scratch.store(_with_block_count(sized, ["hub"], limits), replacing=groups)
 
     def links(tiles: DataFrame) -> DataFrame:

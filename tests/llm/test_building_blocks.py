@@ -11,8 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from delaylake.llm import buckets
 from delaylake.llm.batches import count_cells, slices
+from delaylake.llm.buckets import KeyExchange
 from delaylake.llm.line_dedup import MinHash
 from delaylake.llm.ranking import numbered_within
 from delaylake.llm.union_find import union_find
@@ -66,8 +66,9 @@ def test_union_find_flattens_a_long_chain_and_a_large_star(shuffling, links_per_
 
 def test_a_task_sends_only_a_few_holders_of_a_hot_key_to_its_cell():
     method, line = MinHash(), "the same line under very many different item numbers"
-    batches = [pa.record_batch({"item": range(start, start + 500), "text": [line] * 500}) for start in (0, 500)]
+    rows = pa.table({"handle": range(1_000), "item": range(1_000), "text": [line] * 1_000})
+    packets = KeyExchange(method.keys, text_count=1_000, cells=5, fan_out=5).scatter(rows.to_batches(500))
     sent = Counter()
-    for packet in pa.Table.from_batches(buckets._scatter(iter(batches), method.keys, cells=5)).to_pylist():
-        sent[packet["is_surplus"]] += len(packet["items"]) // 8
+    for packet in pa.Table.from_batches(packets).to_pylist():
+        sent[packet["is_surplus"]] += len(packet["handles"]) // 5
     assert sent == {False: 8 * method.bands, True: 992 * method.bands}

@@ -81,7 +81,7 @@ def test_hot_groups_lose_no_link_when_split_over_many_tasks(shuffling, monkeypat
     second = first[:70] + made_up_words(rng, 20)
     texts = [" ".join(changed(rng, base, rng.randint(0, 5))) for base in (first, second) for _ in range(200)]
     rng.shuffle(texts)
-    limits = TaskLimits(block_bytes=12_000, links=250)
+    limits = TaskLimits(keys=3_000, fan_out=3, block_bytes=12_000, links=250)
     found = near_duplicates(documents(shuffling, texts).repartition(3), sketch_cells=2**10, limits=limits)
     assert rows_of(found) == brute_force(texts)
 
