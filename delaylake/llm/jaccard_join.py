@@ -11,22 +11,22 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.llm.arrays import bucket_of, distinct_within, mix, offsets_of, owners, ranges
 from delaylake.llm.batches import annotate, count_cells
 from delaylake.llm.buckets import Keys
-from delaylake.llm.linking import TaskLimits, as_fraction, fingerprint, with_first_of_class
+from delaylake.llm.linking import Candidates, TaskLimits, as_fraction, fingerprint
 from delaylake.llm.words import NON_SPACE, Words, window_hashes
-from delaylake.operators.joins import broadcast_if_few
+from delaylake.operators.frames import union_all
+from delaylake.operators.joins import broadcast_if_few, lookup_join
 from delaylake.storage.scratch import Workspace, materialize
 
-SKETCH_CELLS = 2**21
-
 # The largest set of each size band. All sets of a band are cut into the same segments.
 _BAND_TOPS = np.array(sorted({math.ceil(1.5**step) for step in range(56)}))
 
@@ -34,45 +34,49 @@ _BAND_TOPS = np.array(sorted({math.ceil(1.5**step) for step in range(56)}))
 _RARITY_PER_SHINGLE = 0.25
 
 
-def near_duplicates(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    sketch_cells: int = SKETCH_CELLS,
-    limits: TaskLimits = TaskLimits(),
-) -> DataFrame:
-    """For each row its ``doc_id``, its ``n_shingles`` and the ``component_id`` of its near copies.
+@dataclass(frozen=True)
+class JoinSettings:
+    """Documents link if the Jaccard similarity of their sets of ``shingle_words`` reaches ``threshold``.
+
+    Words are parted by ASCII white space, and A to Z are lower-cased. ``sketch_cells`` and ``limits``
+    affect only the cost.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    sketch_cells: int = 2**21
+    limits: TaskLimits = TaskLimits()
+
+
+class SimilarDocuments(NamedTuple):
+    """Every link between two different texts, and the documents that stand behind each text."""
+
+    pairs: DataFrame
+    members: DataFrame
+
 
-    Words are parted by ASCII white space, and A to Z are lower-cased. Documents are linked if the
-    Jaccard similarity of their shingle sets reaches ``threshold``; ``component_id`` is the smallest
-    ``doc_id`` that links lead to. ``sketch_cells`` and ``limits`` affect only the cost.
+def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """For each row its ``doc_id``, its ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     A text shorter than a shingle is one shingle. A null or wordless text has none and is linked to
     nothing. Long texts are compared whole. Repeated rows give repeated results, a null ``doc_id`` is
     linked like any other but is never the smallest, and no rows give no rows.
     """
     with Workspace() as scratch:
-        classes = _classes(docs, _Pigeonhole(threshold, shingle_words), sketch_cells, limits, scratch)
-        return materialize(classes.select("place.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id")))
+        component_id = F.col("first.doc_id").alias("component_id")
+        return materialize(_classes(docs, settings, scratch).select("place.doc_id", "n_shingles", component_id))
 
 
-def drop_near_duplicates(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    sketch_cells: int = SKETCH_CELLS,
-    limits: TaskLimits = TaskLimits(),
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row, with all its columns, of each component of :func:`near_duplicates`.
 
     It has the smallest ``doc_id``. Of rows that repeat both that and its text, one stays. Rows with
     null or wordless texts are linked to nothing, so all of them stay.
     """
     with Workspace() as scratch:
-        classes = _classes(docs, _Pigeonhole(threshold, shingle_words), sketch_cells, limits, scratch)
-        places = classes.where(F.col("n_shingles") > 0).groupBy("place", "first").count()
-        is_first = F.col("place") == F.col("first")
-        doubled = materialize(places.where(~is_first | (F.col("count") > 1)).select("place", is_first.alias("stays")))
+        places = _classes(docs, settings, scratch).where(_has_words()).groupBy("place", "first").count()
+        stays = (F.col("place") == F.col("first")).alias("stays")
+        doubled = materialize(places.where(~stays | (F.col("count") > 1)).select("place", stays))
     rows = docs.select(_place(), F.struct("*").alias("row"))
     single = rows.join(broadcast_if_few(doubled), "place", "left_anti")
     repeats = doubled.where("stays")
@@ -82,27 +86,66 @@ def drop_near_duplicates(
     return single.select("row.*")
 
 
-def _place():
+def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarDocuments:
+    """The whole join, without expanding exact copies. Odd rows are treated as in :func:`near_duplicates`.
+
+    The smallest ``doc_id`` of a text represents it. ``pairs`` has ``left_id``, ``right_id`` and ``jaccard``
+    of representatives. ``members`` has each row's ``doc_id``, ``representative_id`` and ``n_links`` to other
+    rows. The pairs of n different near copies number about n * n / 2; components avoid that cost.
+    """
+    with Workspace() as scratch:
+        occurrences, candidates = _candidates(docs, settings, scratch)
+        occurrences = occurrences.withColumn("text", F.struct("item", "check"))
+        texts = scratch.store(occurrences.groupBy("text").agg(F.min("place.doc_id"), F.count("*")))
+        links = scratch.store(
+            candidates.similar_pairs()
+            .join(texts.toDF("one", "one_id", "one_copies"), "one")
+            .join(texts.toDF("other", "other_id", "other_copies"), "other")
+        )
+        ends = F.least("one_id", "other_id").alias("left_id"), F.greatest("one_id", "other_id").alias("right_id")
+        partners = (
+            links.select(F.col("one").alias("text"), "other_copies")
+            .union(links.select("other", "one_copies"))
+            .groupBy("text")
+            .agg(F.sum("other_copies").alias("partners"))
+        )
+        n_links = F.when(_has_words(), F.col("copies") - 1 + F.zeroifnull("partners")).otherwise(0)
+        counted = texts.toDF("text", "representative_id", "copies").join(partners, "text", "left")
+        members = lookup_join(occurrences, counted, "text").withColumn("n_links", n_links)
+        return SimilarDocuments(
+            materialize(links.select(*ends, "jaccard")),
+            materialize(members.select("place.doc_id", "representative_id", "n_links")),
+        )
+
+
+def _place() -> Column:
     """Orders rows by ``doc_id``, nulls last, and tells apart texts that share one."""
     return F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", F.xxhash64("text").alias("text")).alias("place")
 
 
-def _classes(
-    docs: DataFrame, method: _Pigeonhole, sketch_cells: int, limits: TaskLimits, scratch: Workspace
-) -> DataFrame:
+def _has_words() -> Column:
+    return F.col("n_shingles") > 0
+
+
+def _classes(docs: DataFrame, settings: JoinSettings, scratch: Workspace) -> DataFrame:
     """The ``place`` and ``n_shingles`` of each row, and the ``first`` place of its component."""
-    docs = docs.select("doc_id", "text")
+    occurrences, candidates = _candidates(docs, settings, scratch)
+    rows = union_all([candidates.with_first_of_class(), occurrences.where(~_has_words())])
+    return rows.select("place", "n_shingles", F.coalesce("first", "place").alias("first"))
+
+
+def _candidates(docs: DataFrame, settings: JoinSettings, scratch: Workspace) -> tuple[DataFrame, Candidates]:
+    """Each row's place, size and fingerprint, and the candidates under the cheapest allocation."""
+    docs, method = docs.select("doc_id", "text"), _Pigeonhole(settings.threshold, settings.shingle_words)
     sized = annotate(docs, lambda texts: {"n_shingles": method.sets(texts)[1]}, ["text"], {"n_shingles": "bigint"})
     occurrences = scratch.store(sized.select(_place(), "n_shingles", *fingerprint("text")))
 
-    counts = count_cells(docs, lambda texts: bucket_of(method.segments(texts).listed(), sketch_cells), sketch_cells)
+    cells = settings.sketch_cells
+    counts = count_cells(docs, lambda texts: bucket_of(method.segments(texts).listed(), cells), cells)
     noise = counts.mean() + 4 * math.sqrt(counts.mean())
-    method = replace(method, list_lengths=np.maximum(counts - noise, 0).astype(np.float32))
-
-    has_words = F.col("n_shingles") > 0
-    linked = with_first_of_class(occurrences.where(has_words), docs, method, int(counts.sum()), scratch, limits)
-    wordless = occurrences.where(~has_words).select("place", "n_shingles", F.col("place").alias("first"))
-    return linked.withColumn("first", F.coalesce("first", "place")).unionByName(wordless)
+    informed = replace(method, list_lengths=np.maximum(counts - noise, 0).astype(np.float32))
+    with_words = occurrences.where(_has_words())
+    return occurrences, Candidates(with_words, docs, informed, int(counts.sum()), scratch, settings.limits)
 
 
 @dataclass(frozen=True)

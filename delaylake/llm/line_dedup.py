@@ -7,7 +7,7 @@ Minwise Hashing" (2017), so a line costs one hash per character however long the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import or_
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from delaylake.functions.columns import let
 from delaylake.llm.arrays import distinct_within, mix, offsets_of, ranges
 from delaylake.llm.buckets import Keys
-from delaylake.llm.linking import TaskLimits, fingerprint, with_first_of_class
+from delaylake.llm.linking import Candidates, TaskLimits, fingerprint
 from delaylake.llm.words import code_points, window_hashes
 from delaylake.operators.joins import broadcast_if_few
 from delaylake.storage.scratch import Workspace, materialize
@@ -36,7 +36,9 @@ class MinHash:
     """Lines are similar if the Jaccard similarity of their character shingles reaches ``threshold``.
 
     With the default bands, a pair at the threshold is compared with a probability of 99.8%, and one
-    at 0.9 is missed once in eight million times.
+    at 0.9 is missed once in eight million times. Chance meetings of unrelated lines grow with the
+    square of the corpus and cost time only. Beyond some tens of millions of lines, keep them rare
+    with :meth:`with_longer_bands`: one more row for each fivefold growth.
     """
 
     threshold: float = 0.8
@@ -48,6 +50,13 @@ class MinHash:
         """The probability that two lines of this similarity agree in some band."""
         return 1 - (1 - similarity**self.band_rows) ** self.bands
 
+    def with_longer_bands(self, band_rows: int) -> MinHash:
+        """More selective bands, and as many of them as it takes to keep the recall at the threshold."""
+        longer = replace(self, band_rows=band_rows)
+        while longer.recall(self.threshold) < self.recall(self.threshold):
+            longer = replace(longer, bands=longer.bands + 1)
+        return longer
+
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         characters, lengths = code_points(texts)
         return distinct_within(*window_hashes(mix(characters), lengths, self.shingle_chars, short_as_one=True))
@@ -127,7 +136,8 @@ def dedup_lines(docs: DataFrame, method: MinHash = MinHash(), limits: TaskLimits
         occurrences = scratch.store(lines.select(place, *fingerprint("text")))
         key_count = occurrences.count() * method.bands
         removals = materialize(
-            with_first_of_class(occurrences, lines, method, key_count, scratch, limits)
+            Candidates(occurrences, lines, method, key_count, scratch, limits)
+            .with_first_of_class()
             .where(F.col("place") != F.col("first"))
             .groupBy(F.struct("place.doc_id", "place.text").alias("document"))
             .agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))

@@ -1,7 +1,7 @@
 """From candidates to classes of near copies: exact Jaccard verification, then union-find.
 
 A group of candidates is verified inside a task, which emits only the links that join two classes.
-So n near copies give n - 1 links, and no list of pairs is ever made.
+So n near copies give n - 1 links, and pairs are listed only for a caller who asks for them.
 
 A group too large for a task takes two passes. The first verifies overlapping blocks of it, which
 connects a mass of near copies in linear time. The second pairs up just those blocks that may still
@@ -10,7 +10,7 @@ hold a link between two classes, so that no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -27,7 +27,7 @@ from delaylake.llm.arrays import is_run_start, offsets_of
 from delaylake.llm.batches import slices
 from delaylake.llm.buckets import KeyExchange, Keys
 from delaylake.llm.union_find import LINK, LINKS_PER_TASK, union_find
-from delaylake.operators.frames import task_count
+from delaylake.operators.frames import task_count, union_all
 from delaylake.operators.joins import broadcast_if_few, lookup_join
 from delaylake.storage.scratch import Workspace
 
@@ -73,67 +73,81 @@ def fingerprint(text: str) -> list[Column]:
     return [F.xxhash64(text).alias("item"), F.xxhash64(F.lit("check"), text).alias("check")]
 
 
-def with_first_of_class(
-    occurrences: DataFrame,
-    texts: DataFrame,
-    similarity: SetSimilarity,
-    key_count: int,
-    scratch: Workspace,
-    limits: TaskLimits = TaskLimits(),
-) -> DataFrame:
-    """Add ``first``, the smallest ``place`` in the class of each occurrence; null if it is alone.
+class Candidates:
+    """The groups of texts that may be similar, stored in ``scratch`` and ready to be verified.
 
-    ``occurrences`` say by :func:`fingerprint` at which ``place`` each ``text`` of ``texts`` stands. A
-    class holds equal texts and all that are connected by a chain of similar ones. ``key_count`` is
-    about how many keys the texts have in all.
+    ``occurrences`` is a stored table that says by :func:`fingerprint` at which ``place`` each ``text`` of
+    ``texts`` stands. ``key_count`` is about how many keys the texts have in all.
     """
-    texts = texts.select(*fingerprint("text"), "text")
-    components = _components(texts, similarity, occurrences.count(), key_count, scratch, limits)
-    linked = F.struct(F.col("component").alias("item"), F.lit(None).cast("long").alias("check"))
-    classified = (
-        occurrences.join(components, ["item", "check"], "left")
-        .withColumn("class", F.when(F.col("component").isNull(), F.struct("item", "check")).otherwise(linked))
-        .drop("item", "check", "component")
-    )
-    firsts = (
-        classified.groupBy("class")
-        .agg(F.min("place").alias("first"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    return lookup_join(classified, firsts.drop("members"), "class").drop("class")
-
-
-def _components(
-    texts: DataFrame, similarity: SetSimilarity, text_count: int, key_count: int, scratch: Workspace, limits: TaskLimits
-) -> DataFrame:
-    """The fingerprint and the ``component`` of every text that has a candidate."""
-    cells = task_count(texts.sparkSession, key_count, limits.keys // 16, limits.keys)
-    exchange = KeyExchange(similarity.keys, text_count, cells, limits.fan_out)
-    groups = exchange.candidate_groups(texts, scratch)
-    memberships = groups.count()
-    nodes = scratch.store(
-        texts.withColumn("handle", exchange.handle)
-        .join(broadcast_if_few(groups.select("handle"), memberships), "handle", "left_semi")
-        .distinct()
-        .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("bytes", F.octet_length("text").cast("long") + _BYTES_PER_MEMBER)
-    )
-    sized = groups.join(nodes.select("handle", "node", "bytes"), "handle").drop("handle")
-    members = scratch.store(_with_block_count(sized, ["hub"], limits), replacing=groups)
 
-    def links(tiles: DataFrame) -> DataFrame:
-        filled = nodes.select("node", "text").join(tiles, "node").repartition(*_TILE)
-        return filled.sortWithinPartitions(*_TILE).mapInArrow(partial(_verify, similarity=similarity), LINK)
-
-    found = links(broadcast_if_few(_overlapping_blocks(members), memberships))
-    forest = union_find(scratch.store(found), scratch, limits.links)
-    split = members.where(F.col("blocks") > 1).drop("blocks")
-    if not split.isEmpty():
-        tiles = scratch.store(_open_block_pairs(_with_component(split, forest), scratch, limits))
-        found = links(broadcast_if_few(tiles))
-        forest = union_find(scratch.store(found.union(forest)), scratch, limits.links)
-    components = _with_component(nodes, forest).select("item", "check", "component")
-    return broadcast_if_few(components, memberships)
+    def __init__(
+        self,
+        occurrences: DataFrame,
+        texts: DataFrame,
+        similarity: SetSimilarity,
+        key_count: int,
+        scratch: Workspace,
+        limits: TaskLimits,
+    ) -> None:
+        self._occurrences, self._similarity, self._scratch, self._limits = occurrences, similarity, scratch, limits
+        cells = task_count(texts.sparkSession, key_count, limits.keys // 16, limits.keys)
+        exchange = KeyExchange(similarity.keys, occurrences.count(), cells, limits.fan_out)
+        texts = texts.select(*fingerprint("text"), "text")
+        groups = exchange.candidate_groups(texts, scratch)
+        self._member_count = groups.count()
+        self._nodes = scratch.store(
+            texts.withColumn("handle", exchange.handle)
+            .join(broadcast_if_few(groups.select("handle"), self._member_count), "handle", "left_semi")
+            .distinct()
+            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("bytes", F.octet_length("text").cast("long") + _BYTES_PER_MEMBER)
+        )
+        sized = groups.join(self._nodes.select("handle", "node", "bytes"), "handle").drop("handle")
+        self._members = scratch.store(_with_block_count(sized, ["hub"], limits), replacing=groups)
+
+    def with_first_of_class(self) -> DataFrame:
+        """The occurrences with ``first``, the smallest ``place`` in their class; null for one that is alone.
+
+        A class holds equal texts and all that are connected by a chain of similar ones.
+        """
+        components = _with_component(self._nodes, self._forest()).select("item", "check", "component")
+        linked = F.struct(F.col("component").alias("item"), F.lit(None).cast("long").alias("check"))
+        classified = (
+            self._occurrences.join(broadcast_if_few(components, self._member_count), ["item", "check"], "left")
+            .withColumn("class", F.when(F.col("component").isNull(), F.struct("item", "check")).otherwise(linked))
+            .drop("item", "check", "component")
+        )
+        firsts = (
+            classified.groupBy("class")
+            .agg(F.min("place").alias("first"), F.count("*").alias("members"))
+            .where(F.col("members") > 1)
+        )
+        return lookup_join(classified, firsts.drop("members"), "class").drop("class")
+
+    def similar_pairs(self) -> DataFrame:
+        """The fingerprints ``one`` and ``other`` of every two different similar texts, and their ``jaccard``."""
+        tiles = _open_block_pairs(self._members.drop("blocks").withColumn("component", F.col("node")), self._limits)
+        found = self._verified(broadcast_if_few(self._scratch.store(tiles)), _all_links).distinct()
+        for end, name in (("node", "one"), ("parent", "other")):
+            found = found.join(self._nodes.select(F.col("node").alias(end), F.struct("item", "check").alias(name)), end)
+        return found.select("one", "other", "jaccard")
+
+    def _forest(self) -> DataFrame:
+        def united(tiles: DataFrame, *earlier: DataFrame) -> DataFrame:
+            links = union_all([self._verified(tiles, _spanning_links).drop("jaccard"), *earlier])
+            return union_find(self._scratch.store(links), self._scratch, self._limits.links)
+
+        forest = united(broadcast_if_few(_overlapping_blocks(self._members), self._member_count))
+        split = self._members.where(F.col("blocks") > 1).drop("blocks")
+        if split.isEmpty():
+            return forest
+        tiles = _open_block_pairs(self._scratch.store(_with_component(split, forest)), self._limits)
+        return united(broadcast_if_few(self._scratch.store(tiles)), forest)
+
+    def _verified(self, tiles: DataFrame, links_of: _Linker) -> DataFrame:
+        filled = self._nodes.select("node", "text").join(tiles, "node").repartition(*_TILE)
+        verify = partial(_verify, similarity=self._similarity, links_of=links_of)
+        return filled.sortWithinPartitions(*_TILE).mapInArrow(verify, f"{LINK}, jaccard double")
 
 
 def _with_component(nodes: DataFrame, forest: DataFrame) -> DataFrame:
@@ -154,21 +168,19 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
     return placed.withColumns({"second_block": F.col("first_block"), "component": F.col("node")})
 
 
-def _open_block_pairs(members: DataFrame, scratch: Workspace, limits: TaskLimits) -> DataFrame:
+def _open_block_pairs(members: DataFrame, limits: TaskLimits) -> DataFrame:
     """One tile per two blocks of a group, unless they are of one component or neither seeks.
 
     The seekers and the others of a large component get blocks of their own; the rest are mixed.
     """
     mixed = -1
-    parts = scratch.store(
+    parts = (
         _with_block_count(members, ["hub", "component"], limits)
         .withColumn("part", F.when(F.col("blocks") > 1, F.col("component")).otherwise(mixed))
         .drop("blocks")
     )
     block = F.xxhash64("part", "seeks", F.pmod(F.xxhash64("node"), F.col("blocks")))
     placed = _with_block_count(parts, ["hub", "part", "seeks"], limits).withColumn("block", block)
-    placed = scratch.store(placed, replacing=parts)
-
     others = placed.select("hub", F.struct("block", "part", "seeks").alias("other")).distinct()
     differ = (F.col("part") == mixed) | (F.col("part") != F.col("other.part"))
     return (
@@ -186,18 +198,21 @@ class _Member(NamedTuple):
     tile: tuple[int, int, int]
     node: int
     component: int
+    size: int
     elements: np.ndarray
 
 
-def _verify(batches: Iterator[pa.RecordBatch], similarity: SetSimilarity) -> Iterator[pa.RecordBatch]:
-    threshold = as_fraction(similarity.threshold)
-    links = (
-        link
-        for _, members in groupby(_members(batches, similarity), attrgetter("tile"))
-        for link in _spanning_links(list(members), threshold)
-    )
+_Link = tuple[int, int, float]
+_Linker = Callable[[list[_Member], Fraction], Iterator[_Link]]
+
+
+def _verify(
+    batches: Iterator[pa.RecordBatch], similarity: SetSimilarity, links_of: _Linker
+) -> Iterator[pa.RecordBatch]:
+    threshold, tiles = as_fraction(similarity.threshold), groupby(_members(batches, similarity), attrgetter("tile"))
+    links = (link for _, members in tiles for link in links_of(_hopeful(list(members), threshold), threshold))
     for some in batched(links, 2**16):
-        yield pa.record_batch([pa.array(ends) for ends in zip(*some, strict=True)], ["node", "parent"])
+        yield pa.record_batch([pa.array(column) for column in zip(*some, strict=True)], ["node", "parent", "jaccard"])
 
 
 def _members(batches: Iterator[pa.RecordBatch], similarity: SetSimilarity) -> Iterator[_Member]:
@@ -205,51 +220,64 @@ def _members(batches: Iterator[pa.RecordBatch], similarity: SetSimilarity) -> It
         elements, sizes = similarity.sets(rows["text"])
         sets = (elements[start:end] for start, end in pairwise(offsets_of(sizes).tolist()))
         tiles = zip(*(rows[name].to_numpy().tolist() for name in _TILE), strict=True)
-        yield from map(_Member, tiles, rows["node"].to_numpy().tolist(), rows["component"].to_numpy().tolist(), sets)
+        nodes, components = (rows[name].to_numpy().tolist() for name in ("node", "component"))
+        yield from map(_Member, tiles, nodes, components, sizes.tolist(), sets)
 
 
-def _spanning_links(members: list[_Member], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Pairs of similar nodes, enough of them to connect all similar pairs of the tile.
+def _hopeful(members: list[_Member], threshold: Fraction) -> list[_Member]:
+    """The members that share enough with the rest to be similar to any, in order of size.
 
-    In order of size, each set is compared at once with all that are smaller but large enough.
+    Each keeps only the elements that it shares, renumbered as small integers.
     """
     if len(members) < 2:
-        return
-    least, whole = threshold.as_integer_ratio()
-    members = sorted(members, key=lambda member: len(member.elements))
-    shared, variety = _shared_elements([member.elements for member in members])
-    pairs = zip(members, shared, strict=True)
-    hopeful = [(member, own) for member, own in pairs if len(own) * whole >= len(member.elements) * least]
-    if len(hopeful) < 2:
-        return
-    nodes, components, sizes, counts = np.array(
-        [(member.node, member.component, len(member.elements), len(own)) for member, own in hopeful]
-    ).T
-    flat, offsets = np.concatenate([own for _, own in hopeful]), offsets_of(counts)
-    is_own = np.zeros(variety, bool)
-    for larger, first in enumerate((sizes * whole).searchsorted(sizes * least).tolist()):
-        if first == larger:
-            continue
-        smaller, own = slice(first, larger), hopeful[larger][1]
-        is_own[own] = True
-        overlaps = np.add.reduceat(is_own[flat[offsets[first] : offsets[larger]]], offsets[smaller] - offsets[first])
-        is_own[own] = False
-        is_link = overlaps * (whole + least) >= (sizes[smaller] + sizes[larger]) * least
-        partners = first + np.flatnonzero(is_link)
-        while len(partners := partners[components[partners] != components[larger]]):
-            yield int(nodes[larger]), int(nodes[partners[0]])
-            components[components == components[partners[0]]] = components[larger]
-
-
-def _shared_elements(sets: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
-    """Each set without the elements that no other has, renumbered, and a bound on those numbers."""
-    elements = np.concatenate(sets)
+        return []
+    elements = np.concatenate([member.elements for member in members])
     order = elements.argsort(kind="stable")
-    is_first = is_run_start(elements[order])
-    in_order = is_first.cumsum()
-    is_first[:-1] &= is_first[1:]
-    in_order[is_first] = 0
+    is_alone = is_run_start(elements[order])
+    in_order = is_alone.cumsum()
+    is_alone[:-1] &= is_alone[1:]
+    in_order[is_alone] = 0
     numbers = np.empty_like(in_order)
     numbers[order] = in_order
-    parts = (numbers[start:end] for start, end in pairwise(accumulate(map(len, sets), initial=0)))
-    return [part[part > 0] for part in parts], len(elements) + 1
+
+    hopeful, (least, whole) = [], threshold.as_integer_ratio()
+    for member, end in zip(members, accumulate(member.size for member in members), strict=True):
+        own = numbers[end - member.size : end]
+        if np.count_nonzero(own) * whole >= member.size * least:
+            hopeful.append(member._replace(elements=own[own > 0]))
+    return sorted(hopeful, key=attrgetter("size"))
+
+
+def _matches(members: list[_Member], threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each member, those before it that are similar, and how similar. It meets them all in one step."""
+    if len(members) < 2:
+        return
+    least, whole = threshold.as_integer_ratio()
+    sets, sizes = [member.elements for member in members], np.array([member.size for member in members])
+    flat, offsets = np.concatenate(sets), offsets_of([len(each) for each in sets])
+    is_own = np.zeros(flat.max() + 1, bool)
+    for number, first in enumerate((sizes * whole).searchsorted(sizes * least).tolist()):
+        if first < number:
+            is_own[sets[number]] = True
+            is_shared = is_own[flat[offsets[first] : offsets[number]]]
+            is_own[sets[number]] = False
+            shared = np.add.reduceat(is_shared, offsets[first:number] - offsets[first])
+            union = sizes[first:number] + sizes[number] - shared
+            similar = np.flatnonzero(shared * whole >= union * least)
+            yield number, first + similar, shared[similar] / union[similar]
+
+
+def _all_links(members: list[_Member], threshold: Fraction) -> Iterator[_Link]:
+    for number, partners, similarities in _matches(members, threshold):
+        for partner, jaccard in zip(partners.tolist(), similarities.tolist(), strict=True):
+            yield *sorted((members[number].node, members[partner].node)), jaccard
+
+
+def _spanning_links(members: list[_Member], threshold: Fraction) -> Iterator[_Link]:
+    """Only the links that join two components, which are enough to connect all similar pairs."""
+    components = np.array([member.component for member in members])
+    for number, partners, similarities in _matches(members, threshold):
+        while len(apart := np.flatnonzero(components[partners] != components[number])):
+            partner = partners[apart[0]]
+            yield members[number].node, members[partner].node, float(similarities[apart[0]])
+            components[components == components[partner]] = components[number]

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from delaylake.llm.exact_results import NEAR_DUPLICATE_COMPONENTS
-from delaylake.llm.jaccard_join import _Pigeonhole, drop_near_duplicates, near_duplicates
+from delaylake.llm.jaccard_join import (
+    JoinSettings,
+    _Pigeonhole,
+    drop_near_duplicates,
+    near_duplicates,
+    similar_documents,
+)
 from delaylake.llm.linking import TaskLimits
 from delaylake.llm.queries import near_duplicate_components
 from delaylake.operators import joins
@@ -70,7 +77,7 @@ def test_components_equal_those_of_all_pairs(spark, threshold, width):
             words = changed(rng, words, rng.randint(0, 1 + length // 30))
             texts.append(rng.choice([" ", "\n", " \t"]).join(words).title())
     rng.shuffle(texts)
-    found = near_duplicates(documents(spark, texts), float(threshold), width)
+    found = near_duplicates(documents(spark, texts), JoinSettings(float(threshold), width))
     assert rows_of(found) == brute_force(texts, threshold, width)
 
 
@@ -81,11 +88,29 @@ def test_hot_groups_lose_no_link_when_split_over_many_tasks(shuffling, monkeypat
     second = first[:70] + made_up_words(rng, 20)
     texts = [" ".join(changed(rng, base, rng.randint(0, 5))) for base in (first, second) for _ in range(200)]
     rng.shuffle(texts)
-    limits = TaskLimits(keys=3_000, fan_out=3, block_bytes=12_000, links=250)
-    found = near_duplicates(documents(shuffling, texts).repartition(3), sketch_cells=2**10, limits=limits)
+    settings = JoinSettings(sketch_cells=2**10, limits=TaskLimits(keys=3_000, fan_out=3, block_bytes=12_000, links=250))
+    found = near_duplicates(documents(shuffling, texts).repartition(3), settings)
     assert rows_of(found) == brute_force(texts)
 
 
+def test_the_whole_join_lists_each_pair_of_texts_once_and_counts_all_links(spark):
+    rng = random.Random(5)
+    bases = [made_up_words(rng, length) for length in (3, 60, 70)]
+    texts = [None, None, *(" ".join(changed(rng, base, rng.randint(0, 2))) for base in bases for _ in range(25))]
+    sets = [shingles(text) for text in texts]
+    links = {
+        (left, right): len(sets[left] & sets[right]) / len(sets[left] | sets[right])
+        for left, right in permutations(range(2, len(texts)), 2)
+        if 5 * len(sets[left] & sets[right]) >= 4 * len(sets[left] | sets[right])
+    }
+    pairs, members = similar_documents(documents(spark, texts), JoinSettings(limits=TaskLimits(block_bytes=5_000)))
+    firsts = [texts.index(text) for text in texts]
+    assert rows_of(pairs) == sorted(
+        {(firsts[left], firsts[right], value) for (left, right), value in links.items() if firsts[left] < firsts[right]}
+    )
+    assert rows_of(members) == [(n, first, sum(left == n for left, _ in links)) for n, first in enumerate(firsts)]
+
+
 ODD_TEXTS = [
     (1, None),
     (2, None),

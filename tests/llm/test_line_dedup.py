@@ -30,6 +30,11 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_and_unrelated_ones_nev
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)
 
 
+def test_longer_bands_keep_the_recall_and_meet_far_fewer_unrelated_lines():
+    usual, longer = MinHash(), MinHash().with_longer_bands(9)
+    assert longer.recall(0.8) >= usual.recall(0.8) and longer.recall(0.1) < usual.recall(0.1) / 100
+
+
 @pytest.mark.parametrize("split", [False, True], ids=["whole groups", "split groups"])
 def test_the_first_line_of_each_component_stays(shuffling, monkeypatch, split):
     rng = random.Random(1)
