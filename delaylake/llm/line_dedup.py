@@ -7,6 +7,7 @@ Minwise Hashing" (2017), so a line costs one hash per character however long the
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import or_
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import let
-from delaylake.llm.arrays import distinct_within, mix, offsets_of, ranges
+from delaylake.llm.arrays import as_lists, distinct_within, mix, offsets_of, ranges
+from delaylake.llm.batches import Columns, annotate
 from delaylake.llm.buckets import Keys
 from delaylake.llm.linking import Candidates, TaskLimits, fingerprint
 from delaylake.llm.words import code_points, window_hashes
@@ -68,6 +70,20 @@ class MinHash:
         keys = mix((signatures * weights).reshape(-1, self.band_rows, self.bands).sum(axis=1).ravel())
         return Keys(np.repeat(rows, self.bands), keys, np.ones(len(keys), bool))
 
+    def sketches(self, texts: pa.Array) -> Columns:
+        """One bit of each signature value, as in Li and König, "b-Bit Minwise Hashing" (2010)."""
+        rows, signatures = self.signatures(texts)
+        longs = math.ceil(self._bins / 64)
+        bits = np.zeros((len(texts), 64 * longs), bool)
+        bits[rows, : self._bins] = signatures * (mix(np.arange(self._bins)) | 1).astype(np.uint32) >> 31
+        return {"sketch": as_lists(np.packbits(bits).view(np.int64), longs * np.arange(len(texts) + 1))}
+
+    @property
+    def sketch_tolerance(self) -> int:
+        """Seven standard deviations more bits than sketches differ in at the threshold."""
+        chance = (1 - self.threshold) / 2
+        return math.ceil(self._bins * chance + 7 * math.sqrt(self._bins * chance * (1 - chance)))
+
     def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The rows that have a whole shingle, and for each the least hash in every bin."""
         characters, lengths = code_points(texts)
@@ -133,10 +149,11 @@ def dedup_lines(docs: DataFrame, method: MinHash = MinHash(), limits: TaskLimits
     )
     with Workspace() as scratch:
         place = F.struct("document.*", "number").alias("place")
-        occurrences = scratch.store(lines.select(place, *fingerprint("text")))
+        sketched = annotate(lines, method.sketches, ["text"], {"sketch": "array<bigint>"})
+        occurrences = scratch.store(sketched.select(place, *fingerprint("text"), "sketch"))
         key_count = occurrences.count() * method.bands
         removals = materialize(
-            Candidates(occurrences, lines, method, key_count, scratch, limits)
+            Candidates(occurrences, lines, method, key_count, scratch, limits, method.sketch_tolerance)
             .with_first_of_class()
             .where(F.col("place") != F.col("first"))
             .groupBy(F.struct("place.doc_id", "place.text").alias("document"))

@@ -37,6 +37,7 @@ _BYTES_PER_MEMBER = 256
 # In the first pass, one member in so many also visits a second block.
 _VISITOR_SPACING = 16
 
+_SKETCHES_PER_ROW = 2_048
 _TILE = ("hub", "first_block", "second_block")
 
 
@@ -78,6 +79,9 @@ class Candidates:
 
     ``occurrences`` is a stored table that says by :func:`fingerprint` at which ``place`` each ``text`` of
     ``texts`` stands. ``key_count`` is about how many keys the texts have in all.
+
+    If there is a ``sketch_tolerance``, the occurrences have a ``sketch``, an array of longs in which similar
+    texts differ by at most that many bits. Candidates that differ by more never have their text fetched.
     """
 
     def __init__(
@@ -88,12 +92,16 @@ class Candidates:
         key_count: int,
         scratch: Workspace,
         limits: TaskLimits,
+        sketch_tolerance: int | None = None,
     ) -> None:
         self._occurrences, self._similarity, self._scratch, self._limits = occurrences, similarity, scratch, limits
         cells = task_count(texts.sparkSession, key_count, limits.keys // 16, limits.keys)
         exchange = KeyExchange(similarity.keys, occurrences.count(), cells, limits.fan_out)
         texts = texts.select(*fingerprint("text"), "text")
         groups = exchange.candidate_groups(texts, scratch)
+        if sketch_tolerance is not None:
+            sketches = occurrences.select(exchange.handle.alias("handle"), "sketch")
+            groups = scratch.store(_plausible(groups, sketches, sketch_tolerance), replacing=groups)
         self._member_count = groups.count()
         self._nodes = scratch.store(
             texts.withColumn("handle", exchange.handle)
@@ -150,6 +158,28 @@ class Candidates:
         return filled.sortWithinPartitions(*_TILE).mapInArrow(verify, f"{LINK}, jaccard double")
 
 
+def _plausible(groups: DataFrame, sketches: DataFrame, tolerance: int) -> DataFrame:
+    """The members whose sketch is near another in their group. Groups too large for a row stay whole."""
+
+    def is_near(one: Column, other: Column) -> Column:
+        differing = F.zip_with(one["sketch"], other["sketch"], lambda left, right: F.bit_count(left.bitwiseXOR(right)))
+        distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+        return (one["handle"] != other["handle"]) & (distance <= tolerance)
+
+    sized = lookup_join(groups, groups.groupBy("hub").count().where(F.col("count") > _SKETCHES_PER_ROW), "hub")
+    needed = sketches.join(broadcast_if_few(groups.select("handle")), "handle", "left_semi").distinct()
+    near = F.filter("members", lambda one: F.exists("members", lambda other: is_near(one, other)))
+    return (
+        sized.where(F.col("count").isNull())
+        .join(needed, "handle")
+        .groupBy("hub")
+        .agg(F.collect_list(F.struct("handle", "seeks", "sketch")).alias("members"))
+        .select("hub", F.inline(near))
+        .drop("sketch")
+        .unionByName(sized.where(F.col("count").isNotNull()).drop("count"))
+    )
+
+
 def _with_component(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     return nodes.join(forest, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -29,6 +30,10 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_and_unrelated_ones_nev
     agreement = method.signatures(pa.array(lines))[1] == method.signatures(pa.array(shorter))[1]
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)
 
+    ours, theirs = (np.array(method.sketches(pa.array(each))["sketch"].to_pylist()) for each in (lines, shorter))
+    similar, unrelated = (np.bitwise_count((ours ^ each).view(np.uint64)).sum(axis=1) for each in (theirs, ours[::-1]))
+    assert similar.max() <= method.sketch_tolerance < unrelated.min()
+
 
 def test_longer_bands_keep_the_recall_and_meet_far_fewer_unrelated_lines():
     usual, longer = MinHash(), MinHash().with_longer_bands(9)

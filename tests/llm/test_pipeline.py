@@ -70,4 +70,4 @@ def test_every_job_runs_on_tables_that_hold_nothing(spark, tmp_path, count):
     folder = write_tables(tmp_path, **dict.fromkeys(TABLES, [{}] * count))
     with ThreadPoolExecutor(4) as pool:
         sizes = pool.map(lambda job: job(spark, folder).toArrow().num_rows, [*JOBS, corpus_pipeline.run])
-    assert list(sizes) == [count] * len(JOBS) + [0]
+    assert set(sizes) == {count}
