@@ -19,9 +19,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from delaylake.llm.arrays import distinct, index_in, is_run_start, place_in_run, repeated
 from delaylake.llm.batches import slices
@@ -31,6 +33,7 @@ from delaylake.session import derive_session
 from delaylake.storage.scratch import Workspace
 
 _HOLDERS_PER_TASK = 8
+_KEYS_OF_KIN = 3
 _CHUNK_BYTES = 2**22
 _CHUNK_ROWS = 2**15
 
@@ -40,7 +43,7 @@ _SENT_BYTES = 5
 _SENT_BITS = 8 * _SENT_BYTES
 
 _PACKET = "task int, is_surplus boolean, entries binary, handles binary"
-_HOLDER = pa.schema({"key": pa.int64(), "hub": pa.int64(), "handle": pa.int64(), "seeks": pa.bool_()})
+_HOLDER = pa.schema({**dict.fromkeys(("key", "hub", "handle", "shared"), pa.int64()), "seeks": pa.bool_()})
 
 
 class Keys(NamedTuple):
@@ -72,7 +75,7 @@ class KeyExchange:
         return F.shiftrightunsigned("item", 64 - 8 * self._handle_bytes)
 
     def candidate_groups(self, texts: DataFrame, scratch: Workspace) -> DataFrame:
-        """Rows of ``hub``, ``handle`` and ``seeks``, such that every pair of candidates shares a hub.
+        """Rows of ``hub``, ``handle``, ``seeks`` and its ``shared`` keys. Any two candidates share a hub.
 
         ``texts`` has an ``item`` hash for each ``text``. A bucket's hub is its smallest handle. All
         buckets of one hub form one group, so two near copies meet about once and not once per key.
@@ -89,12 +92,17 @@ class KeyExchange:
             packets = packets.repartitionById(self.cells + self._region_cells, "task").mapInArrow(relay, _PACKET)
         gather = partial(receive, work=_buckets, forward=partial(_surplus_holders, handle_bytes=self._handle_bytes))
         in_cells = packets.repartitionById(self.cells, "task")
-        holders = scratch.store(in_cells.mapInArrow(gather, "key long, hub long, handle long, seeks boolean"))
+        holders = scratch.store(in_cells.mapInArrow(gather, from_arrow_schema(_HOLDER)))
         hubs = holders.where(F.col("handle").isNull()).select("key", "hub")
         surplus = lookup_join(holders.where(F.col("hub").isNull()).drop("hub"), hubs, "key", "inner")
         members = holders.where(F.col("key").isNull()).unionByName(surplus)
-        groups = members.groupBy("hub", "handle").agg(F.bool_or("seeks").alias("seeks"))
-        return scratch.store(groups, replacing=holders)
+        groups = scratch.store(_one_row_per_member(members), replacing=holders)
+
+        # A family of near copies has several hubs, as each lacks some keys. They join the smallest.
+        kin = groups.where((F.col("shared") >= _KEYS_OF_KIN) & (F.col("hub") != F.col("handle")))
+        leaders = kin.groupBy(F.col("handle").alias("hub")).agg(F.min("hub").alias("leader"))
+        merged = lookup_join(groups, leaders, "hub").withColumn("hub", F.coalesce("leader", "hub"))
+        return scratch.store(_one_row_per_member(merged), replacing=groups)
 
     def scatter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The packets of one task's texts."""
@@ -131,6 +139,10 @@ class KeyExchange:
         return np.concatenate(entries), np.concatenate(handles)
 
 
+def _one_row_per_member(members: DataFrame) -> DataFrame:
+    return members.groupBy("hub", "handle").agg(F.bool_or("seeks").alias("seeks"), F.sum("shared").alias("shared"))
+
+
 def _freeing_its_shuffles(rows: DataFrame) -> DataFrame:
     """The same rows in a session that removes a job's shuffle files when it ends.
 
@@ -229,7 +241,7 @@ def _receive(
 
 def _surplus_holders(packets: pa.RecordBatch, handle_bytes: int) -> pa.RecordBatch:
     entries, handles = _unpacked(packets, handle_bytes)
-    return _holders(key=entries >> 1, handle=handles, seeks=entries & 1 == 1)
+    return _holders(key=entries >> 1, handle=handles, shared=np.ones_like(handles), seeks=entries & 1 == 1)
 
 
 def _buckets(entries: np.ndarray, handles: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -245,9 +257,9 @@ def _buckets(entries: np.ndarray, handles: np.ndarray) -> Iterator[pa.RecordBatc
     yield _holders(key=keys[may_have_surplus], hub=hubs[may_have_surplus])
 
     has_second_text = np.bincount(bucket[handles != hubs[bucket]], minlength=len(keys)) > 0
-    members = _holders(hub=hubs[bucket], handle=handles, seeks=seeks)
-    members = pa.table(members.filter((has_second_text | may_have_surplus)[bucket]))
-    yield from members.group_by(_HOLDER.names, use_threads=False).aggregate([]).to_batches()
+    members = pd.DataFrame({"bucket": bucket, "hub": hubs[bucket], "handle": handles, "seeks": seeks})
+    members = members[(has_second_text | may_have_surplus)[bucket]].drop_duplicates()
+    yield _holders(**members.groupby(["hub", "handle", "seeks"], sort=False).size().reset_index(name="shared"))
 
 
 def _sought_and_shared(entries: np.ndarray) -> np.ndarray:

@@ -34,8 +34,9 @@ from delaylake.storage.scratch import Workspace
 # Each text counts this many bytes more than it has, which bounds the number of texts in a block.
 _BYTES_PER_MEMBER = 256
 
-# In the first pass, one member in so many also visits a second block.
+# In the first pass, one member in so many also visits a second block, and so many visit all.
 _VISITOR_SPACING = 16
+_CENTRES = 3
 
 _SKETCHES_PER_ROW = 2_048
 _TILE = ("hub", "first_block", "second_block")
@@ -173,7 +174,7 @@ def _plausible(groups: DataFrame, sketches: DataFrame, tolerance: int) -> DataFr
         sized.where(F.col("count").isNull())
         .join(needed, "handle")
         .groupBy("hub")
-        .agg(F.collect_list(F.struct("handle", "seeks", "sketch")).alias("members"))
+        .agg(F.collect_list(F.struct("handle", "seeks", "shared", "sketch")).alias("members"))
         .select("hub", F.inline(near))
         .drop("sketch")
         .unionByName(sized.where(F.col("count").isNotNull()).drop("count"))
@@ -190,11 +191,21 @@ def _with_block_count(members: DataFrame, keys: list[str], limits: TaskLimits) -
 
 
 def _overlapping_blocks(members: DataFrame) -> DataFrame:
-    """One tile per block. The blocks of a group form a tree, in which visitors go one step up."""
+    """One tile per block. The blocks of a group form a tree, in which visitors go one step up.
+
+    The few members that share the most keys visit every block. So copies that resemble their
+    original, but not each other, are connected as well.
+    """
     home = F.pmod(F.xxhash64("node"), F.col("blocks"))
     visits = (home > 0) & (F.xxhash64("node", "hub") % _VISITOR_SPACING == 0)
     blocks = F.when(visits, F.array(home, F.shiftright(home, 1))).otherwise(F.array(home))
-    placed = members.select("hub", "node", F.explode(blocks).alias("first_block"))
+    centres = (
+        members.where(F.col("blocks") > 1)
+        .groupBy("hub", "blocks", F.pmod(F.xxhash64("hub", "node"), F.lit(_CENTRES)))
+        .agg(F.max(F.struct("shared", "node"))["node"].alias("node"))
+        .select("hub", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    )
+    placed = members.select("hub", "node", F.explode(blocks).alias("first_block")).union(centres)
     return placed.withColumns({"second_block": F.col("first_block"), "component": F.col("node")})
 
 
