@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import let
+from delaylake.functions.columns import let, pinned
 from delaylake.llm.arrays import as_lists, distinct_within, mix, offsets_of, ranges
 from delaylake.llm.batches import Columns, annotate
 from delaylake.llm.buckets import Keys
@@ -143,7 +143,9 @@ def dedup_lines(docs: DataFrame, method: MinHash = MinHash(), limits: TaskLimits
     """
     document = F.struct("doc_id", F.xxhash64("text").alias("text"))
     lines = (
-        docs.select(document.alias("document"), F.posexplode(F.split("text", "\n")).alias("number", "text"))
+        # Pinned, or the whole text would be hashed again for each of its lines.
+        docs.select(pinned(document).alias("document"), "text")
+        .select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
         .withColumn("text", _trimmed(F.col("text")))
         .where(F.col("text") != "")
     )

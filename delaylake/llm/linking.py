@@ -107,7 +107,10 @@ class Candidates:
         self._nodes = scratch.store(
             texts.withColumn("handle", exchange.handle)
             .join(broadcast_if_few(groups.select("handle"), self._member_count), "handle", "left_semi")
+            # With the join's key among its own, the next step would keep a hot text from being split.
+            .drop("handle")
             .distinct()
+            .withColumn("handle", exchange.handle)
             .withColumn("node", F.monotonically_increasing_id())
             .withColumn("bytes", F.octet_length("text").cast("long") + _BYTES_PER_MEMBER)
         )
@@ -168,7 +171,7 @@ def _plausible(groups: DataFrame, sketches: DataFrame, tolerance: int) -> DataFr
         return (one["handle"] != other["handle"]) & (distance <= tolerance)
 
     sized = lookup_join(groups, groups.groupBy("hub").count().where(F.col("count") > _SKETCHES_PER_ROW), "hub")
-    needed = sketches.join(broadcast_if_few(groups.select("handle")), "handle", "left_semi").distinct()
+    needed = sketches.distinct().join(broadcast_if_few(groups.select("handle")), "handle", "left_semi")
     near = F.filter("members", lambda one: F.exists("members", lambda other: is_near(one, other)))
     return (
         sized.where(F.col("count").isNull())

@@ -106,16 +106,11 @@ def _steps(messages: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     rows = messages.select(
         "conv_id", "turn", "role", "text", optional("tool_calls", TOOL_CALLS), optional("tool_call_id", "string")
     )
-    place = F.struct(
-        F.isnull("turn").alias("is_last"),
-        "turn",
-        F.xxhash64(F.to_json(F.struct(*content))).alias("tie"),
-        "stage",
-        F.lit(-1).alias("call"),
-    )
+    place = F.struct(F.isnull("turn").alias("is_last"), "turn", "tie", "stage", F.lit(-1).alias("call"))
     answers = F.when(F.col("stage") == 0, F.col("tool_call_id"))
     return (
         annotate(rows.distinct(), split, content, {"steps": _STEPS})
+        .withColumn("tie", pinned(F.xxhash64(F.to_json(F.struct(*content)))))
         .select("*", F.inline("steps"))
         .select("conv_id", place.alias("place"), "role", "json", "calls", answers.alias("answers"), "problems")
     )

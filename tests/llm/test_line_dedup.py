@@ -70,7 +70,7 @@ def test_odd_rows_have_their_stated_results(spark):
         (5, "\tsaid twice", "", 1, [0]),
         (6, long_line, long_line, 1, []),
         (7, f"{long_line[9_000:]}\nend", "end", 2, [0]),
-        (8, "again\n" * 50_000, "again\n", 50_000, list(range(1, 50_000))),
+        (8, "again\n" * 300_000, "again\n", 300_000, list(range(1, 300_000))),
     ]
     found = dedup_lines(with_clashing_columns(frame(spark, TEXTS, [case[:2] for case in cases])))
     expected = [(doc_id, *result, "extra") for doc_id, _, *result in cases]
