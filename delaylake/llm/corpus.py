@@ -16,10 +16,18 @@ from delaylake.storage.folders import Folder
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# Spark gives a scan task at least 4 MiB, but far less compressed text is worth a task of its own.
+_SMALLEST_SCAN_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet((Folder(spark, folder) / f"{name}.parquet").path)
+    """The table ``<folder>/<name>.parquet``, dealt out if it is so small that its scan would leave cores idle."""
+    location = Folder(spark, folder) / f"{name}.parquet"
+    rows, cores = spark.read.parquet(location.path), spark.sparkContext.defaultParallelism
+    size = location.size_bytes()
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 + size // _SMALLEST_SCAN_BYTES else rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
