@@ -16,7 +16,7 @@ from delaylake.operators.offline_models import TemplateLanguageModel, TrigramEmb
 from delaylake.operators.text_models import EmbeddingModel, LanguageModel
 from delaylake.plans import gold, models, silver, text_models
 from delaylake.queries.dates import LAST_MONTH
-from delaylake.schemas import ENRICHED_NOTICE, MODEL_OUTCOME
+from delaylake.schemas import EMBEDDED_NOTICE, ENRICHED_NOTICE, MODEL_OUTCOME
 from delaylake.sources.datasets import Dataset, LakeDataset, loaded_between, open_dataset
 from delaylake.storage.lake import Lake
 from delaylake.storage.scratch import Workspace, materialize, materialized
@@ -35,7 +35,7 @@ def embed_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every notice's hashed word vector, freshly written."""
     lake = Lake.scratch(spark)
     silver.rebuild_embeddings(open_dataset(spark, data_dir), lake)
-    return lake.silver.embeddings.read().drop("loaded_at")
+    return lake.silver.embeddings.read().select(*EMBEDDED_NOTICE)
 
 
 def semantic_search(
