@@ -23,7 +23,6 @@ from delaylake.llm.batches import annotate, count_cells
 from delaylake.llm.buckets import Keys
 from delaylake.llm.linking import Candidates, TaskLimits, as_fraction, fingerprint
 from delaylake.llm.words import NON_SPACE, Words, window_hashes
-from delaylake.operators.frames import union_all
 from delaylake.operators.joins import broadcast_if_few, lookup_join
 from delaylake.storage.scratch import Workspace, materialize
 
@@ -130,7 +129,7 @@ def _has_words() -> Column:
 def _classes(docs: DataFrame, settings: JoinSettings, scratch: Workspace) -> DataFrame:
     """The ``place`` and ``n_shingles`` of each row, and the ``first`` place of its component."""
     occurrences, candidates = _candidates(docs, settings, scratch)
-    rows = union_all([candidates.with_first_of_class(), occurrences.where(~_has_words())])
+    rows = lookup_join(occurrences, candidates.firsts().distinct(), "place")
     return rows.select("place", "n_shingles", F.coalesce("first", "place").alias("first"))
 
 

@@ -156,7 +156,7 @@ def dedup_lines(docs: DataFrame, method: MinHash = MinHash(), limits: TaskLimits
         key_count = occurrences.count() * method.bands
         removals = materialize(
             Candidates(occurrences, lines, method, key_count, scratch, limits, method.sketch_tolerance)
-            .with_first_of_class()
+            .firsts()
             .where(F.col("place") != F.col("first"))
             .groupBy(F.struct("place.doc_id", "place.text").alias("document"))
             .agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))

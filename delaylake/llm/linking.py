@@ -117,24 +117,23 @@ class Candidates:
         sized = groups.join(self._nodes.select("handle", "node", "bytes"), "handle").drop("handle")
         self._members = scratch.store(_with_block_count(sized, ["hub"], limits), replacing=groups)
 
-    def with_first_of_class(self) -> DataFrame:
-        """The occurrences with ``first``, the smallest ``place`` in their class; null for one that is alone.
+    def firsts(self) -> DataFrame:
+        """Each ``place`` with the ``first`` of its class. A place that is alone in its class may be missing.
 
         A class holds equal texts and all that are connected by a chain of similar ones.
         """
+        copied = self._occurrences.groupBy("item").count().where(F.col("count") > 1)
+        accompanied = self._scratch.store(copied.select("item").union(self._nodes.select("item")))
         components = _with_component(self._nodes, self._forest()).select("item", "check", "component")
         linked = F.struct(F.col("component").alias("item"), F.lit(None).cast("long").alias("check"))
-        classified = (
-            self._occurrences.join(broadcast_if_few(components, self._member_count), ["item", "check"], "left")
-            .withColumn("class", F.when(F.col("component").isNull(), F.struct("item", "check")).otherwise(linked))
-            .drop("item", "check", "component")
+        its_class = F.when(F.col("component").isNull(), F.struct("item", "check")).otherwise(linked)
+        classified = self._scratch.store(
+            self._occurrences.join(broadcast_if_few(accompanied), "item", "left_semi")
+            .join(broadcast_if_few(components, self._member_count), ["item", "check"], "left")
+            .select("place", its_class.alias("class"))
         )
-        firsts = (
-            classified.groupBy("class")
-            .agg(F.min("place").alias("first"), F.count("*").alias("members"))
-            .where(F.col("members") > 1)
-        )
-        return lookup_join(classified, firsts.drop("members"), "class").drop("class")
+        firsts = classified.groupBy("class").agg(F.min("place").alias("first"))
+        return lookup_join(classified, firsts, "class").drop("class")
 
     def similar_pairs(self) -> DataFrame:
         """The fingerprints ``one`` and ``other`` of every two different similar texts, and their ``jaccard``."""
