@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from delaylake.llm.arrays import offsets_of
 from delaylake.schemas import Schema, ddl
+from delaylake.session import derive_session
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -26,6 +27,21 @@ SLICE_ROWS = 2**12
 _STRIPE_CELLS = 2**12
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows in a session of their own, so that ``settings`` do not affect the caller's other jobs."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return derive_session(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Send these rows to Python 4 MB at a time. Each task holds several copies of a batch outside the heap."""
+    return with_settings(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": 4_000_000})
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE, rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Consecutive parts of a column of texts or lists, each of at most ``size`` bytes or elements.
 

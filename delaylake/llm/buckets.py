@@ -12,7 +12,6 @@ enough to elect the bucket's hub. The others are dealt out evenly and learn thei
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,10 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from delaylake.llm.arrays import distinct, index_in, is_run_start, place_in_run, repeated
-from delaylake.llm.batches import slices
+from delaylake.llm.batches import slices, with_settings
 from delaylake.llm.words import utf8
 from delaylake.operators.joins import lookup_join
-from delaylake.session import derive_session
 from delaylake.storage.scratch import Workspace
 
 _HOLDERS_PER_TASK = 8
@@ -42,6 +40,9 @@ _CHUNK_ROWS = 2**15
 _SENT_BYTES = 5
 _SENT_BITS = 8 * _SENT_BYTES
 
+# The keys are by far the largest shuffle files, and would otherwise stay until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _PACKET = "task int, is_surplus boolean, entries binary, handles binary"
 _HOLDER = pa.schema({**dict.fromkeys(("key", "hub", "handle", "shared"), pa.int64()), "seeks": pa.bool_()})
 
@@ -81,7 +82,7 @@ class KeyExchange:
         buckets of one hub form one group, so two near copies meet about once and not once per key.
         """
         packets = (
-            _freeing_its_shuffles(texts.select(self.handle.alias("handle"), "item", "text"))
+            with_settings(texts.select(self.handle.alias("handle"), "item", "text"), _FREE_SHUFFLES)
             # The order brings copies together, and makes a retried task send the same packets.
             .sortWithinPartitions("handle", "item")
             .mapInArrow(self.scatter, _PACKET)
@@ -143,20 +144,6 @@ def _one_row_per_member(members: DataFrame) -> DataFrame:
     return members.groupBy("hub", "handle").agg(F.bool_or("seeks").alias("seeks"), F.sum("shared").alias("shared"))
 
 
-def _freeing_its_shuffles(rows: DataFrame) -> DataFrame:
-    """The same rows in a session that removes a job's shuffle files when it ends.
-
-    The keys are by far the largest files. Otherwise they would stay until a garbage collection.
-    """
-    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
-    session = derive_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
-    rows.createGlobalTempView(view)
-    try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 def _distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first row of each item, from rows in which copies are neighbours."""
     previous = None

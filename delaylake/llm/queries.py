@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.llm import quality_rules, sentence_pieces, toxicity
+from delaylake.llm.batches import in_small_batches
 from delaylake.llm.corpus import PIECE_MODEL_FILE, fold, read_table, tokenizer_file
 from delaylake.llm.decontamination import find_contamination
 from delaylake.llm.importance import ImportanceModel, resample
@@ -22,7 +23,7 @@ CALIBRATION_SHARE = 0.1
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that an earlier line, anywhere, equals or resembles."""
-    deduplicated = dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    deduplicated = dedup_lines(in_small_batches(read_table(spark, folder, "documents").select("doc_id", "text")))
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return deduplicated.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 
