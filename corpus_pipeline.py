@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylake.llm.batches import in_small_batches
 from delaylake.llm.corpus import PIECE_MODEL_FILE, read_table, tokenizer_file
 from delaylake.llm.decontamination import find_contamination
 from delaylake.llm.jaccard_join import drop_near_duplicates
@@ -27,14 +28,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     model = LanguageModel.fit(docs)
     if model.languages:
-        identified = identify_languages(docs, model).where(~F.col("ambiguous"))
+        identified = identify_languages(_documents(docs), model).where(~F.col("ambiguous"))
         docs = identified.withColumn("lang", F.coalesce("lang", "lang_pred"))
     return docs.select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one line of each class of similar lines, and drop the documents that this leaves blank."""
-    deduplicated = dedup_lines(docs.select(*DOCUMENT_COLUMNS))
+    deduplicated = dedup_lines(_documents(docs))
     remains = (F.size("removed_lines") == 0) | (F.size("removed_lines") < F.col("n_lines"))
     n_chars = F.when(F.size("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text"))
     return deduplicated.where(remains).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
@@ -42,18 +43,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    found = find_contamination(_documents(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where(F.col("n_hit") == 0).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back; null counts as empty."""
-    return round_trip(docs, PieceModel(tokenizer_file(PIECE_MODEL_FILE))).select(
+    return round_trip(_documents(docs), PieceModel(tokenizer_file(PIECE_MODEL_FILE))).select(
         "doc_id",
         "lang",
         "source",
@@ -63,6 +64,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs.select(*DOCUMENT_COLUMNS))
+
+
 STAGES = [
     ("language_id", keep_identified),
     ("line_dedup", remove_repeated_lines),
