@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import pinned
-from delaylake.operators.frames import task_count, union_all
+from delaylake.operators.frames import all_present, task_count, union_all
 
 # The least and the most rows that one task of a multiplying join should produce.
 PAIRS_PER_TASK = (50_000, 5_000_000)
@@ -73,29 +73,48 @@ def salted_join(
     """An inner or left many-to-many join whose tasks each produce about the same number of rows.
 
     Adaptive execution looks at input sizes and cannot see that a key multiplies, so the tasks are
-    sized here, from the ``sizes`` that :func:`rows_per_key` gives. The left rows of a hot key are
-    dealt out into shares, and its right rows are copied to each. Other keys are not copied.
+    sized here, from the ``sizes`` that :func:`rows_per_key` gives. Each side of a hot key is dealt out
+    into shares, and copied to every share of the other side. The shares follow the sizes of the
+    sides, so that as few rows as possible are copied. Other keys are not copied.
     """
-    pairs = F.col("left_rows").cast("double") * F.greatest("right_rows", F.lit(1))
+    partners = F.greatest(F.when(all_present(*keys), F.col("right_rows")), F.lit(1))
+    pairs = F.col("left_rows").cast("double") * partners
     all_pairs = sizes.agg(F.zeroifnull(F.sum(pairs))).first()[0]
     tasks = task_count(left.sparkSession, all_pairs, *pairs_per_task)
     if tasks == 1:
         return left.join(right, list(keys), how)
 
+    needed = F.ceil(pairs / all_pairs * tasks * _SHARES_PER_TASK)
+    left_shares = F.least(F.ceil(F.sqrt(needed * F.col("left_rows") / partners)), needed)
     # Inside a struct null equals null, so a mass of rows without a key is dealt out as well.
-    key = F.struct(*keys).alias("_key")
-    needed = F.least(F.ceil(pairs / all_pairs * tasks * _SHARES_PER_TASK), "left_rows")
-    hot_keys = sizes.select(key, needed.alias("_shares")).where(F.col("_shares") > 1)
-    shares = F.coalesce("_shares", F.lit(1))
+    hot_keys = sizes.where(needed > 1).select(
+        F.struct(*keys).alias("_key"),
+        left_shares.alias("_left_shares"),
+        F.least(F.ceil(needed / left_shares), partners).alias("_right_shares"),
+    )
+    cell = [*keys, "_left_share", "_right_share"]
+    left_cells = _dealt(left, keys, hot_keys, "_left", "_right").repartition(tasks, *cell)
+    right_cells = _dealt(right.where(all_present(*keys)), keys, hot_keys, "_right", "_left")
+    return (
+        left_cells.join(right_cells.withColumnRenamed("_is_copied", "_partner"), cell, how)
+        # A copied row has partners, even if chance has left one of their shares empty.
+        .where(~F.col("_is_copied") | all_present("_partner"))
+        .drop("_left_share", "_right_share", "_is_copied", "_partner")
+    )
 
+
+def _dealt(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row into one share of its ``own`` side, and repeat it for every share of the ``other``."""
+    own_shares, other_shares = (F.coalesce(f"{side}_shares", F.lit(1)) for side in (own, other))
     # Dealing by position also parts equal rows. The sort gives a retried task the same positions.
-    dealt = (
-        lookup_join(left.select("*", key), hot_keys, "_key")
-        .sortWithinPartitions(F.xxhash64(*left.columns), *left.columns)
-        .select(*left.columns, F.pmod(F.xxhash64(F.monotonically_increasing_id()), shares).alias("_salt"))
-    )
-    copied = lookup_join(right.select("*", key), hot_keys, "_key").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")
+    return (
+        lookup_join(rows.withColumn("_key", F.struct(*keys)), hot_keys, "_key")
+        .sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+        .withColumn(f"{own}_share", F.pmod(F.xxhash64(F.monotonically_increasing_id()), own_shares))
+        .select(
+            *rows.columns,
+            f"{own}_share",
+            F.explode(F.sequence(F.lit(0), other_shares - 1)).alias(f"{other}_share"),
+            (other_shares > 1).alias("_is_copied"),
+        )
     )
-    salted_keys = [*keys, "_salt"]
-    return dealt.repartition(tasks, *salted_keys).join(copied, salted_keys, how).drop("_salt")

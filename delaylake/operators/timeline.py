@@ -1,8 +1,9 @@
 """Ordered computations per key that never put a key's whole history in one task.
 
 A plain window partitioned by vessel or port sorts all rows of the busiest one in a single task.
-Here each history is cut into clock hours. Rows meet only within their hour, and the hours are then
-connected through summaries, of which a key has at most two per hour however many rows it holds.
+Here a range sort cuts all histories into sections of about equal size, even where a mass of rows
+shares one placeholder time. Rows meet only within their section, and the sections are then connected
+through summaries, of which a key has at most two per section however many rows it holds.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from delaylake.functions.times import hour_number, hours_between, plus_hours
+from delaylake.functions.times import hours_between, plus_hours
 from delaylake.operators.frames import all_present, union_all
+from delaylake.storage.scratch import materialize
 
-HOUR = "clock_hour"
+SECTION = "timeline_section"
 
 
 class Mergeable(NamedTuple):
@@ -57,27 +59,27 @@ def with_running(
     """
     figures = [(name, figure, F.asc) for name, figure in (before or {}).items()]
     figures += [(name, figure, F.desc) for name, figure in (after or {}).items()]
-    hour_keys = [*keys, HOUR]
+    section_keys = [*keys, SECTION]
 
-    hourly = rows.withColumn(HOUR, hour_number(F.col(time)))
-    summaries = hourly.groupBy(*hour_keys).agg(
+    sections = _in_sections(rows, [*keys, time])
+    summaries = sections.groupBy(*section_keys).agg(
         *(figure.aggregate(figure.value).alias(name) for name, figure, _ in figures)
     )
-    other_hours = summaries.select(
-        *hour_keys,
+    other_sections = summaries.select(
+        *section_keys,
         *(
-            figure.aggregate(F.col(name)).over(_passed(keys, direction(HOUR))).alias(f"_{name}")
+            figure.aggregate(F.col(name)).over(_passed(keys, direction(SECTION))).alias(f"_{name}")
             for name, figure, direction in figures
         ),
     )
     merged = (
         figure.merge(
             F.col(f"_{name}"),
-            figure.aggregate(figure.value).over(_passed(hour_keys, direction(time))),
+            figure.aggregate(figure.value).over(_passed(section_keys, direction(time))),
         ).alias(name)
         for name, figure, direction in figures
     )
-    return hourly.join(other_hours, hour_keys, "left").select(*rows.columns, *merged)
+    return sections.join(other_sections, section_keys, "left").select(*rows.columns, *merged)
 
 
 def as_of_join(
@@ -94,28 +96,33 @@ def as_of_join(
 
     With ``forward`` it is the earliest fact at or after that time. ``facts`` must hold one row per
     key and ``fact_time``. Rows without such a fact ``within_hours`` get nulls. The result also has
-    the column ``HOUR``, and a further window or aggregate within key and hour needs no shuffle.
+    the column ``SECTION``, which rises with the time and then with the rows' other columns. A further
+    window or aggregate within key and section needs no shuffle.
     """
     nearest, direction = (F.min, F.desc_nulls_first) if forward else (F.max, F.asc_nulls_first)
     payload = [name for name in facts.columns if name not in (*keys, fact_time)]
     stamped = facts.where(all_present(*keys, fact_time)).select(
         *keys, F.col(fact_time).alias(time), F.struct(fact_time, *payload).alias("_fact")
     )
-    events = union_all([rows, stamped]).withColumn(HOUR, hour_number(F.col(time)))
+    # A fact leads up to all rows of its own instant, over however many sections they are spread.
+    side = F.isnotnull("_fact") if forward else F.isnull("_fact")
+    ties = [name for name in rows.columns if name not in (*keys, time)]
+    events = _in_sections(union_all([rows, stamped]), [*keys, time, side, *ties])
 
-    # Each hour is also sent the nearest fact of all the hours that lead up to it.
+    # Each section is also sent the nearest fact of all the sections that lead up to it.
     carried = (
-        events.groupBy(*keys, HOUR)
+        events.groupBy(*keys, SECTION)
         .agg(nearest("_fact").alias("_fact"))
-        .withColumn("_fact", nearest("_fact").over(_passed(keys, direction(HOUR))))
+        .withColumn("_fact", nearest("_fact").over(_passed(keys, direction(SECTION))))
         .where(all_present("_fact"))
     )
-    match = nearest("_fact").over(Window.partitionBy(*keys, HOUR).orderBy(direction(time)))
+    in_section = Window.partitionBy(*keys, SECTION).orderBy(direction(time))
+    match = F.when(all_present(time), nearest("_fact").over(in_section))
     matched = union_all([events, carried]).withColumn("_match", match).where(F.col("_fact").isNull())
     if within_hours is not None:
         distance = F.abs(hours_between(F.col("_match")[fact_time], F.col(time)))
         matched = matched.withColumn("_match", F.when(distance <= within_hours, F.col("_match")))
-    return matched.select(*rows.columns, "_match.*", HOUR)
+    return matched.select(*rows.columns, "_match.*", SECTION)
 
 
 def find_runs(
@@ -150,31 +157,37 @@ def find_runs(
             *(figure.aggregate(F.col(name)).alias(name) for name, figure in figures.items()),
         )
 
-    in_hour = Window.partitionBy(*keys, HOUR).orderBy("first")
+    in_section = Window.partitionBy(*keys, SECTION).orderBy("first")
     single_rows = rows.select(
         *keys,
-        hour_number(F.col(time)).alias(HOUR),
         F.struct(*order).alias("first"),
         F.struct(*order).alias("last"),
         F.coalesce(member, F.lit(False)).alias("_member"),
         *(figure.value.alias(name) for name, figure in figures.items()),
-    ).withColumn(
-        "_at_edge",
-        F.lag("_member").over(in_hour).isNull() | F.lead("_member").over(in_hour).isNull(),
     )
-    pieces = fuse(single_rows, HOUR, ~continues(in_hour), in_hour)
+    at_edge = F.lag("_member").over(in_section).isNull() | F.lead("_member").over(in_section).isNull()
+    sections = _in_sections(single_rows, [*keys, "first"]).withColumn("_at_edge", at_edge)
+    pieces = fuse(sections, SECTION, ~continues(in_section), in_section)
 
-    # Only the first and the last piece of an hour can go on in another hour, or stop a run from
+    # Only the first and the last piece of a section can go on in another one, or stop a run from
     # doing so. Every other piece is complete and gets a partition of its own.
     pieces = pieces.where(F.col("_member") | F.col("_at_edge")).withColumn(
         "_inner_piece", F.when(~F.col("_at_edge"), F.col("first"))
     )
-    across_hours = Window.partitionBy(*keys, "_inner_piece").orderBy("first")
-    same_hour = F.col(HOUR).eqNullSafe(F.lag(HOUR).over(across_hours))
-    runs = fuse(pieces, "_inner_piece", same_hour | ~continues(across_hours), across_hours)
+    across_sections = Window.partitionBy(*keys, "_inner_piece").orderBy("first")
+    same_section = F.col(SECTION).eqNullSafe(F.lag(SECTION).over(across_sections))
+    runs = fuse(pieces, "_inner_piece", same_section | ~continues(across_sections), across_sections)
     return runs.where("_member").select(*keys, "first", "last", *figures)
 
 
+def _in_sections(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``SECTION``, the number of the task that each row falls to in a range sort by ``order``.
+
+    The ranges come from a sample, so the result is stored: every reader must see the same sections.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(SECTION, F.spark_partition_id()))
+
+
 def _passed(partition: Sequence[str], order: Column) -> WindowSpec:
     """The rows of a partition that come strictly before the current one in ``order``."""
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

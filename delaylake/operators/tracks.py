@@ -50,15 +50,15 @@ def voyage_tracks(positions: DataFrame, voyages: DataFrame) -> DataFrame:
     fix = F.struct("position_ts", "latitude", "longitude")
     points = assigned.where(all_present("voyage_id")).select(
         *voyage,
-        timeline.HOUR,
+        timeline.SECTION,
         fix.alias("first_fix"),
         fix.alias("last_fix"),
         F.lit(1).alias("fixes"),
         F.lit(0.0).alias("distance_nm"),
     )
-    # Fixes are chained within each hour and then the hours within each voyage, so that a voyage
-    # with very many reports is never sorted in one task.
-    return _chain(_chain(points, [*voyage, timeline.HOUR]), voyage).select(
+    # Fixes are chained within each section and then the sections within each voyage, so that a
+    # voyage with very many reports is never sorted in one task.
+    return _chain(_chain(points, [*voyage, timeline.SECTION]), voyage).select(
         *voyage,
         "fixes",
         F.col("first_fix.position_ts").alias("first_fix_at"),

@@ -16,6 +16,7 @@ from delaylake.operators.analysis import vessel_activity
 from delaylake.operators.frames import thin_out_copies
 from delaylake.operators.joins import lookup_join, rows_per_key, salted_join
 from delaylake.operators.median import exact_median
+from delaylake.operators.tracks import voyage_tracks
 from tests.support import assert_same_rows, at, executed_plan, frame, rows_of, settings
 
 EVENT = {"key": "string", "time": "timestamp_ntz", "value": "bigint"}
@@ -26,6 +27,12 @@ LARGE_TABLES = {
 }
 
 
+@pytest.fixture
+def many_sections(spark):
+    with settings(spark, LARGE_TABLES):
+        yield
+
+
 def events(seed: int, count: int = 400) -> list[tuple]:
     """Sorted rows with one time per key, several in most hours and none in some."""
     rng = random.Random(seed)
@@ -39,7 +46,7 @@ def third_on_one_key(spark, rows: int):
     return spark.range(rows, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
 
 
-def test_running_figures_equal_a_scan_of_all_rows(spark):
+def test_running_figures_equal_a_scan_of_all_rows(spark, many_sections):
     rows = events(1)
     result = timeline.with_running(
         frame(spark, EVENT, rows),
@@ -63,7 +70,7 @@ def test_running_figures_equal_a_scan_of_all_rows(spark):
 
 
 @pytest.mark.parametrize(("forward", "within_hours"), [(False, 1), (True, None)])
-def test_as_of_join_equals_a_scan_of_all_facts(spark, forward, within_hours):
+def test_as_of_join_equals_a_scan_of_all_facts(spark, many_sections, forward, within_hours):
     probes = [(key, time) for key, time, _ in events(2)] * 2 + [("a", None), (None, at("2025-03-10"))]
     facts = events(3, count=40)
 
@@ -86,7 +93,7 @@ def test_as_of_join_equals_a_scan_of_all_facts(spark, forward, within_hours):
 
 
 @pytest.mark.parametrize("max_gap_hours", [None, 3])
-def test_runs_are_stitched_across_hours(spark, max_gap_hours):
+def test_runs_are_stitched_across_sections(spark, many_sections, max_gap_hours):
     rows = events(4)
     runs = []
     for (key, is_member), group in groupby(rows, lambda row: (row[0], bool(row[2]))):
@@ -105,6 +112,38 @@ def test_runs_are_stitched_across_hours(spark, max_gap_hours):
     assert rows_of(ends) == [tuple(run) for run in runs]
 
 
+@pytest.mark.parametrize("forward", [False, True])
+def test_rows_of_one_instant_are_spread_out_and_all_meet_its_fact(spark, many_sections, forward):
+    placeholder, second = at("1970-01-01"), timedelta(seconds=1)
+    rows = frame(spark, EVENT, [("a", placeholder, number) for number in range(900)])
+    facts = [("a", placeholder + step * second, step) for step in (-1, 0, 1)]
+    facts = frame(spark, {"key": "string", "seen": "timestamp_ntz", "step": "int"}, facts)
+    matched = timeline.as_of_join(rows, facts, ["key"], "time", "seen", forward=forward)
+    assert rows_of(matched, "value", "step") == [(number, 0) for number in range(900)]
+    assert max(count for _, count in rows_of(matched.groupBy(timeline.SECTION).count())) < 90
+
+
+def test_runs_within_one_instant_are_stitched(spark, many_sections):
+    rows = frame(spark, EVENT, [("a", at("1970-01-01"), number) for number in range(900)])
+    figures = {"rows": timeline.total(F.lit(1))}
+    runs = timeline.find_runs(rows, ["key"], ["time", "value"], F.col("value") % 300 > 0, figures)
+    assert rows_of(runs.select("first.value", "rows")) == [(1, 299), (301, 299), (601, 299)]
+
+
+def test_a_track_whose_clock_stands_still_is_chained_by_latitude(spark, many_sections):
+    def track(latitudes):
+        fix = {"vessel_mmsi": "1", "position_ts": at("1970-01-01"), "longitude": 0.0}
+        positions = frame(spark, schemas.POSITION, [fix | {"latitude": latitude} for latitude in latitudes])
+        return rows_of(voyage_tracks(positions, voyage), "fixes", "distance_nm")
+
+    voyage = spark.sql(
+        """SELECT 'V1' AS voyage_id, '1' AS vessel_mmsi, 0 AS delay_hours,
+                  TIMESTAMP_NTZ '2025-03-01' AS estimated_arrival, TIMESTAMP_NTZ '2025-03-01' AS actual_arrival"""
+    )
+    [(_, direct_nm)] = track([0.0, 60.0])
+    assert track(random.Random(6).sample([step / 10 for step in range(601)], 601)) == [(601, pytest.approx(direct_nm))]
+
+
 def test_banded_median_is_exact(spark):
     rng = random.Random(5)
     groups = {
@@ -150,6 +189,23 @@ def test_a_salted_join_equals_the_plain_join_and_spreads_its_output(spark, hot_r
     assert max(per_task) < sum(per_task) / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_key_that_is_hot_on_the_right_only(spark, how):
+    left = frame(spark, {"key": "bigint", "name": "string"}, [(0, "hot"), (1, "plain"), (3, "alone"), (None, "none")])
+    right = third_on_one_key(spark, 9_000).withColumn("key", F.when(F.col("key") < 4_000, F.col("key")))
+    with settings(spark, LARGE_TABLES):
+        joined = salted_join(left, right, ["key"], rows_per_key(left, right, ["key"]), how, pairs_per_task=(100, 100))
+        assert_same_rows(joined, left.join(right, "key", how))
+        per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 5
+
+
+def test_an_empty_share_adds_no_unmatched_row_to_a_salted_left_join(spark):
+    left, right = spark.sql("SELECT 0L AS key"), spark.range(12).withColumn("key", F.lit(0).cast("long"))
+    joined = salted_join(left, right, ["key"], rows_per_key(left, right, ["key"]), "left", pairs_per_task=(1, 1))
+    assert rows_of(joined) == [(0, number) for number in range(12)]
+
+
 def test_vessel_names_are_found_without_sorting_the_reports(spark):
     positions = frame(spark, schemas.POSITION, [{"vessel_mmsi": "1", "vessel_name": name} for name in "ABA"])
     plan = executed_plan(vessel_activity(positions).select("vessel_mmsi", "vessel_name"))
