@@ -7,7 +7,8 @@ A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_c
 ``name`` and ``arguments`` as JSON text, or the ``tool_call_id`` that it answers. Within arguments,
 ``{"$result": id}`` stands for the result of another call of the same conversation.
 
-No step gathers a conversation in one task: links are joins on the call, and order is a range sort.
+No step gathers a conversation in one task: links are a hash join on the call, and order is a range
+sort. Both work on an outline without the texts, which are fetched once their positions are known.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 _STEPS = """array<struct<stage: int, json: string, problems: array<string>,
                          calls: array<struct<id: string, uses: array<string>>>>>"""
 
+# The ways in which a step can mention a call.
+_MAKES, _USES, _ANSWERS = range(3)
+
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """Each message in topological order: ``conv_id``, ``position``, ``role``, ``json``, ``n_calls``, ``problems``.
@@ -48,34 +52,18 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     stay whole, other columns are ignored, and no rows give no rows.
     """
     schemas = {name: prepare_schema(schema) for name, schema in tools.items()}
+    steps = materialize(_steps(messages, schemas))
     with Workspace() as scratch:
-        steps = scratch.store(_steps(messages, schemas))
-        calls = steps.select("conv_id", "place", F.posexplode("calls").alias("number", "call")).select(
-            "conv_id", "place", "call.*", F.col("place").withField("call", F.col("number")).alias("call_place")
-        )
-        links = scratch.store(_links(calls, steps))
-
-        answers = lookup_join(steps.where(all_present("answers")).withColumn("call", _call("answers")), links, "call")
-        fault = F.when(F.col("first_call").isNull(), "result without a call").when(
-            F.col("first_result") != F.col("place"), "second result"
-        )
-        results = answers.withColumns(
-            {
-                "order": F.when(fault.isNull(), F.col("first_call")),
-                "problems": F.array_compact(F.array_append("problems", _problem("answers", fault))),
-            }
+        outline = scratch.store(steps.groupBy("conv_id", "place", "calls", "answers").agg(F.min("step").alias("step")))
+        placed = outline.join(_linked(_mentions(outline)), "step", "left").select(
+            "conv_id", F.coalesce("follows", "place").alias("order"), "step", "link_problems"
         )
-        placed = union_all([steps.where(F.col("answers").isNull()), results]).select("*", _step())
-        checked = placed.join(_link_problems(calls, links), "step", "left").select(
-            "conv_id",
-            "role",
-            "json",
-            F.size("calls").alias("n_calls"),
-            F.sort_array(F.array_union("problems", F.coalesce("link_problems", "problems"))).alias("problems"),
-            F.coalesce("order", "place").alias("order"),
-        )
-        ordered = numbered_within(checked, "conv_id", ["order"], scratch)
-        return materialize(ordered.select("conv_id", "position", "role", "json", "n_calls", "problems"))
+        ordered = numbered_within(placed, "conv_id", ["order"], scratch)
+        positions = materialize(ordered.select("step", "position", "link_problems"))
+    problems = F.sort_array(F.array_union("problems", F.coalesce("link_problems", "problems")))
+    return steps.join(positions, "step").select(
+        "conv_id", "position", "role", "json", F.size("calls").alias("n_calls"), problems.alias("problems")
+    )
 
 
 def transcripts(linked: DataFrame, max_messages: int = 256) -> DataFrame:
@@ -94,7 +82,7 @@ def transcripts(linked: DataFrame, max_messages: int = 256) -> DataFrame:
 
 
 def _steps(messages: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
-    """One row per stage of each distinct message, with its ``place`` in the order of the log."""
+    """One numbered ``step`` per stage of each message, with its ``place`` in the log, which repeats share."""
 
     def optional(name: str, kind: str) -> Column:
         return (F.col(name) if name in messages.columns else F.lit(None).cast(kind)).alias(name)
@@ -110,51 +98,51 @@ def _steps(messages: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     place = F.struct(F.isnull("turn").alias("is_last"), "turn", "tie", "stage", F.lit(-1).alias("call"))
     answers = F.when(F.col("stage") == 0, F.col("tool_call_id"))
     return (
-        annotate(rows.distinct(), split, content, {"steps": _STEPS})
+        annotate(rows, split, content, {"steps": _STEPS})
         .withColumn("tie", pinned(F.xxhash64(F.to_json(F.struct(*content)))))
         .select("*", F.inline("steps"))
         .select("conv_id", place.alias("place"), "role", "json", "calls", answers.alias("answers"), "problems")
+        .withColumn("step", F.monotonically_increasing_id())
     )
 
 
-def _step() -> Column:
-    return F.struct("conv_id", "place").alias("step")
-
+def _mentions(outline: DataFrame) -> DataFrame:
+    """One row for each ``call`` that a step makes, uses or answers. A fault would be told of ``subject``."""
 
-def _call(identifier: str) -> Column:
-    """Identifies a call. Inside a struct null equals null, so a null ``conv_id`` is matched too."""
-    return F.struct("conv_id", F.col(identifier).alias("id"))
+    def mention(rows: DataFrame, kind: int, place: Column, subject: str, target: Column) -> DataFrame:
+        columns = {"kind": F.lit(kind), "place": place, "subject": F.col(subject), "id": target}
+        return rows.select("conv_id", "step", *(column.alias(name) for name, column in columns.items()))
 
+    calls, place = outline.select("*", F.posexplode("calls").alias("number", "call")), F.col("place")
+    made = mention(calls, _MAKES, place.withField("call", F.col("number")), "call.id", F.col("call.id"))
+    used = mention(calls, _USES, place, "call.id", F.explode("call.uses"))
+    answered = mention(outline, _ANSWERS, place, "answers", F.col("answers"))
+    # Inside a struct null equals null, so a null ``conv_id`` is matched too.
+    call = F.struct("conv_id", "id").alias("call")
+    return union_all([made, used, answered]).where(all_present("id")).select(call, "step", "kind", "place", "subject")
 
-def _problem(identifier: str, fault: Column) -> Column:
-    return F.concat(F.coalesce(identifier, F.lit("")), F.lit(": "), fault)
 
-
-def _links(calls: DataFrame, steps: DataFrame) -> DataFrame:
-    """The places of the first call and the first result of each identifier."""
-
-    def first(rows: DataFrame, identifier: str, place: str, name: str) -> DataFrame:
-        by_call = rows.where(all_present(identifier)).groupBy(_call(identifier).alias("call"))
-        return by_call.agg(F.min(place).alias(name))
-
-    asked, answered = first(calls, "id", "call_place", "first_call"), first(steps, "answers", "place", "first_result")
-    return asked.join(answered.hint("shuffle_hash"), "call", "full")
-
-
-def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
-    own = lookup_join(calls.where(all_present("id")).withColumn("call", _call("id")), links, "call")
-    own_fault = F.when(F.col("first_call") != F.col("call_place"), "id used before").when(
-        F.col("first_result").isNull(), "no result"
+def _linked(mentions: DataFrame) -> DataFrame:
+    """The steps that have ``link_problems`` or, being a call's first result, a place that it ``follows``."""
+    makes, uses, answers = (F.col("kind") == kind for kind in (_MAKES, _USES, _ANSWERS))
+    place, first_call, first_result = map(F.col, ("place", "first_call", "first_result"))
+    firsts = mentions.groupBy("call").agg(
+        F.min(F.when(makes, place)).alias("first_call"), F.min(F.when(answers, place)).alias("first_result")
+    )
+    fault = (
+        F.when(makes & (first_call != place), "id used before")
+        .when(makes & first_result.isNull(), "no result")
+        .when(uses & (first_call.isNull() | (first_call > place)), F.concat(F.lit("no earlier call "), "call.id"))
+        .when(answers & first_call.isNull(), "result without a call")
+        .when(answers & (first_result != place), "second result")
     )
-    used = lookup_join(calls.withColumn("used", F.explode("uses")).withColumn("call", _call("used")), links, "call")
-    is_missing = F.col("first_call").isNull() | (F.col("first_call") > F.col("place"))
-    used_fault = F.when(is_missing, F.concat(F.lit("no earlier call "), "used"))
-    faults = ((own, own_fault), (used, used_fault))
+    problem = F.concat(F.coalesce("subject", F.lit("")), F.lit(": "), fault)
     return (
-        union_all(rows.select(_step(), _problem("id", fault).alias("problem")) for rows, fault in faults)
-        .where(all_present("problem"))
+        lookup_join(mentions, firsts.hint("shuffle_hash"), "call")
+        .where(answers | fault.isNotNull())
+        .select("step", F.when(fault.isNull(), first_call).alias("follows"), problem.alias("problem"))
         .groupBy("step")
-        .agg(F.collect_set("problem").alias("link_problems"))
+        .agg(F.max("follows").alias("follows"), F.collect_set("problem").alias("link_problems"))
     )
 
 
