@@ -29,6 +29,9 @@ _BOUNDS = {
 _CHECKS = {"type", "enum", "const", "pattern", "required", "properties", "additionalProperties", "items", "anyOf"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
+# Given any option, json.dumps would build an encoder for every key and value.
+_ENCODER = json.JSONEncoder(ensure_ascii=False)
+
 
 def parse(text: str) -> Any:
     """The value of strict JSON, with exact numbers.
@@ -61,13 +64,13 @@ def parse(text: str) -> Any:
 def canonical(value: Any) -> str:
     """The one spelling of a value: keys in order, no blanks, few escapes and no idle zeros."""
     if isinstance(value, dict):
-        return "{" + ",".join(f"{canonical(key)}:{canonical(value[key])}" for key in sorted(value)) + "}"
+        return "{" + ",".join(f"{_ENCODER.encode(key)}:{canonical(value[key])}" for key in sorted(value)) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(canonical, value)) + "]"
     if isinstance(value, Decimal):
         digits, mark, exponent = format(value, "f" if -7 < value.adjusted() < 21 else "e").partition("e")
         return (digits.rstrip("0").rstrip(".") if "." in digits else digits) + mark + exponent if value else "0"
-    return json.dumps(value, ensure_ascii=False)
+    return _ENCODER.encode(value)
 
 
 def references(value: Any) -> Iterator[str]:
