@@ -144,6 +144,13 @@ def test_a_track_whose_clock_stands_still_is_chained_by_latitude(spark, many_sec
     assert track(random.Random(6).sample([step / 10 for step in range(601)], 601)) == [(601, pytest.approx(direct_nm))]
 
 
+def test_an_empty_timeline_gives_no_rows(spark):
+    rows, figures = frame(spark, EVENT, []), {"sum": timeline.total(F.col("value"))}
+    assert timeline.with_running(rows, ["key"], "time", before=figures).isEmpty()
+    assert timeline.as_of_join(rows, rows.toDF("key", "seen", "fact"), ["key"], "time", "seen").isEmpty()
+    assert timeline.find_runs(rows, ["key"], ["time"], F.lit(True), figures).isEmpty()
+
+
 def test_banded_median_is_exact(spark):
     rng = random.Random(5)
     groups = {
