@@ -7,7 +7,7 @@ for a later step travels as one binary value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,20 @@ DIMENSIONS = 768
 # Similarities are compared at this precision, so that the order of a sum cannot change a ranking.
 SIMILARITY_DECIMALS = 6
 
+# As doubles these rows take 3 MB, where a whole Arrow batch of Spark's default size takes 60 MB.
+SLICE_ROWS = 512
+
+
+def sliced_udf(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """An Arrow UDF that computes and hands back ``SLICE_ROWS`` rows at a time, however large the batches are."""
+
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                yield compute(batch.slice(start, SLICE_ROWS))
+
+    return F.arrow_udf(in_slices, result_type)
+
 
 def comparable(similarity: Column) -> Column:
     """A similarity at the precision used for ranking and for thresholds."""
@@ -69,6 +83,16 @@ def unit_length(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def packed_rows(packed: pa.Array) -> np.ndarray:
+    """Packed vectors, none of them null, as a matrix of floats that shares their memory."""
+    if not len(packed):
+        return np.empty((0, DIMENSIONS), "<f4")
+    _, offsets, values = packed.buffers()
+    offset_type = np.int64 if pa.types.is_large_binary(packed.type) else np.int32
+    ends = np.frombuffer(offsets, offset_type, packed.offset + len(packed) + 1)
+    return np.frombuffer(values[ends[packed.offset] : ends[-1]], "<f4").reshape(len(packed), DIMENSIONS)
+
+
 def unit_rows(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Packed vectors, none of them null, as a matrix of doubles with rows of length 1."""
     values = np.frombuffer(b"".join(packed.to_pylist()), "<f4")

@@ -4,6 +4,9 @@ Each vector is filed in one leaf cell. A search walks down the tree along the ne
 scored only against the vectors in the leaves that it reaches. A larger corpus gets more levels and
 not larger leaves. How many cells a search has to follow depends on how clustered the vectors are, so
 that is measured against exact neighbours when the index is built.
+
+The centres are about a thousandth of a large corpus. As long as they are few they are broadcast, and
+vectors walk the whole tree where they lie. A larger tree is joined level by level.
 """
 
 from __future__ import annotations
@@ -13,13 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.functions.vectors import fingerprint, to_packed, unit_rows
-from delaylake.operators.frames import all_present, prefiltered, union_all
+from delaylake.functions.vectors import SIMILARITY_DECIMALS, fingerprint, sliced_udf, to_packed, unit_rows
+from delaylake.operators.frames import all_present, collect_if_small, union_all
 from delaylake.operators.joins import lookup_join
 from delaylake.operators.kmeans import TILE_VECTORS, fit_centres
+from delaylake.operators.leaf_blocks import MAX_BLOCK_ROWS, best_in_leaves
 from delaylake.operators.similarity import best, exact_matcher, match_with_few, match_within_cells, rank_hits
 from delaylake.storage.scratch import Workspace, materialize
 
@@ -27,6 +31,9 @@ MAX_BRANCHES = 512
 MAX_LEAF_ROWS = 1_024
 MIN_CELLS_FOLLOWED = 8
 
+# As doubles these take 50 MB, and they serve about eight million documents.
+MAX_BROADCAST_CENTRES = 8_192
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -57,12 +64,16 @@ def build_index(vectors: DataFrame, max_branches: int = MAX_BRANCHES, tile_vecto
             centres = materialize(fitted.select("cell", child.alias("child"), "vector"))
             entries.append(centres.withColumn("level", F.lit(level)))
 
-            cells = _nearest_children(filed, "doc_id", centres, level, 1).select("doc_id", "cell")
+            if (nearest := _broadcast_walk(union_all(entries), Reach(level + 1, 1, 1))) is not None:
+                cells = filed = vectors.withColumn("cell", F.explode_outer(nearest))
+            else:
+                cells = _nearest_children(filed, "doc_id", centres, level, 1).select("doc_id", "cell")
+                cells = materialize(cells) if level == levels - 1 else scratch.store(cells)
+                filed = vectors.join(cells, "doc_id")
             if level == levels - 1:
-                return union_all([*entries, vectors.join(materialize(cells), "doc_id")])
-            cells = scratch.store(cells)
+                return union_all([*entries, filed])
             counts = scratch.store(cells.groupBy("cell").count())
-            filed, largest = vectors.join(cells, "doc_id"), counts.agg(F.max("count")).first()[0]
+            largest = counts.agg(F.max("count")).first()[0]
             sized = lookup_join(filed, counts, "cell", "inner")
 
 
@@ -97,13 +108,15 @@ def calibrate(index: DataFrame, k: int, recall: float = 0.97, trials: int = 256,
             width *= 2
 
 
-def search_index(index: DataFrame, probes: DataFrame, probe_id: str, k: int, reach: Reach) -> DataFrame:
+def search_index(
+    index: DataFrame, probes: DataFrame, probe_id: str, k: int, reach: Reach, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
     """For each probe, the ``k`` most similar documents in the leaves nearest to it. Both should be stored."""
     tree, documents = _parts(index)
     with Workspace() as scratch:
-        reached = scratch.store(_walk(tree, probes, probe_id, reach, scratch).select(probe_id, "cell"))
-        placed = probes.select(probe_id, "vector").join(reached, probe_id)
-        hits = match_within_cells(placed, prefiltered(documents, reached, "cell"), best(k, "doc_id"))
+        reached = _walk(tree, probes, probe_id, reach, scratch).select(probe_id, "cell")
+        centres = tree.where(F.col("level") == reach.levels - 1)
+        hits = best_in_leaves(probes, probe_id, reached, documents, centres, k, scratch, max_block_rows)
         return materialize(rank_hits(hits, probe_id, "doc_id", k).select(probe_id, "doc_id", "hit_rank", "similarity"))
 
 
@@ -116,7 +129,10 @@ def related_documents(vectors: DataFrame, k: int = 5) -> DataFrame:
     with Workspace() as scratch:
         tagged = scratch.store(vectors.withColumn("copies", fingerprint(F.col("vector"))))
         copy_no = F.row_number().over(Window.partitionBy("copies").orderBy("doc_id"))
-        leading = scratch.store(tagged.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+        # Only the ids are shuffled to number the copies. As long as those are few, Spark broadcasts them.
+        later = scratch.store(tagged.select("doc_id", copy_no.alias("copy_no")).where(F.col("copy_no") > 1))
+        numbered = lookup_join(tagged, later, "doc_id").fillna(1, ["copy_no"])
+        leading = scratch.store(numbered.where(F.col("copy_no") <= k + 1))
 
         index = scratch.store(build_index(leading.select("doc_id", "vector")))
         reach = calibrate(index, k, blends=False)
@@ -146,6 +162,9 @@ def _trial_searches(documents: DataFrame, count: int, blends: bool) -> DataFrame
 
 def _walk(tree: DataFrame, probes: DataFrame, probe_id: str, reach: Reach, scratch: Workspace) -> DataFrame:
     """The leaves that each probe reaches, with their ``hit_rank``."""
+    if (leaves := _broadcast_walk(tree, reach)) is not None:
+        places = probes.select(probe_id, F.posexplode(leaves).alias("place", "cell"))
+        return places.select(probe_id, "cell", (F.col("place") + 1).alias("hit_rank"))
     walking = vectors = probes.select(probe_id, "vector")
 
     def step(level: int, count: int) -> DataFrame:
@@ -157,6 +176,34 @@ def _walk(tree: DataFrame, probes: DataFrame, probe_id: str, reach: Reach, scrat
     return step(reach.levels - 1, reach.leaves)
 
 
+def _broadcast_walk(tree: DataFrame, reach: Reach) -> Column | None:
+    """The cells of the last level that ``vector`` reaches, nearest first; None if the tree is too large."""
+    held = collect_if_small(tree.select("level", "cell", "child", "vector"), MAX_BROADCAST_CENTRES)
+    if held is None:
+        return None
+    levels = [held.filter(held["level"].to_numpy() == level).sort_by("child") for level in range(reach.levels)]
+    shared = tree.sparkSession.sparkContext.broadcast(
+        [(level["cell"].to_numpy(), level["child"].to_numpy(), unit_rows(level["vector"])) for level in levels]
+    )
+    counts = [reach.inner] * (reach.levels - 1) + [reach.leaves]
+
+    def walk(vectors: pa.Array) -> pa.Array:
+        units = unit_rows(vectors)
+        owners, cells = np.arange(len(units)), np.zeros(len(units), np.int64)
+        for (parents, children, centres), count in zip(shared.value, counts, strict=True):
+            scores = np.full((len(units), len(children)), -np.inf)
+            for cell in np.unique(cells):
+                rows, columns = owners[cells == cell], np.flatnonzero(parents == cell)
+                scores[np.ix_(rows, columns)] = (units[rows] @ centres[columns].T).round(SIMILARITY_DECIMALS)
+            nearest = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            is_reached = np.isfinite(np.take_along_axis(scores, nearest, axis=1))
+            owners, cells = np.nonzero(is_reached)[0], children[nearest[is_reached]]
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(units) + 1)).astype(np.int32), cells)
+
+    # Otherwise a filter on the result would be pushed below it and compute it a second time.
+    return sliced_udf(walk, "array<bigint>").asNondeterministic()("vector")
+
+
 def _nearest_children(rows: DataFrame, row_id: str, centres: DataFrame, level: int, count: int) -> DataFrame:
     """For each ``row_id``, the ``count`` nearest among the children of the cells that it is in."""
     if level == 0:

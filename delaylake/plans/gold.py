@@ -16,7 +16,7 @@ from delaylake.operators.tracks import sea_area_days
 from delaylake.operators.vector_index import Reach, build_index, calibrate, clustered_by_cell, search_index
 from delaylake.sources.datasets import Dataset
 from delaylake.storage.lake import Lake
-from delaylake.storage.scratch import materialized
+from delaylake.storage.scratch import Workspace, materialized
 
 
 def analysis_of(data: Dataset) -> DataFrame:
@@ -52,8 +52,8 @@ def searchable_vectors(data: Dataset) -> DataFrame:
 
 def publish_vector_index(data: Dataset, lake: Lake) -> None:
     """Replace the nearest-neighbour index over the searchable vectors, noting the reach that it needs."""
-    with materialized(searchable_vectors(data).dropDuplicates(["doc_id"])) as vectors:
-        index = build_index(vectors)
+    with materialized(searchable_vectors(data).dropDuplicates(["doc_id"])) as vectors, Workspace() as scratch:
+        index = scratch.store(build_index(vectors))
         lake.silver.vector_index.replace(clustered_by_cell(index), notes=asdict(calibrate(index, HITS)))
 
 

@@ -118,6 +118,13 @@ def failing_write(table: Table | KeyedTable) -> Iterator[None]:
         yield
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All bytes that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended up with."""
     rows.collect()

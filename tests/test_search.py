@@ -18,7 +18,7 @@ from delaylake.queries import notices
 from delaylake.sources.datasets import Archive
 from delaylake.storage.scratch import materialize
 from tests.awkward import write_awkward_archive
-from tests.support import assert_same_rows, at, frame, rows_of, sql_result, write_archive
+from tests.support import assert_same_rows, at, frame, rows_of, shuffled_bytes, sql_result, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +143,36 @@ def test_an_index_of_several_levels_keeps_leaves_small_and_recall_high(spark, da
     assert recall(hits, unit_vectors(searches), unit_vectors(vectors), 10) >= 0.9
 
 
+@pytest.fixture(scope="module")
+def scattered(spark, tmp_path_factory):
+    """600 vectors without clusters, and their index of two levels."""
+    values = np.random.default_rng(0).normal(size=(600, 768)).astype(np.float32)
+    rows = [(f"N{number}", vector) for number, vector in enumerate(values)]
+    archive = Archive(spark, write_archive(tmp_path_factory.mktemp("scattered"), notice_vectors=rows))
+    vectors = materialize(archive.notice_vectors())
+    return vectors, materialize(vector_index.build_index(vectors, max_branches=8))
+
+
+def test_a_search_is_not_shuffled_once_for_every_leaf(spark, scattered):
+    vectors, index = scattered
+    blocks = index.where("level = 0").count()
+    searches, before = vectors.withColumnRenamed("doc_id", "search_id"), shuffled_bytes(spark)
+    hits = vector_index.search_index(index, searches, "search_id", 5, vector_index.Reach(2, 8, 64))
+    # One copy of the searches for each block, one of the documents, and less than one for the rest.
+    assert shuffled_bytes(spark) - before < (blocks + 2) * 600 * 768 * 4
+    assert_same_rows(hits, search.nearest_documents(searches, vectors, 5))
+
+
+def test_a_tree_too_large_to_broadcast_and_oversized_leaves_give_the_same_hits(scattered, monkeypatch):
+    vectors, index = scattered
+    searches, reach = vectors.withColumnRenamed("doc_id", "search_id"), vector_index.Reach(2, 2, 7)
+    hits = vector_index.search_index(index, searches, "search_id", 5, reach)
+
+    monkeypatch.setattr(vector_index, "MAX_BROADCAST_CENTRES", 6)
+    assert_same_rows(vector_index.build_index(vectors, max_branches=8), index)
+    assert_same_rows(vector_index.search_index(index, searches, "search_id", 5, reach, max_block_rows=20), hits)
+
+
 def test_topics_are_tight_and_later_notices_join_the_nearest(spark, lake, data_root):
     sample = Archive(spark, str(data_root / "sf0.01"))
     vectors = usable_vectors(sample.table("notice_vectors"), "doc_id")
