@@ -50,7 +50,7 @@ def cosine_with(vector: Column, query: Sequence[float] | None) -> Column:
         matrix = _array_rows(arrays, len(direction)).astype(np.float64)
         return pa.array(unit_length(matrix) @ direction, mask=~_usable_rows(matrix))
 
-    return F.arrow_udf(cosines, "double")(vector)
+    return sliced_udf(cosines, "double")(vector)
 
 
 def pack(vector: Column) -> Column:
@@ -60,7 +60,7 @@ def pack(vector: Column) -> Column:
         return to_packed(_array_rows(arrays, DIMENSIONS))
 
     # Otherwise a filter on the result would be pushed below it and compute it a second time.
-    return F.arrow_udf(packed, "binary").asNondeterministic()(vector)
+    return sliced_udf(packed, "binary").asNondeterministic()(vector)
 
 
 def unit_array(packed: Column) -> Column:
@@ -93,10 +93,13 @@ def packed_rows(packed: pa.Array) -> np.ndarray:
     return np.frombuffer(values[ends[packed.offset] : ends[-1]], "<f4").reshape(len(packed), DIMENSIONS)
 
 
-def unit_rows(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Packed vectors, none of them null, as a matrix of doubles with rows of length 1."""
-    values = np.frombuffer(b"".join(packed.to_pylist()), "<f4")
-    return unit_length(values.reshape(-1, DIMENSIONS).astype(np.float64))
+def unit_rows(packed: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """Packed vectors, none of them null, as a matrix with rows of length 1. They are scaled in doubles."""
+    matrix, filled = np.empty((len(packed), DIMENSIONS), dtype), 0
+    for part in pa.table({"vector": packed}).to_batches(SLICE_ROWS):
+        matrix[filled : filled + len(part)] = unit_length(packed_rows(part["vector"]).astype(np.float64))
+        filled += len(part)
+    return matrix
 
 
 def to_packed(matrix: np.ndarray) -> pa.Array:

@@ -154,7 +154,7 @@ def _promising(visits: list[tuple], vectors: np.ndarray, lengths: np.ndarray, k:
     singles = np.divide(vectors, lengths, out=np.empty_like(vectors))
     highest = []
     for members, visitors in visits:
-        units = unit_rows(members["vector"]).astype(np.float32)
+        units = unit_rows(members["vector"], np.float32)
         highest += ((singles[rows] @ units.T).max(axis=1) for rows in _pieces(visitors))
     leaves, visitors = zip(*visits, strict=True)
     kept = _among_best(np.concatenate(visitors), np.concatenate(highest), k)

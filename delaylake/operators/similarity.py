@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from delaylake.functions.vectors import SIMILARITY_DECIMALS, comparable, unit_rows
+from delaylake.functions.vectors import SIMILARITY_DECIMALS, SLICE_ROWS, comparable, unit_rows
 from delaylake.operators.frames import collect_if_small
 from delaylake.operators.joins import lookup_join, rows_per_key
 from delaylake.storage.scratch import materialize
@@ -143,8 +143,8 @@ def _match_in_one_cell(probes: DataFrame, members: DataFrame, pick: Picker, tile
 def _map_tiles(rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TILE_ROWS):
-                yield from compare(pa.table(batch.slice(start, TILE_ROWS))).to_batches()
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                yield from compare(pa.table(batch.slice(start, SLICE_ROWS))).to_batches()
 
     return rows.mapInArrow(scan, schema)
 
