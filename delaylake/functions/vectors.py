@@ -69,7 +69,7 @@ def unit_array(packed: Column) -> Column:
     def unit_arrays(vectors: pa.Array) -> pa.Array:
         return to_arrays(unit_rows(vectors))
 
-    return F.arrow_udf(unit_arrays, "array<double>")(packed)
+    return sliced_udf(unit_arrays, "array<double>")(packed)
 
 
 def fingerprint(*columns: Column) -> Column:

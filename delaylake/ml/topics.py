@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.vectors import DIMENSIONS, to_arrays, unit_array, unit_rows
+from delaylake.functions.vectors import DIMENSIONS, sliced_udf, to_arrays, unit_array, unit_rows
 from delaylake.operators.frames import report_frame
 from delaylake.operators.kmeans import fit_centres
 from delaylake.schemas import TOPIC_CENTRE
@@ -72,4 +72,4 @@ def _squared_distances(centres: DataFrame) -> Column:
         distances[:, ids] = 1 - 2 * unit_rows(vectors) @ matrix.T + (matrix**2).sum(axis=1)
         return to_arrays(np.maximum(distances, 0))
 
-    return F.arrow_udf(squared_distances, "array<double>")("vector")
+    return sliced_udf(squared_distances, "array<double>")("vector")

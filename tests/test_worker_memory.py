@@ -69,3 +69,9 @@ def test_search_by_vector_packs_vectors_in_slices(spark, archive):
     rows, peak = rows_and_peak(spark, notices.saved_searches_by_vector, archive)
     assert rows == 10
     assert peak < ALL_AS_DOUBLES
+
+
+def test_distances_to_topics_are_measured_in_slices(spark, archive):
+    rows, peak = rows_and_peak(spark, notices.notice_topic_clusters, archive)
+    assert rows == ROWS
+    assert peak < ALL_AS_DOUBLES
