@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from delaylake.functions.vectors import DIMENSIONS, to_arrays, unit_length
+from delaylake.functions.vectors import DIMENSIONS, sliced_udf, to_arrays, unit_length
 
 WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+"
@@ -46,11 +46,11 @@ def hashed_word_vector(text: Column) -> Column:
     its own text alone and is the same in a batch and in a stream. Text without words gives zeros,
     and null gives null.
     """
-    return F.arrow_udf(_hashed_vectors, "array<float>")(words(text))
+    return sliced_udf(_hashed_vectors, "array<float>")(words(text))
 
 
 def _hashed_vectors(texts: pa.Array) -> pa.Array:
-    """The vectors of a batch of word lists. Each distinct word of the batch is hashed once."""
+    """The vectors of a slice of word lists. Each distinct word of the slice is hashed once."""
     occurrences = pc.list_flatten(texts).dictionary_encode()
     digests = (md5(word.encode(), usedforsecurity=False) for word in occurrences.dictionary.to_pylist())
     quarters = np.frombuffer(b"".join(digest.digest() for digest in digests), ">u4").reshape(-1, 4)

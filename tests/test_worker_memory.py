@@ -75,3 +75,10 @@ def test_distances_to_topics_are_measured_in_slices(spark, archive):
     rows, peak = rows_and_peak(spark, notices.notice_topic_clusters, archive)
     assert rows == ROWS
     assert peak < ALL_AS_DOUBLES
+
+
+@pytest.mark.parametrize(("query", "count"), [(notices.saved_searches_by_text, 10), (notices.search_quality_report, 3)])
+def test_search_by_text_embeds_notices_in_slices(spark, archive, query, count):
+    rows, peak = rows_and_peak(spark, query, archive)
+    assert rows == count
+    assert peak < ALL_AS_DOUBLES
