@@ -11,6 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +33,10 @@ def fit_centres(rows: DataFrame, most_rows: int, most_centres: int, tile_vectors
     tile_vectors = max(tile_vectors, 4 * most_centres)
 
     def cluster(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("draw")
-        first = tile.drop_columns("vector").slice(0, 1).to_pylist()[0]
-        centres, weights = _weighted_kmeans(unit_rows(tile["vector"]), tile["weight"].to_numpy(), first["centres"])
+        order = pc.sort_indices(tile["draw"]).to_numpy()
+        first = tile.drop_columns("vector").slice(order[0], 1).to_pylist()[0]
+        units = unit_rows(tile["vector"], np.float32)[order]
+        centres, weights = _weighted_kmeans(units, tile["weight"].to_numpy()[order], first["centres"])
         constants = {name: np.full(len(centres), first[name]) for name in ("cell", "centres", "tiles", "tile")}
         found = {"centre_no": range(len(centres)), "weight": weights, "vector": to_packed(centres)}
         return pa.table(constants | found)
@@ -54,13 +56,13 @@ def fit_centres(rows: DataFrame, most_rows: int, most_centres: int, tile_vectors
 
 def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``count`` unit centres for unit ``points``, and the weight of each one's members."""
-    points = points.astype(np.float32)
+    points = points.astype(np.float32, copy=False)
     centres = _spread_starts(points, weights, count)
     previous, previous_fit = -1, -np.inf
     while True:
         scores = points @ centres.T
         nearest, fit = scores.argmax(axis=1), scores.max(axis=1) @ weights
-        sums = ((nearest == np.arange(len(centres))[:, None]) * weights).astype(np.float32) @ points
+        sums = ((nearest == np.arange(len(centres))[:, None]) * weights.astype(np.float32)) @ points
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centres, where=lengths > 0)
         if np.mean(nearest != previous) <= _SETTLED_SHARE or fit <= previous_fit:

@@ -11,6 +11,7 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from delaylake.queries import notices
@@ -82,3 +83,9 @@ def test_search_by_text_embeds_notices_in_slices(spark, archive, query, count):
     rows, peak = rows_and_peak(spark, query, archive)
     assert rows == count
     assert peak < ALL_AS_DOUBLES
+
+
+def test_topics_are_fitted_without_copies_of_a_tile_in_doubles(spark, archive):
+    rows, peak = rows_and_peak(spark, notices.new_notice_topics, archive, GroupedData, "applyInArrow")
+    assert rows == 0
+    assert peak < 1.25 * ALL_AS_DOUBLES
