@@ -14,7 +14,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from delaylake.queries import notices
+from delaylake.queries import notices, replays
 from tests.support import at, settings, write_archive
 
 ROWS = 8_000
@@ -89,3 +89,9 @@ def test_topics_are_fitted_without_copies_of_a_tile_in_doubles(spark, archive):
     rows, peak = rows_and_peak(spark, notices.new_notice_topics, archive, GroupedData, "applyInArrow")
     assert rows == 0
     assert peak < 1.25 * ALL_AS_DOUBLES
+
+
+def test_the_task_chain_embeds_notices_in_slices(spark, archive):
+    rows, peak = rows_and_peak(spark, replays.task_graph_refresh, archive)
+    assert rows == 12
+    assert peak < ALL_AS_DOUBLES / 2
