@@ -49,8 +49,9 @@ def json_type(value: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number, else null. A plain cast would also take 'NaN', '1d' or ' 4'."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    # Only finite numbers pass. Named twice in the condition, the number is parsed once and then reused.
+    return F.when(number - number == 0, number)
 
 
 def parse_whole_number(text: Column) -> Column:

@@ -149,3 +149,8 @@ def test_cosine_is_null_for_null_and_zero_vectors(spark, query, first):
     rows = [[3.0, 4.0], [0.0, 0.0], None]
     similarities = evaluate(spark, lambda vector: vectors.cosine_with(vector, query), ["array<float>"], rows)
     assert similarities == [first, None, None]
+
+
+def test_a_number_is_parsed_only_once(spark, capsys):
+    spark.range(1).select(convert(F.hex("id"), "double")).explain("codegen")
+    assert capsys.readouterr().out.count("Double.valueOf(") == 1
