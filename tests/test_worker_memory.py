@@ -95,3 +95,9 @@ def test_the_task_chain_embeds_notices_in_slices(spark, archive):
     rows, peak = rows_and_peak(spark, replays.task_graph_refresh, archive)
     assert rows == 12
     assert peak < ALL_AS_DOUBLES / 2
+
+
+def test_the_notice_stream_embeds_notices_in_slices(spark, archive):
+    rows, peak = rows_and_peak(spark, replays.stream_enrich_notices, archive)
+    assert rows == ROWS
+    assert peak < ALL_AS_DOUBLES / 2
