@@ -16,6 +16,9 @@ WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+"
 _ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
+# Hashing these takes under 10 MB, where a slice of long texts can hold millions of words.
+_SLICE_WORDS = 2**15
+
 
 def words(text: Column) -> Column:
     """The maximal runs of letters and digits in the lower-cased text."""
@@ -50,13 +53,22 @@ def hashed_word_vector(text: Column) -> Column:
 
 
 def _hashed_vectors(texts: pa.Array) -> pa.Array:
-    """The vectors of a slice of word lists. Each distinct word of the slice is hashed once."""
-    occurrences = pc.list_flatten(texts).dictionary_encode()
-    digests = (md5(word.encode(), usedforsecurity=False) for word in occurrences.dictionary.to_pylist())
-    quarters = np.frombuffer(b"".join(digest.digest() for digest in digests), ">u4").reshape(-1, 4)
-    slots, signs = quarters[:, 0] % DIMENSIONS, np.where(quarters[:, 1] < 2**31, 1.0, -1.0)
-
-    text_no, word_no = pc.list_parent_indices(texts).to_numpy(), occurrences.indices.to_numpy()
+    """The vectors of a slice of word lists, counted ``_SLICE_WORDS`` words at a time, however long the texts are."""
+    occurrences = pc.list_flatten(texts)
+    ends = np.cumsum(pc.list_value_length(texts).fill_null(0).to_numpy())
     counts = np.zeros((len(texts), DIMENSIONS))
-    np.add.at(counts, (text_no, slots[word_no]), signs[word_no])
+    for start in range(0, len(occurrences), _SLICE_WORDS):
+        slots, signs = _slots_and_signs(occurrences.slice(start, _SLICE_WORDS))
+        text_no = np.searchsorted(ends, np.arange(start, start + len(slots)), side="right")
+        np.add.at(counts, (text_no, slots), signs)
     return to_arrays(unit_length(counts).astype(np.float32), nulls=texts.is_null())
+
+
+def _slots_and_signs(occurrences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word counts, and whether up or down. Each distinct word is hashed once."""
+    encoded = occurrences.dictionary_encode()
+    digests = (md5(word.encode(), usedforsecurity=False) for word in encoded.dictionary.to_pylist())
+    quarters = np.frombuffer(b"".join(digest.digest() for digest in digests), ">u4").reshape(-1, 4)
+    slots, signs = quarters[:, 0] % DIMENSIONS, np.where(quarters[:, 1] < 2**31, 1.0, -1.0)
+    word_no = encoded.indices.to_numpy()
+    return slots[word_no], signs[word_no]

@@ -136,6 +136,13 @@ def test_hashed_vectors_equal_a_plain_count(spark):
     assert of_null is None
 
 
+def test_words_of_long_texts_count_once_and_for_their_own_text(spark):
+    bodies = F.lit([None, "fog at berth ", "", None, "ice gale ", "?!", "туман 港口 grève ", ""])
+    rows = spark.range(1).select(F.explode(bodies).alias("body"))
+    short, long = (rows.select(text.hashed_word_vector(F.repeat("body", times))).collect() for times in (1, 2**14))
+    assert long == short
+
+
 def test_broken_vectors_are_not_usable(spark):
     rest = [0.0] * 767
     broken = [None, [1.0] * 384, [None, 1.0, *rest[1:]]]

@@ -6,6 +6,7 @@ import tracemalloc
 from contextlib import contextmanager
 from functools import wraps
 from inspect import isfunction, isgeneratorfunction
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -35,6 +36,18 @@ def archive(tmp_path_factory) -> str:
     )
 
 
+def long_notices(folder: Path, count: int, words: int) -> str:
+    """An archive of notices made up for the test, in which no word comes twice."""
+    texts = (" ".join(f"n{row}w{word}" for word in range(words)) for row in range(count))
+    loaded_at = at("2025-03-01")
+    return write_archive(
+        folder,
+        port_notices=[{"doc_text": text, "loaded_at": loaded_at} for text in texts],
+        delay_terms=[{"term": "fog", "category": "weather"}],
+        ais_positions=[{"raw_payload": "{}", "loaded_at": loaded_at}],
+    )
+
+
 def rows_and_peak(spark, query, archive: str, owner=F, method: str = "arrow_udf") -> tuple[int, int]:
     """A query's number of rows, and the most bytes held by any function that it hands to ``method``."""
     peaks, original = spark.sparkContext.accumulator((), AddingAccumulatorParam(())), getattr(owner, method)
@@ -101,3 +114,9 @@ def test_the_notice_stream_embeds_notices_in_slices(spark, archive):
     rows, peak = rows_and_peak(spark, replays.stream_enrich_notices, archive)
     assert rows == ROWS
     assert peak < ALL_AS_DOUBLES / 2
+
+
+def test_the_task_chain_counts_the_words_of_long_notices_in_slices(spark, tmp_path):
+    rows, peak = rows_and_peak(spark, replays.task_graph_refresh, long_notices(tmp_path, count=2, words=400_000))
+    assert rows == 12
+    assert peak < ALL_AS_DOUBLES
