@@ -120,3 +120,9 @@ def test_the_task_chain_counts_the_words_of_long_notices_in_slices(spark, tmp_pa
     rows, peak = rows_and_peak(spark, replays.task_graph_refresh, long_notices(tmp_path, count=2, words=400_000))
     assert rows == 12
     assert peak < ALL_AS_DOUBLES
+
+
+def test_the_notice_stream_counts_the_words_of_one_huge_notice_in_slices(spark, tmp_path):
+    rows, peak = rows_and_peak(spark, replays.stream_enrich_notices, long_notices(tmp_path, count=1, words=600_000))
+    assert rows == 1
+    assert peak < ALL_AS_DOUBLES
